@@ -1,0 +1,24 @@
+"""Queries on A/B experiments."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedloom.operators import experiments
+from feedloom.queries.users import behaviour_rows
+from feedloom.sources.inputs import Inputs
+
+
+def ab_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """Each registered user's hash bucket and experiment arm."""
+    users, user = Inputs(spark, folder).read("user_profile"), F.col("user_id")
+    return users.select(user, experiments.bucket(user).alias("bucket"), experiments.arm_of(user).alias("algo"))
+
+
+def ab_click_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reach, clicks, collects and shares per day and arm."""
+    return experiments.click_report(behaviour_rows(spark, folder))
+
+
+def ab_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users and articles per arm and channel."""
+    return experiments.reach(behaviour_rows(spark, folder))

@@ -1,0 +1,96 @@
+"""Queries on feed requests, from the decision how to answer down to the tracking parameters."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedloom.operators import candidates, feed, messages, popularity
+from feedloom.operators.ranking import Scores
+from feedloom.plans import serving as jobs
+from feedloom.plans.stores import import_tables
+from feedloom.queries.parameters import FIXED_MODEL
+from feedloom.queries.ranking import feature_stores
+from feedloom.sources import tables
+from feedloom.sources.inputs import Inputs
+from feedloom.sources.scratch import materialize
+from feedloom.sources.warehouse import Warehouse
+
+
+def fixed_recommender(inputs: Inputs) -> candidates.Recommender:
+    """A recommender made of the message topics, the source feature stores and the fixed model."""
+    scores = Scores.of(FIXED_MODEL, *feature_stores(inputs.spark, inputs.folder))
+    return candidates.Recommender(_shared_articles(inputs), scores)
+
+
+def _shared_articles(inputs: Inputs) -> DataFrame:
+    topics = inputs.read("topic_messages")
+    return candidates.shared_articles(
+        popularity.new_articles(messages.announcements(topics)), popularity.hot_scores(messages.click_events(topics))
+    )
+
+
+def _decided(inputs: Inputs) -> DataFrame:
+    return feed.with_mode(feed.valid_requests(inputs.read("serve_requests")), inputs.read("list_store"))
+
+
+def _responses(inputs: Inputs, serve: Callable[..., None]) -> DataFrame:
+    warehouse = Warehouse.temporary(inputs.spark)
+    import_tables(inputs, warehouse, tables.LIST_STORE)
+    serve(inputs.read("serve_requests"), fixed_recommender(inputs), warehouse, "requests")
+    return warehouse[tables.FEED_RESPONSES].read()
+
+
+def feed_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """For each valid feed request, whether it refreshes the feed or pages back."""
+    return _decided(Inputs(spark, folder)).select("request_id", "user_id", "channel_id", "last_stamp", "mode")
+
+
+def feed_history_page(spark: SparkSession, folder: str) -> DataFrame:
+    """For each request that pages back, the page in force at its stamp and the stamp before that."""
+    inputs = Inputs(spark, folder)
+    pages = feed.history_pages(feed.in_mode(_decided(inputs), feed.HISTORY), inputs.read("list_store"))
+    return pages.select("request_id", "page_stamp", "article_ids", "next_stamp")
+
+
+def feed_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The unserved candidates of each refreshed feed, with the sources that proposed them."""
+    inputs = Inputs(spark, folder)
+    refreshes = feed.in_mode(_decided(inputs), feed.REFRESH)
+    return candidates.merged_candidates(refreshes, inputs.read("list_store"), _shared_articles(inputs))
+
+
+def feed_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each refresh's ranked candidates, split into the page to serve and the waiting list."""
+    inputs = Inputs(spark, folder)
+    refreshes = materialize(feed.in_mode(_decided(inputs), feed.REFRESH))
+    ranked = feed.with_ranking(refreshes, refreshes, inputs.read("list_store"), fixed_recommender(inputs))
+    served, waiting = feed.split_list(F.col("ranked"), F.col("article_num"))
+    return ranked.select("request_id", served.alias("served"), waiting.alias("waiting"))
+
+
+def cache_refill(spark: SparkSession, folder: str) -> DataFrame:
+    """The refreshes that the cache or the waiting list can serve, and the queues they leave."""
+    inputs = Inputs(spark, folder)
+    refreshes = feed.with_queues(feed.in_mode(_decided(inputs), feed.REFRESH), inputs.read("list_store"))
+    served = feed.serve_page(refreshes, F.lit(None)).where(F.col("source") != feed.FROM_RECALL)
+    return served.select("request_id", "source", F.col("article_ids").alias("served"), "cache_left", "waiting_left")
+
+
+def feed_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every feed request on its own, and return the stored responses."""
+    responses = _responses(Inputs(spark, folder), jobs.serve_independently)
+    return responses.select("request_id", "algo", "source", "article_ids", "next_stamp", "exposure")
+
+
+def tracking_params(spark: SparkSession, folder: str) -> DataFrame:
+    """The click, collect, share and read parameters of every article in every response."""
+    responses = _responses(Inputs(spark, folder), jobs.serve_independently)
+    placed = responses.select("request_id", F.posexplode("recommends").alias("place", "article"))
+    return placed.select("request_id", (F.col("place") + 1).alias("slot"), "article.*")
+
+
+def feed_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer each user's feed requests in sequence, and return the stored responses."""
+    responses = _responses(Inputs(spark, folder), jobs.serve_in_order)
+    return responses.select("request_id", "source", "article_ids", "next_stamp")

@@ -1,0 +1,49 @@
+"""Queries that read and change the versioned list store."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedloom.operators import lists, recall
+from feedloom.plans import stores as jobs
+from feedloom.queries.parameters import VERSION_BOUND
+from feedloom.sources import tables
+from feedloom.sources.inputs import Inputs
+from feedloom.sources.warehouse import Warehouse
+
+
+def store_latest_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of every list, as ids."""
+    return lists.latest_versions(Inputs(spark, folder).read("list_store"))
+
+
+def store_versions_before(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version from before a point in time, numbered from the newest."""
+    return lists.versions_before(Inputs(spark, folder).read("list_store"), VERSION_BOUND)
+
+
+def store_put_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Record the pages that clients report as shown, and return the whole served history."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    jobs.import_tables(inputs, warehouse, tables.LIST_STORE)
+    version = [*lists.FEED_KEY, "version_ts"]
+    puts = jobs.record_shown_pages(inputs.read("topic_messages"), warehouse).select(*version, F.lit(True).alias("put"))
+    history = lists.of_kind(warehouse[tables.LIST_STORE].read(), lists.SERVED)
+    return history.join(puts, version, "left").select(*version, lists.article_ids(), F.isnotnull("put").alias("written"))
+
+
+def store_delete_consumed(spark: SparkSession, folder: str) -> DataFrame:
+    """Clear the recall lists of refreshed feeds, and count the versions that are left."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    jobs.import_tables(inputs, warehouse, tables.LIST_STORE)
+    jobs.clear_consumed_recall(inputs.read("serve_requests"), warehouse)
+    return lists.version_counts(warehouse[tables.LIST_STORE].read())
+
+
+def recall_union_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of each recall list as one set."""
+    return lists.union_of_versions(Inputs(spark, folder).read("list_store"), *lists.RECALL_KINDS)
+
+
+def recall_minus_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored personal candidates that have not been served yet."""
+    return recall.unserved_candidates(Inputs(spark, folder).read("list_store"))

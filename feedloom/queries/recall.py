@@ -1,0 +1,111 @@
+"""Queries that propose candidates, and that measure how good the proposals are."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedloom.operators import behaviour, lists, messages, popularity, recall
+from feedloom.plans import recall as jobs
+from feedloom.plans.cycle import run_cycle
+from feedloom.plans.stores import import_tables
+from feedloom.plans.users import rebuild_behaviour
+from feedloom.queries.parameters import HELD_OUT_FROM, PROFILE_DAY, RUN_TIME
+from feedloom.queries.similarity import store_earlier_articles
+from feedloom.queries.users import store_log_and_earlier_days, user_article_behaviour
+from feedloom.session import concurrently
+from feedloom.sources import tables
+from feedloom.sources.inputs import Inputs
+from feedloom.sources.warehouse import TableSpec, Warehouse
+
+
+def _warehouse_with_behaviour(inputs: Inputs, *imported: TableSpec) -> Warehouse:
+    warehouse = Warehouse.temporary(inputs.spark)
+    concurrently(
+        inputs.spark,
+        lambda: rebuild_behaviour(inputs.read("user_action"), warehouse),
+        lambda: import_tables(inputs, warehouse, *imported),
+    )
+    return warehouse
+
+
+def id_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Save dense indices for all users and articles that have behaviour."""
+    return jobs.save_id_index(user_article_behaviour(spark, folder), Warehouse.temporary(spark))
+
+
+def als_recall_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each user's new candidates from collaborative filtering, and return them scored."""
+    inputs = Inputs(spark, folder)
+    warehouse = _warehouse_with_behaviour(inputs, tables.LIST_STORE)
+    return jobs.update_als_recall(inputs.read("news_article_basic"), warehouse, RUN_TIME)
+
+
+def als_holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the latest behaviour with a collaborative filter that has seen only the earlier."""
+    return jobs.evaluate_als(_warehouse_with_behaviour(Inputs(spark, folder)), HELD_OUT_FROM)
+
+
+def content_recall_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the unrecalled neighbours of every clicked article, and return the new lists."""
+    warehouse = _warehouse_with_behaviour(Inputs(spark, folder), tables.LIST_STORE, tables.ARTICLE_SIMILAR)
+    return jobs.update_content_recall(warehouse, RUN_TIME).select(*lists.FEED_KEY, lists.article_ids())
+
+
+def recall_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the scheduled recall job, and return every candidate that it stored."""
+    inputs = Inputs(spark, folder)
+    warehouse = _warehouse_with_behaviour(inputs, tables.LIST_STORE, tables.ARTICLE_SIMILAR)
+    return jobs.update_recall(inputs.read("news_article_basic"), warehouse, RUN_TIME)
+
+
+def offline_update_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all offline jobs on a warehouse that is one hour behind, and count the main tables."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    concurrently(
+        spark,
+        lambda: store_earlier_articles(inputs, warehouse),
+        lambda: store_log_and_earlier_days(inputs, warehouse, PROFILE_DAY),
+        lambda: import_tables(inputs, warehouse, tables.LIST_STORE, tables.ARTICLE_SIMILAR),
+    )
+    run_cycle(inputs, inputs.read("word_vectors"), warehouse, RUN_TIME)
+    counted = (tables.ARTICLE_DATA, tables.ARTICLE_PROFILE, tables.ARTICLE_VECTOR, tables.BEHAVIOUR, tables.USER_LABELS)
+    counts = (
+        warehouse[spec].read().agg(F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count"))
+        for spec in counted
+    )
+    return reduce(DataFrame.unionByName, counts)
+
+
+def recall_channel_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's collaborative candidates, regrouped by the channel their articles are in now."""
+    inputs = Inputs(spark, folder)
+    stored = lists.listed_articles(inputs.read("list_store"), lists.ALS)
+    return lists.gather(recall.in_article_channel(stored, inputs.read("news_article_basic")), lists.FEED_KEY)
+
+
+def recall_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recall source and channel, how many candidates were clicked after they were stored."""
+    inputs = Inputs(spark, folder)
+    return recall.hit_rates(inputs.read("list_store"), behaviour.behaviour_rows(inputs.read("user_action")))
+
+
+def hot_top50(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's 50 most popular articles on the click topic."""
+    events = messages.click_events(Inputs(spark, folder).read("topic_messages"))
+    return popularity.hot_list(popularity.hot_scores(events))
+
+
+def hot_top50_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost hot lists, rebuilt from the whole log.
+
+    An estimate would do, but tasks shuffle only one count per article, which is about what a
+    frequent-items sketch would send. So the counts are exact.
+    """
+    return popularity.hot_list(popularity.hot_scores(Inputs(spark, folder).read("user_action")))
+
+
+def new_by_recency(spark: SparkSession, folder: str) -> DataFrame:
+    """All of each channel's new articles, the most recently announced first."""
+    announced = messages.announcements(Inputs(spark, folder).read("topic_messages"))
+    return popularity.new_list(popularity.new_articles(announced))

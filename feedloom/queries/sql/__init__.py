@@ -1,0 +1,32 @@
+"""Plain DuckDB statements of what the named queries return, written without regard to speed.
+
+Each reads the source tables as views. A line `-- uses: a, b` names other statements of this folder
+that it reads as tables.
+"""
+
+from importlib import resources
+
+_USES = "-- uses:"
+
+
+def names() -> list[str]:
+    """The names of all statements."""
+    entries = resources.files(__name__).iterdir()
+    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
+
+
+def statement(name: str) -> str:
+    """One self-contained statement, with all that it uses as common table expressions."""
+    parts: dict[str, str] = {}
+
+    def include(part: str) -> None:
+        text = resources.files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+        for line in text.splitlines():
+            if line.startswith(_USES):
+                for used in line.removeprefix(_USES).split(","):
+                    include(used.strip())
+        parts.setdefault(part, text)
+
+    include(name)
+    definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

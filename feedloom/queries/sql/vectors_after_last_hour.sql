@@ -1,0 +1,14 @@
+-- The article vectors that are stored once the hour before midnight has been added.
+-- uses: profiles_by_saved_vocabulary, usable_word_vectors
+WITH weighted AS (
+    SELECT article_id, channel_id, is_new,
+           weight * unnest(word_vector) AS value, generate_subscripts(word_vector, 1) AS place
+    FROM (SELECT article_id, channel_id, review_time >= saved_at AS is_new,
+                 unnest(keywords) AS keyword, unnest(weights) AS weight
+          FROM profiles_by_saved_vocabulary
+          WHERE saved_at = TIMESTAMP '2024-01-31 23:00:00' AND review_time < TIMESTAMP '2024-02-01 00:00:00')
+    JOIN usable_word_vectors USING (channel_id, keyword)
+)
+SELECT article_id, channel_id, is_new, list(mean ORDER BY place) AS article_vector
+FROM (SELECT article_id, channel_id, is_new, place, avg(value) AS mean FROM weighted GROUP BY ALL)
+GROUP BY ALL

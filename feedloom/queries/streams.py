@@ -1,0 +1,90 @@
+"""Queries that run a stream until it has caught up, and return the table that it maintains."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from feedloom.operators import lists
+from feedloom.operators.recall import CANDIDATE
+from feedloom.plans.serving import feed_summary
+from feedloom.plans.stores import import_tables
+from feedloom.plans.users import rebuild_behaviour
+from feedloom.queries.feed import fixed_recommender
+from feedloom.queries.ranking import all_samples
+from feedloom.sources import scratch, tables
+from feedloom.sources.inputs import Inputs
+from feedloom.sources.warehouse import Warehouse
+from feedloom.streaming import clicks, popularity, recall, serving, training
+
+
+def _consume_topics(inputs: Inputs, stream: Callable[..., StreamingQuery], warehouse: Warehouse | None = None) -> Warehouse:
+    warehouse = warehouse or Warehouse.temporary(inputs.spark)
+    stream(inputs.stream("topic_messages"), warehouse, interval=None).awaitTermination()
+    return warehouse
+
+
+def click_log_collect_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the click topic in the daily log, and return each message as it was stored."""
+    warehouse = _consume_topics(Inputs(spark, folder), clicks.collect_log)
+    landed = warehouse[tables.USER_ACTION].read().withColumn("parsed", F.lit(True))
+    set_aside = warehouse[tables.UNPARSED_MESSAGES].read().withColumn("parsed", F.lit(False))
+    members = [f"param.{name}" for name in ("action", "user_id", "article_id", "algorithm_combine")]
+    return landed.unionByName(set_aside, allowMissingColumns=True).select(
+        "message_id", "dt", "parsed", "action_time", "read_time", "channel_id", *members
+    )
+
+
+def click_dedupe_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct click payload, once."""
+    return _consume_topics(Inputs(spark, folder), clicks.deduplicate)[tables.UNIQUE_CLICKS].read()
+
+
+def behaviour_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The behaviour table of the log, after the click topic has been merged into it."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    rebuild_behaviour(inputs.read("user_action"), warehouse)
+    return _consume_topics(inputs, clicks.upsert_behaviour, warehouse)[tables.BEHAVIOUR].read()
+
+
+def hot_articles_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The running popularity score per channel and article."""
+    return _consume_topics(Inputs(spark, folder), popularity.track_hot)[tables.HOT_SCORES].read()
+
+
+def hot_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity per hour of the action, channel and article."""
+    return _consume_topics(Inputs(spark, folder), popularity.track_hourly_hot)[tables.HOURLY_HOT_SCORES].read()
+
+
+def new_articles_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's new articles with their latest announcement."""
+    return _consume_topics(Inputs(spark, folder), popularity.track_new)[tables.NEW_ARTICLES].read()
+
+
+def online_recall_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidates that the click topic adds to the list store."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    import_tables(inputs, warehouse, tables.LIST_STORE, tables.ARTICLE_SIMILAR)
+    before = warehouse[tables.LIST_STORE].read()
+    after = _consume_topics(inputs, recall.recall_online, warehouse)[tables.LIST_STORE].read()
+    added = after.join(before, list(tables.LIST_STORE.key), "left_anti")
+    return lists.listed_articles(added, lists.ONLINE).select(*CANDIDATE)
+
+
+def feed_state_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve the feed requests as a stream, and return where each feed stands at the end."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    import_tables(inputs, warehouse, tables.LIST_STORE)
+    recommender = fixed_recommender(inputs)
+    serving.serve_feeds(inputs.stream("serve_requests"), warehouse, None, lambda _: recommender).awaitTermination()
+    return feed_summary(warehouse)
+
+
+def ctr_online_train_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sample's click probability under the model that had learned all earlier days."""
+    samples, arrivals, warehouse = all_samples(spark, folder), scratch.new_folder(spark), Warehouse.temporary(spark)
+    samples.write.parquet(arrivals)
+    training.train_online(spark.readStream.schema(samples.schema).parquet(arrivals), warehouse, None).awaitTermination()
+    return warehouse[tables.ONLINE_PREDICTIONS].read()

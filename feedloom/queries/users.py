@@ -1,0 +1,89 @@
+"""Queries on the action log and the user profiles."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedloom.operators import behaviour, interests
+from feedloom.plans import users as jobs
+from feedloom.plans.stores import import_tables
+from feedloom.queries.articles import corpus_profiles, corpus_tokens
+from feedloom.queries.parameters import AS_OF, MERGE_DAY, PROFILE_DAY
+from feedloom.session import concurrently
+from feedloom.sources import tables
+from feedloom.sources.inputs import Inputs
+from feedloom.sources.scratch import materialize
+from feedloom.sources.warehouse import Warehouse
+
+
+def store_log_and_earlier_days(inputs: Inputs, warehouse: Warehouse, day: date) -> None:
+    """Land the log in day folders, and fill the behaviour table from the days before `day`."""
+    concurrently(
+        inputs.spark,
+        lambda: import_tables(inputs, warehouse, tables.USER_ACTION),
+        lambda: jobs.rebuild_behaviour(inputs.read("user_action").where(F.col("dt") < day), warehouse),
+    )
+
+
+def _store_profiles(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    return warehouse[tables.ARTICLE_PROFILE].replace(corpus_profiles(materialize(corpus_tokens(inputs))))
+
+
+def _behaviour_and_profiles(spark: SparkSession, folder: str) -> list[DataFrame]:
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    return concurrently(
+        spark,
+        lambda: jobs.rebuild_behaviour(inputs.read("user_action"), warehouse),
+        lambda: _store_profiles(inputs, warehouse),
+    )
+
+
+def behaviour_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid log as one typed row per event and article."""
+    return behaviour.behaviour_rows(Inputs(spark, folder).read("user_action"))
+
+
+def action_log_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the broken log rows, and count usable, broken and late rows per day."""
+    return jobs.audit_log(Inputs(spark, folder).read("user_action"), Warehouse.temporary(spark))
+
+
+def user_article_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole log as one row per user and article."""
+    return behaviour.user_article_behaviour(Inputs(spark, folder).read("user_action"))
+
+
+def daily_behaviour_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge one day's log into the stored behaviour of the days before it."""
+    warehouse = Warehouse.temporary(spark)
+    store_log_and_earlier_days(Inputs(spark, folder), warehouse, MERGE_DAY)
+    jobs.merge_day(warehouse, MERGE_DAY)
+    return warehouse[tables.BEHAVIOUR].read()
+
+
+def label_weights_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's interest in each topic, by their latest action on it and decayed by its age."""
+    return interests.latest_label_weights(*_behaviour_and_profiles(spark, folder), AS_OF)
+
+
+def label_weights_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's decayed interest in each topic, summed over articles."""
+    return interests.total_label_weights(*_behaviour_and_profiles(spark, folder), AS_OF)
+
+
+def user_basic_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Each registered user's gender and age."""
+    return interests.basic_info(Inputs(spark, folder).read("user_profile"), AS_OF.date())
+
+
+def user_profile_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the scheduled user job, and return the profile store as one row per user and entry."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    concurrently(
+        spark,
+        lambda: store_log_and_earlier_days(inputs, warehouse, PROFILE_DAY),
+        lambda: _store_profiles(inputs, warehouse),
+    )
+    jobs.update_profiles(inputs.read("user_profile"), warehouse, PROFILE_DAY, AS_OF)
+    return interests.profile_entries(warehouse[tables.USER_LABELS].read(), warehouse[tables.USER_INFO].read())
