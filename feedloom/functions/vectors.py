@@ -51,16 +51,6 @@ def vector_literal(values: Sequence[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
-def vector_sum(vector: str, size: int, weight: str = "1D") -> Column:
-    """Aggregate: the weighted sum of a vector column, combined before the shuffle."""
-    return F.expr(f"array({', '.join(f'sum({weight} * {vector}[{i}])' for i in range(size))})")
-
-
-def divided(vector: Column, divisor: Column) -> Column:
-    """Every value of a vector divided by a number."""
-    return F.transform(vector, lambda value: value / divisor)
-
-
 def at_decimals(value: Column, decimals: int) -> Column:
     """A sort key under which values that agree to so many decimals tie."""
     return F.rint(value * 10.0**decimals)

@@ -16,9 +16,8 @@ PUBLISHED = 2
 
 def merge_articles(basic: DataFrame, content: DataFrame, channels: DataFrame) -> DataFrame:
     """One row per published article that has a body; `sentence` is its channel name, title and body."""
-    # Names are attached to the narrow side, so the bodies are shuffled at most once.
-    named = lookup(basic.where(F.col("status") == PUBLISHED), channels, ["channel_id"], "left")
-    return content.join(named, "article_id").select(
+    published = content.join(basic.where(F.col("status") == PUBLISHED), "article_id")
+    return lookup(published, channels, ["channel_id"], "left").select(
         "article_id",
         "channel_id",
         "channel_name",

@@ -73,11 +73,13 @@ def behaviour_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def user_article_behaviour(log: DataFrame) -> DataFrame:
+def user_article_behaviour(log: DataFrame, read_time_as_text: bool = False) -> DataFrame:
     """One row per user and article, with the greatest value of each column.
 
     Taking maxima makes the result independent of order and repeats, so stored behaviour can be
-    merged with new behaviour by the same rule, as often as need be.
+    merged with new behaviour by the same rule, as often as need be. With `read_time_as_text`,
+    9 beats 1000, which helps to reconcile the result with tables that hold read times as text.
     """
-    values = ("action_time", "channel_id", *FLAG_ACTIONS, "exposure", "read_time")
-    return behaviour_rows(log).groupBy("user_id", "article_id").agg(*(F.max(name).alias(name) for name in values))
+    greatest = [F.max(name).alias(name) for name in ("action_time", "channel_id", *FLAG_ACTIONS, "exposure")]
+    read_time = F.max(F.col("read_time").cast("string" if read_time_as_text else "bigint")).cast("bigint")
+    return behaviour_rows(log).groupBy("user_id", "article_id").agg(*greatest, read_time.alias("read_time"))

@@ -17,7 +17,7 @@ from feedloom.operators.lists import FEED_KEY
 from feedloom.operators.ranking import MARGIN_DECIMALS, Scores, worse_than
 from feedloom.operators.recall import CANDIDATE
 from feedloom.operators.skew import first_items, lookup, number_rows
-from feedloom.session import shuffle_partitions
+from feedloom.session import concurrently, shuffle_partitions
 from feedloom.sources.scratch import materialize
 
 BLOCK_ARTICLES = 128
@@ -38,7 +38,8 @@ def merged_candidates(feeds: DataFrame, store: DataFrame, shared: DataFrame, arm
     audience = feeds.select(*FEED_KEY).distinct().withColumn("algo", arm_of(F.col("user_id"), arms))
     shelf = materialize(_per_arm(shared, arms))
     sizes = shelf.groupBy(*_SHELF_KEY).agg(F.ceil(F.count("*") / BLOCK_ARTICLES).alias("blocks"))
-    blocked = lookup(shelf, sizes, _SHELF_KEY).select(*shelf.columns, F.pmod(F.hash("article_id"), "blocks").alias("block"))
+    block = F.pmod(F.hash("article_id"), "blocks").alias("block")
+    blocked = lookup(shelf, sizes, _SHELF_KEY).select(*shelf.columns, block)
     proposals = [
         _personal(audience, store, arms),
         _deal(audience.withColumn("last_wanted", F.lit(None).cast("bigint")), blocked),
@@ -67,6 +68,21 @@ class Recommender:
         A feed whose user has no features is not `scored`; it gets all candidates, in id order.
         A feed without candidates has no row.
         """
+        (audience, served), shelf = concurrently(feeds.sparkSession, lambda: self._audience(feeds, store), self._shelf)
+        columns = [*CANDIDATE, "wanted", (F.col("user_score") + F.col("article_score")).alias("margin")]
+        own = self.scores.with_article_score(_personal(audience, store, self.arms)).select(columns)
+        unserved = recall.not_served(own.unionByName(_deal(audience, shelf).select(columns)), served)
+
+        best = first_items(
+            unserved.withColumn("scored", F.col("wanted").isNotNull()),
+            [*FEED_KEY, "scored"],
+            F.struct(worse_than(F.col("margin")).alias("key"), "article_id"),
+            "wanted",
+        )
+        return best.select(*FEED_KEY, "scored", F.col("items.article_id").alias("ranked"))
+
+    def _audience(self, feeds: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The feeds with their arm, their user's score and how far to look; and what they were served."""
         served = materialize(recall.served_articles(lists.of_users(store, feeds)))
         seen = served.groupBy("user_id").agg(F.count("*").alias("seen"))
         wanted = F.when(F.col("user_score").isNotNull(), F.col("depth"))
@@ -78,18 +94,7 @@ class Recommender:
             # Shared articles come in the same order for everybody, less those already served.
             F.floor((wanted + F.zeroifnull("seen")) / self.block_articles).alias("last_wanted"),
         )
-        audience = materialize(audience)
-        columns = [*CANDIDATE, "wanted", (F.col("user_score") + F.col("article_score")).alias("margin")]
-        own = self.scores.with_article_score(_personal(audience, store, self.arms)).select(columns)
-        unserved = recall.not_served(own.unionByName(_deal(audience, self._shelf()).select(columns)), served)
-
-        best = first_items(
-            unserved.withColumn("scored", F.col("wanted").isNotNull()),
-            [*FEED_KEY, "scored"],
-            F.struct(worse_than(F.col("margin")).alias("key"), "article_id"),
-            "wanted",
-        )
-        return best.select(*FEED_KEY, "scored", F.col("items.article_id").alias("ranked"))
+        return materialize(audience), served
 
     def _shelf(self) -> DataFrame:
         """Each arm's distinct shared articles per channel, scored and in blocks from the best down."""

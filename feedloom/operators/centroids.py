@@ -5,13 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.vectors import divided, vector_sum
+# Spark compiles an aggregation of this many sums into one tight loop, but not one of a hundred.
+_POSITIONS_AT_ONCE = 10
 
 
 def mean_vectors(rows: DataFrame, keys: Sequence[str], vector: str, size: int, weight: str = "1D") -> DataFrame:
     """Per group its `members` and their `centroid`: the sum of weight times vector, over the count.
 
-    Each task sends one partial sum per group, so the size of a group doesn't matter.
+    Each task sends only its partial sums, so the size of a group doesn't matter.
     """
-    sums = rows.groupBy(*keys).agg(F.count("*").alias("members"), vector_sum(vector, size, weight).alias("sums"))
-    return sums.select(*keys, "members", divided(F.col("sums"), F.col("members")).alias("centroid"))
+    means = ", ".join(f"sum({weight} * get({vector}, start + {i})) / count(*)" for i in range(_POSITIONS_AT_ONCE))
+    parts = (
+        rows.withColumn("start", F.explode(F.expr(f"sequence(0, {size - 1}, {_POSITIONS_AT_ONCE})")))
+        .groupBy(*keys, "start")
+        .agg(F.count("*").alias("members"), F.expr(f"array({means})").alias("part"))
+    )
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("start", "part")))["part"])
+    return parts.groupBy(*keys, "members").agg(F.slice(whole, 1, size).alias("centroid"))

@@ -1,27 +1,37 @@
-"""Logistic click models with L1 and L2 penalties."""
+"""Logistic click models with L1 and L2 penalties.
+
+A model has at most 122 parameters, so one pass over the samples can add up the whole Hessian.
+Newton's method then reaches the optimum in about six passes, where a gradient method needs
+hundreds on these correlated features.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.vectors import dot, is_vector, vector_literal
+from feedloom.functions.vectors import dot, is_vector, to_matrix, vector_literal
 from feedloom.operators.features import CHANNEL_SQL, CHANNELS, FEATURE_GROUPS, FEATURES, group_sql
+from feedloom.operators.totals import sum_over_partitions
+from feedloom.sources.scratch import materialize
 
 # The two ways to prepare a model's inputs from the column `features`: all of them as they are, or
 # one indicator per channel followed by the means of the three groups.
 ALL_FEATURES = "features"
-CHANNEL_AND_MEANS = "array({})".format(
-    ", ".join(
-        [f"if({CHANNEL_SQL} = {channel}, 1D, 0D)" for channel in range(1, CHANNELS + 1)]
-        + [group_sql(group, mean=True) for group in FEATURE_GROUPS]
-    )
+CHANNEL_AND_MEANS = (
+    f"concat(transform(sequence(1, {CHANNELS}), channel -> if({CHANNEL_SQL} = channel, 1D, 0D)), "
+    f"array({', '.join(group_sql(group, mean=True) for group in FEATURE_GROUPS)}))"
 )
 
+MAX_PASSES = 40
+# Training ends when a step promises to lower the objective by less than this share.
+TOLERANCE = 1e-6
+_SAMPLES_PER_BLOCK = 256
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -34,7 +44,7 @@ class LinearModel:
     def score(self, samples: DataFrame) -> DataFrame:
         """Replace `features` by `margin`, the log-odds of a click."""
         margin = self.intercept + dot(F.expr(self.inputs), vector_literal(self.weights))
-        return samples.withColumn("margin", margin).drop("features")
+        return samples.withColumn("margin", margin if self.weights else F.lit(self.intercept)).drop("features")
 
 
 def probability(margin: Column) -> Column:
@@ -42,22 +52,97 @@ def probability(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def count_labels(samples: DataFrame) -> tuple[int, int]:
-    """The numbers of samples and of clicks. Raises ValueError if any sample is malformed."""
+def checked_label() -> Column:
+    """A sample's `label`. The job fails if the label or the features are malformed."""
     well_formed = F.col("label").isin(0, 1) & is_vector(F.col("features"), FEATURES)
-    total, good, clicks = samples.agg(F.count("*"), F.count_if(well_formed), F.count_if(F.col("label") == 1)).first()
-    if good < total:
-        raise ValueError(f"{total - good} samples lack a label of 0 or 1, or {FEATURES} finite features")
-    return total, clicks
+    complaint = F.raise_error(f"a sample needs a label of 0 or 1 and {FEATURES} finite features")
+    return F.when(well_formed, F.col("label")).otherwise(complaint).alias("label")
+
+
+def base_margin(total: int, clicks: int) -> float:
+    """The log-odds of the click rate, smoothed so that they are always finite."""
+    return math.log((clicks + 0.5) / (total - clicks + 0.5))
+
+
+def loss_derivatives(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, cautious: bool = False) -> np.ndarray:
+    """The summed log loss, its gradient and its Hessian, in one flat array; the intercept is first.
+
+    With `cautious`, the Hessian is that of a quadratic upper bound on the loss (Jaakkola and
+    Jordan, 2000), with which a step can never overshoot.
+    """
+    inputs = np.insert(inputs, 0, 1.0, axis=1)
+    margin = inputs @ weights
+    chance = (1 + np.tanh(margin / 2)) / 2
+    distance = np.maximum(np.abs(margin), 1e-6)
+    bend = np.tanh(distance / 2) / (2 * distance) if cautious else chance * (1 - chance)
+    scaled = inputs * np.sqrt(bend)[:, None]
+    loss = np.logaddexp(0, margin).sum() - labels @ margin
+    return np.concatenate(([loss], (chance - labels) @ inputs, (scaled.T @ scaled).ravel()))
+
+
+def split_derivatives(flat: np.ndarray, size: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """The three parts of `loss_derivatives`."""
+    return flat[0], flat[1 : size + 1], flat[size + 1 :].reshape(size, size)
 
 
 def fit_linear(samples: DataFrame, inputs: str, l1: float, l2: float) -> LinearModel:
-    """Minimise summed log loss + l1 * sum(|w|) + l2 * sum(w^2) / 2. The intercept is free."""
-    total, clicks = count_labels(samples)
-    if clicks in (0, total):
-        # With one label or none there is no optimum; predict the smoothed click rate.
-        return LinearModel("array()", math.log((clicks + 0.5) / (total - clicks + 0.5)), [])
-    fitted = LogisticRegression(
-        regParam=(l1 + l2) / total, elasticNetParam=l1 / (l1 + l2) if l1 else 0.0, standardization=False
-    ).fit(samples.select("label", array_to_vector(F.expr(inputs)).alias("features")))
-    return LinearModel(inputs, fitted.intercept, fitted.coefficients.toArray().tolist())
+    """Minimise summed log loss + l1 * sum(|w|) + l2 * sum(w^2) / 2, for l2 > 0. The intercept is free."""
+    blocks = _in_blocks(samples.select(checked_label(), F.expr(inputs).alias("inputs")))
+    total, clicks, width = (n or 0 for n in blocks.agg(F.sum("samples"), F.sum("clicks"), F.max("width")).first())
+    weights = np.array([base_margin(total, clicks), *[0.0] * width])
+    # With only one label there is no optimum, and the model stays at the click rate.
+    if 0 < clicks < total:
+        weights = _newton(blocks, weights, l1, l2)
+    return LinearModel(inputs, float(weights[0]), weights[1:].tolist())
+
+
+def _in_blocks(prepared: DataFrame) -> DataFrame:
+    """Samples as raw matrices of label and inputs, which each pass can read without decoding."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = np.insert(to_matrix(batch["inputs"]), 0, batch["label"].to_numpy(), axis=1)
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"samples": len(b), "clicks": int(b[:, 0].sum()), "width": b.shape[1] - 1, "matrix": b.tobytes()}
+                    for b in np.array_split(matrix, math.ceil(len(matrix) / _SAMPLES_PER_BLOCK))
+                ]
+            )
+
+    return materialize(prepared.mapInArrow(pack, "samples bigint, clicks bigint, width bigint, matrix binary"))
+
+
+def _newton(blocks: DataFrame, weights: np.ndarray, l1: float, l2: float) -> np.ndarray:
+    size = len(weights)
+
+    def penalty(at: np.ndarray) -> float:
+        return l1 * np.abs(at[1:]).sum() + l2 * at[1:] @ at[1:] / 2
+
+    def one_pass(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            matrices = (np.frombuffer(raw.as_buffer()).reshape(-1, size) for rows in batches for raw in rows["matrix"])
+            return sum((loss_derivatives(m[:, 1:], m[:, 0], at) for m in matrices), np.zeros(1 + size + size**2))
+
+        return split_derivatives(sum_over_partitions(blocks.select("matrix"), add_up), size)
+
+    best, trial = math.inf, weights
+    for _ in range(MAX_PASSES):
+        loss, gradient, hessian = one_pass(trial)
+        if not loss + penalty(trial) <= best:
+            trial = (weights + trial) / 2
+            continue
+        best, weights = loss + penalty(trial), trial
+        trial = _penalised_minimum(hessian, hessian @ weights - gradient, l1, l2)
+        if penalty(weights) - penalty(trial) - gradient @ (trial - weights) < TOLERANCE * best:
+            return trial
+    return weights
+
+
+def _penalised_minimum(hessian: np.ndarray, target: np.ndarray, l1: float, l2: float) -> np.ndarray:
+    """The minimum of the local quadratic plus the penalties, by treating L1 as a reweighted L2."""
+    penalised = np.arange(len(target)) > 0
+    weights = np.full(len(target), np.inf)
+    for _ in range(200):
+        stiffness = penalised * (l2 + l1 / np.maximum(np.abs(weights), 1e-12))
+        weights = np.linalg.solve(hessian + np.diag(stiffness), target)
+    return np.where(penalised & (np.abs(weights) < 1e-9), 0.0, weights)

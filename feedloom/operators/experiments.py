@@ -78,5 +78,9 @@ def reach(behaviour_rows: DataFrame) -> DataFrame:
     return (
         behaviour_rows.where(F.col("channel_id").isNotNull())
         .groupBy(_logged_arm(), "channel_id")
-        .agg(F.count("*").alias("row_count"), distinct("user_id").alias("users"), distinct("article_id").alias("articles"))
+        .agg(
+            F.count("*").alias("row_count"),
+            distinct("user_id").alias("users"),
+            distinct("article_id").alias("articles"),
+        )
     )

@@ -64,25 +64,31 @@ def with_features(rows: DataFrame, user_store: DataFrame, article_store: DataFra
     return with_both.select(*rows.columns, known.alias("article_known"), features.alias("features"))
 
 
-def training_samples(
-    behaviour: DataFrame, user_store: DataFrame, article_store: DataFrame, held_out_from: datetime
-) -> DataFrame:
+def labelled(behaviour: DataFrame, held_out_from: datetime) -> DataFrame:
     """Behaviour labelled by the click. The latest is held out, as a model will meet the future."""
-    labelled = behaviour.select(
+    return behaviour.select(
         *FEED_KEY,
         "article_id",
         F.col("action_time").cast("date").alias("sample_day"),
         F.col("clicked").cast("int").alias("label"),
         (F.col("action_time") >= time_literal(held_out_from)).alias("held_out"),
     )
-    return with_features(labelled, user_store, article_store).drop("channel_id", "article_known")
+
+
+def training_samples(
+    behaviour: DataFrame, user_store: DataFrame, article_store: DataFrame, held_out_from: datetime
+) -> DataFrame:
+    """Labelled behaviour with its features. All negatives stay."""
+    samples = with_features(labelled(behaviour, held_out_from), user_store, article_store)
+    return samples.drop("channel_id", "article_known")
 
 
 def group_sql(group: str, mean: bool) -> str:
     """SQL for the sum or the mean of one feature group, to six decimals."""
     span = FEATURE_GROUPS[group]
-    total = " + ".join(f"features[{position}]" for position in range(span.start, span.stop))
-    return f"round(({total}) / {span.stop - span.start if mean else 1}, 6)"
+    size = span.stop - span.start
+    total = f"aggregate(slice(features, {span.start + 1}, {size}), 0D, (total, value) -> total + value)"
+    return f"round({total} / {size if mean else 1}, 6)"
 
 
 def feature_groups() -> list[Column]:

@@ -34,8 +34,9 @@ class Scores:
         """Split a model on all features into `user_score`, with the intercept, and `article_score`."""
         if model.inputs != ALL_FEATURES:
             raise ValueError("candidates are ranked with a model on all features")
-        weights = {group: model.weights[span] for group, span in features.FEATURE_GROUPS.items()}
-        as_stored = vector_literal([model.weights[0], *weights["article"], *weights["vector"]])
+        all_weights = model.weights or [0.0] * features.FEATURES
+        weights = {group: all_weights[span] for group, span in features.FEATURE_GROUPS.items()}
+        as_stored = vector_literal([all_weights[0], *weights["article"], *weights["vector"]])
         user_score = model.intercept + dot(F.col("user_features"), vector_literal(weights["user"]))
         article_score = dot(F.col("article_features"), as_stored)
         return cls(

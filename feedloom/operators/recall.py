@@ -51,10 +51,17 @@ def in_article_channel(candidates: DataFrame, articles: DataFrame) -> DataFrame:
     return lookup(candidates.drop("channel_id"), channels, ["article_id"])
 
 
-def not_recalled_before(candidates: DataFrame, store: DataFrame) -> DataFrame:
-    """The candidates that are in no version of their user's recall history for the channel."""
-    history = lists.listed_articles(store, lists.RECALLED).select(*CANDIDATE).distinct()
-    return candidates.join(history, list(CANDIDATE), "left_anti")
+def not_recalled_before(candidates: DataFrame, store: DataFrame, skip_oldest: bool = False) -> DataFrame:
+    """The candidates that are in no version of their user's recall history for the channel.
+
+    With `skip_oldest`, the articles of each history's first version may be recalled again.
+    """
+    history = lists.of_kind(store, lists.RECALLED)
+    if skip_oldest:
+        oldest = history.groupBy(*FEED_KEY).agg(F.min("version_ts").alias("version_ts"))
+        history = history.join(oldest, [*FEED_KEY, "version_ts"], "left_anti")
+    recalled = lists.listed_articles(history, lists.RECALLED).select(*CANDIDATE).distinct()
+    return candidates.join(recalled, list(CANDIDATE), "left_anti")
 
 
 def served_articles(store: DataFrame) -> DataFrame:
@@ -80,7 +87,8 @@ def recall_versions(candidates: DataFrame, kind: str, stamp: int, store: DataFra
     """New candidates as store rows: per user and channel one version of `kind` and one of history."""
     versions = lists.as_versions(lists.gather(candidates, FEED_KEY), kind, F.lit(stamp))
     both = versions.withColumn("list_kind", F.explode(F.lit([kind, lists.RECALLED])))
-    return lists.stamped_after_stored(both, lists.of_kind(store, kind, lists.RECALLED).where(F.col("version_ts") >= stamp))
+    in_the_way = lists.of_kind(store, kind, lists.RECALLED).where(F.col("version_ts") >= stamp)
+    return lists.stamped_after_stored(both, in_the_way)
 
 
 def hit_rates(store: DataFrame, behaviour_rows: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ class Replay:
 
 def replay(requests: DataFrame, store: DataFrame, recommender: Recommender) -> Replay:
     """Answer valid requests in the order of `received_at`, then `request_id`."""
-    store = materialize(lists.of_users(store, requests))
+    store = materialize(lists.of_users(store.where(F.col("list_kind") != lists.RECALLED), requests))
     records = materialize(_records(requests, store))
     feeds = materialize(_feeds_to_play(records, store, recommender))
 
@@ -82,7 +82,7 @@ def _records(requests: DataFrame, store: DataFrame) -> DataFrame:
 def _feeds_to_play(records: DataFrame, store: DataFrame, recommender: Recommender) -> DataFrame:
     """One row per feed: its queues, its ranked candidates, and the `refreshes` that they can serve."""
     demand = records.groupBy(*FEED_KEY, "last_stamp").agg(F.sum("article_num").alias("asked"))
-    front_demand = demand.where(F.col("channel_id") == FRONT_PAGE).select("user_id", F.col("asked").alias("front_asked"))
+    front_demand = demand.where(F.col("channel_id") == FRONT_PAGE).selectExpr("user_id", "asked AS front_asked")
     # Each article served here or on the front page lets one more candidate into the best few.
     depth = RANKED_PER_FEED + F.col("asked") + F.zeroifnull("front_asked")
     wanted = lookup(demand, front_demand, ["user_id"], "left").select(*FEED_KEY, depth.alias("depth"))

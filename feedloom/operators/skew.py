@@ -23,6 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     partitions, but only when the join shares its shuffles with no operator before or after it.
     An extra join key, particular to this table, makes sure of that.
     """
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     route = F.hash(F.lit(",".join(table.columns)), *keys)
     joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")

@@ -18,6 +18,8 @@ from feedloom.operators.tfidf import KEYWORDS_PER_ARTICLE
 SPAN = 5
 ITERATIONS = 10
 DAMPING = 0.85
+# Articles are ranked together up to about this many tokens, which bounds a task's memory.
+_TOKENS_AT_ONCE = 100_000
 
 
 def nearby_pairs(rows: DataFrame, tokens: str, reach: int) -> DataFrame:
@@ -49,7 +51,7 @@ def textrank_keywords(
     """Each article's best words, scored up to 1. Scores equal to six decimals tie, in word order."""
 
     def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             article, word, source, target = _word_graph(batch["tokens"], span)
             if not len(source):
                 continue
@@ -72,6 +74,14 @@ def textrank_keywords(
     )
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut between articles."""
+    for batch in batches:
+        portion = np.cumsum(batch["tokens"].value_lengths().fill_null(0).to_numpy()) // _TOKENS_AT_ONCE
+        _, starts, lengths = np.unique(portion, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, lengths)
+
+
 def _word_graph(tokens: pa.ListArray, span: int) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
     """The article and word of each linked node, in that order, and the two ends of each unit edge."""
     flat = tokens.flatten()

@@ -4,11 +4,12 @@ The fitted model is a table, one row per word, so neither fitting nor scoring ga
 vocabulary in one place. All functions take the `tokens` of `articles.tokenize`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.vectors import at_decimals
 from feedloom.operators.skew import lookup, number_rows, top_k
+from feedloom.sources.scratch import materialize
 
 VOCABULARY_SIZE = 2_000_000
 KEYWORDS_PER_ARTICLE = 20
@@ -31,27 +32,34 @@ def term_counts(tokens: DataFrame) -> DataFrame:
 
 
 def fit_vocabulary(tokens: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The most used words, indexed from 0, with idf = ln((articles + 1) / (doc_freq + 1))."""
-    usage = term_counts(tokens).groupBy("keyword").agg(
-        F.sum("term_count").alias("occurrences"), F.count("*").alias("doc_freq")
-    )
-    numbered = number_rows(usage, [], [F.desc("occurrences"), "keyword"], "place")
-    return numbered.where(F.col("place") <= size).select(
-        "keyword",
-        (F.col("place") - 1).cast("int").alias("word_index"),
-        "occurrences",
-        "doc_freq",
-        F.log((tokens.count() + 1) / (F.col("doc_freq") + 1)).alias("idf"),
+    """The `size` most used words, with idf = ln((articles + 1) / (doc_freq + 1))."""
+    words = materialize(
+        term_counts(tokens)
+        .groupBy("keyword")
+        .agg(F.sum("term_count").alias("occurrences"), F.count("*").alias("doc_freq"))
+        .withColumn("idf", F.log((tokens.count() + 1) / (F.col("doc_freq") + 1)))
     )
+    if words.count() <= size:
+        return words
+    return materialize(with_word_index(words, size).drop("word_index"))
+
+
+def with_word_index(vocabulary: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The first `size` words with a `word_index` from 0, the most used first."""
+    numbered = number_rows(vocabulary, [], _most_used_first(), "place").where(F.col("place") <= size)
+    return numbered.select(*vocabulary.columns, (F.col("place") - 1).cast("int").alias("word_index"))
+
+
+def _most_used_first() -> list[Column]:
+    return [F.desc("occurrences"), F.asc("keyword")]
 
 
 def _scored_terms(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    known = lookup(term_counts(tokens), vocabulary.select("keyword", "word_index", "idf"), ["keyword"])
-    return known.withColumn("tfidf", F.col("term_count") * F.col("idf"))
+    return lookup(term_counts(tokens), vocabulary, ["keyword"]).withColumn("tfidf", F.col("term_count") * F.col("idf"))
 
 
 def tfidf_vectors(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Every article as a sparse vector: parallel lists of word indices, counts and tf-idf values."""
+    """Every article as parallel lists of word indices, counts and tf-idf, by an indexed vocabulary."""
     entry = F.struct("word_index", "term_count", "tfidf")
     vectors = _scored_terms(tokens, vocabulary).groupBy("article_id").agg(
         F.sort_array(F.collect_list(entry)).alias("entries")
@@ -67,6 +75,6 @@ def tfidf_vectors(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def tfidf_keywords(tokens: DataFrame, vocabulary: DataFrame, keep: int = KEYWORDS_PER_ARTICLE) -> DataFrame:
     """Each article's words of highest tf-idf; among equals, the more common word comes first."""
-    order = [at_decimals(F.col("tfidf"), 9).desc(), "word_index"]
+    order = [at_decimals(F.col("tfidf"), 9).desc(), *_most_used_first()]
     best = top_k(_scored_terms(tokens, vocabulary), ["article_id"], order, keep)
     return best.select("article_id", "keyword", "channel_id", "rank", F.round("tfidf", 4).alias("tfidf"))

@@ -2,14 +2,17 @@
 
 Skip-gram training implicitly factorises the matrix of pointwise mutual information between words
 and their contexts (Levy and Goldberg, 2014). Here that matrix is counted, and reduced to dense
-vectors by iterated random projection (Chen et al., 2019). Every step is a join or an aggregation,
-so no machine ever holds a whole channel or its vocabulary, and the result is repeatable.
+vectors by iterated random projection (Chen et al., 2019). It is multiplied in blocks of rows, so
+no machine has to hold a whole channel or its vocabulary, and the result is repeatable.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.vectors import divided, norm, vector_sum
+from feedloom.functions.vectors import to_lists, to_matrix
 from feedloom.operators.profiles import WORD_VECTOR_SIZE
 from feedloom.operators.skew import lookup
 from feedloom.operators.textrank import nearby_pairs
@@ -19,10 +22,17 @@ CONTEXT_WORDS = 5
 MIN_COUNT = 5
 # One projection relates words that share contexts; a second, words whose contexts are related.
 PROJECTIONS = 2
+ENTRIES_PER_BLOCK = 500_000
+
+_BLOCK = ("channel_id", "block")
 
 
 def learn_word_vectors(
-    words: DataFrame, size: int = WORD_VECTOR_SIZE, context: int = CONTEXT_WORDS, min_count: int = MIN_COUNT
+    words: DataFrame,
+    size: int = WORD_VECTOR_SIZE,
+    context: int = CONTEXT_WORDS,
+    min_count: int = MIN_COUNT,
+    block_entries: int = ENTRIES_PER_BLOCK,
 ) -> DataFrame:
     """A unit vector per channel and word used `min_count` times there, from (channel_id, words)."""
     texts = words.select("channel_id", "words")
@@ -32,45 +42,52 @@ def learn_word_vectors(
         .agg(F.count("*").alias("occurrences"))
         .where(F.col("occurrences") >= min_count)
     )
-    associations = materialize(_associations(texts, vocabulary, context))
+    matrix = materialize(_associations(texts, vocabulary, context, block_entries))
 
     noise = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda position: F.xxhash64("word", position) / 2.0**63)
     vectors = vocabulary.select("channel_id", "word", noise.alias("word_vector"))
     for _ in range(PROJECTIONS):
-        vectors = _project(associations, vectors, size)
-    return vocabulary.join(vectors, ["channel_id", "word"])
+        vectors = _project(matrix, materialize(vectors))
+    return vectors.join(vocabulary, ["channel_id", "word"]).select("channel_id", "word", "occurrences", "word_vector")
 
 
-def _associations(texts: DataFrame, vocabulary: DataFrame, context: int) -> DataFrame:
-    """The positive pointwise mutual information of each word with each word seen near it."""
-    together = (
-        nearby_pairs(texts, "words", context)
-        .groupBy("channel_id", F.least("earlier", "later").alias("word"), F.greatest("earlier", "later").alias("context"))
-        .agg(F.count("*").alias("together"))
-    )
+def _associations(texts: DataFrame, vocabulary: DataFrame, context: int, block_entries: int) -> DataFrame:
+    """The positive pointwise mutual information, `strength`, of each word with each one seen near it."""
+    unordered = F.least("earlier", "later").alias("word"), F.greatest("earlier", "later").alias("context")
+    pairs = nearby_pairs(texts, "words", context)
+    together = pairs.groupBy("channel_id", *unordered).agg(F.count("*").alias("together"))
+    all_pairs = vocabulary.groupBy("channel_id").agg((F.sum("occurrences") * 2 * context).alias("all_pairs"))
+    words = materialize(lookup(vocabulary, all_pairs, ["channel_id"]))
     contexts = vocabulary.withColumnsRenamed({"word": "context", "occurrences": "context_occurrences"})
-    totals = vocabulary.groupBy("channel_id").agg(F.sum("occurrences").alias("total"))
-    counted = lookup(together, lookup(vocabulary, totals, ["channel_id"]), ["channel_id", "word"])
-    by_chance = F.col("occurrences") / F.col("total") * F.col("context_occurrences") * (2 * context)
+
+    by_chance = F.col("occurrences") / F.col("all_pairs") * F.col("context_occurrences") * (2 * context) ** 2
+    both_ways = F.expr("inline(array(struct(word, context), struct(context AS word, word AS context)))")
     positive = (
-        lookup(counted, contexts, ["channel_id", "context"])
-        .withColumn("strength", F.log(F.col("together") / by_chance))
-        .where((F.col("strength") > 0) & (F.col("word") != F.col("context")))
-    )
-    both_ways = F.array(
-        F.struct("word", "context"), F.struct(F.col("context").alias("word"), F.col("word").alias("context"))
+        lookup(lookup(together, words, ["channel_id", "word"]), contexts, ["channel_id", "context"])
+        .where((F.col("together") > by_chance) & (F.col("word") != F.col("context")))
+        .select("channel_id", "all_pairs", both_ways, F.log(F.col("together") / by_chance).alias("strength"))
     )
     # Each word is also its own context, so one without associations still gets a vector.
-    itself = vocabulary.select("channel_id", "word", F.col("word").alias("context"), F.lit(1.0).alias("strength"))
-    return positive.select("channel_id", F.inline(both_ways), "strength").unionByName(itself)
+    itself = words.selectExpr("channel_id", "all_pairs", "word", "word AS context", "1D AS strength")
+    block = F.pmod(F.hash("word"), F.ceil(F.col("all_pairs") / block_entries))
+    return positive.unionByName(itself).withColumn("block", block).drop("all_pairs")
 
 
-def _project(associations: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
+def _project(matrix: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each word's new vector: the weighted sum of its contexts' vectors, at unit length."""
-    sums = (
-        lookup(associations, vectors.withColumnRenamed("word", "context"), ["channel_id", "context"])
-        .groupBy("channel_id", "word")
-        .agg(vector_sum("word_vector", size, "strength").alias("sums"))
-        .withColumn("length", norm(F.col("sums")))
-    )
-    return sums.select("channel_id", "word", divided(F.col("sums"), F.col("length")).alias("word_vector"))
+
+    def multiply(entries: pa.Table, contexts: pa.Table) -> pa.Table:
+        entries = entries.sort_by("context")
+        words = pc.unique(entries["word"])
+        row = pc.index_in(entries["word"], words).to_numpy().astype(np.intp)
+        column = pc.index_in(entries["context"], contexts["word"]).to_numpy().astype(np.intp)
+        strength = entries["strength"].to_numpy()
+        sums = np.stack([np.bincount(row, strength * axis[column]) for axis in to_matrix(contexts["word_vector"]).T], 1)
+        unit = to_lists((sums / np.linalg.norm(sums, axis=1, keepdims=True)).ravel(), np.full(len(sums), sums.shape[1]))
+        return pa.table({"channel_id": entries["channel_id"][: len(words)], "word": words, "word_vector": unit})
+
+    # A block gets each vector that it needs once, rather than with every entry.
+    needed = matrix.selectExpr("channel_id AS channel_id", "block AS block", "context AS word").distinct()
+    supplied = lookup(needed, vectors, ["channel_id", "word"])
+    blocks = matrix.groupBy(*_BLOCK).cogroup(supplied.groupBy(*_BLOCK))
+    return blocks.applyInArrow(multiply, "channel_id bigint, word string, word_vector array<double>")

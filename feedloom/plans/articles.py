@@ -11,7 +11,7 @@ from feedloom.operators.articles import merge_articles, reviewed_between, tokeni
 from feedloom.operators.profiles import build_profiles, keyword_weights
 from feedloom.operators.skew import lookup
 from feedloom.operators.textrank import textrank_keywords
-from feedloom.operators.tfidf import fit_vocabulary, tfidf_keywords
+from feedloom.operators.tfidf import fit_vocabulary, tfidf_keywords, with_word_index
 from feedloom.session import concurrently
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
@@ -21,14 +21,19 @@ from feedloom.sources.warehouse import TableSpec, Warehouse
 Tokenizer = Callable[[DataFrame], DataFrame]
 
 
-def published_articles(inputs: Inputs) -> DataFrame:
-    """The source tables merged into one row per published article."""
-    return merge_articles(*map(inputs.read, ("news_article_basic", "news_article_content", "news_channel")))
+def published_articles(inputs: Inputs, among: DataFrame | None = None) -> DataFrame:
+    """One merged row per published article; `among` narrows it to some rows of the article table."""
+    basic = inputs.read("news_article_basic") if among is None else among
+    content = inputs.read("news_article_content")
+    merged = merge_articles(basic, content, inputs.read("news_channel"))
+    # Text is slow to process for its size, so a corpus of only a few splits is spread over the cores.
+    cores = inputs.spark.sparkContext.defaultParallelism
+    return merged.repartition(cores, "article_id") if content.rdd.getNumPartitions() <= cores else merged
 
 
 def save_vocabulary(tokens: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit and save the vocabulary that later jobs score with, and return the saved copy."""
-    saved = warehouse[tables.VOCABULARY].replace(fit_vocabulary(tokens))
+    saved = warehouse[tables.VOCABULARY].replace(with_word_index(fit_vocabulary(tokens)))
     warehouse[tables.IDF_KEYWORDS].replace(saved)
     return saved
 
@@ -49,18 +54,16 @@ def rebuild_profiles(articles: DataFrame, warehouse: Warehouse, tokenizer: Token
     return warehouse[tables.ARTICLE_PROFILE].replace(build_profiles(weights, tfidf))
 
 
-def update_last_hour(
-    articles: DataFrame, warehouse: Warehouse, run_time: datetime, tokenizer: Tokenizer = tokenize
-) -> None:
+def update_last_hour(inputs: Inputs, warehouse: Warehouse, run_time: datetime, tokenizer: Tokenizer = tokenize) -> None:
     """Profile the articles of the last full hour. Writes nothing if it has none or is finished."""
     start, end = last_full_hour(run_time)
     hours = _unfinished_hours(warehouse, start, end)
-    if _add_profiles(_reviewed_in(articles, hours, start, end), warehouse, tokenizer):
+    if _add_profiles(_published_in(inputs, hours, start, end), warehouse, tokenizer):
         warehouse[tables.FINISHED_HOURS].append(hours)
 
 
 def catch_up(
-    articles: DataFrame, warehouse: Warehouse, since: datetime, run_time: datetime, tokenizer: Tokenizer = tokenize
+    inputs: Inputs, warehouse: Warehouse, since: datetime, run_time: datetime, tokenizer: Tokenizer = tokenize
 ) -> DataFrame:
     """Profile every unfinished full hour since `since`, and return what is stored for each hour.
 
@@ -68,7 +71,7 @@ def catch_up(
     """
     start, end = floor_to_hour(since), floor_to_hour(run_time)
     hours = _unfinished_hours(warehouse, start, end)
-    _add_profiles(_reviewed_in(articles, hours, start, end), warehouse, tokenizer)
+    _add_profiles(_published_in(inputs, hours, start, end), warehouse, tokenizer)
     warehouse[tables.FINISHED_HOURS].append(hours)
 
     profiled = warehouse[tables.ARTICLE_PROFILE].read().select("article_id", F.lit(True).alias("profiled"))
@@ -106,7 +109,8 @@ def _add_profiles(articles: DataFrame, warehouse: Warehouse, tokenizer: Tokenize
         lambda: append_missing(tfidf_keywords(tokens, vocabulary), batch, warehouse, tables.TFIDF_KEYWORDS),
         lambda: append_missing(textrank_keywords(tokens), batch, warehouse, tables.TEXTRANK_KEYWORDS),
     )
-    append_missing(build_profiles(keyword_weights(textrank, vocabulary), tfidf), batch, warehouse, tables.ARTICLE_PROFILE)
+    profiles = build_profiles(keyword_weights(textrank, vocabulary), tfidf)
+    append_missing(profiles, batch, warehouse, tables.ARTICLE_PROFILE)
     return True
 
 
@@ -125,6 +129,9 @@ def _unfinished_hours(warehouse: Warehouse, start: datetime, end: datetime) -> D
     return _hours(warehouse.spark, start, end).join(warehouse[tables.FINISHED_HOURS].read(), "hour_start", "left_anti")
 
 
-def _reviewed_in(articles: DataFrame, hours: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    dated = reviewed_between(articles, start, end).withColumn("hour_start", hour_start(F.col("review_time")))
-    return lookup(dated, hours, ["hour_start"], "left_semi").drop("hour_start")
+def _published_in(inputs: Inputs, hours: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    in_range = reviewed_between(inputs.read("news_article_basic"), start, end)
+    dated = in_range.withColumn("hour_start", hour_start(F.col("review_time")))
+    due = lookup(dated, hours, ["hour_start"], "left_semi")
+    # Once Spark knows how few these are, it picks their bodies without shuffling all the others.
+    return published_articles(inputs, materialize(due))

@@ -5,13 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from feedloom.functions.times import last_full_hour, to_stamp
+from feedloom.operators.articles import tokenize
 from feedloom.plans import articles, recall, similarity, users
 from feedloom.sources.inputs import Inputs
 from feedloom.sources.scratch import scratch_scope
 from feedloom.sources.warehouse import Warehouse
 
 
-def run_cycle(inputs: Inputs, word_vectors: DataFrame, warehouse: Warehouse, run_time: datetime) -> list[str]:
+def run_cycle(
+    inputs: Inputs,
+    word_vectors: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    tokenizer: articles.Tokenizer = tokenize,
+) -> list[str]:
     """Run the article, similarity, user and recall jobs, and return the names of those that ran.
 
     Each job reads what the earlier ones stored. Finished jobs are put on record under the run
@@ -20,7 +27,7 @@ def run_cycle(inputs: Inputs, word_vectors: DataFrame, warehouse: Warehouse, run
     """
     start, end = last_full_hour(run_time)
     jobs = {
-        "articles": lambda: articles.update_last_hour(articles.published_articles(inputs), warehouse, run_time),
+        "articles": lambda: articles.update_last_hour(inputs, warehouse, run_time, tokenizer),
         "similar": lambda: similarity.update_last_hour(word_vectors, warehouse, run_time),
         "users": lambda: users.update_profiles(inputs.read("user_profile"), warehouse, start.date(), end),
         "recall": lambda: recall.update_recall(inputs.read("news_article_basic"), warehouse, run_time),

@@ -8,22 +8,15 @@ from feedloom.operators import profiles, segmentation, textrank, tfidf
 from feedloom.operators.articles import reviewed_before, tokenize, words_of
 from feedloom.plans import articles as jobs
 from feedloom.queries.parameters import OUTAGE_END, OUTAGE_START, RUN_TIME
+from feedloom.queries.shared import stored_tokens
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
 from feedloom.sources.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
 
 
-def corpus_tokens(inputs: Inputs) -> DataFrame:
-    """The tokens of all published articles."""
-    return tokenize(jobs.published_articles(inputs))
-
-
-def corpus_profiles(tokens: DataFrame) -> DataFrame:
-    """The profiles that a full build stores, for queries that need none of its other tables."""
-    vocabulary = materialize(tfidf.fit_vocabulary(tokens))
-    weights = profiles.keyword_weights(textrank.textrank_keywords(tokens), vocabulary)
-    return profiles.build_profiles(weights, tfidf.tfidf_keywords(tokens, vocabulary))
+def _tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return tokenize(jobs.published_articles(Inputs(spark, folder)))
 
 
 def article_data_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +27,7 @@ def article_data_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def article_words(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's words, without markup, stop words and very short runs."""
-    return words_of(corpus_tokens(Inputs(spark, folder)))
+    return words_of(_tokens(spark, folder))
 
 
 def article_words_segmented(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,42 +41,42 @@ def article_words_segmented(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the vocabulary: each word's index, counts and inverse document frequency."""
-    return jobs.save_vocabulary(corpus_tokens(Inputs(spark, folder)), Warehouse.temporary(spark))
+    return jobs.save_vocabulary(_tokens(spark, folder), Warehouse.temporary(spark))
 
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each article as sparse term-count and tf-idf vectors."""
-    tokens = materialize(corpus_tokens(Inputs(spark, folder)))
-    return tfidf.tfidf_vectors(tokens, tfidf.fit_vocabulary(tokens))
+    tokens = stored_tokens(Inputs(spark, folder))
+    return tfidf.tfidf_vectors(tokens, tfidf.with_word_index(tfidf.fit_vocabulary(tokens)))
 
 
 def tfidf_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Store each article's 20 words of highest tf-idf."""
-    tokens = materialize(corpus_tokens(Inputs(spark, folder)))
+    tokens = stored_tokens(Inputs(spark, folder))
     keywords = tfidf.tfidf_keywords(tokens, tfidf.fit_vocabulary(tokens))
     return Warehouse.temporary(spark)[tables.TFIDF_KEYWORDS].replace(keywords)
 
 
 def textrank_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's weighted graph of words that occur near each other."""
-    return textrank.textrank_edges(corpus_tokens(Inputs(spark, folder)))
+    return textrank.textrank_edges(_tokens(spark, folder))
 
 
 def textrank_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Store each article's 20 most central words."""
-    keywords = textrank.textrank_keywords(corpus_tokens(Inputs(spark, folder)))
+    keywords = textrank.textrank_keywords(_tokens(spark, folder))
     return Warehouse.temporary(spark)[tables.TEXTRANK_KEYWORDS].replace(keywords)
 
 
 def keyword_weights(spark: SparkSession, folder: str) -> DataFrame:
     """TextRank keywords, weighted by how rare they are in the corpus."""
-    tokens = materialize(corpus_tokens(Inputs(spark, folder)))
+    tokens = stored_tokens(Inputs(spark, folder))
     return profiles.keyword_weights(textrank.textrank_keywords(tokens), tfidf.fit_vocabulary(tokens))
 
 
 def topic_words_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's tf-idf keywords that TextRank picked anywhere in the corpus."""
-    tokens = materialize(corpus_tokens(Inputs(spark, folder)))
+    tokens = stored_tokens(Inputs(spark, folder))
     frequent = tfidf.tfidf_keywords(tokens, tfidf.fit_vocabulary(tokens))
     return profiles.corpus_topics(frequent, textrank.textrank_keywords(tokens))
 
@@ -96,15 +89,15 @@ def full_article_profile_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_article_update(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the last hour's articles with a vocabulary that was saved before that hour."""
-    articles, warehouse = jobs.published_articles(Inputs(spark, folder)), Warehouse.temporary(spark)
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
     start, _ = last_full_hour(RUN_TIME)
-    jobs.save_vocabulary(tokenize(reviewed_before(articles, start)), warehouse)
-    jobs.update_last_hour(articles, warehouse, RUN_TIME)
+    jobs.save_vocabulary(tokenize(reviewed_before(jobs.published_articles(inputs), start)), warehouse)
+    jobs.update_last_hour(inputs, warehouse, RUN_TIME)
     return profiles.profiles_as_lists(warehouse[tables.ARTICLE_PROFILE].read())
 
 
 def article_hours_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Make up for a two-day outage of the hourly job, and count what each hour stored."""
-    articles, warehouse = jobs.published_articles(Inputs(spark, folder)), Warehouse.temporary(spark)
-    jobs.save_vocabulary(tokenize(reviewed_before(articles, OUTAGE_START)), warehouse)
-    return jobs.catch_up(articles, warehouse, OUTAGE_START, OUTAGE_END)
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    jobs.save_vocabulary(tokenize(reviewed_before(jobs.published_articles(inputs), OUTAGE_START)), warehouse)
+    return jobs.catch_up(inputs, warehouse, OUTAGE_START, OUTAGE_END)

@@ -5,31 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators import candidates, feed, messages, popularity
-from feedloom.operators.ranking import Scores
+from feedloom.operators import candidates, feed
 from feedloom.plans import serving as jobs
 from feedloom.plans.stores import import_tables
-from feedloom.queries.parameters import FIXED_MODEL
-from feedloom.queries.ranking import feature_stores
+from feedloom.queries.shared import fixed_recommender, shared_articles
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
 from feedloom.sources.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
 
 
-def fixed_recommender(inputs: Inputs) -> candidates.Recommender:
-    """A recommender made of the message topics, the source feature stores and the fixed model."""
-    scores = Scores.of(FIXED_MODEL, *feature_stores(inputs.spark, inputs.folder))
-    return candidates.Recommender(_shared_articles(inputs), scores)
-
-
-def _shared_articles(inputs: Inputs) -> DataFrame:
-    topics = inputs.read("topic_messages")
-    return candidates.shared_articles(
-        popularity.new_articles(messages.announcements(topics)), popularity.hot_scores(messages.click_events(topics))
-    )
-
-
 def _decided(inputs: Inputs) -> DataFrame:
     return feed.with_mode(feed.valid_requests(inputs.read("serve_requests")), inputs.read("list_store"))
 
@@ -57,7 +42,7 @@ def feed_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The unserved candidates of each refreshed feed, with the sources that proposed them."""
     inputs = Inputs(spark, folder)
     refreshes = feed.in_mode(_decided(inputs), feed.REFRESH)
-    return candidates.merged_candidates(refreshes, inputs.read("list_store"), _shared_articles(inputs))
+    return candidates.merged_candidates(refreshes, inputs.read("list_store"), shared_articles(inputs))
 
 
 def feed_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,8 @@ def store_put_versions(spark: SparkSession, folder: str) -> DataFrame:
     version = [*lists.FEED_KEY, "version_ts"]
     puts = jobs.record_shown_pages(inputs.read("topic_messages"), warehouse).select(*version, F.lit(True).alias("put"))
     history = lists.of_kind(warehouse[tables.LIST_STORE].read(), lists.SERVED)
-    return history.join(puts, version, "left").select(*version, lists.article_ids(), F.isnotnull("put").alias("written"))
+    written = F.isnotnull("put").alias("written")
+    return history.join(puts, version, "left").select(*version, lists.article_ids(), written)
 
 
 def store_delete_consumed(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,9 @@ from feedloom.operators.metrics import click_metrics
 from feedloom.operators.profiles import article_vectors
 from feedloom.plans import training as jobs
 from feedloom.plans.stores import import_tables
-from feedloom.queries.articles import corpus_profiles, corpus_tokens
 from feedloom.queries.lists import recall_minus_history
 from feedloom.queries.parameters import FIXED_MODEL, HELD_OUT_FROM
+from feedloom.queries.shared import all_samples, corpus_profiles, feature_stores, stored_tokens
 from feedloom.queries.users import label_weights_latest, user_article_behaviour
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
@@ -19,20 +19,9 @@ from feedloom.sources.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
 
 
-def feature_stores(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The stored features of users and of articles."""
-    inputs = Inputs(spark, folder)
-    return inputs.read("ctr_feature_user"), inputs.read("ctr_feature_article")
-
-
-def all_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """A labelled sample for every behaviour row whose user has features."""
-    return features.training_samples(user_article_behaviour(spark, folder), *feature_stores(spark, folder), HELD_OUT_FROM)
-
-
 def _warehouse_with_samples(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    jobs.rebuild_samples(user_article_behaviour(spark, folder), *feature_stores(spark, folder), warehouse, HELD_OUT_FROM)
+    warehouse[tables.SAMPLES].replace(all_samples(Inputs(spark, folder)))
     return warehouse
 
 
@@ -47,13 +36,13 @@ def ctr_article_features_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute article features from profiles and vectors, and return the updated store."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
     import_tables(inputs, warehouse, tables.ARTICLE_FEATURES)
-    profiles = materialize(corpus_profiles(materialize(corpus_tokens(inputs))))
+    profiles = materialize(corpus_profiles(stored_tokens(inputs)))
     return jobs.refresh_article_features(profiles, article_vectors(profiles, inputs.read("word_vectors")), warehouse)
 
 
 def ctr_candidate_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 121 features of every unserved candidate."""
-    return features.with_features(recall_minus_history(spark, folder), *feature_stores(spark, folder))
+    return features.with_features(recall_minus_history(spark, folder), *feature_stores(Inputs(spark, folder)))
 
 
 def ctr_training_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +57,9 @@ def ctr_feature_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def ctr_model_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, log loss and AUC of the fixed click model, on training and held-out samples."""
-    return click_metrics(FIXED_MODEL.score(all_samples(spark, folder)), ["held_out"])
+    scores = ranking.Scores.of(FIXED_MODEL, *feature_stores(Inputs(spark, folder)))
+    scored = scores.with_margin(features.labelled(user_article_behaviour(spark, folder), HELD_OUT_FROM))
+    return click_metrics(scored.where("margin IS NOT NULL"), ["held_out"])
 
 
 def ctr_model_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,14 +84,14 @@ def rank_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The best 100 unserved candidates per user and channel, by a saved copy of the fixed model."""
     saved = Warehouse.temporary(spark)[tables.CLICK_MODEL]
     save_model(saved, FIXED_MODEL)
-    scores = ranking.Scores.of(load_model(saved.read(), LinearModel), *feature_stores(spark, folder))
+    scores = ranking.Scores.of(load_model(saved.read(), LinearModel), *feature_stores(Inputs(spark, folder)))
     return ranking.rank_candidates(recall_minus_history(spark, folder), scores)
 
 
 def rank_candidates_trained(spark: SparkSession, folder: str) -> DataFrame:
     """The best 100 unserved candidates per user and channel, by a model trained on the log."""
     model = jobs.train_click_model(_warehouse_with_samples(spark, folder))
-    scores = ranking.Scores.of(model, *feature_stores(spark, folder))
+    scores = ranking.Scores.of(model, *feature_stores(Inputs(spark, folder)))
     return ranking.most_probable(scores.with_margin(recall_minus_history(spark, folder)))
 
 

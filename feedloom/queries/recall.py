@@ -11,8 +11,8 @@ from feedloom.plans.cycle import run_cycle
 from feedloom.plans.stores import import_tables
 from feedloom.plans.users import rebuild_behaviour
 from feedloom.queries.parameters import HELD_OUT_FROM, PROFILE_DAY, RUN_TIME
-from feedloom.queries.similarity import store_earlier_articles
-from feedloom.queries.users import store_log_and_earlier_days, user_article_behaviour
+from feedloom.queries.shared import store_earlier_articles, store_log_and_earlier_days
+from feedloom.queries.users import user_article_behaviour
 from feedloom.session import concurrently
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.times import last_full_hour
 from feedloom.functions.vectors import is_vector
 from feedloom.operators import neighbours, similarity
-from feedloom.operators.articles import reviewed_before
 from feedloom.operators.centroids import mean_vectors
 from feedloom.plans import articles as article_jobs
 from feedloom.plans import similarity as jobs
 from feedloom.plans.stores import import_tables
-from feedloom.queries.articles import corpus_profiles, corpus_tokens
 from feedloom.queries.parameters import RUN_TIME
+from feedloom.queries.shared import corpus_profiles, store_earlier_articles, stored_tokens
 from feedloom.session import concurrently
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
@@ -22,21 +20,14 @@ from feedloom.sources.warehouse import Warehouse
 EMBEDDING_SIZE = 64
 
 
-def store_earlier_articles(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Fill the article tables, vectors included, as they stood before the last full hour."""
-    start, _ = last_full_hour(RUN_TIME)
-    profiles = article_jobs.rebuild_profiles(reviewed_before(article_jobs.published_articles(inputs), start), warehouse)
-    jobs.rebuild_vectors(profiles, inputs.read("word_vectors"), warehouse)
-
-
 def _store_vectors(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    profiles = corpus_profiles(materialize(corpus_tokens(inputs)))
+    profiles = corpus_profiles(stored_tokens(inputs))
     return jobs.rebuild_vectors(profiles, inputs.read("word_vectors"), warehouse)
 
 
 def _embeddings(inputs: Inputs) -> DataFrame:
     usable = inputs.read("embeddings").where(F.col("label").isNotNull() & is_vector(F.col("embedding"), EMBEDDING_SIZE))
-    return usable.selectExpr("CAST(label AS bigint) AS group", "vec_id AS id", "CAST(embedding AS array<double>) AS vector")
+    return usable.selectExpr("label::bigint AS group", "vec_id AS id", "embedding::array<double> AS vector")
 
 
 def article_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +49,9 @@ def similar_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored neighbours with recomputed distances, and tell what became of each pair."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
     concurrently(
-        spark, lambda: _store_vectors(inputs, warehouse), lambda: import_tables(inputs, warehouse, tables.ARTICLE_SIMILAR)
+        spark,
+        lambda: _store_vectors(inputs, warehouse),
+        lambda: import_tables(inputs, warehouse, tables.ARTICLE_SIMILAR),
     )
     return jobs.refresh_similar_pairs(warehouse)
 
@@ -71,21 +64,21 @@ def hourly_similar_update(spark: SparkSession, folder: str) -> DataFrame:
         lambda: store_earlier_articles(inputs, warehouse),
         lambda: import_tables(inputs, warehouse, tables.ARTICLE_SIMILAR),
     )
-    article_jobs.update_last_hour(article_jobs.published_articles(inputs), warehouse, RUN_TIME)
+    article_jobs.update_last_hour(inputs, warehouse, RUN_TIME)
     return jobs.update_last_hour(inputs.read("word_vectors"), warehouse, RUN_TIME)
 
 
 def channel_word_vectors_train(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save one word model per channel."""
     inputs = Inputs(spark, folder)
-    tokens = materialize(corpus_tokens(inputs))
+    tokens = stored_tokens(inputs)
     return jobs.train_word_models(tokens, inputs.read("news_channel"), Warehouse.temporary(spark))
 
 
 def similar_articles_learned(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's ten nearest, by word vectors learned from the corpus itself."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
-    tokens = materialize(corpus_tokens(inputs))
+    tokens = stored_tokens(inputs)
     profiles, word_vectors = concurrently(
         spark,
         lambda: materialize(corpus_profiles(tokens)),
@@ -104,7 +97,7 @@ def similar_articles_serve(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """The mean of each label's embeddings."""
     centroids = mean_vectors(_embeddings(Inputs(spark, folder)), ["group"], "vector", EMBEDDING_SIZE)
-    return centroids.selectExpr("CAST(group AS int) AS label", "members", "centroid")
+    return centroids.selectExpr("group::int AS label", "members", "centroid")
 
 
 def embedding_nearest(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +107,5 @@ def embedding_nearest(spark: SparkSession, folder: str) -> DataFrame:
         similarity.RELATED_PER_ARTICLE,
         similarity.SIMILAR_BELOW,
         similarity.DISTANCE_DECIMALS,
-        similarity.SEARCH_REACH,
     )
-    return found.selectExpr("id AS vec_id", "similar_id", "CAST(group AS int) AS label", "rank", "distance")
+    return found.selectExpr("id AS vec_id", "similar_id", "group::int AS label", "rank", "distance")

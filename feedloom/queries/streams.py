@@ -11,15 +11,16 @@ from feedloom.operators.recall import CANDIDATE
 from feedloom.plans.serving import feed_summary
 from feedloom.plans.stores import import_tables
 from feedloom.plans.users import rebuild_behaviour
-from feedloom.queries.feed import fixed_recommender
-from feedloom.queries.ranking import all_samples
+from feedloom.queries.shared import all_samples, fixed_recommender
 from feedloom.sources import scratch, tables
 from feedloom.sources.inputs import Inputs
 from feedloom.sources.warehouse import Warehouse
 from feedloom.streaming import clicks, popularity, recall, serving, training
 
 
-def _consume_topics(inputs: Inputs, stream: Callable[..., StreamingQuery], warehouse: Warehouse | None = None) -> Warehouse:
+def _consume_topics(
+    inputs: Inputs, stream: Callable[..., StreamingQuery], warehouse: Warehouse | None = None
+) -> Warehouse:
     warehouse = warehouse or Warehouse.temporary(inputs.spark)
     stream(inputs.stream("topic_messages"), warehouse, interval=None).awaitTermination()
     return warehouse
@@ -84,7 +85,8 @@ def feed_state_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def ctr_online_train_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's click probability under the model that had learned all earlier days."""
-    samples, arrivals, warehouse = all_samples(spark, folder), scratch.new_folder(spark), Warehouse.temporary(spark)
+    samples = all_samples(Inputs(spark, folder))
+    arrivals, warehouse = scratch.new_folder(spark), Warehouse.temporary(spark)
     samples.write.parquet(arrivals)
     training.train_online(spark.readStream.schema(samples.schema).parquet(arrivals), warehouse, None).awaitTermination()
     return warehouse[tables.ONLINE_PREDICTIONS].read()

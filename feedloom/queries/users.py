@@ -1,33 +1,19 @@
 """Queries on the action log and the user profiles."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedloom.operators import behaviour, interests
 from feedloom.plans import users as jobs
-from feedloom.plans.stores import import_tables
-from feedloom.queries.articles import corpus_profiles, corpus_tokens
 from feedloom.queries.parameters import AS_OF, MERGE_DAY, PROFILE_DAY
+from feedloom.queries.shared import corpus_profiles, store_log_and_earlier_days, stored_tokens
 from feedloom.session import concurrently
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
-from feedloom.sources.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
 
 
-def store_log_and_earlier_days(inputs: Inputs, warehouse: Warehouse, day: date) -> None:
-    """Land the log in day folders, and fill the behaviour table from the days before `day`."""
-    concurrently(
-        inputs.spark,
-        lambda: import_tables(inputs, warehouse, tables.USER_ACTION),
-        lambda: jobs.rebuild_behaviour(inputs.read("user_action").where(F.col("dt") < day), warehouse),
-    )
-
-
 def _store_profiles(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    return warehouse[tables.ARTICLE_PROFILE].replace(corpus_profiles(materialize(corpus_tokens(inputs))))
+    return warehouse[tables.ARTICLE_PROFILE].replace(corpus_profiles(stored_tokens(inputs)))
 
 
 def _behaviour_and_profiles(spark: SparkSession, folder: str) -> list[DataFrame]:

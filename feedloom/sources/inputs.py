@@ -31,7 +31,7 @@ SCHEMAS = {
 }
 
 # Tables whose rows cost far more to parse than to scan.
-_COSTLY_TO_PARSE = ("news_article_content", "user_action")
+_COSTLY_TO_PARSE = ("user_action", "topic_messages")
 
 
 @dataclass(frozen=True)

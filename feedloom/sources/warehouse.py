@@ -8,6 +8,7 @@ a job may rewrite a table that it is reading, and a retry can tell by the label
 Several jobs may append to a table at once. A full write needs the table's other writers paused.
 """
 
+import logging
 import re
 from dataclasses import dataclass
 from typing import Literal
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from feedloom.session import local_rows
 from feedloom.sources import files, scratch
 
+log = logging.getLogger(__name__)
+
 _COMMIT_FOLDER = re.compile(r"commit=(?P<number>\d{10})-(?P<extent>full|part)-(?P<label>[\w.-]*)")
 
 # Stored bytes up to which a table may be copied to every executor.
@@ -110,6 +113,7 @@ class Table:
 
     def _write(self, rows: DataFrame, extent: str, label: str) -> str:
         if label and (done := self._labelled(label)):
+            log.info("%s has %s already", self.spec.name, label)
             return done
         number = max((int(found["number"]) for found in self._attempts()), default=0) + 1
         commit = f"commit={number:010d}-{extent}-{label}"
@@ -120,6 +124,7 @@ class Table:
             rows = rows.hint("rebalance", *self.spec.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.spec.partition_by).parquet(self._path(commit))
+        log.info("wrote %s", self._path(commit))
         return commit
 
     def _scan(self, commits: list[str]) -> DataFrame:

@@ -36,14 +36,20 @@ def upsert_behaviour(messages: DataFrame, warehouse: Warehouse, interval: int |
     return start_stream("behaviour", click_events(messages), upsert, warehouse, interval)
 
 
-def deduplicate(messages: DataFrame, warehouse: Warehouse, interval: int | None = BATCH_SECONDS) -> StreamingQuery:
+def deduplicate(
+    messages: DataFrame, warehouse: Warehouse, interval: int | None = BATCH_SECONDS, horizon: str | None = None
+) -> StreamingQuery:
     """Pass on one message per distinct click payload.
 
-    Copies may arrive any time apart, so the state never expires; it holds digests, not payloads.
-    A flood of one payload is first thinned out under many salts, so no task gets all of it.
+    The state holds digests, not payloads. It never expires unless a `horizon`, such as "7 days",
+    says how far apart copies can arrive. A flood of one payload is first thinned out under many
+    salts, so no task gets all of it.
     """
     clicks = messages.where((F.col("topic") == CLICK_TOPIC) & F.col("payload").isNotNull()).withColumns(
         {"digest": F.unhex(F.sha2("payload", 256)), "salt": F.pmod(F.hash("message_id"), SALTS)}
     )
-    unique = clicks.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"])
-    return start_stream("unique_clicks", unique, warehouse[tables.UNIQUE_CLICKS].append, warehouse, interval)
+    if horizon:
+        clicks = clicks.withColumn("seen_at", F.col("arrived_at").cast("timestamp")).withWatermark("seen_at", horizon)
+    for key in (["digest", "salt"], ["digest"]):
+        clicks = clicks.dropDuplicatesWithinWatermark(key) if horizon else clicks.dropDuplicates(key)
+    return start_stream("unique_clicks", clicks, warehouse[tables.UNIQUE_CLICKS].append, warehouse, interval)

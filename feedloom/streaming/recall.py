@@ -31,4 +31,5 @@ def recall_online(messages: DataFrame, warehouse: Warehouse, interval: int | Non
         history = lists.of_users(warehouse[tables.LIST_STORE].read(), liked)
         store_candidates(recall.not_recalled_before(proposed, history), lists.ONLINE, stamp, warehouse, label)
 
-    return start_stream("online_recall", recall.liked_articles(click_events(messages)), recall_batch, warehouse, interval)
+    likes = recall.liked_articles(click_events(messages))
+    return start_stream("online_recall", likes, recall_batch, warehouse, interval)

@@ -53,11 +53,10 @@ def _learn_new_days(batch: DataFrame, days: list[date], models: Table) -> list[d
 
 
 def _predict(batch: DataFrame, days: list[date], learned: list[date], models: Table) -> DataFrame:
-    calendar = local_rows(
-        models.spark,
-        [{"sample_day": day, "learned_day": max((past for past in learned if past < day), default=None)} for day in days],
-        "sample_day date, learned_day date",
-    )
+    last_before = [
+        {"sample_day": day, "learned_day": max((past for past in learned if past < day), default=None)} for day in days
+    ]
+    calendar = local_rows(models.spark, last_before, "sample_day date, learned_day date")
     in_force = calendar.join(models.read(), "learned_day").select("sample_day", "intercept", "weights")
     margin = F.zeroifnull(F.col("intercept") + dot(F.col("features"), F.col("weights")))
     return lookup(batch, in_force, ["sample_day"], "left").withColumn("probability", probability(margin))
