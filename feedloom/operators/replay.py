@@ -27,7 +27,7 @@ from feedloom.operators.feed import CACHE_SIZE, FROM_CACHE, FROM_RECALL, FROM_WA
 from feedloom.operators.lists import FEED_KEY, FRONT_PAGE
 from feedloom.operators.ranking import RANKED_PER_FEED
 from feedloom.operators.skew import lookup, number_rows, running_before
-from feedloom.session import arrow_schema
+from feedloom.session import arrow_schema, shuffle_partitions
 from feedloom.sources.scratch import materialize
 
 _PAGES = (
@@ -110,7 +110,8 @@ def _play(feeds: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([_serve_in_turn(row) for row in batch.to_pylist()], schema)
 
-    return materialize(feeds.mapInArrow(play_batches, _PLAYED))
+    spread = feeds.repartition(shuffle_partitions(feeds.sparkSession), *FEED_KEY)
+    return materialize(spread.mapInArrow(play_batches, _PLAYED))
 
 
 def _serve_in_turn(state: dict) -> dict:

@@ -52,7 +52,7 @@ def ctr_training_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def ctr_feature_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's channel and the sums and means of its three feature groups."""
-    return all_samples(spark, folder).select("user_id", "article_id", "label", *features.feature_groups())
+    return all_samples(Inputs(spark, folder)).select("user_id", "article_id", "label", *features.feature_groups())
 
 
 def ctr_model_evaluate(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,8 +30,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-# Tables whose rows cost far more to parse than to scan.
-_COSTLY_TO_PARSE = ("user_action", "topic_messages")
+# Tables whose rows cost far more to process than to scan.
+_COSTLY = ("user_action", "topic_messages", "serve_requests")
 
 
 @dataclass(frozen=True)
@@ -42,10 +42,10 @@ class Inputs:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        """A whole table. One that is costly to parse but has too few splits is spread over the cores."""
+        """A whole table. One that is costly to process but has too few splits is spread over the cores."""
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         cores = self.spark.sparkContext.defaultParallelism
-        if name in _COSTLY_TO_PARSE and rows.rdd.getNumPartitions() * 2 < cores:
+        if name in _COSTLY and rows.rdd.getNumPartitions() * 2 < cores:
             return rows.repartition(cores)
         return rows
 

@@ -13,6 +13,7 @@ from feedloom.operators.skew import lookup
 from feedloom.session import local_rows
 from feedloom.sources import tables
 from feedloom.sources.models import load_model, model_row
+from feedloom.sources.scratch import materialize
 from feedloom.sources.warehouse import Table, Warehouse
 from feedloom.streaming.runner import BATCH_SECONDS, start_stream
 
@@ -57,6 +58,6 @@ def _predict(batch: DataFrame, days: list[date], learned: list[date], models: Ta
         {"sample_day": day, "learned_day": max((past for past in learned if past < day), default=None)} for day in days
     ]
     calendar = local_rows(models.spark, last_before, "sample_day date, learned_day date")
-    in_force = calendar.join(models.read(), "learned_day").select("sample_day", "intercept", "weights")
+    in_force = materialize(calendar.join(models.read(), "learned_day").select("sample_day", "intercept", "weights"))
     margin = F.zeroifnull(F.col("intercept") + dot(F.col("features"), F.col("weights")))
     return lookup(batch, in_force, ["sample_day"], "left").withColumn("probability", probability(margin))
