@@ -85,6 +85,11 @@ def update_similar(warehouse: Warehouse, run_time: datetime) -> None:
     similarity.update_last_hour(warehouse[tables.WORD_VECTORS].read(), warehouse, run_time)
 
 
+def catch_up_similar(warehouse: Warehouse, since: datetime, run_time: datetime) -> None:
+    """Add the vectors and similar pairs of every hour that was missed."""
+    similarity.update_last_hour(warehouse[tables.WORD_VECTORS].read(), warehouse, run_time, since)
+
+
 def build_behaviour(warehouse: Warehouse) -> None:
     """Rebuild the behaviour table and the quarantine from the whole stored log."""
     log = warehouse[tables.USER_ACTION].read()

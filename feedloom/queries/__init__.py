@@ -1,6 +1,6 @@
 """Named queries. Each takes a session and a folder of source tables, and returns a DataFrame.
 
 A query that shows a job runs that job in a fresh warehouse in the shared scratch folder, and reads
-its result from what the job stored. Where SQL can state a result, `sql/` holds an independent
-DuckDB statement of the same name, which the tests compare the query with.
+its result from what the job stored. Where SQL can state a result, an independent DuckDB statement
+of the same name lies beside the query, and the tests compare the two.
 """

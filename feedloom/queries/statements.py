@@ -1,26 +1,26 @@
-"""Plain DuckDB statements of what the named queries return, written without regard to speed.
+"""The `.sql` files beside the queries: plain DuckDB statements of what those return.
 
-Each reads the source tables as views. A line `-- uses: a, b` names other statements of this folder
-that it reads as tables.
+Each reads the source tables as views. A line `-- uses: a, b` names other statements that it reads
+as tables. They are written for checking results, without regard to speed.
 """
 
-from importlib import resources
+from pathlib import Path
 
 _USES = "-- uses:"
 
 
-def names() -> list[str]:
-    """The names of all statements."""
-    entries = resources.files(__name__).iterdir()
-    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
+def statement_files() -> dict[str, Path]:
+    """The file of each statement, by name."""
+    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
 def statement(name: str) -> str:
     """One self-contained statement, with all that it uses as common table expressions."""
+    files = statement_files()
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        text = resources.files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+        text = files[part].read_text(encoding="utf-8")
         for line in text.splitlines():
             if line.startswith(_USES):
                 for used in line.removeprefix(_USES).split(","):

@@ -1,5 +1,6 @@
 """The stream that keeps a click model current, one day of samples at a time."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ def train_online(samples: DataFrame, warehouse: Warehouse, interval: int | None
     """Save a model per day of samples, and predict each sample with the model from before its day.
 
     A day is learned from once, when its first samples arrive, so deliver each day in one piece.
-    Samples for a day that is already past are still predicted.
+    Samples that come after their day was learned are still predicted.
     """
     models = warehouse[tables.ONLINE_MODELS]
 
@@ -34,30 +35,37 @@ def train_online(samples: DataFrame, warehouse: Warehouse, interval: int | None
     return start_stream("online_training", samples, learn_and_predict, warehouse, interval, by=["sample_day"])
 
 
-def _distinct_days(rows: DataFrame, column: str) -> list[date]:
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
+def _distinct_days(rows: DataFrame, column: str) -> set[date]:
+    return {day for (day,) in rows.select(column).distinct().collect()}
 
 
-def _learn_new_days(batch: DataFrame, days: list[date], models: Table) -> list[date]:
-    """Update and save the model day by day, each from its own folder. Returns all days learned."""
+def _last_before(day: date, days: Iterable[date]) -> date | None:
+    return max((earlier for earlier in days if earlier < day), default=None)
+
+
+def _learn_new_days(batch: DataFrame, days: set[date], models: Table) -> set[date]:
+    """Save a model for each new day, reading only that day's folder. Returns all days learned.
+
+    Each model builds on that of the day before it rather than on the one saved last, so a sample
+    from a clock that runs ahead leaks into no earlier day.
+    """
     learned = _distinct_days(models.read(), "learned_day")
-    if learned:
-        model = load_model(models.read().where(F.col("learned_day") == learned[-1]), OnlineModel)
-    else:
-        model = OnlineModel.untrained()
-    for day in days:
-        if not learned or day > learned[-1]:
-            model = model.learn(batch.where(F.col("sample_day") == day))
-            models.append(model_row(models, model, learned_day=day), f"day-{day}")
-            learned.append(day)
+    model, model_day = OnlineModel.untrained(), None
+    for day in sorted(days - learned):
+        if (previous := _last_before(day, learned)) != model_day:
+            model = load_model(models.read().where(F.col("learned_day") == previous), OnlineModel)
+        model, model_day = model.learn(batch.where(F.col("sample_day") == day)), day
+        models.append(model_row(models, model, learned_day=day), f"day-{day}")
+        learned.add(day)
     return learned
 
 
-def _predict(batch: DataFrame, days: list[date], learned: list[date], models: Table) -> DataFrame:
-    last_before = [
-        {"sample_day": day, "learned_day": max((past for past in learned if past < day), default=None)} for day in days
-    ]
-    calendar = local_rows(models.spark, last_before, "sample_day date, learned_day date")
+def _predict(batch: DataFrame, days: set[date], learned: set[date], models: Table) -> DataFrame:
+    calendar = local_rows(
+        models.spark,
+        [{"sample_day": day, "learned_day": _last_before(day, learned)} for day in days],
+        "sample_day date, learned_day date",
+    )
     in_force = materialize(calendar.join(models.read(), "learned_day").select("sample_day", "intercept", "weights"))
     margin = F.zeroifnull(F.col("intercept") + dot(F.col("features"), F.col("weights")))
     return lookup(batch, in_force, ["sample_day"], "left").withColumn("probability", probability(margin))

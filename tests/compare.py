@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedloom.queries.sql import statement
+from feedloom.queries.statements import statement
 from feedloom.sources.inputs import SCHEMAS
 
 

@@ -5,23 +5,24 @@ import os
 import pytest
 
 from feedloom.session import build_session
+from feedloom.sources.scratch import scratch_scope
 from feedloom.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("feedloom-tests", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with scratch_scope():
+        yield session
     session.stop()
 
 

@@ -112,11 +112,11 @@ def test_online_training_predicts_before_it_learns_and_learns_a_day_once(spark,
         train_online(arriving, warehouse, None).awaitTermination()
 
     with stop_at(tables.ONLINE_MODELS, after_writing=True):
-        deliver((1, 1, 1), (2, 2, 0), (3, 2, 0))
+        deliver((1, 1, 1), (2, 2, 0), (3, 2, 0), *[(user, 28, 1) for user in range(10, 60)])
     deliver((4, 1, 0), (5, 2, 1), (6, 3, 1))
 
-    assert [day.day for (day,) in rows(warehouse[tables.ONLINE_MODELS].read(), "learned_day")] == [1, 2, 3]
+    assert [day.day for (day,) in rows(warehouse[tables.ONLINE_MODELS].read(), "learned_day")] == [1, 2, 3, 28]
     predicted = rows(warehouse[tables.ONLINE_PREDICTIONS].read(), "user_id", "probability")
-    first, second, also_second, late_first, late_second, third = (chance for _, chance in predicted)
+    first, second, also_second, late_first, late_second, third = (chance for _, chance in predicted[:6])
     assert first == late_first == 0.5
     assert third < 0.5 < second == also_second == late_second

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.plans.stores import compact
-from feedloom.sources import scratch
+from feedloom.sources import files, scratch
 from feedloom.sources.warehouse import TableSpec
 from tests.support import frame, rows
 
@@ -66,13 +66,12 @@ def test_compaction_keeps_rows_and_labels_and_removes_nothing(spark, warehouse):
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
-    shared = Path(scratch.shared_folder(spark))
     outside = scratch.materialize(spark.range(3))
-    before = set(shared.iterdir())
     with scratch.scratch_scope():
-        scratch.materialize(outside)
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+        inside = scratch.materialize(outside).inputFiles()
+        assert all(files.exists(spark, path) for path in inside)
+    assert not any(files.exists(spark, path) for path in inside)
+    assert all(scratch.shared_folder(spark).removeprefix("file:") in path for path in inside)
     assert outside.count() == 3
 
 
