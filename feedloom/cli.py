@@ -10,7 +10,7 @@ from feedloom import commands
 from feedloom.operators.collaborative import CANDIDATES_PER_USER
 from feedloom.queries.catalog import named_queries
 from feedloom.session import build_session
-from feedloom.sources.inputs import Inputs
+from feedloom.sources.inputs import open_inputs
 from feedloom.sources.scratch import scratch_scope
 from feedloom.sources.warehouse import Warehouse
 from feedloom.streaming.runner import BATCH_SECONDS
@@ -24,16 +24,18 @@ def utc_time(text: str) -> datetime:
 
 _TIME = {"type": utc_time, "required": True}
 OPTIONS = {
-    "inputs": {"required": True, "help": "folder of the source tables"},
+    "inputs": {"required": True, "help": "folder of the source tables, or catalog:DATABASE"},
     "warehouse": {"required": True, "help": "shared folder of the stored tables"},
     "run_time": {**_TIME, "help": "the scheduled time of this run; a retry passes the same"},
     "since": {**_TIME, "help": "the end of the last hour that is known to be finished"},
     "as_of": {**_TIME, "help": "the time that decay and age are measured at"},
     "held_out_from": {**_TIME, "help": "behaviour from this time on is not trained on"},
-    "day": {"type": date.fromisoformat, "required": True, "help": "the day of the log to merge"},
+    "day": {"type": date.fromisoformat, "required": True, "help": "a day of the log"},
     "candidates": {"type": int, "default": CANDIDATES_PER_USER, "help": "collaborative candidates per user"},
     "dictionary": {"help": "Parquet table of (word, frequency, tag) to segment Han text with"},
     "model": {"choices": commands.TRAINERS, "required": True},
+    "json_folder": {"required": True, "help": "folder of the day's text files"},
+    "tfidf": {"nargs": 2, "metavar": ("COUNT_VECTORIZER_PATH", "IDF_PATH")},
     "logistic_regression": {"metavar": "PATH"},
     "word2vec": {"nargs": 2, "action": "append", "metavar": ("CHANNEL", "PATH"), "help": "once for every channel"},
     "label": {"required": True, "help": "names this batch of requests, so that a retry answers none twice"},
@@ -68,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("feedloom").setLevel(logging.INFO)
     command = options.pop("command")
     spark = build_session(f"feedloom-{command.__name__}")
-    for name, opened in (("inputs", Inputs), ("warehouse", Warehouse)):
+    for name, opened in (("inputs", open_inputs), ("warehouse", Warehouse)):
         if name in options:
             options[name] = opened(spark, options[name])
     with scratch_scope():

@@ -10,6 +10,7 @@ from feedloom.plans.cycle import run_cycle
 from feedloom.queries.catalog import named_queries
 from feedloom.sources import models, tables
 from feedloom.sources.inputs import Inputs
+from feedloom.sources.log import ActionLog
 from feedloom.sources.scratch import materialize
 from feedloom.sources.topics import kafka_messages
 from feedloom.sources.warehouse import TableSpec, Warehouse
@@ -37,11 +38,21 @@ TOPIC_STREAMS = {
 
 def import_stores(inputs: Inputs, warehouse: Warehouse) -> None:
     """Copy the log, the stores and the word vectors into the warehouse, once."""
+    stores.import_log(inputs, warehouse)
     stores.import_tables(inputs, warehouse, *stores.IMPORTED)
 
 
-def import_models(warehouse: Warehouse, logistic_regression: str | None, word2vec: list[list[str]]) -> None:
-    """Take over a click model and word models that were saved by Spark ML."""
+def import_json_log(warehouse: Warehouse, json_folder: str, day: date) -> None:
+    """Add one day of click events from text files of JSON lines to the log."""
+    stores.import_json_day(json_folder, day, warehouse)
+
+
+def import_models(
+    warehouse: Warehouse, tfidf: list[str] | None, logistic_regression: str | None, word2vec: list[list[str]] | None
+) -> None:
+    """Take over a vocabulary, a click model or word models that were saved by Spark ML."""
+    if tfidf:
+        articles.store_vocabulary(models.read_spark_ml_vocabulary(warehouse.spark, *tfidf), warehouse)
     if logistic_regression:
         models.save_model(warehouse[tables.CLICK_MODEL], models.read_spark_ml_click_model(logistic_regression))
     if word2vec:
@@ -92,7 +103,7 @@ def catch_up_similar(warehouse: Warehouse, since: datetime, run_time: datetime)
 
 def build_behaviour(warehouse: Warehouse) -> None:
     """Rebuild the behaviour table and the quarantine from the whole stored log."""
-    log = warehouse[tables.USER_ACTION].read()
+    log = ActionLog(warehouse).read()
     users.rebuild_behaviour(log, warehouse)
     users.audit_log(log, warehouse)
 
@@ -176,13 +187,19 @@ def stream_training(warehouse: Warehouse, samples: str, interval: int) -> None:
 
 def compact(warehouse: Warehouse, table: str) -> None:
     """Fold a table's appends into one commit, and print the folders that are no longer read."""
-    for folder in stores.compact(warehouse, TABLES[table]):
+    for folder in stores.compact(warehouse[TABLES[table]]):
+        print(folder)
+
+
+def compact_log(warehouse: Warehouse, day: date) -> None:
+    """Fold one finished day of the log into one commit, and print the folders that are no longer read."""
+    for folder in stores.compact(ActionLog(warehouse).day(day)):
         print(folder)
 
 
 def query(inputs: Inputs, name: str, output: str | None) -> None:
-    """Run a named query, and write its result or show its first rows."""
-    result = named_queries()[name](inputs.spark, inputs.folder)
+    """Run a named query on a folder of source tables, and write its result or show its first rows."""
+    result = named_queries()[name](inputs.spark, inputs.location)
     if output:
         result.write.parquet(output)
     else:

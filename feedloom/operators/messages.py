@@ -14,16 +14,18 @@ _CLICK_FIELDS = (
 
 
 def click_events(messages: DataFrame) -> DataFrame:
-    """Every click message with the columns of the action log; they are null unless it is `parsed`."""
+    """Every message of the click topic, decoded, with the day of its arrival as `dt`."""
+    clicks = messages.where(F.col("topic") == CLICK_TOPIC).drop("topic")
+    return decode_clicks(clicks.withColumn("dt", F.col("arrived_at").cast("date")))
+
+
+def decode_clicks(rows: DataFrame) -> DataFrame:
+    """Add the columns of the action log, read from `payload`; they are null unless it is `parsed`."""
     # A generator keeps later filters from being pushed below the parsing and repeating it.
     event = F.explode(F.array(parse_json_object(F.col("payload"), _CLICK_FIELDS)))
-    decoded = messages.where(F.col("topic") == CLICK_TOPIC).withColumn("event", event)
-    return decoded.select(
-        "message_id",
-        "arrived_at",
-        "payload",
+    return rows.withColumn("event", event).select(
+        *rows.columns,
         F.col("event").isNotNull().alias("parsed"),
-        F.col("arrived_at").cast("date").alias("dt"),
         F.col("event.actionTime").alias("action_time"),
         F.col("event.readTime").alias("read_time"),
         F.col("event.channelId").alias("channel_id"),

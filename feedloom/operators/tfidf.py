@@ -75,6 +75,7 @@ def tfidf_vectors(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def tfidf_keywords(tokens: DataFrame, vocabulary: DataFrame, keep: int = KEYWORDS_PER_ARTICLE) -> DataFrame:
     """Each article's words of highest tf-idf; among equals, the more common word comes first."""
-    order = [at_decimals(F.col("tfidf"), 9).desc(), *_most_used_first()]
+    among_equals = ["word_index"] if "word_index" in vocabulary.columns else _most_used_first()
+    order = [at_decimals(F.col("tfidf"), 9).desc(), *among_equals]
     best = top_k(_scored_terms(tokens, vocabulary), ["article_id"], order, keep)
     return best.select("article_id", "keyword", "channel_id", "rank", F.round("tfidf", 4).alias("tfidf"))

@@ -20,20 +20,27 @@ from feedloom.sources.warehouse import TableSpec, Warehouse
 
 Tokenizer = Callable[[DataFrame], DataFrame]
 
+# Text is so slow to process for its size that a corpus below this is spread over all cores first.
+_TEXT_BYTES_PER_CORE = 32 << 20
+
 
 def published_articles(inputs: Inputs, among: DataFrame | None = None) -> DataFrame:
     """One merged row per published article; `among` narrows it to some rows of the article table."""
     basic = inputs.read("news_article_basic") if among is None else among
-    content = inputs.read("news_article_content")
-    merged = merge_articles(basic, content, inputs.read("news_channel"))
-    # Text is slow to process for its size, so a corpus of only a few splits is spread over the cores.
-    cores = inputs.spark.sparkContext.defaultParallelism
-    return merged.repartition(cores, "article_id") if content.rdd.getNumPartitions() <= cores else merged
+    merged = merge_articles(basic, inputs.read("news_article_content"), inputs.read("news_channel"))
+    if inputs.is_smaller("news_article_content", _TEXT_BYTES_PER_CORE):
+        return merged.repartition(inputs.spark.sparkContext.defaultParallelism, "article_id")
+    return merged
 
 
 def save_vocabulary(tokens: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit and save the vocabulary that later jobs score with, and return the saved copy."""
-    saved = warehouse[tables.VOCABULARY].replace(with_word_index(fit_vocabulary(tokens)))
+    return store_vocabulary(with_word_index(fit_vocabulary(tokens)), warehouse)
+
+
+def store_vocabulary(vocabulary: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the saved vocabulary and the keyword idf table."""
+    saved = warehouse[tables.VOCABULARY].replace(vocabulary)
     warehouse[tables.IDF_KEYWORDS].replace(saved)
     return saved
 

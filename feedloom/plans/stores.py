@@ -1,5 +1,6 @@
 """Looking after stored tables: the first import, compaction, and bulk changes to the list store."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,12 @@ from feedloom.operators import feed, lists, messages
 from feedloom.session import concurrently
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
-from feedloom.sources.warehouse import TableSpec, Warehouse
+from feedloom.sources.log import ActionLog
+from feedloom.sources.scratch import materialize
+from feedloom.sources.warehouse import Table, TableSpec, Warehouse
 
 # The warehouse tables that start as a copy of the source table of the same name.
 IMPORTED = (
-    tables.USER_ACTION,
     tables.LIST_STORE,
     tables.ARTICLE_SIMILAR,
     tables.WORD_VECTORS,
@@ -32,9 +34,28 @@ def import_tables(inputs: Inputs, warehouse: Warehouse, *specs: TableSpec) -> No
     concurrently(warehouse.spark, *(partial(copy, spec) for spec in specs))
 
 
-def compact(warehouse: Warehouse, spec: TableSpec) -> list[str]:
+def import_log(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Copy the source log into the warehouse's day folders, each day only once."""
+    ActionLog(warehouse).append(materialize(inputs.read("user_action"), by=["dt"]), "import")
+
+
+def land_events(events: DataFrame, warehouse: Warehouse, label: str) -> None:
+    """Add decoded click events to the log, and set those aside that weren't JSON objects."""
+    concurrently(
+        warehouse.spark,
+        lambda: ActionLog(warehouse).append(events.where("parsed"), label),
+        lambda: warehouse[tables.UNPARSED_MESSAGES].append(events.where(~F.col("parsed")), label),
+    )
+
+
+def import_json_day(folder: str, day: date, warehouse: Warehouse) -> None:
+    """Copy one day of click events, collected as text files of JSON lines, into the log, once."""
+    lines = warehouse.spark.read.text(folder).select(F.col("value").alias("payload"), F.lit(day).alias("dt"))
+    land_events(materialize(messages.decode_clicks(lines)), warehouse, f"json-{day}")
+
+
+def compact(table: Table) -> list[str]:
     """Fold a table's appends into one commit, and return the folders that are no longer read."""
-    table = warehouse[spec]
     if table.exists():
         table.replace(table.read())
     return table.superseded_folders()

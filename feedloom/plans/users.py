@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.operators import behaviour, interests
 from feedloom.session import concurrently
 from feedloom.sources import tables
+from feedloom.sources.log import ActionLog
 from feedloom.sources.warehouse import Warehouse
 
 
@@ -25,9 +26,9 @@ def audit_log(log: DataFrame, warehouse: Warehouse) -> DataFrame:
 def merge_day(warehouse: Warehouse, day: date) -> bool:
     """Merge one day's log into the behaviour table. Returns False, writing nothing, if it has none.
 
-    Only that day's folders are read. The job may run again while the day's log is still growing.
+    Only that day's folder is read. The job may run again while the day's log is still growing.
     """
-    log = warehouse[tables.USER_ACTION].read().where(F.col("dt") == day)
+    log = ActionLog(warehouse).day(day).read()
     if log.isEmpty():
         return False
     quarantine = warehouse[tables.REJECTED_ACTIONS]

@@ -15,11 +15,10 @@ from feedloom.operators.textrank import textrank_keywords
 from feedloom.operators.tfidf import fit_vocabulary, tfidf_keywords
 from feedloom.plans.articles import published_articles, rebuild_profiles
 from feedloom.plans.similarity import rebuild_vectors
-from feedloom.plans.stores import import_tables
+from feedloom.plans.stores import import_log
 from feedloom.plans.users import rebuild_behaviour
 from feedloom.queries.parameters import FIXED_MODEL, HELD_OUT_FROM, RUN_TIME
 from feedloom.session import concurrently
-from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
 from feedloom.sources.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
@@ -49,7 +48,7 @@ def store_log_and_earlier_days(inputs: Inputs, warehouse: Warehouse, day: date)
     """Land the log in day folders, and fill the behaviour table from the days before `day`."""
     concurrently(
         inputs.spark,
-        lambda: import_tables(inputs, warehouse, tables.USER_ACTION),
+        lambda: import_log(inputs, warehouse),
         lambda: rebuild_behaviour(inputs.read("user_action").where(F.col("dt") < day), warehouse),
     )
 

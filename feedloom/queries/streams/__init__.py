@@ -14,6 +14,7 @@ from feedloom.plans.users import rebuild_behaviour
 from feedloom.queries.shared import all_samples, fixed_recommender
 from feedloom.sources import scratch, tables
 from feedloom.sources.inputs import Inputs
+from feedloom.sources.log import ActionLog
 from feedloom.sources.warehouse import Warehouse
 from feedloom.streaming import clicks, popularity, recall, serving, training
 
@@ -29,7 +30,7 @@ def _consume_topics(
 def click_log_collect_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Land the click topic in the daily log, and return each message as it was stored."""
     warehouse = _consume_topics(Inputs(spark, folder), clicks.collect_log)
-    landed = warehouse[tables.USER_ACTION].read().withColumn("parsed", F.lit(True))
+    landed = ActionLog(warehouse).read().withColumn("parsed", F.lit(True))
     set_aside = warehouse[tables.UNPARSED_MESSAGES].read().withColumn("parsed", F.lit(False))
     members = [f"param.{name}" for name in ("action", "user_id", "article_id", "algorithm_combine")]
     return landed.unionByName(set_aside, allowMissingColumns=True).select(

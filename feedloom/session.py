@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     ),
 }
 
+_ACTIONS_AT_ONCE = 8
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended defaults; the master and sizing come from spark-submit."""
@@ -48,7 +50,7 @@ def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: s
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(steps) or 1) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps

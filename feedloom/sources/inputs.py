@@ -1,8 +1,12 @@
-"""The source tables, read with declared schemas from one folder of Parquet files or folders."""
+"""The source tables, read with declared schemas from a folder or from a catalog."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from feedloom.sources import files
 
 SCHEMAS = {
     "news_channel": "channel_id bigint, channel_name string",
@@ -30,29 +34,56 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-# Tables whose rows cost far more to process than to scan.
+# Tables whose rows cost far more to process than to scan. Below this size per core, Spark would
+# read one in so few tasks that shuffling it over all cores pays.
 _COSTLY = ("user_action", "topic_messages", "serve_requests")
+_BYTES_PER_CORE = 2 << 20
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The source tables in `folder`, each stored as `<name>.parquet`."""
+    """The source tables in the folder `location`, each a Parquet file or folder `<name>.parquet`."""
 
     spark: SparkSession
-    folder: str
+    location: str
 
     def read(self, name: str) -> DataFrame:
-        """A whole table. One that is costly to process but has too few splits is spread over the cores."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in _COSTLY and rows.rdd.getNumPartitions() * 2 < cores:
-            return rows.repartition(cores)
+        """A whole table."""
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
+        if name in _COSTLY and self.is_smaller(name, _BYTES_PER_CORE):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
         return rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream: files added to it later arrive in later batches."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but follows a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._stream_reader(files_per_batch).schema(SCHEMAS[name]).parquet(f"{self.location}/{{{name}.parquet}}")
+
+    def is_smaller(self, name: str, bytes_per_core: int) -> bool:
+        """Whether a table is known to be smaller than this for each core of the cluster."""
+        size = files.size_in_bytes(self.spark, f"{self.location}/{name}.parquet")
+        return size < bytes_per_core * self.spark.sparkContext.defaultParallelism
+
+    def _stream_reader(self, files_per_batch: int | None) -> DataStreamReader:
+        reader = self.spark.readStream
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+class CatalogInputs(Inputs):
+    """The source tables of the database `location` in the session's catalog, such as a Hive metastore."""
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.location}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        rows = self._stream_reader(files_per_batch).table(f"{self.location}.{name}")
+        return rows.to(StructType.fromDDL(SCHEMAS[name]))
+
+    def is_smaller(self, name: str, bytes_per_core: int) -> bool:
+        return False
+
+
+def open_inputs(spark: SparkSession, address: str) -> Inputs:
+    """The source tables at a folder's path, or at `catalog:<database>`."""
+    database = address.removeprefix("catalog:")
+    return Inputs(spark, address) if database == address else CatalogInputs(spark, database)

@@ -1,4 +1,4 @@
-"""Every table of the warehouse: its columns, its key and its partitioning."""
+"""Every table of the warehouse but the log: its columns, its key and its partitioning."""
 
 from feedloom.sources.inputs import SCHEMAS
 from feedloom.sources.warehouse import TableSpec
@@ -38,9 +38,8 @@ RELATED_ARTICLES = TableSpec(
     "related_articles", "article_id bigint, similar_id bigint, channel_id bigint, rank int, distance double"
 )
 
-# The log and the users
+# Behaviour and users
 
-USER_ACTION = TableSpec("user_action", f"{SCHEMAS['user_action']}, message_id bigint", partition_by=("dt",))
 REJECTED_ACTIONS = TableSpec("rejected_actions", f"{SCHEMAS['user_action']}, verdict string")
 UNPARSED_MESSAGES = TableSpec("unparsed_messages", "message_id bigint, dt date, payload string")
 REJECTED_EVENTS = TableSpec("rejected_events", "message_id bigint, dt date, payload string, verdict string")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.operators.behaviour import rejected_rows, user_article_behaviour
 from feedloom.operators.messages import click_events
 from feedloom.operators.skew import SALTS
+from feedloom.plans.stores import land_events
 from feedloom.sources import tables
 from feedloom.sources.topics import CLICK_TOPIC
 from feedloom.sources.warehouse import Warehouse
@@ -17,10 +18,9 @@ def collect_log(messages: DataFrame, warehouse: Warehouse, interval: int | None
     """Land click messages in the log, by day of arrival. Those that aren't JSON are set aside."""
 
     def land(events: DataFrame, label: str) -> None:
-        warehouse[tables.UNPARSED_MESSAGES].append(events.where(~F.col("parsed")), label)
-        warehouse[tables.USER_ACTION].append(events.where("parsed"), label)
+        land_events(events, warehouse, label)
 
-    return start_stream("click_log", click_events(messages), land, warehouse, interval)
+    return start_stream("click_log", click_events(messages), land, warehouse, interval, by=["dt"])
 
 
 def upsert_behaviour(messages: DataFrame, warehouse: Warehouse, interval: int | None = BATCH_SECONDS) -> StreamingQuery:

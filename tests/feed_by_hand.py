@@ -24,7 +24,8 @@ class FeedByHand:
 
         valid = {row["request_id"]: row["user_id"] for row in read("feed_mode")}
         in_order = connect(folder).sql(
-            "SELECT request_id, channel_id, time_stamp, article_num FROM serve_requests ORDER BY received_at, request_id"
+            "SELECT request_id, channel_id, time_stamp, article_num "
+            "FROM serve_requests ORDER BY received_at, request_id"
         )
         self.answers, self.by_feed = [], defaultdict(list)
         for request_id, channel, stamp, count in in_order.fetchall():

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import candidates, experiments, feed
 from feedloom.operators.experiments import Arm
+from feedloom.operators.ranking import Scores
 from feedloom.plans import serving
 from feedloom.plans.stores import import_tables
 from feedloom.queries import feed as queries
@@ -55,7 +56,8 @@ def busy(spark, tmp_path_factory):
         for turn, request_id in enumerate(chance.sample(range(700), 700))
     ]
     # Scores come in a few levels; within a level they are equal, or closer than the decimals that count.
-    articles = [(n, [chance.randrange(6) + chance.choice([0, 0, 4e-8, 1.3e-7])] + [0.0] * 110) for n in range(0, 600, 2)]
+    nudges = [0, 0, 4e-8, 1.3e-7]
+    articles = [(n, [chance.randrange(6) + chance.choice(nudges)] + [0.0] * 110) for n in range(0, 600, 2)]
     return make_inputs(
         spark,
         tmp_path_factory.mktemp("busy"),
@@ -120,7 +122,18 @@ def test_each_arm_recalls_from_its_own_sources(spark):
 
 @pytest.mark.parametrize("name", ["feed_candidates", "feed_split", "feed_recommend"])
 def test_long_shared_lists_are_dealt_without_losing_a_candidate(busy, name):
-    assert_same_rows(getattr(queries, name)(busy.spark, busy.folder).toArrow(), stated(name, busy.folder))
+    assert_same_rows(getattr(queries, name)(busy.spark, busy.location).toArrow(), stated(name, busy.location))
+
+
+def test_shared_articles_whose_scores_tie_after_rounding_come_in_id_order(spark):
+    scores = Scores(
+        frame(spark, [(7, 1, 0.0)], "user_id bigint, channel_id bigint, user_score double"),
+        frame(spark, [(n, n * 1e-11) for n in range(50)], "article_id bigint, article_score double"),
+    )
+    shared = scores.articles.selectExpr("1L AS channel_id", "article_id", "103 AS source")
+    feeds = frame(spark, [(7, 1, 3)], "user_id bigint, channel_id bigint, depth int")
+    ranked = candidates.Recommender(shared, scores, block_articles=4).rank(feeds, frame(spark, [], "list_store"))
+    assert rows(ranked, "ranked") == [([0, 1, 2],)]
 
 
 def test_independent_answers_store_their_pages_queues_and_rejects_once(busy, warehouse):
@@ -130,7 +143,8 @@ def test_independent_answers_store_their_pages_queues_and_rejects_once(busy, war
         serving.serve_independently(*arguments)
     serving.serve_independently(*arguments)
 
-    answers = warehouse[tables.FEED_RESPONSES].read().join(busy.read("serve_requests").select("request_id", "time_stamp"), "request_id")
+    stamps = busy.read("serve_requests").select("request_id", "time_stamp")
+    answers = warehouse[tables.FEED_RESPONSES].read().join(stamps, "request_id")
     assert answers.count() + warehouse[tables.INVALID_REQUESTS].read().count() == 700
     refreshes = answers.where("source != 'history'")
     assert rows(warehouse[tables.FEED_QUEUES].read(), "request_id") == rows(refreshes, "request_id")
@@ -143,7 +157,7 @@ def test_replay_of_busy_users_equals_serving_by_hand(busy, warehouse):
     import_tables(busy, warehouse, tables.LIST_STORE)
     recommender = replace(fixed_recommender(busy), block_articles=4)
     serving.serve_in_order(busy.read("serve_requests"), recommender, warehouse, "noon")
-    by_hand = FeedByHand(busy.folder)
+    by_hand = FeedByHand(busy.location)
     assert {(source, bool(page)) for _, source, page, _ in by_hand.answers} > {("recall", False), ("wait", True)}
     assert responses(warehouse) == by_hand.answers
     assert rows(serving.feed_summary(warehouse)) == by_hand.summary()
@@ -151,7 +165,7 @@ def test_replay_of_busy_users_equals_serving_by_hand(busy, warehouse):
 
 def test_batch_borders_and_a_stop_change_no_answer(busy, warehouse, tmp_path):
     import_tables(busy, warehouse, tables.LIST_STORE)
-    in_order = connect(busy.folder).sql("FROM serve_requests ORDER BY received_at, request_id").to_arrow_table()
+    in_order = connect(busy.location).sql("FROM serve_requests ORDER BY received_at, request_id").to_arrow_table()
 
     def run():
         requests = Inputs(busy.spark, str(tmp_path)).stream("serve_requests")
@@ -162,7 +176,7 @@ def test_batch_borders_and_a_stop_change_no_answer(busy, warehouse, tmp_path):
         run()
     add_file(tmp_path, "serve_requests", in_order[150:])
     run()
-    by_hand = FeedByHand(busy.folder)
+    by_hand = FeedByHand(busy.location)
     assert responses(warehouse) == by_hand.answers
     assert rows(serving.feed_summary(warehouse)) == by_hand.summary()
 

@@ -10,11 +10,12 @@ from feedloom.operators import lists
 from feedloom.operators.articles import tokenize
 from feedloom.operators.behaviour import user_article_behaviour
 from feedloom.operators.recall import not_recalled_before
-from feedloom.plans import articles, recall, similarity, stores, training, users
+from feedloom.plans import articles, recall, stores, training, users
 from feedloom.plans.cycle import run_cycle
 from feedloom.queries.parameters import AS_OF, PROFILE_DAY, RUN_TIME
 from feedloom.queries.shared import store_earlier_articles
 from feedloom.sources import tables
+from feedloom.sources.log import ActionLog
 from tests.support import action, click, frame, make_inputs, rows, stop_at
 
 STAMP = to_stamp(RUN_TIME)
@@ -75,24 +76,26 @@ def test_catching_up_completes_a_half_written_hour_and_repeats_nothing(inputs, w
 
 
 def test_a_day_without_a_log_skips_the_user_job(inputs, warehouse):
-    stores.import_tables(inputs, warehouse, tables.USER_ACTION)
+    stores.import_log(inputs, warehouse)
     imported = files_in(warehouse)
-    assert {path.name for path in imported if path.name.startswith("dt=")} == {"dt=2024-01-25", "dt=2024-01-31"}
+    assert {path.name for path in imported if path.parent.name == "user_action"} == {"2024-01-25", "2024-01-31"}
     users.update_profiles(inputs.read("user_profile"), warehouse, date(2024, 1, 26), AS_OF)
     assert files_in(warehouse) == imported
 
 
 def test_the_user_job_can_run_again_on_a_day_that_has_grown(spark, inputs, warehouse):
-    stores.import_tables(inputs, warehouse, tables.USER_ACTION)
+    stores.import_log(inputs, warehouse)
     warehouse[tables.ARTICLE_PROFILE].replace(frame(spark, [(1, 4, [], ["red"])], tables.ARTICLE_PROFILE.schema))
     users.update_profiles(inputs.read("user_profile"), warehouse, PROFILE_DAY, AS_OF)
     assert rows(warehouse[tables.USER_LABELS].read()) == [(7, 4, "red", 1, 5 + 2)]
 
-    warehouse[tables.USER_ACTION].append(frame(spark, [action("7", "share", "1"), action("7", None, "")], "user_action"))
+    later = frame(spark, [action("7", "share", "1"), action("7", None, "")], "user_action")
+    ActionLog(warehouse).append(later, "later")
     users.update_profiles(inputs.read("user_profile"), warehouse, PROFILE_DAY, AS_OF)
     assert rows(warehouse[tables.USER_LABELS].read()) == [(7, 4, "red", 1, 5 + 2 + 3)]
     assert rows(warehouse[tables.USER_INFO].read()) == [(7, None, 23), (9, 1, 0)]
-    assert rows(warehouse[tables.REJECTED_ACTIONS].read(), "verdict") == [("bad_article",), ("bad_user",), ("bad_user",)]
+    verdicts = rows(warehouse[tables.REJECTED_ACTIONS].read(), "verdict")
+    assert verdicts == [("bad_article",), ("bad_user",), ("bad_user",)]
 
 
 def test_read_times_compare_as_numbers_unless_asked_otherwise(inputs):
@@ -142,7 +145,8 @@ def test_refreshing_features_twice_leaves_the_same_store(spark, warehouse):
 
 def test_a_cycle_that_is_stopped_in_every_job_still_stores_everything_once(inputs, warehouse):
     store_earlier_articles(inputs, warehouse)
-    stores.import_tables(inputs, warehouse, tables.USER_ACTION, tables.LIST_STORE, tables.ARTICLE_SIMILAR)
+    stores.import_log(inputs, warehouse)
+    stores.import_tables(inputs, warehouse, tables.LIST_STORE, tables.ARTICLE_SIMILAR)
     arguments = inputs, inputs.read("word_vectors"), warehouse, RUN_TIME
     for spec in (tables.ARTICLE_PROFILE, tables.ARTICLE_VECTOR, tables.BEHAVIOUR, tables.LIST_STORE):
         with stop_at(spec, after_writing=True):

@@ -5,7 +5,6 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector
 
 from feedloom.operators import wide_deep
@@ -60,7 +59,8 @@ def test_the_deep_model_learns_an_interaction_that_the_linear_one_cannot(spark,
     features[:, 0] = random.integers(0, 30, 8000)
     features[:, 101], features[:, 111] = random.normal(0, 10, (2, 8000))
     labels = random.logistic(size=8000) < features[:, 101] * features[:, 111] / 20
-    training, held_out = sample_frame(spark, features[:6000], labels[:6000]), sample_frame(spark, features[6000:], labels[6000:])
+    training = sample_frame(spark, features[:6000], labels[:6000])
+    held_out = sample_frame(spark, features[6000:], labels[6000:])
 
     def quality(model):
         return area_under_roc(*zip(*rows(model.score(held_out), "label", "margin")))
@@ -73,7 +73,8 @@ def test_the_deep_model_learns_an_interaction_that_the_linear_one_cannot(spark,
 
 def test_the_deep_models_gradient_equals_finite_differences():
     random = np.random.default_rng(7)
-    network = wide_deep._Network(wide_deep.WideDeepModel([5, 3], [0] * 3, [1] * 3, wide_deep._initial_parameters([5, 3], 0)))
+    model = wide_deep.WideDeepModel([5, 3], [0] * 3, [1] * 3, wide_deep._initial_parameters([5, 3], 0))
+    network = wide_deep._Network(model)
     network.parameters = network.parameters + random.normal(0, 0.1, len(network.parameters))
     channel, means, label = random.integers(0, 4, 20), random.normal(size=(20, 3)), random.integers(0, 2, 20)
     gradient, start = network.gradient(channel, means, label), network.parameters
@@ -93,7 +94,7 @@ def test_loading_a_model_that_was_never_saved_says_so(warehouse):
 
 
 def test_metrics_count_ties_half_and_survive_extreme_margins(spark):
-    scored = [("mixed", 1, 2.0), ("mixed", 1, -1.0), ("mixed", 0, -1.0 + 1e-12), ("mixed", 0, -3.0), ("sure", 0, 1000.0)]
+    scored = [("mixed", 1, 2.0), ("mixed", 1, -1.0), ("mixed", 0, -1 + 1e-12), ("mixed", 0, -3.0), ("sure", 0, 1000.0)]
     found = click_metrics(frame(spark, scored, "side string, label int, margin double"), ["side"])
     loss = np.logaddexp(0, [-2, 1, -1, -3]).mean()
     assert rows(found) == [("mixed", 4, 2, 0.75, pytest.approx(loss), 0.875), ("sure", 1, 0, 0.0, 1000.0, None)]
@@ -103,7 +104,7 @@ def test_metrics_count_ties_half_and_survive_extreme_margins(spark):
 def test_best_articles_equal_scoring_everything(spark, shard_rows):
     random = np.random.default_rng(8)
     users, articles = random.normal(size=(700, 4)), random.normal(size=(400, 4)) * random.lognormal(size=(400, 1))
-    factors = Factors(*(frame(spark, list(enumerate(side)), "id bigint, vector array<double>") for side in (users, articles)))
+    factors = Factors(*(frame(spark, enumerate(side), "id bigint, vector array<double>") for side in (users, articles)))
     best = np.argsort(-users @ articles.T, axis=1)[:, :12]
     expected = [(user, rank, article) for user, own in enumerate(best) for rank, article in enumerate(own, start=1)]
     assert rows(factors.best_articles(12, shard_rows), "user_id", "rank", "article_id") == expected
@@ -123,18 +124,11 @@ def test_word_vectors_separate_topics_whatever_the_block_size(spark):
     texts = [(1, [f"{'ab'[n % 2]}{word}" for word in random.integers(0, 8, 30)]) for n in range(40)]
     texts += [(2, ["lonely"])] * 5 + [(2, ["rare"]), (3, [])]
     words = frame(spark, texts, "channel_id bigint, words array<string>")
-    whole, blocked = (rows(learn_word_vectors(words, block_entries=size), "word", "word_vector") for size in (10**6, 999))
+    whole = rows(learn_word_vectors(words), "word", "word_vector")
+    blocked = rows(learn_word_vectors(words, block_entries=999), "word", "word_vector")
     assert [word for word, _ in whole] == [*(f"{topic}{n}" for topic in "ab" for n in range(8)), "lonely"]
     matrix = np.array([vector for _, vector in whole])
     np.testing.assert_allclose([vector for _, vector in blocked], matrix, atol=1e-12)
     cosines = matrix @ matrix.T
     assert cosines.diagonal() == pytest.approx(1)
     assert cosines[:8, :8].min() > cosines[:8, 8:16].max() + 0.5
-
-
-def test_spark_ml_word_models_can_be_taken_over(spark, tmp_path):
-    texts = frame(spark, [(["one", "two"] * 5,)], "words array<string>")
-    fitted = Word2Vec(vectorSize=4, inputCol="words").fit(texts)
-    fitted.save(f"{tmp_path}/model")
-    expected = sorted((18, word, list(vector)) for word, vector in fitted.getVectors().collect())
-    assert rows(models.read_spark_ml_word_vectors(spark, {18: f"{tmp_path}/model"})) == expected

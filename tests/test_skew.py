@@ -20,7 +20,8 @@ AS_IF_LARGE = {
 
 def skewed(spark, size):
     """A third of the rows have the key 0."""
-    return spark.range(0, size, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) % 99999 AS value")
+    ids = spark.range(0, size, 1, 8)
+    return ids.selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) % 99999 AS value")
 
 
 @pytest.mark.parametrize("how", ["sum", "min", "max"])
@@ -58,7 +59,8 @@ def test_first_items_takes_each_groups_own_limit(spark):
 def test_lookups_split_a_hot_key_even_between_aggregations_and_other_joins(spark):
     data = skewed(spark, 90_000)
     with configured(spark, AS_IF_LARGE):
-        first = skew.lookup(data, data.groupBy("key").count(), ["key"], "left").withColumn("one", F.spark_partition_id())
+        first = skew.lookup(data, data.groupBy("key").count(), ["key"], "left")
+        first = first.withColumn("one", F.spark_partition_id())
         second = skew.lookup(first, data.groupBy("key").agg(F.max("id").alias("last")), ["key"])
         tasks = second.withColumn("two", F.spark_partition_id()).toPandas()
     assert len(tasks) == 90_000

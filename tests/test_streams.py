@@ -12,6 +12,7 @@ from feedloom.plans.users import rebuild_behaviour
 from feedloom.queries.streams import click_dedupe_stream
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
+from feedloom.sources.log import ActionLog
 from feedloom.streaming import clicks, popularity
 from feedloom.streaming.recall import recall_online
 from feedloom.streaming.training import train_online
@@ -50,7 +51,7 @@ def test_popularity_counts_every_message_once(consume, tiny, stream, spec, name)
 
 
 def test_every_click_message_is_landed_or_set_aside_once(consume, tiny, warehouse):
-    landed = rows(consume(clicks.collect_log, tables.USER_ACTION), "message_id")
+    landed = rows(consume(clicks.collect_log, ActionLog(warehouse).day(date(2024, 2, 1)).spec), "message_id")
     expected = stated("click_log_collect_stream", tiny).sort_by("message_id").to_pylist()
     assert landed == [(row["message_id"],) for row in expected if row["parsed"]]
     set_aside = rows(warehouse[tables.UNPARSED_MESSAGES].read(), "message_id")

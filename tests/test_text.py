@@ -9,6 +9,7 @@ import pytest
 from feedloom.operators import profiles, segmentation, textrank, tfidf
 from feedloom.operators.articles import merge_articles, tokenize, words_of
 from feedloom.queries.articles import article_words_segmented
+from feedloom.sources import tables
 from tests.compare import stated
 from tests.support import frame, rows
 
@@ -16,7 +17,8 @@ DICTIONARY = "word string, frequency bigint, tag string"
 
 
 def articles(spark, *sentences):
-    return frame(spark, [(n, 1, text) for n, text in enumerate(sentences)], "article_id long, channel_id long, sentence string")
+    records = [(n, 1, text) for n, text in enumerate(sentences)]
+    return frame(spark, records, "article_id long, channel_id long, sentence string")
 
 
 def words(tokens):
@@ -113,10 +115,11 @@ def test_topics_by_the_article_rule_and_by_the_corpus_rule(spark):
 
 def test_an_article_vector_uses_only_sound_vectors_of_its_own_channel(spark):
     weights = [("one", 2.0), ("same", 2.0), ("short", 1.0), ("broken", 1.0), ("foreign", 1.0), ("light", 0.0)]
-    stored = frame(spark, [(1, 1, weights), (2, None, weights)], "article_id long, channel_id long, keywords map<string,double>")
+    stored = frame(spark, [(1, 1, weights, []), (2, None, weights, [])], tables.ARTICLE_PROFILE.schema)
     vectors = [(1, word, [1.5, 3.0]) for word in ("one", "same", "light")]
     vectors += [(1, "short", [1.0]), (1, "broken", [1.0, math.nan]), (2, "foreign", [9.0, 9.0])]
-    assert rows(profiles.article_vectors(stored, frame(spark, vectors, "word_vectors"), size=2)) == [(1, 1, 3, [2.0, 4.0])]
+    found = profiles.article_vectors(stored, frame(spark, vectors, "word_vectors"), size=2)
+    assert rows(found) == [(1, 1, 3, [2.0, 4.0])]
 
 
 def test_segmentation_takes_the_likeliest_cut_and_keeps_nouns_terms_and_unknown_words(spark):

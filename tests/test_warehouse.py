@@ -59,7 +59,7 @@ def test_compaction_keeps_rows_and_labels_and_removes_nothing(spark, warehouse):
     spec = TableSpec("keyed", SCHEMA, key=("id",), on_conflict="sum", partition_by=("id",))
     for label in ("first", "second"):
         warehouse[spec].append(frame(spark, [(1, 1)], SCHEMA), label)
-    superseded = compact(warehouse, spec)
+    superseded = compact(warehouse[spec])
     warehouse[spec].append(frame(spark, [(1, 1)], SCHEMA), "second")
     assert rows(warehouse[spec].read()) == [(1, 2)]
     assert [Path(folder).exists() for folder in superseded] == [True, True]
