@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 _ID = r"\A[0-9]+\z"
 # Possessive quantifiers keep the matcher from recursing once per element of a very long list.
 _ID_LIST = r"\A\[ *+(?:[0-9]++ *+(?:, *+[0-9]++ *+)*+)?\]\z"
-_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

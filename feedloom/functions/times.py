@@ -1,6 +1,6 @@
 """Arithmetic on zoneless UTC times that gives the same result in every session time zone."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def day_literal(day: date) -> Column:
+    """A date. Unlike `lit`, this takes the years before 1000 that broken clocks report."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from start to end."""
     return (end - start).cast("bigint")

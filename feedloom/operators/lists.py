@@ -120,8 +120,21 @@ def as_versions(lists: DataFrame, kind: str, stamp: Column, ids: str = "article_
     )
 
 
-def stamped_after_stored(versions: DataFrame, store: DataFrame) -> DataFrame:
-    """Move each new version, one per list, past the stored ones: it is the newest and replaces none."""
+def at_free_stamp(versions: DataFrame, store: DataFrame, stamp: int) -> DataFrame:
+    """Give new versions, one per list, the first stamp from `stamp` on that replaces no stored one."""
+    taken = store.where(F.col("version_ts") >= stamp).select(*LIST_KEY, "version_ts")
+    gaps = taken.withColumn("version_ts", F.try_add("version_ts", F.lit(1))).join(taken, taken.columns, "left_anti")
+    moved = (
+        gaps.groupBy(*LIST_KEY)
+        .agg(F.min("version_ts").alias("free"))
+        .join(taken.where(F.col("version_ts") == stamp), list(LIST_KEY), "left_semi")
+    )
+    placed = versions.join(moved, list(LIST_KEY), "left")
+    return placed.withColumn("version_ts", F.coalesce("free", F.lit(stamp))).drop("free")
+
+
+def as_newest(versions: DataFrame, store: DataFrame) -> DataFrame:
+    """Move new versions, one per list, past the stored ones, even those stamped in the future."""
     newest = version_counts(store).select(*LIST_KEY, "newest_ts")
     stamp = F.greatest("version_ts", "newest_ts", F.try_add("newest_ts", F.lit(1)))
     return versions.join(newest, list(LIST_KEY), "left").withColumn("version_ts", stamp).drop("newest_ts")

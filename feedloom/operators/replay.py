@@ -12,8 +12,10 @@ it is truly sequential:
   answer from the final history as it would have got in its turn.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -116,28 +118,36 @@ def _play(feeds: DataFrame) -> DataFrame:
 
 def _serve_in_turn(state: dict) -> dict:
     """Serve one feed's refreshes until it runs out; `feed.serve_page` is the same step in bulk."""
-    cache, waiting, ranked, last_stamp = state["cache"], state["waiting"], state["ranked"], state["last_stamp"]
-    front_pages = (state["front_pages"] or [])[::-1]
-    pages, seen = [], set()
+    cache, waiting, front_pages = deque(state["cache"]), deque(state["waiting"]), deque(state["front_pages"] or [])
+    pages, seen, last_stamp = [], set(), state["last_stamp"]
+    # All that one recall picks is served before the next, so each goes on where the last one ended.
+    unseen = (article for article in state["ranked"] if article not in seen)
     for request in state["refreshes"]:
-        while front_pages and tuple(front_pages[-1]["turn"].values()) < tuple(request["turn"].values()):
-            seen.update(front_pages.pop()["article_ids"])
-        count = request["article_num"]
-        source = FROM_CACHE if cache else FROM_WAITING if waiting else FROM_RECALL
-        if source == FROM_WAITING:
-            cache, waiting = waiting[:CACHE_SIZE], waiting[CACHE_SIZE:]
-        if source == FROM_RECALL:
-            ranked = [article for article in ranked if article not in seen]
-            best = ranked[:RANKED_PER_FEED] if state["scored"] else ranked
-            page, waiting = best[:count], best[count:]
+        while front_pages and _in_order(front_pages[0]["turn"]) < _in_order(request["turn"]):
+            seen.update(front_pages.popleft()["article_ids"])
+        if cache:
+            source, queue = FROM_CACHE, cache
+        elif waiting:
+            source, queue = FROM_WAITING, cache
+            cache.extend(_take(waiting, CACHE_SIZE))
         else:
-            page, cache = cache[:count], cache[count:]
+            source, queue = FROM_RECALL, waiting
+            waiting.extend(islice(unseen, RANKED_PER_FEED if state["scored"] else None))
+        page = _take(queue, request["article_num"])
         if not page:
             break
         pages.append({**request, "source": source, "article_ids": page, "next_stamp": last_stamp})
         seen.update(page)
         last_stamp = request["time_stamp"]
-    return {**state, "pages": pages, "cache": cache, "waiting": waiting}
+    return {**state, "pages": pages, "cache": list(cache), "waiting": list(waiting)}
+
+
+def _in_order(turn: dict) -> tuple:
+    return turn["received_at"], turn["request_id"]
+
+
+def _take(queue: deque, count: int) -> list[int]:
+    return [queue.popleft() for _ in range(min(count, len(queue)))]
 
 
 def _answers(requests: DataFrame, pages: DataFrame, final_store: DataFrame) -> DataFrame:
@@ -157,4 +167,4 @@ def _queue_versions(played: DataFrame, store: DataFrame) -> DataFrame:
     stamp = F.array_max("pages.time_stamp")
     cache = lists.as_versions(changed, lists.CACHE, stamp, "cache")
     waiting = lists.as_versions(changed, lists.WAITING, stamp, "waiting")
-    return lists.stamped_after_stored(cache.unionByName(waiting), lists.of_kind(store, lists.CACHE, lists.WAITING))
+    return lists.as_newest(cache.unionByName(waiting), lists.of_kind(store, lists.CACHE, lists.WAITING))

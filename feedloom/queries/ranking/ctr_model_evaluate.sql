@@ -9,7 +9,7 @@ WITH scored AS (
 )
 SELECT held_out, count(*) AS samples, sum(label)::BIGINT AS positives,
        avg(((round(z, 8) > 0) = (label = 1))::INT) AS accuracy,
-       avg(ln(1 + exp(CASE WHEN label = 1 THEN -z ELSE z END))) AS log_loss,
+       avg(greatest(z, 0) - label * z + ln(1 + exp(-abs(z)))) AS log_loss,
        (sum(mid_rank * label) - positives * (positives + 1) / 2) / nullif(positives * (samples - positives), 0) AS auc
 FROM ranked
 GROUP BY held_out

@@ -10,7 +10,7 @@ WITH texts AS (
 SELECT message_id, message_id IS NULL AS in_log, dt, channel_id, action, algorithm_combine,
        CASE WHEN regexp_full_match(user_id, '[0-9]+') THEN try_cast(user_id AS BIGINT) END AS user_id,
        CASE WHEN regexp_full_match(read_time, '[0-9]+') THEN try_cast(read_time AS BIGINT) END AS read_time,
-       CASE WHEN strftime(try_cast(action_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = action_time
+       CASE WHEN strftime(try_cast(action_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = action_time AND action_time >= '0001'
             THEN try_cast(action_time AS TIMESTAMP) END AS action_time,
        CASE WHEN list_count(ids) < len(ids) THEN NULL
             WHEN action = 'exposure'

@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.times import day_literal
 from feedloom.session import concurrently, local_rows
 from feedloom.sources import files
 from feedloom.sources.inputs import SCHEMAS
@@ -37,5 +38,5 @@ class ActionLog:
     def append(self, rows: DataFrame, label: str) -> None:
         """Add each row to its day. The rows are read once per day, so they should be stored by `dt`."""
         days = [day for (day,) in rows.select("dt").distinct().collect()]
-        writes = (partial(self.day(day).append, rows.where(F.col("dt") == day), label) for day in days)
+        writes = (partial(self.day(day).append, rows.where(rows.dt == day_literal(day)), label) for day in days)
         concurrently(self.warehouse.spark, *writes)

@@ -64,7 +64,7 @@ LIST_STORE = TableSpec(
     "list_store",
     SCHEMAS["list_store"],
     key=("user_id", "channel_id", "list_kind", "version_ts"),
-    partition_by=("list_kind",),
+    cluster_by=("list_kind",),
 )
 ID_INDEX = TableSpec(
     "id_index", "id_kind string, original_id bigint, pairs bigint, dense_index int", partition_by=("id_kind",)

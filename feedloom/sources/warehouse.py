@@ -34,6 +34,9 @@ class TableSpec:
 
     A table with a `key` has one row per key, and each write must too. When a key is written
     again, `on_conflict` decides: the newest row wins, or each column takes the max or the sum.
+
+    Filters skip what they don't need by the folders of `partition_by`, or by the file statistics
+    of `cluster_by`, which suits texts that can't be trusted to make folder names.
     """
 
     name: str
@@ -41,6 +44,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     on_conflict: Literal["newest", "max", "sum"] = "newest"
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
 
 class Table:
@@ -120,8 +124,8 @@ class Table:
         if not _COMMIT_FOLDER.fullmatch(commit):
             raise ValueError(f"a label takes letters, digits, '_', '.' and '-' only: {label!r}")
         rows = rows.to(self._schema)
-        if self.spec.partition_by:
-            rows = rows.hint("rebalance", *self.spec.partition_by)
+        if layout := self.spec.partition_by + self.spec.cluster_by:
+            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.spec.partition_by).parquet(self._path(commit))
         log.info("wrote %s", self._path(commit))

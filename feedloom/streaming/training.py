@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedloom.functions.times import day_literal
 from feedloom.functions.vectors import dot
 from feedloom.operators.click_model import probability
 from feedloom.operators.online_model import OnlineModel
@@ -53,8 +54,8 @@ def _learn_new_days(batch: DataFrame, days: set[date], models: Table) -> set[dat
     model, model_day = OnlineModel.untrained(), None
     for day in sorted(days - learned):
         if (previous := _last_before(day, learned)) != model_day:
-            model = load_model(models.read().where(F.col("learned_day") == previous), OnlineModel)
-        model, model_day = model.learn(batch.where(F.col("sample_day") == day)), day
+            model = load_model(models.read().where(F.col("learned_day") == day_literal(previous)), OnlineModel)
+        model, model_day = model.learn(batch.where(F.col("sample_day") == day_literal(day))), day
         models.append(model_row(models, model, learned_day=day), f"day-{day}")
         learned.add(day)
     return learned

@@ -41,7 +41,7 @@ def inputs(spark, tmp_path_factory):
             action("guest", "click", "2"),
             action("guest", "click", "2"),
         ],
-        article_similar=[(1, 50, 0.1), (1, 51, 0.2), (1, 2, 0.3), (3, 1, 1.9)],
+        article_similar=[(1, 50, 0.1), (1, 51, 0.2), (1, 2, 0.3), (1, -4, 0.4), (3, 1, 1.9)],
         list_store=[(7, 1, "history_recall", STAMP, "[50]"), (7, 1, "history_recommend", 1_706_781_600_000, "[1]")],
     )
 
