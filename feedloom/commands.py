@@ -20,11 +20,7 @@ from feedloom.streaming.serving import serve_feeds
 from feedloom.streaming.training import train_online
 
 TABLES = {spec.name: spec for spec in vars(tables).values() if isinstance(spec, TableSpec)}
-TRAINERS = {
-    tables.CLICK_MODEL.name: training.train_click_model,
-    tables.GROUPED_MODEL.name: training.train_grouped_model,
-    tables.WIDE_DEEP_MODEL.name: training.train_wide_deep_model,
-}
+RECIPES = {recipe.saved_in.name: recipe for recipe in (training.FULL, training.GROUPED, training.WIDE_DEEP)}
 TOPIC_STREAMS = {
     "log": clicks.collect_log,
     "behaviour": clicks.upsert_behaviour,
@@ -147,7 +143,7 @@ def build_samples(warehouse: Warehouse, held_out_from: datetime) -> None:
 
 def train(warehouse: Warehouse, model: str) -> None:
     """Train, save and evaluate a click model on the stored samples."""
-    training.evaluate(TRAINERS[model](warehouse), model, warehouse)
+    training.train_and_evaluate(RECIPES[model], warehouse)
 
 
 def serve(inputs: Inputs, warehouse: Warehouse, label: str, independently: bool) -> None:

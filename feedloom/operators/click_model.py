@@ -8,6 +8,7 @@ hundreds on these correlated features.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.vectors import dot, is_vector, to_matrix, vector_literal
-from feedloom.operators.features import CHANNEL_SQL, CHANNELS, FEATURE_GROUPS, FEATURES, group_sql
+from feedloom.operators.features import CHANNELS, FEATURE_GROUPS, FEATURES
 from feedloom.operators.totals import sum_over_partitions
 from feedloom.sources.scratch import materialize
 
-# The two ways to prepare a model's inputs from the column `features`: all of them as they are, or
-# one indicator per channel followed by the means of the three groups.
 ALL_FEATURES = "features"
-CHANNEL_AND_MEANS = (
-    f"concat(transform(sequence(1, {CHANNELS}), channel -> if({CHANNEL_SQL} = channel, 1D, 0D)), "
-    f"array({', '.join(group_sql(group, mean=True) for group in FEATURE_GROUPS)}))"
-)
 
 MAX_PASSES = 40
 # Training ends when a step promises to lower the objective by less than this share.
@@ -41,10 +36,27 @@ class LinearModel:
     intercept: float
     weights: Sequence[float]
 
-    def score(self, samples: DataFrame) -> DataFrame:
-        """Replace `features` by `margin`, the log-odds of a click."""
-        margin = self.intercept + dot(F.expr(self.inputs), vector_literal(self.weights))
-        return samples.withColumn("margin", margin if self.weights else F.lit(self.intercept)).drop("features")
+    @staticmethod
+    def on_all_features() -> "LinearModel":
+        """An untrained model that takes the features as they are."""
+        return LinearModel(ALL_FEATURES, 0.0, [0.0] * FEATURES)
+
+    @staticmethod
+    def on_feature_groups(how: Literal["mean", "sum"] = "mean") -> "LinearModel":
+        """An untrained model on one indicator per channel and the mean, or sum, of each group."""
+        inputs = [f"if(article_channel = {channel}, 1D, 0D)" for channel in range(1, CHANNELS + 1)]
+        inputs += [f"{group}_{how}" for group in FEATURE_GROUPS]
+        return LinearModel(f"array({', '.join(inputs)})", 0.0, [0.0] * len(inputs))
+
+    def checked_inputs(self) -> Column:
+        """A row's inputs. The job fails unless they are as many finite values as there are weights."""
+        inputs, size = F.expr(self.inputs), len(self.weights)
+        complaint = F.raise_error(f"a sample needs {size} finite features")
+        return F.when(is_vector(inputs, size), inputs).otherwise(complaint).alias("inputs")
+
+    def margin(self) -> Column:
+        """The log-odds of a click."""
+        return self.intercept + dot(self.checked_inputs(), vector_literal(self.weights))
 
 
 def probability(margin: Column) -> Column:
@@ -53,10 +65,9 @@ def probability(margin: Column) -> Column:
 
 
 def checked_label() -> Column:
-    """A sample's `label`. The job fails if the label or the features are malformed."""
-    well_formed = F.col("label").isin(0, 1) & is_vector(F.col("features"), FEATURES)
-    complaint = F.raise_error(f"a sample needs a label of 0 or 1 and {FEATURES} finite features")
-    return F.when(well_formed, F.col("label")).otherwise(complaint).alias("label")
+    """A sample's `label`. The job fails unless it is 0 or 1."""
+    label = F.col("label")
+    return F.when(label.isin(0, 1), label).otherwise(F.raise_error("a sample needs a label of 0 or 1")).alias("label")
 
 
 def base_margin(total: int, clicks: int) -> float:
@@ -85,15 +96,15 @@ def split_derivatives(flat: np.ndarray, size: int) -> tuple[float, np.ndarray, n
     return flat[0], flat[1 : size + 1], flat[size + 1 :].reshape(size, size)
 
 
-def fit_linear(samples: DataFrame, inputs: str, l1: float, l2: float) -> LinearModel:
+def fit_linear(untrained: LinearModel, samples: DataFrame, l1: float, l2: float) -> LinearModel:
     """Minimise summed log loss + l1 * sum(|w|) + l2 * sum(w^2) / 2, for l2 > 0. The intercept is free."""
-    blocks = _in_blocks(samples.select(checked_label(), F.expr(inputs).alias("inputs")))
-    total, clicks, width = (n or 0 for n in blocks.agg(F.sum("samples"), F.sum("clicks"), F.max("width")).first())
-    weights = np.array([base_margin(total, clicks), *[0.0] * width])
+    blocks = _in_blocks(samples.select(checked_label(), untrained.checked_inputs()))
+    total, clicks = (count or 0 for count in blocks.agg(F.sum("samples"), F.sum("clicks")).first())
+    weights = np.array([base_margin(total, clicks), *untrained.weights])
     # With only one label there is no optimum, and the model stays at the click rate.
     if 0 < clicks < total:
         weights = _newton(blocks, weights, l1, l2)
-    return LinearModel(inputs, float(weights[0]), weights[1:].tolist())
+    return LinearModel(untrained.inputs, float(weights[0]), weights[1:].tolist())
 
 
 def _in_blocks(prepared: DataFrame) -> DataFrame:
@@ -102,14 +113,12 @@ def _in_blocks(prepared: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = np.insert(to_matrix(batch["inputs"]), 0, batch["label"].to_numpy(), axis=1)
+            blocks = np.array_split(matrix, math.ceil(len(matrix) / _SAMPLES_PER_BLOCK))
             yield pa.RecordBatch.from_pylist(
-                [
-                    {"samples": len(b), "clicks": int(b[:, 0].sum()), "width": b.shape[1] - 1, "matrix": b.tobytes()}
-                    for b in np.array_split(matrix, math.ceil(len(matrix) / _SAMPLES_PER_BLOCK))
-                ]
+                [{"samples": len(rows), "clicks": int(rows[:, 0].sum()), "matrix": rows.tobytes()} for rows in blocks]
             )
 
-    return materialize(prepared.mapInArrow(pack, "samples bigint, clicks bigint, width bigint, matrix binary"))
+    return materialize(prepared.mapInArrow(pack, "samples bigint, clicks bigint, matrix binary"))
 
 
 def _newton(blocks: DataFrame, weights: np.ndarray, l1: float, l2: float) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import time_literal
-from feedloom.functions.vectors import greatest_values, is_vector, zeros
+from feedloom.functions.vectors import greatest_values, is_vector, total, zeros
 from feedloom.operators.lists import FEED_KEY
 from feedloom.operators.profiles import WORD_VECTOR_SIZE
 from feedloom.operators.skew import lookup, top_k
@@ -20,8 +20,6 @@ FEATURE_GROUPS = {"vector": slice(1, 101), "user": slice(101, 111), "article": s
 FEATURES = 121
 CHANNELS = 25
 
-CHANNEL_SQL = "try_cast(features[0] AS bigint)"
-
 
 def user_features(labels: DataFrame) -> DataFrame:
     """Per user and channel, the greatest topic weights."""
@@ -53,15 +51,40 @@ def with_features(rows: DataFrame, user_store: DataFrame, article_store: DataFra
     with_user = lookup(rows, usable_users(user_store), FEED_KEY)
     # The wide article values are attached last, so they are never shuffled once per row.
     with_both = lookup(with_user, usable_articles(article_store), ["article_id"], "left")
-    article = F.coalesce("article_features", zeros(ARTICLE_FEATURES))
-    features = F.concat(
-        F.slice(article, 1, 1),
-        F.slice(article, 2 + WEIGHTS_KEPT, WORD_VECTOR_SIZE),
-        "user_features",
-        F.slice(article, 2, WEIGHTS_KEPT),
+    channel, weights, vector = _article_parts(F.coalesce("article_features", zeros(ARTICLE_FEATURES)))
+    return with_both.select(
+        *rows.columns,
+        F.col("article_features").isNotNull().alias("article_known"),
+        F.concat(channel, vector, "user_features", weights).alias("features"),
+    )
+
+
+def with_feature_groups(rows: DataFrame, user_store: DataFrame, article_store: DataFrame) -> DataFrame:
+    """Add the compact view of `with_features`: `article_channel`, and each group's sum and mean.
+
+    Every group comes from one store, so it is reduced there, once, rather than in each row.
+    """
+    channel, weights, vector = _article_parts(F.col("article_features"))
+    users = usable_users(user_store).select(*FEED_KEY, *_sum_and_mean("user", F.col("user_features")))
+    articles = usable_articles(article_store).select(
+        "article_id",
+        channel[0].try_cast("bigint").alias("article_channel"),
+        *_sum_and_mean("vector", vector),
+        *_sum_and_mean("article", weights),
     )
-    known = F.col("article_features").isNotNull()
-    return with_both.select(*rows.columns, known.alias("article_known"), features.alias("features"))
+    added = ["article_channel", *(f"{group}_{how}" for group in FEATURE_GROUPS for how in ("sum", "mean"))]
+    joined = lookup(lookup(rows, users, FEED_KEY), articles, ["article_id"], "left")
+    return joined.select(*rows.columns, *added).fillna(0, added)
+
+
+def _article_parts(stored: Column) -> tuple[Column, Column, Column]:
+    """The channel, the keyword weights and the vector, each as an array."""
+    return F.slice(stored, 1, 1), F.slice(stored, 2, WEIGHTS_KEPT), F.slice(stored, 2 + WEIGHTS_KEPT, WORD_VECTOR_SIZE)
+
+
+def _sum_and_mean(group: str, values: Column) -> list[Column]:
+    mean = total(values) / F.size(values)
+    return [F.round(total(values), 6).alias(f"{group}_sum"), F.round(mean, 6).alias(f"{group}_mean")]
 
 
 def labelled(behaviour: DataFrame, held_out_from: datetime) -> DataFrame:
@@ -73,29 +96,3 @@ def labelled(behaviour: DataFrame, held_out_from: datetime) -> DataFrame:
         F.col("clicked").cast("int").alias("label"),
         (F.col("action_time") >= time_literal(held_out_from)).alias("held_out"),
     )
-
-
-def training_samples(
-    behaviour: DataFrame, user_store: DataFrame, article_store: DataFrame, held_out_from: datetime
-) -> DataFrame:
-    """Labelled behaviour with its features. All negatives stay."""
-    samples = with_features(labelled(behaviour, held_out_from), user_store, article_store)
-    return samples.drop("channel_id", "article_known")
-
-
-def group_sql(group: str, mean: bool) -> str:
-    """SQL for the sum or the mean of one feature group, to six decimals."""
-    span = FEATURE_GROUPS[group]
-    size = span.stop - span.start
-    total = f"aggregate(slice(features, {span.start + 1}, {size}), 0D, (total, value) -> total + value)"
-    return f"round({total} / {size if mean else 1}, 6)"
-
-
-def feature_groups() -> list[Column]:
-    """The compact view of `features`: the article's channel, and each group's sum and mean."""
-    reduced = [
-        F.expr(group_sql(group, mean)).alias(f"{group}_{'mean' if mean else 'sum'}")
-        for group in FEATURE_GROUPS
-        for mean in (False, True)
-    ]
-    return [F.expr(CHANNEL_SQL).alias("article_channel"), *reduced]

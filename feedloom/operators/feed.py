@@ -137,6 +137,15 @@ def served_versions(answers: DataFrame) -> DataFrame:
     return lists.as_versions(pages, lists.SERVED, F.col("time_stamp"))
 
 
+def tracked_articles(answers: DataFrame, arms: Sequence[Arm] = ARMS) -> DataFrame:
+    """One row per request and `slot` of its page, with that article's tracking parameters."""
+    user, article = F.col("user_id"), F.col("article_id")
+    with_arm = answers.withColumn("algo", arm_of(user, arms))
+    placed = with_arm.select("request_id", user, "algo", F.posexplode("article_ids").alias("place", "article_id"))
+    slot = (F.col("place") + 1).alias("slot")
+    return placed.select("request_id", slot, article, *article_params(user, article, F.col("algo")))
+
+
 def with_tracking(answers: DataFrame, arms: Sequence[Arm] = ARMS) -> DataFrame:
     """Add `algo`, the page's `exposure` parameter, and per article its parameters in `recommends`.
 

@@ -34,9 +34,8 @@ class Scores:
         """Split a model on all features into `user_score`, with the intercept, and `article_score`."""
         if model.inputs != ALL_FEATURES:
             raise ValueError("candidates are ranked with a model on all features")
-        all_weights = model.weights or [0.0] * features.FEATURES
-        weights = {group: all_weights[span] for group, span in features.FEATURE_GROUPS.items()}
-        as_stored = vector_literal([all_weights[0], *weights["article"], *weights["vector"]])
+        weights = {group: model.weights[span] for group, span in features.FEATURE_GROUPS.items()}
+        as_stored = vector_literal([model.weights[0], *weights["article"], *weights["vector"]])
         user_score = model.intercept + dot(F.col("user_features"), vector_literal(weights["user"]))
         article_score = dot(F.col("article_features"), as_stored)
         return cls(
@@ -72,7 +71,7 @@ def rank_candidates(candidates: DataFrame, scores: Scores, keep: int = RANKED_PE
 
 
 def most_probable(scored: DataFrame, keep: int = RANKED_PER_FEED) -> DataFrame:
-    """The best of the candidates that have a `margin`, from any model, strictly by probability."""
-    likely = scored.where(F.col("margin").isNotNull()).withColumn("probability", probability(F.col("margin")))
+    """The best candidates per user and channel by the `margin` of any model, with no rounding."""
+    likely = scored.withColumn("probability", probability(F.col("margin")))
     best = top_k(likely, FEED_KEY, [F.desc("probability"), "article_id"], keep)
     return best.select(*CANDIDATE, "rank", "probability")

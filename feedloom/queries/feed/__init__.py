@@ -72,9 +72,7 @@ def tracking_params(spark: SparkSession, folder: str) -> DataFrame:
     """The click, collect, share and read parameters of every article in every response."""
     inputs = Inputs(spark, folder)
     requests = feed.valid_requests(inputs.read("serve_requests"))
-    responses = feed.with_tracking(feed.answer_requests(requests, inputs.read("list_store"), fixed_recommender(inputs)))
-    placed = responses.select("request_id", F.posexplode("recommends").alias("place", "article"))
-    return placed.select("request_id", (F.col("place") + 1).alias("slot"), "article.*")
+    return feed.tracked_articles(feed.answer_requests(requests, inputs.read("list_store"), fixed_recommender(inputs)))
 
 
 def feed_replay(spark: SparkSession, folder: str) -> DataFrame:

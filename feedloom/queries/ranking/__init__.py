@@ -9,9 +9,9 @@ from feedloom.operators.profiles import article_vectors
 from feedloom.plans import training as jobs
 from feedloom.plans.stores import import_tables
 from feedloom.queries.lists import recall_minus_history
-from feedloom.queries.parameters import FIXED_MODEL, HELD_OUT_FROM
-from feedloom.queries.shared import all_samples, corpus_profiles, feature_stores, stored_tokens
-from feedloom.queries.users import label_weights_latest, user_article_behaviour
+from feedloom.queries.parameters import FIXED_MODEL
+from feedloom.queries.shared import all_samples, corpus_profiles, feature_stores, labelled_behaviour, stored_tokens
+from feedloom.queries.users import label_weights_latest
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
 from feedloom.sources.models import load_model, save_model
@@ -19,9 +19,15 @@ from feedloom.sources.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
 
 
-def _warehouse_with_samples(spark: SparkSession, folder: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    warehouse[tables.SAMPLES].replace(all_samples(Inputs(spark, folder)))
+def _compact_samples(inputs: Inputs) -> DataFrame:
+    return features.with_feature_groups(labelled_behaviour(inputs), *feature_stores(inputs))
+
+
+def _ready_for(recipe: jobs.Recipe, inputs: Inputs) -> Warehouse:
+    """A warehouse that holds the samples which the recipe needs."""
+    warehouse = Warehouse.temporary(inputs.spark)
+    samples = all_samples if recipe.samples == tables.SAMPLES else _compact_samples
+    warehouse[recipe.samples].replace(samples(inputs))
     return warehouse
 
 
@@ -47,37 +53,34 @@ def ctr_candidate_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def ctr_training_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Store labelled click samples, split by time into training and held-out ones."""
-    return _warehouse_with_samples(spark, folder)[tables.SAMPLES].read().drop("sample_day")
+    return _ready_for(jobs.FULL, Inputs(spark, folder))[tables.SAMPLES].read().drop("sample_day")
 
 
 def ctr_feature_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's channel and the sums and means of its three feature groups."""
-    return all_samples(Inputs(spark, folder)).select("user_id", "article_id", "label", *features.feature_groups())
+    return _compact_samples(Inputs(spark, folder)).drop("channel_id", "sample_day", "held_out")
 
 
 def ctr_model_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, log loss and AUC of the fixed click model, on training and held-out samples."""
-    scores = ranking.Scores.of(FIXED_MODEL, *feature_stores(Inputs(spark, folder)))
-    scored = scores.with_margin(features.labelled(user_article_behaviour(spark, folder), HELD_OUT_FROM))
+    inputs = Inputs(spark, folder)
+    scored = ranking.Scores.of(FIXED_MODEL, *feature_stores(inputs)).with_margin(labelled_behaviour(inputs))
     return click_metrics(scored.where("margin IS NOT NULL"), ["held_out"])
 
 
 def ctr_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train, save and evaluate the click model on all features; return each sample's probability."""
-    warehouse = _warehouse_with_samples(spark, folder)
-    return jobs.evaluate(jobs.train_click_model(warehouse), tables.CLICK_MODEL.name, warehouse)
+    return jobs.train_and_evaluate(jobs.FULL, _ready_for(jobs.FULL, Inputs(spark, folder)))
 
 
 def ctr_grouped_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train, save and evaluate the compact click model; return each sample's probability."""
-    warehouse = _warehouse_with_samples(spark, folder)
-    return jobs.evaluate(jobs.train_grouped_model(warehouse), tables.GROUPED_MODEL.name, warehouse)
+    return jobs.train_and_evaluate(jobs.GROUPED, _ready_for(jobs.GROUPED, Inputs(spark, folder)))
 
 
 def ctr_wide_deep_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train, save and evaluate the wide-and-deep model; return each sample's probability."""
-    warehouse = _warehouse_with_samples(spark, folder)
-    return jobs.evaluate(jobs.train_wide_deep_model(warehouse), tables.WIDE_DEEP_MODEL.name, warehouse)
+    return jobs.train_and_evaluate(jobs.WIDE_DEEP, _ready_for(jobs.WIDE_DEEP, Inputs(spark, folder)))
 
 
 def rank_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,12 +93,14 @@ def rank_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_candidates_trained(spark: SparkSession, folder: str) -> DataFrame:
     """The best 100 unserved candidates per user and channel, by a model trained on the log."""
-    model = jobs.train_click_model(_warehouse_with_samples(spark, folder))
-    scores = ranking.Scores.of(model, *feature_stores(Inputs(spark, folder)))
-    return ranking.most_probable(scores.with_margin(recall_minus_history(spark, folder)))
+    inputs = Inputs(spark, folder)
+    scores = ranking.Scores.of(jobs.train(jobs.FULL, _ready_for(jobs.FULL, inputs)), *feature_stores(inputs))
+    return ranking.most_probable(scores.with_margin(recall_minus_history(spark, folder)).where("margin IS NOT NULL"))
 
 
 def rank_candidates_wide_deep(spark: SparkSession, folder: str) -> DataFrame:
     """The best 100 unserved candidates per user and channel, by the wide-and-deep model."""
-    model = jobs.train_wide_deep_model(_warehouse_with_samples(spark, folder))
-    return ranking.most_probable(model.score(ctr_candidate_features(spark, folder)))
+    inputs = Inputs(spark, folder)
+    model = jobs.train(jobs.WIDE_DEEP, _ready_for(jobs.WIDE_DEEP, inputs))
+    candidates = features.with_feature_groups(recall_minus_history(spark, folder), *feature_stores(inputs))
+    return ranking.most_probable(candidates.withColumn("margin", model.margin()))

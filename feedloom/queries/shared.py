@@ -58,10 +58,14 @@ def feature_stores(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return inputs.read("ctr_feature_user"), inputs.read("ctr_feature_article")
 
 
+def labelled_behaviour(inputs: Inputs) -> DataFrame:
+    """One row per user and article of the log, with its label and its side of the split."""
+    return features.labelled(user_article_behaviour(inputs.read("user_action")), HELD_OUT_FROM)
+
+
 def all_samples(inputs: Inputs) -> DataFrame:
-    """A labelled sample for every behaviour row whose user has features."""
-    behaviour = user_article_behaviour(inputs.read("user_action"))
-    return features.training_samples(behaviour, *feature_stores(inputs), HELD_OUT_FROM)
+    """A sample with all features for every behaviour row whose user has features."""
+    return features.with_features(labelled_behaviour(inputs), *feature_stores(inputs))
 
 
 def shared_articles(inputs: Inputs) -> DataFrame:

@@ -8,7 +8,6 @@ from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedloom.functions.times import day_literal
 from feedloom.session import concurrently, local_rows

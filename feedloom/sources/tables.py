@@ -98,6 +98,11 @@ ARTICLE_FEATURES = TableSpec(
     "ctr_feature_article", f"{SCHEMAS['ctr_feature_article']}, refreshed boolean", key=("article_id",)
 )
 SAMPLES = TableSpec("ctr_samples", f"{_SAMPLE}, features array<double>")
+COMPACT_SAMPLES = TableSpec(
+    "ctr_compact_samples",
+    f"{_SAMPLE}, article_channel bigint, vector_sum double, vector_mean double, "
+    "user_sum double, user_mean double, article_sum double, article_mean double",
+)
 CLICK_MODEL = TableSpec("click_model", _LINEAR_MODEL)
 GROUPED_MODEL = TableSpec("grouped_click_model", _LINEAR_MODEL)
 WIDE_DEEP_MODEL = TableSpec(

@@ -8,10 +8,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
 from feedloom.operators import wide_deep
-from feedloom.operators.click_model import ALL_FEATURES, CHANNEL_AND_MEANS, LinearModel, fit_linear
+from feedloom.operators.click_model import LinearModel, fit_linear
 from feedloom.operators.collaborative import Factors, fit_factors
 from feedloom.operators.metrics import click_metrics
 from feedloom.operators.word_vectors import learn_word_vectors
+from feedloom.plans import training
 from feedloom.sources import models, tables
 from feedloom.sources.scratch import materialize
 from tests.support import area_under_roc, frame, rows
@@ -22,6 +23,14 @@ def sample_frame(spark, features, labels):
     return materialize(frame(spark, records, tables.SAMPLES.schema))
 
 
+def compact_frame(spark, channels, means, labels):
+    records = [
+        (n, n, date(2024, 1, 1), int(label), False, channel, *np.repeat(groups, 2))
+        for n, (channel, groups, label) in enumerate(zip(channels, means, labels))
+    ]
+    return materialize(frame(spark, records, tables.COMPACT_SAMPLES.schema))
+
+
 @pytest.fixture(scope="module")
 def linear_samples(spark):
     random = np.random.default_rng(4)
@@ -35,40 +44,38 @@ def test_the_linear_model_reaches_the_optimum_that_spark_ml_finds(linear_samples
     solver = LogisticRegression(regParam=2 * penalty / 3000, elasticNetParam=0.5, standardization=False, tol=1e-10)
     solver.fit(linear_samples.withColumn("features", array_to_vector("features")).coalesce(1)).save(f"{tmp_path}/model")
     optimum = models.read_spark_ml_click_model(f"{tmp_path}/model")
-    model = fit_linear(linear_samples, ALL_FEATURES, penalty, penalty)
+    model = fit_linear(LinearModel.on_all_features(), linear_samples, penalty, penalty)
     assert [model.intercept, *model.weights] == pytest.approx([optimum.intercept, *optimum.weights], abs=1e-3)
 
 
 @pytest.mark.parametrize("labels", [[], [1, 1], [0, 1]])
 def test_too_few_or_separable_samples_give_finite_models(spark, labels):
-    samples = sample_frame(spark, [np.full(121, 50.0 * label) for label in labels], labels)
-    unseen = sample_frame(spark, [np.ones(121)], [0])
-    for model in (fit_linear(samples, ALL_FEATURES, 0.01, 0.01), wide_deep.fit_wide_deep(samples, [4], epochs=1)):
-        assert np.isfinite(model.score(unseen).first()["margin"])
+    samples = compact_frame(spark, labels, [np.full(3, 5000.0 * label) for label in labels], labels)
+    unseen = compact_frame(spark, [99], [np.ones(3)], [0])
+    for recipe in (training.GROUPED, training.WIDE_DEEP):
+        assert np.isfinite(unseen.select(recipe.fit(samples).margin()).first()[0])
 
 
 @pytest.mark.parametrize(("features", "label"), [(np.zeros(120), 1), (np.zeros(121), 2), (np.full(121, np.nan), 0)])
 def test_malformed_samples_fail_the_training(spark, features, label):
     with pytest.raises(Exception, match="a sample needs"):
-        fit_linear(sample_frame(spark, [features], [label]), ALL_FEATURES, 0.01, 0.01)
+        training.FULL.fit(sample_frame(spark, [features], [label]))
 
 
 def test_the_deep_model_learns_an_interaction_that_the_linear_one_cannot(spark, warehouse):
     random = np.random.default_rng(6)
-    features = np.zeros((8000, 121))
-    features[:, 0] = random.integers(0, 30, 8000)
-    features[:, 101], features[:, 111] = random.normal(0, 10, (2, 8000))
-    labels = random.logistic(size=8000) < features[:, 101] * features[:, 111] / 20
-    training = sample_frame(spark, features[:6000], labels[:6000])
-    held_out = sample_frame(spark, features[6000:], labels[6000:])
+    channels, means = random.integers(0, 30, 8000), random.normal(0, 1, (8000, 3))
+    labels = random.logistic(size=8000) < 5 * means[:, 1] * means[:, 2]
+    seen = compact_frame(spark, channels[:6000], means[:6000], labels[:6000])
+    held_out = compact_frame(spark, channels[6000:], means[6000:], labels[6000:])
 
     def quality(model):
-        return area_under_roc(*zip(*rows(model.score(held_out), "label", "margin")))
+        return area_under_roc(*zip(*rows(held_out, "label", model.margin())))
 
-    deep, saved = wide_deep.fit_wide_deep(training), warehouse[tables.WIDE_DEEP_MODEL]
+    deep, saved = wide_deep.fit_wide_deep(seen), warehouse[tables.WIDE_DEEP_MODEL]
     models.save_model(saved, deep)
     assert quality(models.load_model(saved.read(), wide_deep.WideDeepModel)) == quality(deep) > 0.85
-    assert quality(fit_linear(training, CHANNEL_AND_MEANS, 10, 10)) < 0.6
+    assert quality(fit_linear(LinearModel.on_feature_groups("sum"), seen, 10, 10)) < 0.6
 
 
 def test_the_deep_models_gradient_equals_finite_differences():
