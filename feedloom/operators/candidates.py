@@ -1,8 +1,8 @@
 """Merging the recall sources into the candidates of a feed, that is, of one user in one channel.
 
 Three sources are the user's own lists. Two, the new and the hot articles, are shared by all
-readers of the channel; they are dealt out in blocks, which spreads a large channel over many tasks
-and lets a feed take only the blocks that can reach its top.
+readers of the channel, and those that an arm uses are its shelf. A shelf is dealt out in blocks,
+which spreads a large channel over many tasks and lets a feed take only those that can reach its top.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from feedloom.session import concurrently, shuffle_partitions
 from feedloom.sources.scratch import materialize
 
 BLOCK_ARTICLES = 128
+FEEDS_PER_COPY = 1000
 _SHELF_KEY = ("algo", "channel_id")
 
 
@@ -35,8 +36,11 @@ def shared_articles(new: DataFrame, hot_scores: DataFrame) -> DataFrame:
 
 def merged_candidates(feeds: DataFrame, store: DataFrame, shared: DataFrame, arms: Sequence[Arm] = ARMS) -> DataFrame:
     """Every unserved candidate of the given feeds, with the `sources` of their arm that proposed it."""
-    audience = feeds.select(*FEED_KEY).distinct().withColumn("algo", arm_of(F.col("user_id"), arms))
-    shelf = materialize(_per_arm(shared, arms))
+    audience, shelf = concurrently(
+        feeds.sparkSession,
+        lambda: materialize(feeds.select(*FEED_KEY, arm_of(F.col("user_id"), arms).alias("algo")).distinct()),
+        lambda: materialize(_per_arm(shared, arms)),
+    )
     sizes = shelf.groupBy(*_SHELF_KEY).agg(F.ceil(F.count("*") / BLOCK_ARTICLES).alias("blocks"))
     block = F.pmod(F.hash("article_id"), "blocks").alias("block")
     blocked = lookup(shelf, sizes, _SHELF_KEY).select(*shelf.columns, block)
@@ -101,7 +105,7 @@ class Recommender:
         offered = _per_arm(self.shared, self.arms).drop("source").distinct()
         shelf = materialize(self.scores.with_article_score(offered))
         if shelf.groupBy(*_SHELF_KEY).count().where(F.col("count") > self.block_articles).isEmpty():
-            return shelf.withColumn("block", F.lit(0))
+            return shelf.withColumn("block", F.lit(0).cast("bigint"))
         placed = number_rows(shelf, _SHELF_KEY, [F.desc("article_score"), "article_id"], "place")
         surely_ahead = F.greatest(F.col("place") - 1 - F.zeroifnull("leeway"), F.lit(0))
         return lookup(placed, _leeway(shelf), _SHELF_KEY, "left").select(
@@ -125,14 +129,24 @@ def _per_arm(shared: DataFrame, arms: Sequence[Arm]) -> DataFrame:
 
 
 def _deal(audience: DataFrame, shelf: DataFrame) -> DataFrame:
-    """Each feed joined with its arm's and channel's blocks up to `last_wanted`; null means all."""
+    """Each feed joined with its arm's and channel's blocks up to `last_wanted`; null means all.
+
+    The join multiplies its input, which Spark can't see from its size. So a channel with many
+    feeds gets several copies of its shelf, and both sides are spread over a fixed number of tasks.
+    """
+    demand = audience.groupBy(*_SHELF_KEY).agg(F.ceil(F.count("*") / FEEDS_PER_COPY).alias("copies"))
     ends = shelf.groupBy(*_SHELF_KEY).agg(F.max("block").alias("last_block"))
-    takes = lookup(audience, ends, _SHELF_KEY).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.least("last_wanted", "last_block")))
+    plan = demand.join(ends, list(_SHELF_KEY))
+    takes = lookup(audience, plan, _SHELF_KEY).select(
+        *audience.columns,
+        F.pmod(F.xxhash64("user_id"), "copies").alias("copy"),
+        F.explode(F.sequence(F.lit(0), F.least("last_wanted", "last_block"))).alias("block"),
+    )
+    copies = lookup(shelf, plan, _SHELF_KEY).select(
+        *shelf.columns, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
     )
-    # The join multiplies its input, so that must be spread however small it is.
-    spread = takes.repartition(shuffle_partitions(takes.sparkSession), "user_id", "block")
-    return lookup(spread, shelf.withColumn("block", F.col("block").cast("bigint")), [*_SHELF_KEY, "block"])
+    key, tasks = [*_SHELF_KEY, "block", "copy"], shuffle_partitions(shelf.sparkSession)
+    return takes.repartition(tasks, *key).join(copies.repartition(tasks, *key).hint("merge"), key)
 
 
 def _leeway(shelf: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def test_each_arm_recalls_from_its_own_sources(spark):
 
 
 @pytest.mark.parametrize("name", ["feed_candidates", "feed_split", "feed_recommend"])
-def test_long_shared_lists_are_dealt_without_losing_a_candidate(busy, name):
+def test_long_shared_lists_are_dealt_without_losing_a_candidate(busy, name, monkeypatch):
+    monkeypatch.setattr(candidates, "FEEDS_PER_COPY", 2)
     assert_same_rows(getattr(queries, name)(busy.spark, busy.location).toArrow(), stated(name, busy.location))
 
 
