@@ -13,7 +13,7 @@ from feedloom.sources.inputs import Inputs
 from feedloom.sources.log import ActionLog
 from feedloom.sources.scratch import materialize
 from feedloom.sources.topics import kafka_messages
-from feedloom.sources.warehouse import TableSpec, Warehouse
+from feedloom.sources.warehouse import Table, TableSpec, Warehouse
 from feedloom.streaming import clicks, popularity
 from feedloom.streaming.recall import recall_online
 from feedloom.streaming.serving import serve_feeds
@@ -183,14 +183,12 @@ def stream_training(warehouse: Warehouse, samples: str, interval: int) -> None:
 
 def compact(warehouse: Warehouse, table: str) -> None:
     """Fold a table's appends into one commit, and print the folders that are no longer read."""
-    for folder in stores.compact(warehouse[TABLES[table]]):
-        print(folder)
+    _compact(warehouse[TABLES[table]])
 
 
 def compact_log(warehouse: Warehouse, day: date) -> None:
     """Fold one finished day of the log into one commit, and print the folders that are no longer read."""
-    for folder in stores.compact(ActionLog(warehouse).day(day)):
-        print(folder)
+    _compact(ActionLog(warehouse).day(day))
 
 
 def query(inputs: Inputs, name: str, output: str | None) -> None:
@@ -202,5 +200,11 @@ def query(inputs: Inputs, name: str, output: str | None) -> None:
         result.show()
 
 
+def _compact(table: Table) -> None:
+    table.compact()
+    for folder in table.superseded_folders():
+        print(folder)
+
+
 def _tokenizer(warehouse: Warehouse, dictionary: str | None) -> articles.Tokenizer:
     return partial(segment, dictionary=warehouse.spark.read.parquet(dictionary)) if dictionary else tokenize

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import seconds_between, time_literal
-from feedloom.operators.skew import lookup
+from feedloom.operators.skew import lookup, split_hot
+from feedloom.session import shuffle_partitions
 
 # The points that an article earns for each behaviour flag and for the time spent reading it.
 FLAG_POINTS = {"collected": 2, "shared": 3, "clicked": 5}
@@ -25,31 +26,31 @@ def interest(as_of: datetime) -> Column:
     return points / (F.log(F.greatest(days, F.lit(0)) + 1) + 1)
 
 
-def topic_contributions(behaviour: DataFrame, profiles: DataFrame, as_of: datetime) -> DataFrame:
-    """What each article adds to each of its topics. The channel is the article's, not the one viewed."""
-    weighted = behaviour.select("user_id", "article_id", "action_time", interest(as_of).alias("weight"))
-    topics = profiles.where(F.col("channel_id").isNotNull()).select("article_id", "channel_id", "topics")
-    return lookup(weighted, topics, ["article_id"]).withColumn("topic", F.explode("topics")).drop("topics")
-
-
 def latest_label_weights(behaviour: DataFrame, profiles: DataFrame, as_of: datetime) -> DataFrame:
     """Each user's interest in a topic, by the article on it that they acted on last."""
     latest = F.max(F.struct("action_time", "article_id", "weight")).alias("latest")
-    return (
-        topic_contributions(behaviour, profiles, as_of)
-        .groupBy(*LABEL_KEY)
-        .agg(latest)
-        .select(*LABEL_KEY, "latest.article_id", "latest.weight")
-    )
+    return _per_label(behaviour, profiles, as_of, latest).select(*LABEL_KEY, "latest.article_id", "latest.weight")
 
 
 def total_label_weights(behaviour: DataFrame, profiles: DataFrame, as_of: datetime) -> DataFrame:
     """Each user's interest in a topic, summed over all articles on it that they met."""
-    return (
-        topic_contributions(behaviour, profiles, as_of)
-        .groupBy(*LABEL_KEY)
-        .agg(F.count("*").alias("articles"), F.sum("weight").alias("weight"))
+    return _per_label(behaviour, profiles, as_of, F.count("*").alias("articles"), F.sum("weight").alias("weight"))
+
+
+def _per_label(behaviour: DataFrame, profiles: DataFrame, as_of: datetime, *aggregates: Column) -> DataFrame:
+    """Aggregate what each article adds to its topics, in the article's channel, not the one viewed.
+
+    An article has up to 20 topics, so ordinary users are shuffled before their rows multiply.
+    Users too heavy for one task are aggregated where they lie and then shuffled by topic.
+    """
+    weighted = behaviour.select("user_id", "article_id", "action_time", interest(as_of).alias("weight"))
+    topics = profiles.where(F.col("channel_id").isNotNull()).select("article_id", "channel_id", "topics")
+    ordinary, heavy = (lookup(part, topics, ["article_id"]) for part in split_hot(weighted, ["user_id"]))
+    together = ordinary.repartition(shuffle_partitions(behaviour.sparkSession), "user_id", "channel_id")
+    ordinary, heavy = (
+        part.withColumn("topic", F.explode("topics")).groupBy(*LABEL_KEY).agg(*aggregates) for part in (together, heavy)
     )
+    return ordinary.union(heavy)
 
 
 def basic_info(users: DataFrame, today: date) -> DataFrame:

@@ -14,6 +14,8 @@ from feedloom.sources.scratch import materialize
 
 # The number of parts into which a group is split before it is trimmed.
 SALTS = 256
+# A key with more rows than this is hot.
+HOT_ROWS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,6 +32,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_route")
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Stored rows in two parts: those whose key is small enough for one task, and those of hot keys."""
+    hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > HOT_ROWS))
+    return lookup(rows, hot_keys, keys, "left_anti"), lookup(rows, hot_keys, keys, "left_semi")
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first k rows of each group, with a `rank` from 1.
 

@@ -1,4 +1,4 @@
-"""Looking after stored tables: the first import, compaction, and bulk changes to the list store."""
+"""Looking after stored tables: imports, and bulk changes to the list store."""
 
 from datetime import date
 from functools import partial
@@ -12,7 +12,7 @@ from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
 from feedloom.sources.log import ActionLog
 from feedloom.sources.scratch import materialize
-from feedloom.sources.warehouse import Table, TableSpec, Warehouse
+from feedloom.sources.warehouse import TableSpec, Warehouse
 
 # The warehouse tables that start as a copy of the source table of the same name.
 IMPORTED = (
@@ -54,13 +54,6 @@ def import_json_day(folder: str, day: date, warehouse: Warehouse) -> None:
     land_events(materialize(messages.decode_clicks(lines)), warehouse, f"json-{day}")
 
 
-def compact(table: Table) -> list[str]:
-    """Fold a table's appends into one commit, and return the folders that are no longer read."""
-    if table.exists():
-        table.replace(table.read())
-    return table.superseded_folders()
-
-
 def record_shown_pages(topic_messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the pages that clients report as shown into the served history, and return them."""
     return warehouse[tables.LIST_STORE].append(lists.shown_pages(messages.click_events(topic_messages)))

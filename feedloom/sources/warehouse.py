@@ -82,6 +82,11 @@ class Table:
             rows = scratch.materialize(rows)
         return self.replace(self._apply(self.read(), rows), label)
 
+    def compact(self, beyond: int = 1) -> None:
+        """Fold the commits into one if there are more than `beyond`. This is a full write."""
+        if len(self._live_commits()) > beyond:
+            self.replace(self.read())
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._live_commits())

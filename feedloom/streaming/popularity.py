@@ -1,25 +1,30 @@
 """Streams that keep each channel's hot and new articles current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators import popularity
 from feedloom.operators.messages import announcements, click_events
 from feedloom.sources import tables
-from feedloom.sources.warehouse import Warehouse
+from feedloom.sources.warehouse import Table, Warehouse
 from feedloom.streaming.runner import BATCH_SECONDS, start_stream
 
+# Each of these tables has one writer and is read all the time, so its stream keeps it compact.
+COMMITS_BEFORE_COMPACTING = 60
+
 
 def track_hot(messages: DataFrame, warehouse: Warehouse, interval: int | None = BATCH_SECONDS) -> StreamingQuery:
     """Keep running scores in Spark's state, and upsert those that a batch changed."""
     scores = popularity.hot_scores(click_events(messages))
-    return start_stream("hot", scores, warehouse[tables.HOT_SCORES].append, warehouse, interval, "update")
+    return start_stream("hot", scores, partial(_upsert, warehouse[tables.HOT_SCORES]), warehouse, interval, "update")
 
 
 def track_new(messages: DataFrame, warehouse: Warehouse, interval: int | None = BATCH_SECONDS) -> StreamingQuery:
     """Keep each article's latest announcement in Spark's state, and upsert those that a batch changed."""
     latest = popularity.new_articles(announcements(messages))
-    return start_stream("new", latest, warehouse[tables.NEW_ARTICLES].append, warehouse, interval, "update")
+    return start_stream("new", latest, partial(_upsert, warehouse[tables.NEW_ARTICLES]), warehouse, interval, "update")
 
 
 def track_hourly_hot(messages: DataFrame, warehouse: Warehouse, interval: int | None = BATCH_SECONDS) -> StreamingQuery:
@@ -30,7 +35,12 @@ def track_hourly_hot(messages: DataFrame, warehouse: Warehouse, interval: int |
     """
 
     def add_counts(events: DataFrame, label: str) -> None:
-        warehouse[tables.HOURLY_HOT_SCORES].append(popularity.hourly_hot_scores(events), label)
+        _upsert(warehouse[tables.HOURLY_HOT_SCORES], popularity.hourly_hot_scores(events), label)
 
     events = click_events(messages).select("action_time", "channel_id", "param")
     return start_stream("hourly_hot", events, add_counts, warehouse, interval)
+
+
+def _upsert(table: Table, rows: DataFrame, label: str) -> None:
+    table.append(rows, label)
+    table.compact(beyond=COMMITS_BEFORE_COMPACTING)

@@ -46,7 +46,8 @@ def consume(spark, tiny, warehouse, tmp_path):
         (popularity.track_new, tables.NEW_ARTICLES, "new_articles_stream"),
     ],
 )
-def test_popularity_counts_every_message_once(consume, tiny, stream, spec, name):
+def test_popularity_counts_every_message_once(consume, tiny, stream, spec, name, monkeypatch):
+    monkeypatch.setattr(popularity, "COMMITS_BEFORE_COMPACTING", 2)
     assert_same_rows(consume(stream, spec).toArrow(), stated(name, tiny))
 
 

@@ -6,7 +6,6 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.plans.stores import compact
 from feedloom.sources import files, scratch
 from feedloom.sources.warehouse import TableSpec
 from tests.support import frame, rows
@@ -59,10 +58,10 @@ def test_compaction_keeps_rows_and_labels_and_removes_nothing(spark, warehouse):
     spec = TableSpec("keyed", SCHEMA, key=("id",), on_conflict="sum", partition_by=("id",))
     for label in ("first", "second"):
         warehouse[spec].append(frame(spark, [(1, 1)], SCHEMA), label)
-    superseded = compact(warehouse[spec])
+    warehouse[spec].compact()
     warehouse[spec].append(frame(spark, [(1, 1)], SCHEMA), "second")
     assert rows(warehouse[spec].read()) == [(1, 2)]
-    assert [Path(folder).exists() for folder in superseded] == [True, True]
+    assert [Path(folder).exists() for folder in warehouse[spec].superseded_folders()] == [True, True]
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
