@@ -48,7 +48,7 @@ def import_models(
 ) -> None:
     """Take over a vocabulary, a click model or word models that were saved by Spark ML."""
     if tfidf:
-        articles.store_vocabulary(models.read_spark_ml_vocabulary(warehouse.spark, *tfidf), warehouse)
+        articles.save_vocabulary(models.read_spark_ml_vocabulary(warehouse.spark, *tfidf), warehouse)
     if logistic_regression:
         models.save_model(warehouse[tables.CLICK_MODEL], models.read_spark_ml_click_model(logistic_regression))
     if word2vec:

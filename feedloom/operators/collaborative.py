@@ -21,7 +21,9 @@ REGULARISATION = 0.1
 SEED = 7
 CANDIDATES_PER_USER = 200
 
-RATINGS_PER_BLOCK = 2_000_000
+# ALS keeps a buffer per pair of blocks, so there must not be many more than this.
+MAX_BLOCKS = 1024
+RATINGS_PER_BLOCK = 5_000_000
 SHARD_ARTICLES = 16_384
 USERS_PER_TILE = 512
 
@@ -98,7 +100,7 @@ def fit_factors(behaviour: DataFrame) -> Factors:
 
     # Enough blocks to fit each in memory and, unless the log is tiny, to keep all cores busy.
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(size / 100_000))
-    blocks = max(busy, math.ceil(size / RATINGS_PER_BLOCK))
+    blocks = min(max(busy, math.ceil(size / RATINGS_PER_BLOCK)), MAX_BLOCKS)
     model = ALS(
         rank=FACTORS,
         maxIter=ITERATIONS,
@@ -107,7 +109,7 @@ def fit_factors(behaviour: DataFrame) -> Factors:
         itemCol="article",
         numUserBlocks=blocks,
         numItemBlocks=blocks,
-    ).fit(ratings)
+    ).fit(materialize(ratings.select("user", "article", "rating")))
 
     learned = model.userFactors.withColumn("id_kind", F.lit("user")).unionByName(
         model.itemFactors.withColumn("id_kind", F.lit("article"))

@@ -16,7 +16,11 @@ KEYWORDS_PER_ARTICLE = 20
 
 
 def term_counts(tokens: DataFrame) -> DataFrame:
-    """How often each article uses each of its words. Counted inside the row, without a shuffle."""
+    """How often each article uses each of its words. This needs no shuffle.
+
+    In the article's sorted words, a word's count is the gap between its last place and that of
+    the word before it.
+    """
     words, ends = F.col("words"), F.col("ends")
     ordered = tokens.select("article_id", "channel_id", F.sort_array(F.array_compact("tokens")).alias("words"))
     last_uses = F.transform(words, lambda word, i: F.when(~word.eqNullSafe(F.get(words, i + 1)), i))

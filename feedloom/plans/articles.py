@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import HOUR, floor_to_hour, hour_start, last_full_hour, time_literal
-from feedloom.operators.articles import merge_articles, reviewed_between, tokenize
+from feedloom.operators.articles import PUBLISHED, merge_articles, reviewed_between, tokenize
 from feedloom.operators.profiles import build_profiles, keyword_weights
 from feedloom.operators.skew import lookup
 from feedloom.operators.textrank import textrank_keywords
@@ -33,12 +33,12 @@ def published_articles(inputs: Inputs, among: DataFrame | None = None) -> DataFr
     return merged
 
 
-def save_vocabulary(tokens: DataFrame, warehouse: Warehouse) -> DataFrame:
+def refit_vocabulary(tokens: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit and save the vocabulary that later jobs score with, and return the saved copy."""
-    return store_vocabulary(with_word_index(fit_vocabulary(tokens)), warehouse)
+    return save_vocabulary(with_word_index(fit_vocabulary(tokens)), warehouse)
 
 
-def store_vocabulary(vocabulary: DataFrame, warehouse: Warehouse) -> DataFrame:
+def save_vocabulary(vocabulary: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the saved vocabulary and the keyword idf table."""
     saved = warehouse[tables.VOCABULARY].replace(vocabulary)
     warehouse[tables.IDF_KEYWORDS].replace(saved)
@@ -50,7 +50,7 @@ def rebuild_profiles(articles: DataFrame, warehouse: Warehouse, tokenizer: Token
     tokens = materialize(tokenizer(warehouse[tables.ARTICLE_DATA].replace(articles)))
 
     def by_tfidf() -> DataFrame:
-        save_vocabulary(tokens, warehouse)
+        refit_vocabulary(tokens, warehouse)
         return warehouse[tables.TFIDF_KEYWORDS].replace(tfidf_keywords(tokens, _saved_vocabulary(warehouse)))
 
     def by_textrank() -> DataFrame:
@@ -65,7 +65,7 @@ def update_last_hour(inputs: Inputs, warehouse: Warehouse, run_time: datetime, t
     """Profile the articles of the last full hour. Writes nothing if it has none or is finished."""
     start, end = last_full_hour(run_time)
     hours = _unfinished_hours(warehouse, start, end)
-    if _add_profiles(_published_in(inputs, hours, start, end), warehouse, tokenizer):
+    if _add_profiles(inputs, _reviewed_in(inputs, hours, start, end), warehouse, tokenizer):
         warehouse[tables.FINISHED_HOURS].append(hours)
 
 
@@ -78,7 +78,7 @@ def catch_up(
     """
     start, end = floor_to_hour(since), floor_to_hour(run_time)
     hours = _unfinished_hours(warehouse, start, end)
-    _add_profiles(_published_in(inputs, hours, start, end), warehouse, tokenizer)
+    _add_profiles(inputs, _reviewed_in(inputs, hours, start, end), warehouse, tokenizer)
     warehouse[tables.FINISHED_HOURS].append(hours)
 
     profiled = warehouse[tables.ARTICLE_PROFILE].read().select("article_id", F.lit(True).alias("profiled"))
@@ -91,34 +91,40 @@ def catch_up(
     return _hours(warehouse.spark, start, end).join(counts, "hour_start", "left").fillna(0)
 
 
-def append_missing(rows: DataFrame, batch: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """Append the rows of the batch's articles that the table lacks; return all it has of the batch.
+def as_batch(articles: DataFrame) -> DataFrame | None:
+    """A few articles, made cheap to join with tables of all articles; None if there are none.
 
-    Only the table's ids are scanned. This is what lets a run stop between any two tables and
-    start again, even with a longer range of hours.
+    Stored, they are seen to be small enough to broadcast. And Spark carries the filter on their
+    range of ids over to the other table, whose scan then skips the files of older articles.
     """
-    table, ids = warehouse[spec], batch.select("article_id")
-    present = table.read().select("article_id").join(ids, "article_id", "left_semi")
-    table.append(rows.join(present, "article_id", "left_anti"))
-    return table.read().join(ids, "article_id", "left_semi")
+    stored = materialize(articles)
+    lowest, highest = stored.agg(F.min("article_id"), F.max("article_id")).first()
+    return None if lowest is None else stored.where(F.col("article_id").between(lowest, highest))
+
 
+def _add_profiles(inputs: Inputs, due: DataFrame | None, warehouse: Warehouse, tokenizer: Tokenizer) -> bool:
+    """Append articles with their keywords and profiles. Returns whether there were any.
 
-def _add_profiles(articles: DataFrame, warehouse: Warehouse, tokenizer: Tokenizer) -> bool:
-    """Append articles with their keywords and profiles. Returns whether there were any."""
-    batch = materialize(articles)
-    if batch.isEmpty():
+    Each table takes only the articles it lacks. So a run can stop between any two tables and
+    start again, even with a longer range of hours.
+    """
+    if due is None or (articles := materialize(published_articles(inputs, due))).isEmpty():
         return False
-    vocabulary = _saved_vocabulary(warehouse)
-    tokens = materialize(tokenizer(batch))
+    vocabulary, ids = _saved_vocabulary(warehouse), due.select("article_id")
+
+    def add(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        rows = materialize(rows)
+        warehouse[spec].append_missing(rows, ids)
+        return rows
+
+    tokens = tokenizer(articles)
     _, tfidf, textrank = concurrently(
         warehouse.spark,
-        lambda: append_missing(batch, batch, warehouse, tables.ARTICLE_DATA),
-        lambda: append_missing(tfidf_keywords(tokens, vocabulary), batch, warehouse, tables.TFIDF_KEYWORDS),
-        lambda: append_missing(textrank_keywords(tokens), batch, warehouse, tables.TEXTRANK_KEYWORDS),
+        lambda: warehouse[tables.ARTICLE_DATA].append_missing(articles, ids),
+        lambda: add(tables.TFIDF_KEYWORDS, tfidf_keywords(tokens, vocabulary)),
+        lambda: add(tables.TEXTRANK_KEYWORDS, textrank_keywords(tokens)),
     )
-    profiles = build_profiles(keyword_weights(textrank, vocabulary), tfidf)
-    append_missing(profiles, batch, warehouse, tables.ARTICLE_PROFILE)
-    return True
+    warehouse[tables.ARTICLE_PROFILE].append_missing(build_profiles(keyword_weights(textrank, vocabulary), tfidf), ids)
 
 
 def _saved_vocabulary(warehouse: Warehouse) -> DataFrame:
@@ -136,9 +142,7 @@ def _unfinished_hours(warehouse: Warehouse, start: datetime, end: datetime) -> D
     return _hours(warehouse.spark, start, end).join(warehouse[tables.FINISHED_HOURS].read(), "hour_start", "left_anti")
 
 
-def _published_in(inputs: Inputs, hours: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    in_range = reviewed_between(inputs.read("news_article_basic"), start, end)
-    dated = in_range.withColumn("hour_start", hour_start(F.col("review_time")))
-    due = lookup(dated, hours, ["hour_start"], "left_semi")
-    # Once Spark knows how few these are, it picks their bodies without shuffling all the others.
-    return published_articles(inputs, materialize(due))
+def _reviewed_in(inputs: Inputs, hours: DataFrame, start: datetime, end: datetime) -> DataFrame | None:
+    published = inputs.read("news_article_basic").where(F.col("status") == PUBLISHED)
+    dated = reviewed_between(published, start, end).withColumn("hour_start", hour_start(F.col("review_time")))
+    return as_batch(lookup(dated, hours, ["hour_start"], "left_semi"))

@@ -26,12 +26,8 @@ IMPORTED = (
 
 def import_tables(inputs: Inputs, warehouse: Warehouse, *specs: TableSpec) -> None:
     """Copy source tables into the warehouse, each only once. Jobs never write to the sources."""
-
-    def copy(spec: TableSpec) -> None:
-        # Only the feature stores have the column `refreshed`; the other tables leave it out.
-        warehouse[spec].append(inputs.read(spec.name).withColumn("refreshed", F.lit(False)), "import")
-
-    concurrently(warehouse.spark, *(partial(copy, spec) for spec in specs))
+    copies = (partial(warehouse[spec].append, inputs.read(spec.name), "import") for spec in specs)
+    concurrently(warehouse.spark, *copies)
 
 
 def import_log(inputs: Inputs, warehouse: Warehouse) -> None:

@@ -41,7 +41,7 @@ def article_words_segmented(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the vocabulary: each word's index, counts and inverse document frequency."""
-    return jobs.save_vocabulary(_tokens(spark, folder), Warehouse.temporary(spark))
+    return jobs.refit_vocabulary(_tokens(spark, folder), Warehouse.temporary(spark))
 
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def hourly_article_update(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the last hour's articles with a vocabulary that was saved before that hour."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
     start, _ = last_full_hour(RUN_TIME)
-    jobs.save_vocabulary(tokenize(reviewed_before(jobs.published_articles(inputs), start)), warehouse)
+    jobs.refit_vocabulary(tokenize(reviewed_before(jobs.published_articles(inputs), start)), warehouse)
     jobs.update_last_hour(inputs, warehouse, RUN_TIME)
     return profiles.profiles_as_lists(warehouse[tables.ARTICLE_PROFILE].read())
 
@@ -99,5 +99,5 @@ def hourly_article_update(spark: SparkSession, folder: str) -> DataFrame:
 def article_hours_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Make up for a two-day outage of the hourly job, and count what each hour stored."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
-    jobs.save_vocabulary(tokenize(reviewed_before(jobs.published_articles(inputs), OUTAGE_START)), warehouse)
+    jobs.refit_vocabulary(tokenize(reviewed_before(jobs.published_articles(inputs), OUTAGE_START)), warehouse)
     return jobs.catch_up(inputs, warehouse, OUTAGE_START, OUTAGE_END)

@@ -35,7 +35,7 @@ def ctr_user_features_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute user features from topic weights, and return the updated store."""
     warehouse = Warehouse.temporary(spark)
     import_tables(Inputs(spark, folder), warehouse, tables.USER_FEATURES)
-    return jobs.refresh_user_features(label_weights_latest(spark, folder), warehouse)
+    return jobs.refresh_user_features(label_weights_latest(spark, folder), warehouse).fillna({"refreshed": False})
 
 
 def ctr_article_features_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,8 @@ def ctr_article_features_refresh(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
     import_tables(inputs, warehouse, tables.ARTICLE_FEATURES)
     profiles = materialize(corpus_profiles(stored_tokens(inputs)))
-    return jobs.refresh_article_features(profiles, article_vectors(profiles, inputs.read("word_vectors")), warehouse)
+    vectors = article_vectors(profiles, inputs.read("word_vectors"))
+    return jobs.refresh_article_features(profiles, vectors, warehouse).fillna({"refreshed": False})
 
 
 def ctr_candidate_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from feedloom.sources import files
 from feedloom.sources.inputs import SCHEMAS
 from feedloom.sources.warehouse import Table, TableSpec, Warehouse
 
-_LOG = TableSpec("user_action", f"{SCHEMAS['user_action']}, message_id bigint")
+_LOG = TableSpec("user_action", f"{SCHEMAS['user_action']}, message_id bigint", optional=("message_id",))
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class ActionLog:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add each row to its day. The rows are read once per day, so they should be stored by `dt`."""
+        # One row per calendar day, however long the log is.
         days = [day for (day,) in rows.select("dt").distinct().collect()]
         writes = (partial(self.day(day).append, rows.where(rows.dt == day_literal(day)), label) for day in days)
         concurrently(self.warehouse.spark, *writes)

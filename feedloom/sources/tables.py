@@ -10,7 +10,11 @@ ARTICLE_DATA = TableSpec(
     "article_id bigint, channel_id bigint, channel_name string, title string, content string, "
     "sentence string, review_time timestamp_ntz",
 )
-VOCABULARY = TableSpec("vocabulary", "keyword string, word_index int, occurrences bigint, doc_freq bigint, idf double")
+VOCABULARY = TableSpec(
+    "vocabulary",
+    "keyword string, word_index int, occurrences bigint, doc_freq bigint, idf double",
+    optional=("occurrences", "doc_freq"),
+)
 IDF_KEYWORDS = TableSpec("idf_keywords_values", "keyword string, idf double, word_index int")
 TFIDF_KEYWORDS = TableSpec(
     "tfidf_keywords_values", "article_id bigint, keyword string, channel_id bigint, rank int, tfidf double"
@@ -29,6 +33,7 @@ WORD_VECTORS = TableSpec(
     "word_vectors",
     "channel_id bigint, word string, occurrences bigint, word_vector array<double>",
     partition_by=("channel_id",),
+    optional=("occurrences",),
 )
 ARTICLE_VECTOR = TableSpec(
     "article_vector", "article_id bigint, channel_id bigint, keywords_used int, article_vector array<double>"
@@ -41,7 +46,9 @@ RELATED_ARTICLES = TableSpec(
 # Behaviour and users
 
 REJECTED_ACTIONS = TableSpec("rejected_actions", f"{SCHEMAS['user_action']}, verdict string")
-UNPARSED_MESSAGES = TableSpec("unparsed_messages", "message_id bigint, dt date, payload string")
+UNPARSED_MESSAGES = TableSpec(
+    "unparsed_messages", "message_id bigint, dt date, payload string", optional=("message_id",)
+)
 REJECTED_EVENTS = TableSpec("rejected_events", "message_id bigint, dt date, payload string, verdict string")
 UNIQUE_CLICKS = TableSpec("unique_clicks", "payload string, message_id bigint, arrived_at timestamp_ntz")
 BEHAVIOUR = TableSpec(
@@ -91,11 +98,18 @@ NEW_ARTICLES = TableSpec(
 _SAMPLE = "user_id bigint, article_id bigint, sample_day date, label int, held_out boolean"
 _LINEAR_MODEL = "inputs string, intercept double, weights array<double>"
 
+# `refreshed` is true for features computed here, and null for imported ones.
 USER_FEATURES = TableSpec(
-    "ctr_feature_user", f"{SCHEMAS['ctr_feature_user']}, refreshed boolean", key=("user_id", "channel_id")
+    "ctr_feature_user",
+    f"{SCHEMAS['ctr_feature_user']}, refreshed boolean",
+    key=("user_id", "channel_id"),
+    optional=("refreshed",),
 )
 ARTICLE_FEATURES = TableSpec(
-    "ctr_feature_article", f"{SCHEMAS['ctr_feature_article']}, refreshed boolean", key=("article_id",)
+    "ctr_feature_article",
+    f"{SCHEMAS['ctr_feature_article']}, refreshed boolean",
+    key=("article_id",),
+    optional=("refreshed",),
 )
 SAMPLES = TableSpec("ctr_samples", f"{_SAMPLE}, features array<double>")
 COMPACT_SAMPLES = TableSpec(

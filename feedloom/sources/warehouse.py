@@ -30,7 +30,7 @@ BROADCAST_BYTES = 64 << 20
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The shape of a stored table.
+    """The shape of a stored table. A write needs all columns but the `optional` ones, and may have more.
 
     A table with a `key` has one row per key, and each write must too. When a key is written
     again, `on_conflict` decides: the newest row wins, or each column takes the max or the sum.
@@ -45,6 +45,7 @@ class TableSpec:
     on_conflict: Literal["newest", "max", "sum"] = "newest"
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
 
 class Table:
@@ -74,6 +75,11 @@ class Table:
         """Add rows without reading the table, and return them as stored. With a key this upserts."""
         return self._scan([self._write(rows, "part", label)]).select(self._schema.names)
 
+    def append_missing(self, rows: DataFrame, ids: DataFrame) -> None:
+        """Append the rows of those `ids` that the table has no rows of. Only its id columns are read."""
+        present = self.read().select(ids.columns).join(ids, ids.columns, "left_semi")
+        self.append(rows.join(present, ids.columns, "left_anti"))
+
     def merge(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Upsert by rewriting the table, and return it. Better than `append` for large changes."""
         if not self.exists():
@@ -128,6 +134,8 @@ class Table:
         commit = f"commit={number:010d}-{extent}-{label}"
         if not _COMMIT_FOLDER.fullmatch(commit):
             raise ValueError(f"a label takes letters, digits, '_', '.' and '-' only: {label!r}")
+        if missing := set(self._schema.names) - {*rows.columns, *self.spec.optional}:
+            raise ValueError(f"rows for {self.spec.name} lack the columns {sorted(missing)}")
         rows = rows.to(self._schema)
         if layout := self.spec.partition_by + self.spec.cluster_by:
             rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)

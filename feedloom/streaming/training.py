@@ -37,6 +37,7 @@ def train_online(samples: DataFrame, warehouse: Warehouse, interval: int | None
 
 
 def _distinct_days(rows: DataFrame, column: str) -> set[date]:
+    """The calendar days that occur, which are few however many rows there are."""
     return {day for (day,) in rows.select(column).distinct().collect()}
 
 

@@ -62,7 +62,7 @@ def test_the_hourly_job_needs_a_vocabulary_and_writes_nothing_for_an_empty_hour(
 
 
 def test_catching_up_completes_a_half_written_hour_and_repeats_nothing(inputs, warehouse):
-    articles.save_vocabulary(tokenize(articles.published_articles(inputs)), warehouse)
+    articles.refit_vocabulary(tokenize(articles.published_articles(inputs)), warehouse)
     with stop_at(tables.TEXTRANK_KEYWORDS):
         articles.update_last_hour(inputs, warehouse, RUN_TIME)
     report = articles.catch_up(inputs, warehouse, datetime(2024, 1, 31, 22), RUN_TIME + timedelta(hours=1))

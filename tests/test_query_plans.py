@@ -7,7 +7,7 @@ import pytest
 
 from feedloom.operators import behaviour, lists, popularity, textrank, tfidf
 from feedloom.operators.articles import reviewed_between, tokenize
-from feedloom.plans.articles import published_articles
+from feedloom.plans.articles import as_batch, published_articles
 from feedloom.queries import feed, similarity
 from feedloom.sources.inputs import Inputs
 from tests.support import configured
@@ -30,6 +30,12 @@ def test_the_hour_and_the_status_reach_the_scan(spark, tiny, plan):
     assert all(test in pushed for test in ("EqualTo(status,2)", "GreaterThanOrEqual(review_", "LessThan(review_"))
 
 
+def test_a_batchs_range_of_ids_reaches_the_scan_of_the_bodies(spark, tiny, plan):
+    inputs = Inputs(spark, tiny)
+    text = plan(published_articles(inputs, as_batch(inputs.read("news_article_basic"))))
+    assert re.search(r"news_article_content.*\nPushedFilters: .*GreaterThanOrEqual\(article_id", text)
+
+
 def test_the_kind_of_list_reaches_the_scan(spark, tiny, plan):
     assert "EqualTo(list_kind,als)" in plan(lists.listed_articles(Inputs(spark, tiny).read("list_store"), lists.ALS))
 

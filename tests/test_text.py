@@ -59,6 +59,11 @@ def test_idf_counts_articles_without_words(spark):
     ]
 
 
+def test_a_huge_article_is_counted_whole(spark):
+    counted = tfidf.term_counts(tokenize(articles(spark, "first second " * 100_000 + "last")))
+    assert rows(counted, "keyword", "term_count") == [("first", 100_000), ("last", 1), ("second", 100_000)]
+
+
 def test_a_full_vocabulary_keeps_the_most_used_words(spark):
     tokens = tokenize(articles(spark, "ddd ddd ccc bbb aaa", "ddd"))
     vocabulary = tfidf.fit_vocabulary(tokens, size=2)

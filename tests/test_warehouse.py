@@ -30,6 +30,11 @@ def test_a_labelled_write_takes_effect_once(spark, warehouse):
         table.append(table.read(), "../elsewhere")
 
 
+def test_a_write_that_lacks_a_column_is_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="score"):
+        warehouse[PLAIN].append(spark.range(1))
+
+
 def test_a_table_can_be_rewritten_from_itself_under_a_reader(spark, warehouse):
     before = warehouse[PLAIN].replace(frame(spark, [(1, 1)], SCHEMA))
     after = warehouse[PLAIN].replace(before.withColumn("score", F.col("score") + 1))
