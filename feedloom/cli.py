@@ -33,6 +33,7 @@ OPTIONS = {
     "day": {"type": date.fromisoformat, "required": True, "help": "a day of the log"},
     "candidates": {"type": int, "default": CANDIDATES_PER_USER, "help": "collaborative candidates per user"},
     "dictionary": {"help": "Parquet table of (word, frequency, tag) to segment Han text with"},
+    "approximate": {"action": "store_true", "help": "find the pairs by hashing, for very large channels"},
     "model": {"choices": commands.RECIPES, "required": True},
     "json_folder": {"required": True, "help": "folder of the day's text files"},
     "tfidf": {"nargs": 2, "metavar": ("COUNT_VECTORIZER_PATH", "IDF_PATH")},

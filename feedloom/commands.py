@@ -79,11 +79,11 @@ def train_word_models(inputs: Inputs, warehouse: Warehouse, dictionary: str | No
     similarity.train_word_models(tokens, inputs.read("news_channel"), warehouse)
 
 
-def build_similar(warehouse: Warehouse) -> None:
+def build_similar(warehouse: Warehouse, approximate: bool) -> None:
     """Rebuild all article vectors, similar pairs and related-article lists."""
     profiles, word_vectors = warehouse[tables.ARTICLE_PROFILE].read(), warehouse[tables.WORD_VECTORS].read()
     similarity.rebuild_vectors(profiles, word_vectors, warehouse)
-    similarity.refresh_similar_pairs(warehouse)
+    similarity.refresh_similar_pairs(warehouse, approximate)
     similarity.rebuild_related_articles(warehouse)
 
 

@@ -118,9 +118,12 @@ def with_ranking(rows: DataFrame, feeds: DataFrame, store: DataFrame, recommende
 def answer_requests(requests: DataFrame, store: DataFrame, recommender: Recommender) -> DataFrame:
     """The answer to each valid request, and for a refresh the queues that it leaves."""
     decided = materialize(with_mode(requests, store))
-    refreshes = materialize(with_queues(in_mode(decided, REFRESH), store))
-    run_dry = refreshes.where((F.size("cache") == 0) & (F.size("waiting") == 0))
-    served = serve_page(with_ranking(refreshes, run_dry, store, recommender), F.col("ranked"))
+    refreshes = in_mode(decided, REFRESH)
+    # The lists are gathered per feed and attached to its requests last, so no copy of them is shuffled.
+    feeds = materialize(with_queues(refreshes.select(*FEED_KEY).distinct(), store))
+    run_dry = feeds.where((F.size("cache") == 0) & (F.size("waiting") == 0))
+    stocked = with_ranking(feeds, run_dry, store, recommender)
+    served = serve_page(lookup(refreshes, stocked, FEED_KEY, "left"), F.col("ranked"))
 
     answer = [*requests.columns, "source", "article_ids", "next_stamp"]
     fresh = served.withColumnRenamed("last_stamp", "next_stamp").select(*answer, "cache_left", "waiting_left")

@@ -52,6 +52,13 @@ def content_recall_update(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.update_content_recall(warehouse, RUN_TIME).select(*lists.FEED_KEY, lists.article_ids())
 
 
+def content_recall_skip_oldest(spark: SparkSession, folder: str) -> DataFrame:
+    """The content candidates that would be stored if each history forgot its oldest version."""
+    inputs = Inputs(spark, folder)
+    proposed = recall.content_candidates(user_article_behaviour(spark, folder), inputs.read("article_similar"))
+    return recall.not_recalled_before(proposed, inputs.read("list_store"), skip_oldest=True)
+
+
 def recall_update(spark: SparkSession, folder: str) -> DataFrame:
     """Run the scheduled recall job, and return every candidate that it stored."""
     inputs = Inputs(spark, folder)

@@ -40,6 +40,11 @@ def user_article_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.user_article_behaviour(Inputs(spark, folder).read("user_action"))
 
 
+def behaviour_by_text_read_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with read times compared as text, to reconcile with tables that hold them so."""
+    return behaviour.user_article_behaviour(Inputs(spark, folder).read("user_action"), read_time_as_text=True)
+
+
 def daily_behaviour_update(spark: SparkSession, folder: str) -> DataFrame:
     """Merge one day's log into the stored behaviour of the days before it."""
     warehouse = Warehouse.temporary(spark)

@@ -10,6 +10,7 @@ ARTICLE_DATA = TableSpec(
     "article_id bigint, channel_id bigint, channel_name string, title string, content string, "
     "sentence string, review_time timestamp_ntz",
 )
+# The tf-idf model that the hourly job scores with. One imported from Spark ML has no counts.
 VOCABULARY = TableSpec(
     "vocabulary",
     "keyword string, word_index int, occurrences bigint, doc_freq bigint, idf double",
@@ -25,6 +26,7 @@ TEXTRANK_KEYWORDS = TableSpec(
 ARTICLE_PROFILE = TableSpec(
     "article_profile", "article_id bigint, channel_id bigint, keywords map<string, double>, topics array<string>"
 )
+# The hours whose articles are in all of the tables above.
 FINISHED_HOURS = TableSpec("finished_article_hours", "hour_start timestamp_ntz")
 
 # Similarity
@@ -38,6 +40,7 @@ WORD_VECTORS = TableSpec(
 ARTICLE_VECTOR = TableSpec(
     "article_vector", "article_id bigint, channel_id bigint, keywords_used int, article_vector array<double>"
 )
+# All pairs below a distance, which recall draws on; and a short list for every article.
 ARTICLE_SIMILAR = TableSpec("article_similar", SCHEMAS["article_similar"], key=("article_id", "similar_id"))
 RELATED_ARTICLES = TableSpec(
     "related_articles", "article_id bigint, similar_id bigint, channel_id bigint, rank int, distance double"
@@ -45,11 +48,13 @@ RELATED_ARTICLES = TableSpec(
 
 # Behaviour and users
 
+# What is set aside: broken log rows, messages that aren't JSON, and invalid events of the stream.
 REJECTED_ACTIONS = TableSpec("rejected_actions", f"{SCHEMAS['user_action']}, verdict string")
 UNPARSED_MESSAGES = TableSpec(
     "unparsed_messages", "message_id bigint, dt date, payload string", optional=("message_id",)
 )
 REJECTED_EVENTS = TableSpec("rejected_events", "message_id bigint, dt date, payload string, verdict string")
+
 UNIQUE_CLICKS = TableSpec("unique_clicks", "payload string, message_id bigint, arrived_at timestamp_ntz")
 BEHAVIOUR = TableSpec(
     "user_article_basic",
@@ -76,6 +81,7 @@ LIST_STORE = TableSpec(
 ID_INDEX = TableSpec(
     "id_index", "id_kind string, original_id bigint, pairs bigint, dense_index int", partition_by=("id_kind",)
 )
+# The latest run's collaborative candidates with their scores, which the list store doesn't keep.
 ALS_CANDIDATES = TableSpec(
     "als_candidates", "user_id bigint, article_id bigint, channel_id bigint, rank int, score double"
 )
@@ -140,5 +146,6 @@ FEED_RESPONSES = TableSpec(
     "next_stamp bigint, exposure string, recommends array<struct<article_id bigint, "
     "click_param string, collect_param string, share_param string, read_param string>>",
 )
+# For requests that were answered independently: the queues that each would leave.
 FEED_QUEUES = TableSpec("feed_queues", "request_id bigint, cache_left array<bigint>, waiting_left array<bigint>")
 SIMILAR_RESPONSES = TableSpec("similar_responses", "request_id bigint, article_id bigint, similar_ids array<bigint>")
