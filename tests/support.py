@@ -1,6 +1,7 @@
 """Building small inputs, reading results, and stopping jobs at awkward moments."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -11,8 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from feedloom.queries.catalog import named_queries
 from feedloom.session import arrow_schema
 from feedloom.sources.inputs import SCHEMAS, Inputs
+from feedloom.sources.scratch import scratch_scope
 from feedloom.sources.warehouse import Table, TableSpec
 
 
@@ -61,6 +64,19 @@ def click(message_id, user, kind, article, time="2024-02-01 10:00:00", channel=1
     return message_id, "click-trace", arrived, json.dumps(event)
 
 
+@contextmanager
+def running_queries(spark, cases):
+    """A future result for each (query name, folder). On small tables one query alone leaves most cores idle."""
+
+    def run(name, folder):
+        with scratch_scope():
+            return named_queries()[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def stop_at(spec: TableSpec, after_writing: bool = False):
     """Expect the code inside to be cut short just before, or just after, it writes this table."""
