@@ -46,6 +46,11 @@ def norm(vector: Column) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
+def unit_length(vector: Column) -> Column:
+    """A vector that isn't all zeros, scaled to length 1."""
+    return F.zip_with(vector, F.array_repeat(norm(vector), F.size(vector)), lambda value, length: value / length)
+
+
 def vector_literal(values: Sequence[float]) -> Column:
     """A constant vector."""
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")

@@ -84,15 +84,19 @@ class Factors:
         return top_k(scored, ["user_id"], [F.desc("score"), "article_id"], count)
 
 
-def fit_factors(behaviour: DataFrame) -> Factors:
-    """Fit explicit-feedback ALS to stored behaviour, with the rating 1 for a click and otherwise 0."""
+def fit_factors(behaviour: DataFrame, index: DataFrame | None = None) -> Factors:
+    """Fit explicit-feedback ALS to stored behaviour, with the rating 1 for a click and otherwise 0.
+
+    Pass the behaviour's `index_ids` if they are stored already.
+    """
     spark = behaviour.sparkSession
     size = behaviour.count()
     if not size:
         nobody = local_rows(spark, [], "id bigint, vector array<double>")
         return Factors(nobody, nobody)
 
-    index = materialize(index_ids(behaviour))
+    if index is None:
+        index = materialize(index_ids(behaviour))
     ratings = behaviour.select("user_id", "article_id", F.col("clicked").cast("float").alias("rating"))
     for kind in ("user", "article"):
         indices = index.where(F.col("id_kind") == kind).select("original_id", "dense_index")

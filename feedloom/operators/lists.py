@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.parsing import format_id_list, no_ids, parse_id, parse_id_list, parse_time
-from feedloom.functions.times import epoch_millis, hour_of_stamp
+from feedloom.functions.times import epoch_millis, stamp_slice
 from feedloom.operators.skew import lookup, number_rows, running_before
 
 # Kinds whose versions add up: recalled candidates, everything recalled, and the pages served.
@@ -71,7 +71,7 @@ def versions_before(store: DataFrame, bound: int) -> DataFrame:
     """All versions older than the stamp `bound`, numbered per list from the newest."""
     stamp = F.col("version_ts")
     numbered = number_rows(
-        store.where(stamp < bound), LIST_KEY, [stamp.desc()], "version_no", slice_by=-hour_of_stamp(stamp)
+        store.where(stamp < bound), LIST_KEY, [stamp.desc()], "version_no", slice_by=-stamp_slice(stamp)
     )
     return numbered.select(*LIST_KEY, "version_ts", F.col("version_no").cast("int"), article_ids())
 
@@ -102,7 +102,7 @@ def as_of(requests: DataFrame, store: DataFrame, kind: str) -> DataFrame:
         .agg(F.bool_or(F.col("article_list").isNotNull()).alias("is_version"))
     )
     version_stamp = F.when(F.col("is_version"), stamp)
-    timeline = running_before(moments, FEED_KEY, [stamp], "max", version_stamp, "previous_ts", hour_of_stamp(stamp))
+    timeline = running_before(moments, FEED_KEY, [stamp], "max", version_stamp, "previous_ts", stamp_slice(stamp))
     in_force = timeline.select(*FEED_KEY, stamp, F.coalesce(version_stamp, "previous_ts").alias("version_ts"))
     pages = versions.join(timeline, [*FEED_KEY, "time_stamp"]).select(
         *FEED_KEY, stamp.alias("version_ts"), "article_list", "previous_ts"

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.parsing import no_ids
-from feedloom.functions.times import hour_of_stamp
+from feedloom.functions.times import stamp_slice
 from feedloom.operators import feed, lists
 from feedloom.operators.candidates import Recommender
 from feedloom.operators.feed import CACHE_SIZE, FROM_CACHE, FROM_RECALL, FROM_WAITING
@@ -77,7 +77,7 @@ def _records(requests: DataFrame, store: DataFrame) -> DataFrame:
         .groupBy(*FEED_KEY, "last_stamp", stamp)
         .agg(F.min(_turn()).alias("turn"), F.min_by("article_num", _turn()).alias("article_num"))
     )
-    raced = running_before(firsts, FEED_KEY, [stamp.desc()], "min", F.col("turn"), "beaten_at", -hour_of_stamp(stamp))
+    raced = running_before(firsts, FEED_KEY, [stamp.desc()], "min", F.col("turn"), "beaten_at", -stamp_slice(stamp))
     return raced.where(F.col("beaten_at").isNull() | (F.col("turn") < F.col("beaten_at"))).drop("beaten_at")
 
 
@@ -97,7 +97,7 @@ def _feeds_to_play(records: DataFrame, store: DataFrame, recommender: Recommende
     stamp = F.col("time_stamp")
     stock = stocked.select(*FEED_KEY, (F.size("cache") + F.size("waiting") + F.size("ranked")).alias("stock"))
     refreshes = (
-        lookup(number_rows(records, FEED_KEY, [stamp], "number", hour_of_stamp(stamp)), stock, FEED_KEY)
+        lookup(number_rows(records, FEED_KEY, [stamp], "number", stamp_slice(stamp)), stock, FEED_KEY)
         .where(F.col("number") <= F.col("stock"))
         .groupBy(*FEED_KEY)
         .agg(F.sort_array(F.collect_list(F.struct(stamp, "turn", "article_num"))).alias("refreshes"))

@@ -2,7 +2,7 @@
 
 Skip-gram training implicitly factorises the matrix of pointwise mutual information between words
 and their contexts (Levy and Goldberg, 2014). Here that matrix is counted, and reduced to dense
-vectors by iterated random projection (Chen et al., 2019). It is multiplied in blocks of rows, so
+vectors by iterated random projection (Chen et al., 2019). It is multiplied in bounded blocks, so
 no machine has to hold a whole channel or its vocabulary, and the result is repeatable.
 """
 
@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.vectors import to_lists, to_matrix
+from feedloom.functions.vectors import to_lists, to_matrix, unit_length
+from feedloom.operators.centroids import mean_vectors
 from feedloom.operators.profiles import WORD_VECTOR_SIZE
 from feedloom.operators.skew import lookup
 from feedloom.operators.textrank import nearby_pairs
@@ -24,6 +25,7 @@ MIN_COUNT = 5
 PROJECTIONS = 2
 ENTRIES_PER_BLOCK = 500_000
 
+_WORD = ("channel_id", "word")
 _BLOCK = ("channel_id", "block")
 
 
@@ -36,58 +38,76 @@ def learn_word_vectors(
 ) -> DataFrame:
     """A unit vector per channel and word used `min_count` times there, from (channel_id, words)."""
     texts = words.select("channel_id", "words")
-    vocabulary = materialize(
-        texts.select("channel_id", F.explode("words").alias("word"))
-        .groupBy("channel_id", "word")
-        .agg(F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") >= min_count)
-    )
-    matrix = materialize(_associations(texts, vocabulary, context, block_entries))
+    vocabulary = _vocabulary(texts, context, min_count)
+    matrix = materialize(_in_blocks(_associations(texts, vocabulary, context), block_entries))
 
     noise = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda position: F.xxhash64("word", position) / 2.0**63)
-    vectors = vocabulary.select("channel_id", "word", noise.alias("word_vector"))
+    # Unstored, these vectors would look as small as the words alone, and Spark might broadcast them.
+    vectors = materialize(vocabulary.select(*_WORD, noise.alias("word_vector")))
     for _ in range(PROJECTIONS):
-        vectors = _project(matrix, materialize(vectors))
-    return vectors.join(vocabulary, ["channel_id", "word"]).select("channel_id", "word", "occurrences", "word_vector")
+        vectors = _project(matrix, vectors, size)
+    return vectors.join(vocabulary, list(_WORD)).select(*_WORD, "occurrences", "word_vector")
+
+
+def _vocabulary(texts: DataFrame, context: int, min_count: int) -> DataFrame:
+    """The frequent words, with the number of `pairs` that each is in, and its channel's `all_pairs`."""
+    counted = materialize(
+        texts.select("channel_id", F.explode("words").alias("word"))
+        .groupBy(*_WORD)
+        .agg(F.count("*").alias("occurrences"), (F.count("*") * 2 * context).alias("pairs"))
+        .where(F.col("occurrences") >= min_count)
+    )
+    totals = counted.groupBy("channel_id").agg(F.sum("pairs").alias("all_pairs"))
+    return materialize(lookup(counted, totals, ["channel_id"]))
 
 
-def _associations(texts: DataFrame, vocabulary: DataFrame, context: int, block_entries: int) -> DataFrame:
+def _associations(texts: DataFrame, vocabulary: DataFrame, context: int) -> DataFrame:
     """The positive pointwise mutual information, `strength`, of each word with each one seen near it."""
     unordered = F.least("earlier", "later").alias("word"), F.greatest("earlier", "later").alias("context")
-    pairs = nearby_pairs(texts, "words", context)
-    together = pairs.groupBy("channel_id", *unordered).agg(F.count("*").alias("together"))
-    all_pairs = vocabulary.groupBy("channel_id").agg((F.sum("occurrences") * 2 * context).alias("all_pairs"))
-    words = materialize(lookup(vocabulary, all_pairs, ["channel_id"]))
-    contexts = vocabulary.withColumnsRenamed({"word": "context", "occurrences": "context_occurrences"})
-
-    by_chance = F.col("occurrences") / F.col("all_pairs") * F.col("context_occurrences") * (2 * context) ** 2
-    both_ways = F.expr("inline(array(struct(word, context), struct(context AS word, word AS context)))")
+    seen = nearby_pairs(texts, "words", context).groupBy("channel_id", *unordered).agg(F.count("*").alias("together"))
+    contexts = vocabulary.selectExpr("channel_id", "word AS context", "pairs AS context_pairs")
+
+    by_chance = F.col("pairs") / F.col("all_pairs") * F.col("context_pairs")
+    mirrored = "struct(context AS word, word AS context, context_pairs AS pairs)"
+    both_ways = F.expr(f"inline(array(struct(word, context, pairs), {mirrored}))")
     positive = (
-        lookup(lookup(together, words, ["channel_id", "word"]), contexts, ["channel_id", "context"])
+        lookup(lookup(seen, vocabulary, _WORD), contexts, ["channel_id", "context"])
         .where((F.col("together") > by_chance) & (F.col("word") != F.col("context")))
         .select("channel_id", "all_pairs", both_ways, F.log(F.col("together") / by_chance).alias("strength"))
     )
     # Each word is also its own context, so one without associations still gets a vector.
-    itself = words.selectExpr("channel_id", "all_pairs", "word", "word AS context", "1D AS strength")
-    block = F.pmod(F.hash("word"), F.ceil(F.col("all_pairs") / block_entries))
-    return positive.unionByName(itself).withColumn("block", block).drop("all_pairs")
+    itself = vocabulary.selectExpr(*_WORD, "all_pairs", "pairs", "word AS context", "1D AS strength")
+    return positive.unionByName(itself)
 
 
-def _project(matrix: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each word's new vector: the weighted sum of its contexts' vectors, at unit length."""
+def _in_blocks(associations: DataFrame, block_entries: int) -> DataFrame:
+    """Give each entry a `block`. A word's entries share one, unless it is so frequent that it is `split`."""
+    parts, blocks = F.ceil(F.col("pairs") / block_entries), F.ceil(F.col("all_pairs") / block_entries)
+    block = F.pmod(F.hash("word") + F.pmod(F.hash("context"), parts), blocks)
+    return associations.select(*_WORD, "context", "strength", block.alias("block"), (parts > 1).alias("split"))
 
-    def multiply(entries: pa.Table, contexts: pa.Table) -> pa.Table:
-        entries = entries.sort_by("context")
-        words = pc.unique(entries["word"])
-        row = pc.index_in(entries["word"], words).to_numpy().astype(np.intp)
-        column = pc.index_in(entries["context"], contexts["word"]).to_numpy().astype(np.intp)
-        strength = entries["strength"].to_numpy()
-        sums = np.stack([np.bincount(row, strength * axis[column]) for axis in to_matrix(contexts["word_vector"]).T], 1)
-        unit = to_lists((sums / np.linalg.norm(sums, axis=1, keepdims=True)).ravel(), np.full(len(sums), sums.shape[1]))
-        return pa.table({"channel_id": entries["channel_id"][: len(words)], "word": words, "word_vector": unit})
-
-    # A block gets each vector that it needs once, rather than with every entry.
+
+def _project(matrix: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
+    """Each word's new vector: the weighted sum of its contexts' vectors, at unit length."""
+    # A block gets each vector that it needs once, rather than with every entry. The aliases give
+    # the two sides of the cogroup columns of their own.
     needed = matrix.selectExpr("channel_id AS channel_id", "block AS block", "context AS word").distinct()
-    supplied = lookup(needed, vectors, ["channel_id", "word"])
-    blocks = matrix.groupBy(*_BLOCK).cogroup(supplied.groupBy(*_BLOCK))
-    return blocks.applyInArrow(multiply, "channel_id bigint, word string, word_vector array<double>")
+    blocks = matrix.groupBy(*_BLOCK).cogroup(lookup(needed, vectors, _WORD).groupBy(*_BLOCK))
+    schema = "channel_id bigint, word string, split boolean, length double, word_vector array<double>"
+    sums = materialize(blocks.applyInArrow(_multiply, schema))
+
+    rejoined = mean_vectors(sums.where("split"), _WORD, "word_vector", size, weight="length")
+    whole = sums.where(~F.col("split")).select(*_WORD, "word_vector")
+    return whole.union(rejoined.select(*_WORD, unit_length(F.col("centroid"))))
+
+
+def _multiply(entries: pa.Table, contexts: pa.Table) -> pa.Table:
+    """The block's part of each word's sum, as a length and a direction."""
+    words = entries.group_by([*_WORD, "split"], use_threads=False).aggregate([])
+    row = pc.index_in(entries["word"], words["word"]).to_numpy().astype(np.intp)
+    column = pc.index_in(entries["context"], contexts["word"]).to_numpy().astype(np.intp)
+    strength = entries["strength"].to_numpy()
+    sums = np.stack([np.bincount(row, strength * axis[column]) for axis in to_matrix(contexts["word_vector"]).T], 1)
+    length = np.linalg.norm(sums, axis=1)
+    direction = to_lists((sums / length[:, None]).ravel(), np.full(len(sums), sums.shape[1]))
+    return words.append_column("length", [length]).append_column("word_vector", direction)

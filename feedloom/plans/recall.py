@@ -37,7 +37,8 @@ def update_als_recall(
     stamp = to_stamp(run_time)
     label, scored = f"als-{stamp}", warehouse[tables.ALS_CANDIDATES]
     if not scored.has(label):
-        best = fit_factors(warehouse[tables.BEHAVIOUR].read()).best_articles(count)
+        behaviour = warehouse[tables.BEHAVIOUR].read()
+        best = fit_factors(behaviour, save_id_index(behaviour, warehouse)).best_articles(count)
         filed = recall.in_article_channel(best, articles)
         scored.replace(recall.not_recalled_before(filed, warehouse[tables.LIST_STORE].read()), label)
     store_candidates(scored.read(), lists.ALS, stamp, warehouse, label)

@@ -78,9 +78,7 @@ LIST_STORE = TableSpec(
     key=("user_id", "channel_id", "list_kind", "version_ts"),
     cluster_by=("list_kind",),
 )
-ID_INDEX = TableSpec(
-    "id_index", "id_kind string, original_id bigint, pairs bigint, dense_index int", partition_by=("id_kind",)
-)
+ID_INDEX = TableSpec("id_index", "id_kind string, original_id bigint, pairs bigint, dense_index int")
 # The latest run's collaborative candidates with their scores, which the list store doesn't keep.
 ALS_CANDIDATES = TableSpec(
     "als_candidates", "user_id bigint, article_id bigint, channel_id bigint, rank int, score double"

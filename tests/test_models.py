@@ -132,7 +132,7 @@ def test_word_vectors_separate_topics_whatever_the_block_size(spark):
     texts += [(2, ["lonely"])] * 5 + [(2, ["rare"]), (3, [])]
     words = frame(spark, texts, "channel_id bigint, words array<string>")
     whole = rows(learn_word_vectors(words), "word", "word_vector")
-    blocked = rows(learn_word_vectors(words, block_entries=999), "word", "word_vector")
+    blocked = rows(learn_word_vectors(words, block_entries=200), "word", "word_vector")
     assert [word for word, _ in whole] == [*(f"{topic}{n}" for topic in "ab" for n in range(8)), "lonely"]
     matrix = np.array([vector for _, vector in whole])
     np.testing.assert_allclose([vector for _, vector in blocked], matrix, atol=1e-12)
