@@ -150,8 +150,8 @@ def serve(inputs: Inputs, warehouse: Warehouse, label: str, independently: bool)
     """Answer all feed and similar-article requests."""
     requests = inputs.read("serve_requests")
     serving.serve_similar(requests, warehouse, label)
-    answer = serving.serve_independently if independently else serving.serve_in_order
-    answer(requests, serving.current_recommender(warehouse), warehouse, label)
+    recommender = serving.current_recommender(warehouse)
+    serving.serve_feed_requests(requests, recommender, warehouse, label, in_order=not independently)
 
 
 def record_shown_pages(inputs: Inputs, warehouse: Warehouse) -> None:

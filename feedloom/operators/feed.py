@@ -140,6 +140,15 @@ def served_versions(answers: DataFrame) -> DataFrame:
     return lists.as_versions(pages, lists.SERVED, F.col("time_stamp"))
 
 
+def queue_versions(answers: DataFrame, store: DataFrame) -> DataFrame:
+    """The queues that answers leave, at most one pair per feed, as the newest versions of the store."""
+    final = answers.where(F.col("cache_left").isNotNull())
+    cache = lists.as_versions(final, lists.CACHE, F.col("time_stamp"), "cache_left")
+    waiting = lists.as_versions(final, lists.WAITING, F.col("time_stamp"), "waiting_left")
+    stored = lists.of_users(lists.of_kind(store, lists.CACHE, lists.WAITING), answers)
+    return lists.as_newest(cache.unionByName(waiting), stored)
+
+
 def tracked_articles(answers: DataFrame, arms: Sequence[Arm] = ARMS) -> DataFrame:
     """One row per request and `slot` of its page, with that article's tracking parameters."""
     user, article = F.col("user_id"), F.col("article_id")

@@ -14,7 +14,6 @@ it is truly sequential:
 
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
@@ -39,16 +38,11 @@ _PAGES = (
 _PLAYED = f"user_id bigint, channel_id bigint, pages {_PAGES}, cache array<bigint>, waiting array<bigint>"
 
 
-@dataclass(frozen=True)
-class Replay:
-    """The answer to every request, and the list versions that bring the store up to date."""
+def replay(requests: DataFrame, store: DataFrame, recommender: Recommender) -> DataFrame:
+    """Answer valid requests in the order of `received_at`, then `request_id`.
 
-    answers: DataFrame
-    new_versions: DataFrame
-
-
-def replay(requests: DataFrame, store: DataFrame, recommender: Recommender) -> Replay:
-    """Answer valid requests in the order of `received_at`, then `request_id`."""
+    The last page that a feed serves carries its final queues, as `cache_left` and `waiting_left`.
+    """
     store = materialize(lists.of_users(store.where(F.col("list_kind") != lists.RECALLED), requests))
     records = materialize(_records(requests, store))
     feeds = materialize(_feeds_to_play(records, store, recommender))
@@ -58,11 +52,13 @@ def replay(requests: DataFrame, store: DataFrame, recommender: Recommender) -> R
     front_pages = front.select("user_id", F.col("pages").alias("front_pages"))
     played = front.unionByName(_play(lookup(feeds.where(~is_front), front_pages, ["user_id"], "left")))
 
-    pages = played.select(*FEED_KEY, F.inline("pages")).select("*", "turn.*")
-    history = lists.as_versions(pages, lists.SERVED, F.col("time_stamp"))
-    return Replay(
-        _answers(requests, pages, store.unionByName(history)), history.unionByName(_queue_versions(played, store))
+    is_last = F.col("time_stamp") == F.col("final_stamp")
+    pages = (
+        played.withColumn("final_stamp", F.array_max("pages.time_stamp"))
+        .select(*FEED_KEY, "final_stamp", "cache", "waiting", F.inline("pages"))
+        .select("*", "turn.*", *(F.when(is_last, F.col(name)).alias(f"{name}_left") for name in ("cache", "waiting")))
     )
+    return _answers(requests, pages, store.unionByName(lists.as_versions(pages, lists.SERVED, F.col("time_stamp"))))
 
 
 def _turn() -> Column:
@@ -158,13 +154,5 @@ def _answers(requests: DataFrame, pages: DataFrame, final_store: DataFrame) -> D
         {"source": F.lit(FROM_RECALL), "article_ids": no_ids(), "next_stamp": F.col("last_stamp")}
     )
     columns = ["request_id", "received_at", *FEED_KEY, "time_stamp", "source", "article_ids", "next_stamp"]
-    return pages.select(columns).unionByName(paged.select(columns)).unionByName(run_out.select(columns))
-
-
-def _queue_versions(played: DataFrame, store: DataFrame) -> DataFrame:
-    """The final queues of the feeds that served a page, stamped so that they are the newest."""
-    changed = played.where(F.size("pages") > 0)
-    stamp = F.array_max("pages.time_stamp")
-    cache = lists.as_versions(changed, lists.CACHE, stamp, "cache")
-    waiting = lists.as_versions(changed, lists.WAITING, stamp, "waiting")
-    return lists.as_newest(cache.unionByName(waiting), lists.of_kind(store, lists.CACHE, lists.WAITING))
+    unchanged = paged.select(columns).unionByName(run_out.select(columns))
+    return pages.select(*columns, "cache_left", "waiting_left").unionByName(unchanged, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """The serving jobs, which answer a batch of requests and store the responses and their effects.
 
-A batch is named by a label. The list store is written last, so a retry after a stop works from
-the same store as the first try, and one after that write does nothing.
+A batch is named by a label. Its responses are stored first, and the list store is then updated
+from those. So the two agree after a stop and a retry, even if the model has changed in between.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,6 @@ from feedloom.operators.similarity import answer_similar_requests
 from feedloom.session import concurrently
 from feedloom.sources import tables
 from feedloom.sources.models import load_model
-from feedloom.sources.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
 
 
@@ -29,33 +28,26 @@ def current_recommender(warehouse: Warehouse) -> Recommender:
     )
 
 
-def serve_independently(requests: DataFrame, recommender: Recommender, warehouse: Warehouse, label: str) -> None:
-    """Answer each feed request against the store as it is, and store the queues that each leaves."""
-    store = warehouse[tables.LIST_STORE]
-    if store.has(label):
-        return
-    answers = materialize(feed.answer_requests(feed.valid_requests(requests), store.read(), recommender))
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse[tables.INVALID_REQUESTS].append(feed.invalid_requests(requests), label),
-        lambda: warehouse[tables.FEED_RESPONSES].append(feed.with_tracking(answers, recommender.arms), label),
-        lambda: warehouse[tables.FEED_QUEUES].append(answers.where(F.col("source") != feed.HISTORY), label),
-    )
-    store.append(feed.served_versions(answers), label)
-
+def serve_feed_requests(
+    requests: DataFrame, recommender: Recommender, warehouse: Warehouse, label: str, in_order: bool = True
+) -> None:
+    """Answer feed requests, set the invalid ones aside, and add the new pages to the history.
 
-def serve_in_order(requests: DataFrame, recommender: Recommender, warehouse: Warehouse, label: str) -> None:
-    """Answer each user's feed requests in sequence, and store the final history and queues."""
-    store = warehouse[tables.LIST_STORE]
-    if store.has(label):
+    In order, each request sees the effects of earlier ones, and the final queues are stored too.
+    Otherwise each sees the store as it is, and the queues it would leave are only in its response.
+    """
+    table = warehouse[tables.LIST_STORE]
+    if table.has(label):
         return
-    result = replay(feed.valid_requests(requests), store.read(), recommender)
-    concurrently(
+    store = table.read()
+    answers = (replay if in_order else feed.answer_requests)(feed.valid_requests(requests), store, recommender)
+    responses, _ = concurrently(
         warehouse.spark,
+        lambda: warehouse[tables.FEED_RESPONSES].append(feed.with_tracking(answers, recommender.arms), label),
         lambda: warehouse[tables.INVALID_REQUESTS].append(feed.invalid_requests(requests), label),
-        lambda: warehouse[tables.FEED_RESPONSES].append(feed.with_tracking(result.answers, recommender.arms), label),
     )
-    store.append(result.new_versions, label)
+    pages = feed.served_versions(responses)
+    table.append(pages.unionByName(feed.queue_versions(responses, store)) if in_order else pages, label)
 
 
 def serve_similar(requests: DataFrame, warehouse: Warehouse, label: str) -> None:

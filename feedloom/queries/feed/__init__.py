@@ -1,7 +1,5 @@
 """Queries on feed requests, from the decision how to answer down to the tracking parameters."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +17,10 @@ def _decided(inputs: Inputs) -> DataFrame:
     return feed.with_mode(feed.valid_requests(inputs.read("serve_requests")), inputs.read("list_store"))
 
 
-def _responses(inputs: Inputs, serve: Callable[..., None]) -> DataFrame:
+def _responses(inputs: Inputs, in_order: bool) -> DataFrame:
     warehouse = Warehouse.temporary(inputs.spark)
     import_tables(inputs, warehouse, tables.LIST_STORE)
-    serve(inputs.read("serve_requests"), fixed_recommender(inputs), warehouse, "requests")
+    jobs.serve_feed_requests(inputs.read("serve_requests"), fixed_recommender(inputs), warehouse, "requests", in_order)
     return warehouse[tables.FEED_RESPONSES].read()
 
 
@@ -64,7 +62,7 @@ def cache_refill(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every feed request on its own, and return the stored responses."""
-    responses = _responses(Inputs(spark, folder), jobs.serve_independently)
+    responses = _responses(Inputs(spark, folder), in_order=False)
     return responses.select("request_id", "algo", "source", "article_ids", "next_stamp", "exposure")
 
 
@@ -77,5 +75,5 @@ def tracking_params(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each user's feed requests in sequence, and return the stored responses."""
-    responses = _responses(Inputs(spark, folder), jobs.serve_in_order)
+    responses = _responses(Inputs(spark, folder), in_order=True)
     return responses.select("request_id", "source", "article_ids", "next_stamp")

@@ -140,10 +140,10 @@ MODEL_METRICS = TableSpec(
 INVALID_REQUESTS = TableSpec("invalid_requests", SCHEMAS["serve_requests"])
 FEED_RESPONSES = TableSpec(
     "feed_responses",
-    "request_id bigint, user_id bigint, channel_id bigint, algo string, source string, article_ids array<bigint>, "
-    "next_stamp bigint, exposure string, recommends array<struct<article_id bigint, "
-    "click_param string, collect_param string, share_param string, read_param string>>",
+    "request_id bigint, received_at timestamp_ntz, user_id bigint, channel_id bigint, time_stamp bigint, "
+    "algo string, source string, article_ids array<bigint>, next_stamp bigint, exposure string, "
+    "recommends array<struct<article_id bigint, "
+    "click_param string, collect_param string, share_param string, read_param string>>, "
+    "cache_left array<bigint>, waiting_left array<bigint>",
 )
-# For requests that were answered independently: the queues that each would leave.
-FEED_QUEUES = TableSpec("feed_queues", "request_id bigint, cache_left array<bigint>, waiting_left array<bigint>")
 SIMILAR_RESPONSES = TableSpec("similar_responses", "request_id bigint, article_id bigint, similar_ids array<bigint>")

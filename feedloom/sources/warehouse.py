@@ -80,13 +80,13 @@ class Table:
         present = self.read().select(ids.columns).join(ids, ids.columns, "left_semi")
         self.append(rows.join(present, ids.columns, "left_anti"))
 
-    def merge(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def merge(self, rows: DataFrame) -> DataFrame:
         """Upsert by rewriting the table, and return it. Better than `append` for large changes."""
         if not self.exists():
-            return self.replace(rows, label)
+            return self.replace(rows)
         if self.spec.on_conflict == "newest":
             rows = scratch.materialize(rows)
-        return self.replace(self._apply(self.read(), rows), label)
+        return self.replace(self._apply(self.read(), rows))
 
     def compact(self, beyond: int = 1) -> None:
         """Fold the commits into one if there are more than `beyond`. This is a full write."""

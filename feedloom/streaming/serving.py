@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators.candidates import Recommender
-from feedloom.plans.serving import current_recommender, serve_in_order
+from feedloom.plans.serving import current_recommender, serve_feed_requests
 from feedloom.sources.warehouse import Warehouse
 from feedloom.streaming.runner import BATCH_SECONDS, start_stream
 
@@ -24,6 +24,6 @@ def serve_feeds(
     """
 
     def serve(batch: DataFrame, label: str) -> None:
-        serve_in_order(batch, recommender(warehouse), warehouse, label)
+        serve_feed_requests(batch, recommender(warehouse), warehouse, label)
 
     return start_stream("feeds", requests, serve, warehouse, interval)

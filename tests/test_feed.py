@@ -139,25 +139,27 @@ def test_shared_articles_whose_scores_tie_after_rounding_come_in_id_order(spark)
 
 def test_independent_answers_store_their_pages_queues_and_rejects_once(busy, warehouse):
     import_tables(busy, warehouse, tables.LIST_STORE)
-    arguments = busy.read("serve_requests"), fixed_recommender(busy), warehouse, "noon"
+    requests, recommender = busy.read("serve_requests"), fixed_recommender(busy)
     with stop_at(tables.LIST_STORE):
-        serving.serve_independently(*arguments)
-    serving.serve_independently(*arguments)
+        serving.serve_feed_requests(requests, recommender, warehouse, "noon", in_order=False)
+    changed_since = replace(recommender, shared=recommender.shared.where("article_id > 500"))
+    serving.serve_feed_requests(requests, changed_since, warehouse, "noon", in_order=False)
 
-    stamps = busy.read("serve_requests").select("request_id", "time_stamp")
-    answers = warehouse[tables.FEED_RESPONSES].read().join(stamps, "request_id")
+    answers = warehouse[tables.FEED_RESPONSES].read()
     assert answers.count() + warehouse[tables.INVALID_REQUESTS].read().count() == 700
     refreshes = answers.where("source != 'history'")
-    assert rows(warehouse[tables.FEED_QUEUES].read(), "request_id") == rows(refreshes, "request_id")
+    assert rows(answers.where("waiting_left IS NOT NULL"), "request_id") == rows(refreshes, "request_id")
     added = warehouse[tables.LIST_STORE].read().exceptAll(busy.read("list_store"))
-    pages = refreshes.where("size(article_ids) > 0").select("user_id", "channel_id", "time_stamp").distinct()
-    assert rows(added, "user_id", "channel_id", "version_ts") == rows(pages)
+    pages = refreshes.where("size(article_ids) > 0").orderBy("received_at", "request_id").collect()
+    last_per_stamp = {(page.user_id, page.channel_id, page.time_stamp): str(page.article_ids) for page in pages}
+    stored = rows(added, "user_id", "channel_id", "version_ts", "article_list")
+    assert stored == sorted((*version, text) for version, text in last_per_stamp.items())
 
 
 def test_replay_of_busy_users_equals_serving_by_hand(busy, warehouse):
     import_tables(busy, warehouse, tables.LIST_STORE)
     recommender = replace(fixed_recommender(busy), block_articles=4)
-    serving.serve_in_order(busy.read("serve_requests"), recommender, warehouse, "noon")
+    serving.serve_feed_requests(busy.read("serve_requests"), recommender, warehouse, "noon")
     by_hand = FeedByHand(busy.location)
     assert {(source, bool(page)) for _, source, page, _ in by_hand.answers} > {("recall", False), ("wait", True)}
     assert responses(warehouse) == by_hand.answers
