@@ -19,30 +19,31 @@ def _article_ids() -> Column:
     )
 
 
-def with_verdict(log: DataFrame) -> DataFrame:
-    """Log rows with a `verdict`: the first of bad_user, bad_time and bad_article, or ok."""
+def rejected_rows(log: DataFrame) -> DataFrame:
+    """The rows that `behaviour_rows` skips, unchanged, with the first fault of each as its `verdict`."""
     verdict = (
         F.when(parse_id(F.col("param.user_id")).isNull(), "bad_user")
         .when(parse_time(F.col("action_time")).isNull(), "bad_time")
         .when(_article_ids().isNull(), "bad_article")
-        .otherwise(OK)
     )
-    return log.withColumn("verdict", verdict)
-
+    return log.withColumn("verdict", verdict).where(F.col("verdict").isNotNull())
 
-def rejected_rows(log: DataFrame) -> DataFrame:
-    """The rows that `behaviour_rows` skips, unchanged and with their verdict."""
-    return with_verdict(log).where(F.col("verdict") != OK)
 
+def audit(log: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Log rows per day and verdict, and how many of them are dated before or after their day.
 
-def audit(log: DataFrame) -> DataFrame:
-    """Log rows per day and verdict, and how many of them are dated before or after their day."""
+    The rows that are ok are all rows less the rejected ones, so only the log's times are read again.
+    """
     acted_on = parse_time(F.col("action_time")).cast("date")
-    return with_verdict(log).groupBy("dt", "verdict").agg(
-        F.count("*").alias("log_rows"),
-        F.count_if(acted_on < F.col("dt")).alias("late_rows"),
-        F.count_if(acted_on > F.col("dt")).alias("early_rows"),
-    )
+    counted = {"log_rows": F.lit(True), "late_rows": acted_on < F.col("dt"), "early_rows": acted_on > F.col("dt")}
+
+    def tally(rows: DataFrame, verdict: Column, sign: int) -> DataFrame:
+        counts = ((sign * F.count_if(condition)).alias(name) for name, condition in counted.items())
+        return rows.groupBy("dt", verdict.alias("verdict")).agg(*counts)
+
+    usable = tally(log, F.lit(OK), 1).union(tally(rejected, F.lit(OK), -1))
+    verdicts = usable.union(tally(rejected, F.col("verdict"), 1)).groupBy("dt", "verdict")
+    return verdicts.agg(*(F.sum(name).alias(name) for name in counted)).where(F.col("log_rows") > 0)
 
 
 def behaviour_rows(log: DataFrame) -> DataFrame:

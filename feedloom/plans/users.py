@@ -19,8 +19,7 @@ def rebuild_behaviour(log: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def audit_log(log: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the quarantine by all broken rows of the log, and return the counts per day."""
-    warehouse[tables.REJECTED_ACTIONS].replace(behaviour.rejected_rows(log))
-    return behaviour.audit(log)
+    return behaviour.audit(log, warehouse[tables.REJECTED_ACTIONS].replace(behaviour.rejected_rows(log)))
 
 
 def merge_day(warehouse: Warehouse, day: date) -> bool:
