@@ -11,7 +11,7 @@ from feedloom.sources import tables
 from feedloom.sources.warehouse import Table, Warehouse
 from feedloom.streaming.runner import BATCH_SECONDS, start_stream
 
-# Each of these tables has one writer and is read all the time, so its stream keeps it compact.
+# The hot and the new list have one writer each and are read all the time, so they are kept compact.
 COMMITS_BEFORE_COMPACTING = 60
 
 
@@ -35,7 +35,7 @@ def track_hourly_hot(messages: DataFrame, warehouse: Warehouse, interval: int |
     """
 
     def add_counts(events: DataFrame, label: str) -> None:
-        _upsert(warehouse[tables.HOURLY_HOT_SCORES], popularity.hourly_hot_scores(events), label)
+        warehouse[tables.HOURLY_HOT_SCORES].append(popularity.hourly_hot_scores(events), label)
 
     events = click_events(messages).select("action_time", "channel_id", "param")
     return start_stream("hourly_hot", events, add_counts, warehouse, interval)
