@@ -50,13 +50,16 @@ class LinearModel:
 
     def checked_inputs(self) -> Column:
         """A row's inputs. The job fails unless they are as many finite values as there are weights."""
-        inputs, size = F.expr(self.inputs), len(self.weights)
-        complaint = F.raise_error(f"a sample needs {size} finite features")
-        return F.when(is_vector(inputs, size), inputs).otherwise(complaint).alias("inputs")
+        inputs = F.expr(self.inputs)
+        return F.when(is_vector(inputs, len(self.weights)), inputs).otherwise(self._complaint()).alias("inputs")
 
     def margin(self) -> Column:
-        """The log-odds of a click."""
-        return self.intercept + dot(self.checked_inputs(), vector_literal(self.weights))
+        """The log-odds of a click. The job fails if a row's inputs don't add up to a number."""
+        weighted = dot(F.expr(self.inputs), vector_literal(self.weights))
+        return self.intercept + F.coalesce(F.nanvl(weighted, F.lit(None)), self._complaint())
+
+    def _complaint(self) -> Column:
+        return F.raise_error(f"a sample needs {len(self.weights)} finite features")
 
 
 def probability(margin: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
 from feedloom.operators import wide_deep
-from feedloom.operators.click_model import LinearModel, fit_linear
+from feedloom.operators.click_model import LinearModel, checked_label, fit_linear
 from feedloom.operators.collaborative import Factors, fit_factors
 from feedloom.operators.metrics import click_metrics
 from feedloom.operators.word_vectors import learn_word_vectors
@@ -57,9 +57,12 @@ def test_too_few_or_separable_samples_give_finite_models(spark, labels):
 
 
 @pytest.mark.parametrize(("features", "label"), [(np.zeros(120), 1), (np.zeros(121), 2), (np.full(121, np.nan), 0)])
-def test_malformed_samples_fail_the_training(spark, features, label):
+def test_malformed_samples_fail_the_training_and_the_scoring(spark, features, label):
+    samples = sample_frame(spark, [features], [label])
     with pytest.raises(Exception, match="a sample needs"):
-        training.FULL.fit(sample_frame(spark, [features], [label]))
+        training.FULL.fit(samples)
+    with pytest.raises(Exception, match="a sample needs"):
+        rows(samples, checked_label(), LinearModel.on_all_features().margin())
 
 
 def test_the_deep_model_learns_an_interaction_that_the_linear_one_cannot(spark, warehouse):
