@@ -10,7 +10,7 @@ from feedloom.operators import lists
 from feedloom.operators.articles import tokenize
 from feedloom.operators.behaviour import user_article_behaviour
 from feedloom.operators.recall import not_recalled_before
-from feedloom.plans import articles, recall, stores, training, users
+from feedloom.plans import articles, recall, similarity, stores, training, users
 from feedloom.plans.cycle import run_cycle
 from feedloom.queries.parameters import AS_OF, PROFILE_DAY, RUN_TIME
 from feedloom.queries.shared import store_earlier_articles
@@ -75,6 +75,26 @@ def test_catching_up_completes_a_half_written_hour_and_repeats_nothing(inputs, w
     assert files_in(warehouse) == finished
 
 
+def test_the_similarity_job_catches_up_on_several_hours_and_can_be_repeated(inputs, warehouse):
+    store_earlier_articles(inputs, warehouse)
+    since, now = datetime(2024, 1, 31, 22), RUN_TIME + timedelta(hours=5)
+    articles.catch_up(inputs, warehouse, since, now)
+    assert rows(similarity.update_last_hour(inputs.read("word_vectors"), warehouse, now)) == []
+    for _ in range(2):
+        similarity.update_last_hour(inputs.read("word_vectors"), warehouse, now, since)
+        assert article_ids(warehouse, tables.ARTICLE_VECTOR) == [1, 2, 3, 4, 5]
+        pairs = rows(warehouse[tables.ARTICLE_SIMILAR].read(), "article_id", "similar_id")
+        assert pairs == [(3, 1), (3, 5), (4, 2), (5, 1), (5, 3)]
+
+
+def test_the_recall_evaluation_counts_the_rows_it_could_not_score(spark, warehouse):
+    earlier = [action("7", "click", "1", "2024-01-20 10:00:00"), action("8", "click", "2", "2024-01-20 10:00:00")]
+    later = [action("7", "click", "2"), action("7", "click", "3"), action("9", "click", "1")]
+    users.rebuild_behaviour(frame(spark, earlier + later, "user_action"), warehouse)
+    assert rows(recall.evaluate_als(warehouse, datetime(2024, 1, 30)), "user_id", "article_id") == [(7, 2)]
+    assert rows(warehouse[tables.ALS_METRICS].read()) == [(1, 2, None)]
+
+
 def test_a_day_without_a_log_skips_the_user_job(inputs, warehouse):
     stores.import_log(inputs, warehouse)
     imported = files_in(warehouse)
