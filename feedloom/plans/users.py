@@ -9,7 +9,7 @@ from feedloom.operators import behaviour, interests
 from feedloom.session import concurrently
 from feedloom.sources import tables
 from feedloom.sources.log import ActionLog
-from feedloom.sources.warehouse import Warehouse
+from feedloom.sources.warehouse import COMMITS_BEFORE_COMPACTING, Warehouse
 
 
 def rebuild_behaviour(log: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -22,10 +22,11 @@ def audit_log(log: DataFrame, warehouse: Warehouse) -> DataFrame:
     return behaviour.audit(log, warehouse[tables.REJECTED_ACTIONS].replace(behaviour.rejected_rows(log)))
 
 
-def merge_day(warehouse: Warehouse, day: date) -> bool:
+def merge_day(warehouse: Warehouse, day: date, compact_beyond: int = 1) -> bool:
     """Merge one day's log into the behaviour table. Returns False, writing nothing, if it has none.
 
     Only that day's folder is read. The job may run again while the day's log is still growing.
+    It writes only the day's pairs, and rewrites the table once that has more than `compact_beyond` commits.
     """
     log = ActionLog(warehouse).day(day).read()
     if log.isEmpty():
@@ -37,14 +38,15 @@ def merge_day(warehouse: Warehouse, day: date) -> bool:
     concurrently(
         warehouse.spark,
         lambda: quarantine.append(newly_rejected),
-        lambda: warehouse[tables.BEHAVIOUR].merge(behaviour.user_article_behaviour(log)),
+        lambda: warehouse[tables.BEHAVIOUR].append(behaviour.user_article_behaviour(log)),
     )
+    warehouse[tables.BEHAVIOUR].compact(compact_beyond)
     return True
 
 
 def update_profiles(users: DataFrame, warehouse: Warehouse, day: date, as_of: datetime) -> None:
     """Merge the day, then upsert topic weights, gender and age. A day without a log skips it all."""
-    if not merge_day(warehouse, day):
+    if not merge_day(warehouse, day, COMMITS_BEFORE_COMPACTING):
         return
     labels = interests.latest_label_weights(
         warehouse[tables.BEHAVIOUR].read(), warehouse[tables.ARTICLE_PROFILE].read(), as_of

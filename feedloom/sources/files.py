@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +23,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # One call into the JVM fetches all names, however many there are.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as source:
+        return bytes(source.readAllBytes()).decode().splitlines()
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Create a small text file, and its folders. It must not be there yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as sink:
+        sink.write("\n".join(lines).encode())
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

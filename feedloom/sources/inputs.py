@@ -14,6 +14,10 @@ SCHEMAS = {
         "article_id bigint, channel_id bigint, title string, review_time timestamp_ntz, status int"
     ),
     "news_article_content": "article_id bigint, content string",
+    "news_article_passage": "article_id bigint, passage string",
+    "segment_dictionary": "entry_id bigint, word string, frequency bigint, tag string",
+    "user_dictionary": "entry_id bigint, word string, frequency bigint, tag string",
+    "stop_words": "entry_id bigint, word string",
     "user_profile": "user_id bigint, gender int, birthday date",
     "user_action": (
         "dt date, action_time string, read_time string, channel_id bigint, "

@@ -37,11 +37,24 @@ WORD_VECTORS = TableSpec(
     partition_by=("channel_id",),
     optional=("occurrences",),
 )
+# The pivots of each channel's cells; every vector is stored under the nearest of them.
+CHANNEL_CELLS = TableSpec("channel_cells", "group bigint, id bigint, vector array<double>")
 ARTICLE_VECTOR = TableSpec(
-    "article_vector", "article_id bigint, channel_id bigint, keywords_used int, article_vector array<double>"
+    "article_vector",
+    "article_id bigint, channel_id bigint, keywords_used int, article_vector array<double>, cell bigint",
+    cluster_by=("channel_id", "cell"),
 )
+# The pairs that the hourly job has found, and the hours that it has finished.
+HOURLY_PAIRS = TableSpec(
+    "hourly_similar_pairs",
+    "article_id bigint, similar_id bigint, hour_start timestamp_ntz, channel_id bigint, distance double",
+    key=("article_id", "similar_id", "hour_start"),
+)
+FINISHED_SIMILAR_HOURS = TableSpec("finished_similar_hours", FINISHED_HOURS.schema)
 # All pairs below a distance, which recall draws on; and a short list for every article.
-ARTICLE_SIMILAR = TableSpec("article_similar", SCHEMAS["article_similar"], key=("article_id", "similar_id"))
+ARTICLE_SIMILAR = TableSpec(
+    "article_similar", SCHEMAS["article_similar"], key=("article_id", "similar_id"), cluster_by=("article_id",)
+)
 RELATED_ARTICLES = TableSpec(
     "related_articles", "article_id bigint, similar_id bigint, channel_id bigint, rank int, distance double"
 )
@@ -74,9 +87,10 @@ USER_INFO = TableSpec("user_info", "user_id bigint, gender int, age int", key=("
 
 LIST_STORE = TableSpec(
     "list_store",
-    SCHEMAS["list_store"],
+    f"{SCHEMAS['list_store']}, signed_ids array<bigint>",
     key=("user_id", "channel_id", "list_kind", "version_ts"),
-    cluster_by=("list_kind",),
+    cluster_by=("list_kind", "user_id"),
+    optional=("signed_ids",),
 )
 ID_INDEX = TableSpec("id_index", "id_kind string, original_id bigint, pairs bigint, dense_index int")
 # The latest run's collaborative candidates with their scores, which the list store doesn't keep.
@@ -107,6 +121,7 @@ USER_FEATURES = TableSpec(
     "ctr_feature_user",
     f"{SCHEMAS['ctr_feature_user']}, refreshed boolean",
     key=("user_id", "channel_id"),
+    cluster_by=("user_id",),
     optional=("refreshed",),
 )
 ARTICLE_FEATURES = TableSpec(
@@ -125,10 +140,16 @@ CLICK_MODEL = TableSpec("click_model", _LINEAR_MODEL)
 GROUPED_MODEL = TableSpec("grouped_click_model", _LINEAR_MODEL)
 WIDE_DEEP_MODEL = TableSpec(
     "wide_deep_click_model",
-    "hidden_units array<int>, centres array<double>, spreads array<double>, parameters array<float>",
+    "hidden_units array<int>, centres array<double>, spreads array<double>, parameters array<double>",
+)
+# For each day with samples, the model that has learned all samples up to its end.
+ONLINE_MODELS = TableSpec(
+    "online_click_models", f"learned_day date, {_LINEAR_MODEL}, curvature array<double>", key=("learned_day",)
 )
-ONLINE_MODELS = TableSpec("online_click_models", f"learned_day date, {_LINEAR_MODEL}, curvature array<double>")
 ONLINE_PREDICTIONS = TableSpec("online_click_predictions", f"{_SAMPLE}, probability double")
+CANDIDATE_SCORES = TableSpec(
+    "candidate_scores", "user_id bigint, channel_id bigint, article_id bigint, margin double, probability double"
+)
 MODEL_METRICS = TableSpec(
     "click_model_metrics",
     "model string, held_out boolean, samples bigint, positives bigint, accuracy double, log_loss double, auc double",
@@ -141,7 +162,7 @@ INVALID_REQUESTS = TableSpec("invalid_requests", SCHEMAS["serve_requests"])
 FEED_RESPONSES = TableSpec(
     "feed_responses",
     "request_id bigint, received_at timestamp_ntz, user_id bigint, channel_id bigint, time_stamp bigint, "
-    "algo string, source string, article_ids array<bigint>, next_stamp bigint, exposure string, "
+    "algo string, ranker string, source string, article_ids array<bigint>, next_stamp bigint, exposure string, "
     "recommends array<struct<article_id bigint, "
     "click_param string, collect_param string, share_param string, read_param string>>, "
     "cache_left array<bigint>, waiting_left array<bigint>",

@@ -1,15 +1,20 @@
 """The stored tables through which jobs hand over their work.
 
-Every write of a table goes to a new Parquet folder, `commit=<number>-<full|part>-<label>`, which
-counts once Spark has put `_SUCCESS` into it. A table is its newest full commit and the parts after
-that. Nothing is overwritten or deleted, so a job that stops midway leaves the old table readable,
-a job may rewrite a table that it is reading, and a retry can tell by the label what is done.
-
-Several jobs may append to a table at once. A full write needs the table's other writers paused.
+Every write of a table goes to a new Parquet folder, `commit=<number>-<writer>-<full|part>-<label>`,
+which counts once Spark has put `_SUCCESS` into it. A full commit lists the commits that it covers, and
+a table is its newest full commit and all parts that this doesn't cover. Nothing is overwritten or
+deleted, so a job that stops midway leaves the old table readable, a job may rewrite a table that it
+is reading, and a retry can tell by the label what is done.
+
+Any number of jobs may append to, merge into and compact a table at once. Of two jobs that replace it
+at once, one wins.
 """
 
 import logging
 import re
+import time
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -22,10 +27,12 @@ from feedloom.sources import files, scratch
 
 log = logging.getLogger(__name__)
 
-_COMMIT_FOLDER = re.compile(r"commit=(?P<number>\d{10})-(?P<extent>full|part)-(?P<label>[\w.-]*)")
+_COMMIT_FOLDER = re.compile(r"commit=(?P<number>\d{10})-[0-9a-f]+-(?P<extent>full|part)-(?P<label>[\w.-]*)")
 
 # Stored bytes up to which a table may be copied to every executor.
 BROADCAST_BYTES = 64 << 20
+# Jobs that look after their own table compact it once it has more commits than this.
+COMMITS_BEFORE_COMPACTING = 60
 
 
 @dataclass(frozen=True)
@@ -59,21 +66,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the returned DataFrame."""
-        commits = self._live_commits()
-        if not commits:
-            return local_rows(self.spark, [], self.spec.schema)
-        if len(commits) == 1 or not self.spec.key:
-            return self._scan(commits).select(self._schema.names)
-        return self._apply(self._scan(commits[:1]), self._combine(self._scan(commits[1:])))
+        return self._read(self._live_commits())
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make `rows` the whole table, and return the table."""
-        self._write(rows, "full", label)
+        """Make `rows` the whole table, and return the table. If they derive from it, use `rewrite`."""
+        live, covered = self._snapshot()
+        self._write(rows, label, [*covered, *live])
         return self.read()
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by what `change` makes of them. Rows that are appended meanwhile stay."""
+        live, covered = self._snapshot()
+        self._write(change(self._read(live)), "", [*covered, *live])
+
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows without reading the table, and return them as stored. With a key this upserts."""
-        return self._scan([self._write(rows, "part", label)]).select(self._schema.names)
+        return self._scan([self._write(rows, label)]).select(self._schema.names)
 
     def append_missing(self, rows: DataFrame, ids: DataFrame) -> None:
         """Append the rows of those `ids` that the table has no rows of. Only its id columns are read."""
@@ -81,17 +89,22 @@ class Table:
         self.append(rows.join(present, ids.columns, "left_anti"))
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Upsert by rewriting the table, and return it. Better than `append` for large changes."""
-        if not self.exists():
-            return self.replace(rows)
-        if self.spec.on_conflict == "newest":
-            rows = scratch.materialize(rows)
-        return self.replace(self._apply(self.read(), rows))
+        """Upsert and compact, and return the table. Better than `append` for large changes."""
+        self.append(rows)
+        self.compact()
+        return self.read()
 
     def compact(self, beyond: int = 1) -> None:
-        """Fold the commits into one if there are more than `beyond`. This is a full write."""
-        if len(self._live_commits()) > beyond:
-            self.replace(self.read())
+        """Fold the commits into one if there are more than `beyond`."""
+        live, covered = self._snapshot()
+        if len(live) > beyond:
+            # Under the number of the full commit that it builds on, it loses to any that replaces that one.
+            base = _COMMIT_FOLDER.fullmatch(live[0])
+            self._write(self._read(live), "", [*covered, *live], int(base["number"]) if base["extent"] == "full" else 0)
+
+    def version(self) -> str:
+        """A name for the table's present contents, which changes with every write."""
+        return uuid.uuid5(uuid.NAMESPACE_URL, " ".join(self._live_commits())).hex
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -103,22 +116,33 @@ class Table:
 
     def read_for_lookup(self) -> DataFrame:
         """The rows, marked for broadcast if their stored size allows; otherwise joins shuffle them."""
-        size = sum(files.size_in_bytes(self.spark, self._path(c)) for c in self._live_commits())
-        return F.broadcast(self.read()) if size <= BROADCAST_BYTES else self.read()
+        live = self._live_commits()
+        return self._broadcast_if_small(self._read(live), live)
 
     def superseded_folders(self) -> list[str]:
-        """Folders from before the newest full write, which a retention policy may remove."""
-        live = self._live_commits()
-        return [self._path(found[0]) for found in self._attempts() if live and found[0] < live[0]]
+        """Folders that the newest full write covers, which a retention policy may remove."""
+        return list(map(self._path, self._snapshot()[1]))
 
-    def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        stored, changes = stored.select(self._schema.names), changes.select(self._schema.names)
-        if self.spec.on_conflict == "newest":
-            # Small changes are broadcast, and then the stored rows are not shuffled at all.
-            merged = stored.join(changes, list(self.spec.key), "left_anti").unionByName(changes)
-        else:
-            merged = self._combine(stored.unionByName(changes))
-        return merged.select(self._schema.names)
+    def _read(self, commits: list[str]) -> DataFrame:
+        if not commits:
+            return local_rows(self.spark, [], self.spec.schema)
+        names, key = self._schema.names, list(self.spec.key)
+        if len(commits) == 1 or not key:
+            return self._scan(commits).select(names)
+        if self.spec.on_conflict != "newest" and not self._is_small(commits[1:]):
+            return self._combine(self._scan(commits)).select(names)
+        # The keys of small changes are broadcast, so the rows that they don't touch are not shuffled.
+        base, changes = self._scan(commits[:1]), self._scan(commits[1:])
+        changed = self._broadcast_if_small(changes.select(key), commits[1:])
+        if self.spec.on_conflict != "newest":
+            changes = changes.unionByName(base.join(changed, key, "left_semi"))
+        return base.join(changed, key, "left_anti").select(names).unionByName(self._combine(changes))
+
+    def _is_small(self, commits: list[str]) -> bool:
+        return sum(files.size_in_bytes(self.spark, self._path(commit)) for commit in commits) <= BROADCAST_BYTES
+
+    def _broadcast_if_small(self, rows: DataFrame, commits: list[str]) -> DataFrame:
+        return F.broadcast(rows) if self._is_small(commits) else rows
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         rules = {"newest": lambda column: F.max_by(column, "commit"), "max": F.max, "sum": F.sum}
@@ -126,12 +150,15 @@ class Table:
         values = [name for name in self._schema.names if name not in self.spec.key]
         return rows.groupBy(*self.spec.key).agg(*(rule(name).alias(name) for name in values))
 
-    def _write(self, rows: DataFrame, extent: str, label: str) -> str:
+    def _write(self, rows: DataFrame, label: str, covers: list[str] | None = None, number: int | None = None) -> str:
+        """Write a part, or a full commit if it `covers` a list of others."""
         if label and (done := self._labelled(label)):
             log.info("%s has %s already", self.spec.name, label)
             return done
-        number = max((int(found["number"]) for found in self._attempts()), default=0) + 1
-        commit = f"commit={number:010d}-{extent}-{label}"
+        if number is None:
+            number = max((int(found["number"]) for found in self._attempts()), default=0) + 1
+        writer_id, extent = f"{time.time_ns():016x}{uuid.uuid4().hex[:8]}", "part" if covers is None else "full"
+        commit = f"commit={number:010d}-{writer_id}-{extent}-{label}"
         if not _COMMIT_FOLDER.fullmatch(commit):
             raise ValueError(f"a label takes letters, digits, '_', '.' and '-' only: {label!r}")
         if missing := set(self._schema.names) - {*rows.columns, *self.spec.optional}:
@@ -139,6 +166,8 @@ class Table:
         rows = rows.to(self._schema)
         if layout := self.spec.partition_by + self.spec.cluster_by:
             rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
+        if covers is not None:
+            files.write_lines(self.spark, self._covers_path(commit), covers)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.spec.partition_by).parquet(self._path(commit))
         log.info("wrote %s", self._path(commit))
@@ -149,13 +178,17 @@ class Table:
         return reader.option("basePath", self.folder).parquet(*map(self._path, commits))
 
     def _live_commits(self) -> list[str]:
-        live = []
-        for found in reversed(self._attempts()):
-            if self._finished(found[0]):
-                live.append(found[0])
-                if found["extent"] == "full":
-                    break
-        return live[::-1]
+        return self._snapshot()[0]
+
+    def _snapshot(self) -> tuple[list[str], list[str]]:
+        """The commits that make up the table, the full one first; and those that it covers."""
+        attempts = self._attempts()
+        full = (found[0] for found in reversed(attempts) if found["extent"] == "full")
+        base = next(filter(self._finished, full), None)
+        covered = set(files.read_lines(self.spark, self._covers_path(base))) if base else set()
+        parts = (found[0] for found in attempts if found["extent"] == "part" and found[0] not in covered)
+        live = [*([base] if base else []), *filter(self._finished, parts)]
+        return live, [found[0] for found in attempts if found[0] in covered]
 
     def _labelled(self, label: str) -> str | None:
         named = (found[0] for found in self._attempts() if found["label"] == label)
@@ -170,6 +203,9 @@ class Table:
     def _path(self, commit: str) -> str:
         return f"{self.folder}/{commit}"
 
+    def _covers_path(self, commit: str) -> str:
+        return f"{self.folder}/_covers/{commit}"
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -8,12 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.operators import popularity
 from feedloom.operators.messages import announcements, click_events
 from feedloom.sources import tables
-from feedloom.sources.warehouse import Table, Warehouse
+from feedloom.sources.warehouse import COMMITS_BEFORE_COMPACTING, Table, Warehouse
 from feedloom.streaming.runner import BATCH_SECONDS, start_stream
 
-# The hot and the new list have one writer each and are read all the time, so they are kept compact.
-COMMITS_BEFORE_COMPACTING = 60
-
 
 def track_hot(messages: DataFrame, warehouse: Warehouse, interval: int | None = BATCH_SECONDS) -> StreamingQuery:
     """Keep running scores in Spark's state, and upsert those that a batch changed."""

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB over the same folder of tables."""
 
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -8,14 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from feedloom.queries.statements import statement
-from feedloom.sources.inputs import SCHEMAS
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the folder's source tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

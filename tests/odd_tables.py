@@ -28,6 +28,10 @@ _ODD_VALUES = {
     "news_channel": {"channel_name": _TEXTS[1:]},
     "news_article_basic": {"channel_id": [None, *_LONGS], "title": _TEXTS, "review_time": _TIMES, "status": _INTS},
     "news_article_content": {"content": _TEXTS},
+    "news_article_passage": {"passage": _TEXTS},
+    "segment_dictionary": {"word": _TEXTS, "frequency": [None, *_LONGS], "tag": _TEXTS},
+    "user_dictionary": {"word": _TEXTS, "frequency": [None, *_LONGS], "tag": _TEXTS},
+    "stop_words": {"word": _TEXTS},
     "user_profile": {"gender": _INTS, "birthday": [None, date(1, 1, 1), date(9999, 12, 31), date(2000, 2, 29)]},
     "user_action": {
         "dt": [date(1, 1, 1), date(1969, 12, 31)],
@@ -49,7 +53,7 @@ _ODD_VALUES = {
         "time_stamp": [None, *_LONGS],
     },
     "list_store": {"list_kind": ["", "ALS", "a/b=c", "x" * 300], "version_ts": _LONGS, "article_list": _LIST_TEXTS},
-    "article_similar": {"distance": [math.nan, math.inf, -1.0, -0.0, 0.0]},
+    "article_similar": {"similar_id": _LONGS, "distance": [math.nan, math.inf, -1.0, -0.0, 0.0]},
     "ctr_feature_user": {"features": _vectors(10)},
     "ctr_feature_article": {"features": _vectors(111)},
     "word_vectors": {"word_vector": _vectors(100)},
@@ -67,6 +71,6 @@ def write_odd_copy(source: str, target: str, share: float = 0.1) -> None:
                 holder = row["param"] if column.startswith("param.") else row
                 if holder is not None and chance.random() < share:
                     holder[column.removeprefix("param.")] = chance.choice(values)
-        if name == "list_store":
-            rows = list({tuple(row.values())[:4]: row for row in rows}.values())
+        if name in ("list_store", "article_similar"):
+            rows = list({tuple(row.values())[:-1]: row for row in rows}.values())
         pq.write_table(pa.Table.from_pylist(rows, table.schema), f"{target}/{name}.parquet")

@@ -65,12 +65,12 @@ def click(message_id, user, kind, article, time="2024-02-01 10:00:00", channel=1
 
 
 @contextmanager
-def running_queries(spark, cases):
+def running_queries(spark, cases, queries=None):
     """A future result for each (query name, folder). On small tables one query alone leaves most cores idle."""
 
     def run(name, folder):
         with scratch_scope():
-            return named_queries()[name](spark, folder).toArrow()
+            return (queries or named_queries())[name](spark, folder).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
         yield {case: pool.submit(run, *case) for case in cases}

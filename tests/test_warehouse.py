@@ -1,13 +1,15 @@
 """Stored tables and scratch folders."""
 
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.session import concurrently
 from feedloom.sources import files, scratch
-from feedloom.sources.warehouse import TableSpec
+from feedloom.sources.warehouse import Table, TableSpec
 from tests.support import frame, rows
 
 SCHEMA = "id bigint, score bigint"
@@ -69,6 +71,43 @@ def test_compaction_keeps_rows_and_labels_and_removes_nothing(spark, warehouse):
     assert [Path(folder).exists() for folder in warehouse[spec].superseded_folders()] == [True, True]
 
 
+def test_simultaneous_appends_all_count(spark, warehouse):
+    concurrently(spark, *(partial(warehouse[PLAIN].append, frame(spark, [(n, n)], SCHEMA)) for n in range(8)))
+    assert rows(warehouse[PLAIN].read()) == [(n, n) for n in range(8)]
+
+
+def while_rewriting(other_job):
+    """Let another job run after the next full write has read its table, and before it writes."""
+    write, waiting = Table._write, [other_job]
+
+    def write_later(table, new_rows, label, *full):
+        if full and waiting:
+            waiting.pop()()
+        return write(table, new_rows, label, *full)
+
+    return mock.patch.object(Table, "_write", write_later)
+
+
+@pytest.mark.parametrize("meanwhile", ["append", "merge"])
+@pytest.mark.parametrize("rewrite", ["compact", "merge", "rewrite"])
+def test_rows_that_arrive_during_a_rewrite_count_once(spark, warehouse, rewrite, meanwhile):
+    table = warehouse[TableSpec("keyed", SCHEMA, key=("id",), on_conflict="sum")]
+    for _ in range(2):
+        table.append(frame(spark, [(1, 1)], SCHEMA))
+    arguments = {"compact": [], "merge": [frame(spark, [(1, 0)], SCHEMA)], "rewrite": [lambda stored: stored]}
+    with while_rewriting(lambda: getattr(table, meanwhile)(frame(spark, [(1, 10), (2, 10)], SCHEMA))):
+        getattr(table, rewrite)(*arguments[rewrite])
+    assert rows(table.read()) == [(1, 12), (2, 10)]
+
+
+def test_a_compaction_does_not_bring_back_what_was_replaced_meanwhile(spark, warehouse):
+    for n in range(2):
+        warehouse[PLAIN].append(frame(spark, [(n, n)], SCHEMA))
+    with while_rewriting(lambda: warehouse[PLAIN].replace(frame(spark, [(9, 9)], SCHEMA))):
+        warehouse[PLAIN].compact()
+    assert rows(warehouse[PLAIN].read()) == [(9, 9)]
+
+
 def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
     outside = scratch.materialize(spark.range(3))
     with scratch.scratch_scope():
