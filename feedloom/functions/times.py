@@ -34,11 +34,6 @@ def hour_start(time: Column) -> Column:
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
 
 
-def stamp_slice(millis: Column) -> Column:
-    """The five minutes that a stamp lies in: a slice has 300,000 stamps, and a year 105,000 slices."""
-    return F.floor(millis / 300_000)
-
-
 def to_stamp(moment: datetime) -> int:
     """A moment in milliseconds since 1970."""
     return (moment - EPOCH) // timedelta(milliseconds=1)

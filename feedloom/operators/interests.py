@@ -1,6 +1,7 @@
 """User profiles: time-decayed interest in topics, gender and age."""
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,12 +46,10 @@ def _per_label(behaviour: DataFrame, profiles: DataFrame, as_of: datetime, *aggr
     """
     weighted = behaviour.select("user_id", "article_id", "action_time", interest(as_of).alias("weight"))
     topics = profiles.where(F.col("channel_id").isNotNull()).select("article_id", "channel_id", "topics")
-    ordinary, heavy = (lookup(part, topics, ["article_id"]) for part in split_hot(weighted, ["user_id"]))
+    ordinary, *heavy = (lookup(part, topics, ["article_id"]) for part in split_hot(weighted, ["user_id"]))
     together = ordinary.repartition(shuffle_partitions(behaviour.sparkSession), "user_id", "channel_id")
-    ordinary, heavy = (
-        part.withColumn("topic", F.explode("topics")).groupBy(*LABEL_KEY).agg(*aggregates) for part in (together, heavy)
-    )
-    return ordinary.union(heavy)
+    by_topic = (part.withColumn("topic", F.explode("topics")) for part in (together, *heavy))
+    return reduce(DataFrame.union, (part.groupBy(*LABEL_KEY).agg(*aggregates) for part in by_topic))
 
 
 def basic_info(users: DataFrame, today: date) -> DataFrame:

@@ -3,6 +3,9 @@
 A store has one row per version: (user_id, channel_id, list_kind, version_ts, article_list), with
 the list as text. Set operations work on one row per article, which spreads a heavy user over all
 tasks; ids are gathered into a list only where a list is the result.
+
+A list text can't hold a negative id. A version that has one leaves it out of its text, and keeps its
+whole list in a further column, `signed_ids`, which is null or missing otherwise.
 """
 
 from collections.abc import Sequence
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.parsing import format_id_list, no_ids, parse_id, parse_id_list, parse_time
-from feedloom.functions.times import epoch_millis, stamp_slice
+from feedloom.functions.times import epoch_millis
 from feedloom.operators.skew import lookup, number_rows, running_before
 
 # Kinds whose versions add up: recalled candidates, everything recalled, and the pages served.
@@ -29,9 +32,20 @@ FEED_KEY = ("user_id", "channel_id")
 LIST_KEY = (*FEED_KEY, "list_kind")
 
 
-def article_ids(text: str = "article_list") -> Column:
-    """The ids of a stored list, in order and once each. A malformed list reads as empty."""
-    return F.array_distinct(F.coalesce(parse_id_list(F.col(text)), no_ids())).alias("article_ids")
+def content(store: DataFrame) -> Column:
+    """A version's list as one value, still unparsed."""
+    signed = F.col("signed_ids") if "signed_ids" in store.columns else F.lit(None).cast("array<bigint>")
+    return F.struct("article_list", signed.alias("signed_ids"))
+
+
+def entries(stored: Column) -> Column:
+    """The ids in a version's `content`, in order and with repeats; null if it is malformed."""
+    return F.coalesce(stored["signed_ids"], parse_id_list(stored["article_list"]))
+
+
+def article_ids(stored: Column) -> Column:
+    """The ids in a version's `content`, in order and once each. A malformed list reads as empty."""
+    return F.array_distinct(F.coalesce(entries(stored), no_ids())).alias("article_ids")
 
 
 def of_kind(store: DataFrame, *kinds: str) -> DataFrame:
@@ -46,39 +60,41 @@ def of_users(store: DataFrame, users: DataFrame) -> DataFrame:
 
 def listed_articles(store: DataFrame, *kinds: str) -> DataFrame:
     """One row per version of the given kinds and entry of its list."""
-    entry = F.explode(parse_id_list(F.col("article_list"))).alias("article_id")
+    entry = F.explode(entries(content(store))).alias("article_id")
     return of_kind(store, *kinds).select(*LIST_KEY, "version_ts", entry)
 
 
 def gather(articles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key its distinct `article_ids`, ascending. Repeats go before a key's rows meet."""
-    distinct = articles.select(*keys, "article_id").distinct()
-    return distinct.groupBy(*keys).agg(F.sort_array(F.collect_list("article_id")).alias("article_ids"))
+    return gather_distinct(articles.select(*keys, "article_id").distinct(), keys)
+
+
+def gather_distinct(articles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `gather`, for rows that are known to have no repeats."""
+    return articles.groupBy(*keys).agg(F.sort_array(F.collect_list("article_id")).alias("article_ids"))
 
 
 def latest_versions(store: DataFrame) -> DataFrame:
     """The newest version of every list, and how many versions it has."""
     newest = store.groupBy(*LIST_KEY).agg(
         F.max("version_ts").alias("version_ts"),
-        F.max_by("article_list", "version_ts").alias("article_list"),
+        F.max_by(content(store), "version_ts").alias("content"),
         F.count("*").alias("versions"),
     )
-    well_formed = parse_id_list(F.col("article_list")).isNotNull().alias("well_formed")
-    return newest.select(*LIST_KEY, "version_ts", article_ids(), well_formed, "versions")
+    well_formed = entries(F.col("content")).isNotNull().alias("well_formed")
+    return newest.select(*LIST_KEY, "version_ts", article_ids(F.col("content")), well_formed, "versions")
 
 
 def versions_before(store: DataFrame, bound: int) -> DataFrame:
     """All versions older than the stamp `bound`, numbered per list from the newest."""
     stamp = F.col("version_ts")
-    numbered = number_rows(
-        store.where(stamp < bound), LIST_KEY, [stamp.desc()], "version_no", slice_by=-stamp_slice(stamp)
-    )
-    return numbered.select(*LIST_KEY, "version_ts", F.col("version_no").cast("int"), article_ids())
+    numbered = number_rows(store.where(stamp < bound), LIST_KEY, [stamp.desc()], "version_no")
+    return numbered.select(*LIST_KEY, "version_ts", F.col("version_no").cast("int"), article_ids(content(store)))
 
 
 def union_of_versions(store: DataFrame, *kinds: str) -> DataFrame:
     """Per list, every article that any of its versions holds. Lists without articles stay."""
-    entry = F.explode_outer(parse_id_list(F.col("article_list"))).alias("article_id")
+    entry = F.explode_outer(entries(content(store))).alias("article_id")
     return gather(of_kind(store, *kinds).select(*LIST_KEY, entry), LIST_KEY)
 
 
@@ -90,33 +106,38 @@ def version_counts(store: DataFrame) -> DataFrame:
 def as_of(requests: DataFrame, store: DataFrame, kind: str) -> DataFrame:
     """Add to each request the version of its user and channel in force at its `time_stamp`.
 
-    The new columns are `version_ts`, `article_list` and `previous_ts`, the stamp of the version
+    The new columns are `version_ts`, its `content` and `previous_ts`, the stamp of the version
     before; each is null if there is none. Versions and requests are merged into one timeline,
     because joining them would pair each request of a heavy user with each of their versions.
     """
     stamp = F.col("time_stamp")
-    versions = of_kind(store, kind).select(*FEED_KEY, F.col("version_ts").alias("time_stamp"), "article_list")
+    versions = of_kind(store, kind).select(
+        *FEED_KEY, F.col("version_ts").alias("time_stamp"), content(store).alias("content")
+    )
     moments = (
         versions.unionByName(requests.select(*FEED_KEY, stamp), allowMissingColumns=True)
         .groupBy(*FEED_KEY, stamp)
-        .agg(F.bool_or(F.col("article_list").isNotNull()).alias("is_version"))
+        .agg(F.bool_or(F.col("content").isNotNull()).alias("is_version"))
     )
     version_stamp = F.when(F.col("is_version"), stamp)
-    timeline = running_before(moments, FEED_KEY, [stamp], "max", version_stamp, "previous_ts", stamp_slice(stamp))
+    timeline = running_before(moments, FEED_KEY, [stamp], "max", version_stamp, "previous_ts")
     in_force = timeline.select(*FEED_KEY, stamp, F.coalesce(version_stamp, "previous_ts").alias("version_ts"))
     pages = versions.join(timeline, [*FEED_KEY, "time_stamp"]).select(
-        *FEED_KEY, stamp.alias("version_ts"), "article_list", "previous_ts"
+        *FEED_KEY, stamp.alias("version_ts"), "content", "previous_ts"
     )
     return lookup(lookup(requests, in_force, [*FEED_KEY, "time_stamp"]), pages, [*FEED_KEY, "version_ts"], "left")
 
 
 def as_versions(lists: DataFrame, kind: str, stamp: Column, ids: str = "article_ids") -> DataFrame:
     """Lists of ids per user and channel, as rows of a store."""
+    signed = F.array_min(ids) < 0
+    in_text = F.when(signed, F.filter(ids, lambda article: article >= 0)).otherwise(F.col(ids))
     return lists.select(
         *FEED_KEY,
         F.lit(kind).alias("list_kind"),
         stamp.cast("bigint").alias("version_ts"),
-        format_id_list(F.col(ids)).alias("article_list"),
+        format_id_list(in_text).alias("article_list"),
+        F.when(signed, F.col(ids)).alias("signed_ids"),
     )
 
 

@@ -84,10 +84,8 @@ def unserved_candidates(store: DataFrame) -> DataFrame:
 
 
 def recall_versions(candidates: DataFrame, kind: str, stamp: int, store: DataFrame) -> DataFrame:
-    """New candidates as store rows: per user and channel one version of `kind` and one of history."""
-    # A list text can't hold a negative number, and one of them would make the whole list unreadable.
-    storable = candidates.where(F.col("article_id") >= 0)
-    versions = lists.as_versions(lists.gather(storable, FEED_KEY), kind, F.lit(stamp))
+    """New, distinct candidates as store rows: per user and channel one version of `kind` and one of history."""
+    versions = lists.as_versions(lists.gather_distinct(candidates, FEED_KEY), kind, F.lit(stamp))
     both = versions.withColumn("list_kind", F.explode(F.lit([kind, lists.RECALLED])))
     return lists.at_free_stamp(both, lists.of_kind(store, kind, lists.RECALLED), stamp)
 

@@ -4,7 +4,7 @@ A guest account, a front-page story or the largest channel can each be a third o
 window or join on such a key would hand all of that to one task; the helpers here never do.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,8 @@ from feedloom.sources.scratch import materialize
 SALTS = 256
 # A key with more rows than this is hot.
 HOT_ROWS = 10_000
+# Up to this many keys are handed to a scan as a filter.
+PUSHED_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,10 +34,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_route")
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Stored rows in two parts: those whose key is small enough for one task, and those of hot keys."""
+def narrowing(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts large tables down to the bigint keys of some few rows, such as a micro-batch.
+
+    The keys reach the scan as a filter, which skips most of a table that is clustered by them.
+    If there are too many for that, they are joined.
+    """
+    keys = rows.select(key).dropna().distinct()
+    few = keys.limit(PUSHED_KEYS + 1).toArrow()[key].to_pylist()
+    if len(few) > PUSHED_KEYS:
+        return lambda table: lookup(table, keys, [key], "left_semi").select(table.columns)
+    return lambda table: table.where(f"{key} IN ({', '.join(f'{value}L' for value in few) or 'NULL'})")
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Stored rows in parts: those whose key is small enough for one task, then those of hot keys if there are any."""
     hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > HOT_ROWS))
-    return lookup(rows, hot_keys, keys, "left_anti"), lookup(rows, hot_keys, keys, "left_semi")
+    return [rows] if hot_keys.isEmpty() else [lookup(rows, hot_keys, keys, how) for how in ("left_anti", "left_semi")]
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -29,7 +29,7 @@ def store_put_versions(spark: SparkSession, folder: str) -> DataFrame:
     puts = jobs.record_shown_pages(inputs.read("topic_messages"), warehouse).select(*version, F.lit(True).alias("put"))
     history = lists.of_kind(warehouse[tables.LIST_STORE].read(), lists.SERVED)
     written = F.isnotnull("put").alias("written")
-    return history.join(puts, version, "left").select(*version, lists.article_ids(), written)
+    return history.join(puts, version, "left").select(*version, lists.article_ids(lists.content(history)), written)
 
 
 def store_delete_consumed(spark: SparkSession, folder: str) -> DataFrame:

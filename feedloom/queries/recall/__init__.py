@@ -49,7 +49,8 @@ def als_holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
 def content_recall_update(spark: SparkSession, folder: str) -> DataFrame:
     """Store the unrecalled neighbours of every clicked article, and return the new lists."""
     warehouse = _warehouse_with_behaviour(Inputs(spark, folder), tables.LIST_STORE, tables.ARTICLE_SIMILAR)
-    return jobs.update_content_recall(warehouse, RUN_TIME).select(*lists.FEED_KEY, lists.article_ids())
+    versions = jobs.update_content_recall(warehouse, RUN_TIME)
+    return versions.select(*lists.FEED_KEY, lists.article_ids(lists.content(versions)))
 
 
 def content_recall_skip_oldest(spark: SparkSession, folder: str) -> DataFrame:

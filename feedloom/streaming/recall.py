@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.functions.times import epoch_millis
 from feedloom.operators import lists, recall
 from feedloom.operators.messages import click_events
-from feedloom.operators.skew import lookup
-from feedloom.plans.recall import store_candidates
+from feedloom.operators.skew import narrowing
 from feedloom.sources import tables
 from feedloom.sources.warehouse import Warehouse
 from feedloom.streaming.runner import BATCH_SECONDS, start_stream
@@ -18,18 +17,18 @@ def recall_online(messages: DataFrame, warehouse: Warehouse, interval: int | Non
     """Recall the neighbours of each clicked, collected or shared article, none of them twice.
 
     Neighbours and history are read anew for each batch, so it sees what earlier batches and the
-    scheduled jobs have stored. Both are first narrowed to the batch's articles and users.
+    scheduled jobs have stored. Their scans are filtered by the batch's articles and users.
     """
 
     def recall_batch(liked: DataFrame, label: str) -> None:
         stamp = liked.agg(epoch_millis(F.max("arrived_at"))).first()[0]
         if stamp is None:
             return
-        articles = liked.select("article_id").distinct()
-        similar = lookup(warehouse[tables.ARTICLE_SIMILAR].read(), articles, ["article_id"], "left_semi")
+        similar = warehouse[tables.ARTICLE_SIMILAR].read().transform(narrowing(liked, "article_id"))
         proposed = recall.neighbours_of(liked.drop("arrived_at").distinct(), similar, recall.ONLINE_NEIGHBOURS)
-        history = lists.of_users(warehouse[tables.LIST_STORE].read(), liked)
-        store_candidates(recall.not_recalled_before(proposed, history), lists.ONLINE, stamp, warehouse, label)
+        store = warehouse[tables.LIST_STORE].read().transform(narrowing(liked, "user_id"))
+        fresh = recall.not_recalled_before(proposed, store)
+        warehouse[tables.LIST_STORE].append(recall.recall_versions(fresh, lists.ONLINE, stamp, store), label)
 
     likes = recall.liked_articles(click_events(messages))
     return start_stream("online_recall", likes, recall_batch, warehouse, interval)

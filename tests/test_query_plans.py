@@ -5,12 +5,13 @@ from datetime import datetime
 
 import pytest
 
-from feedloom.operators import behaviour, lists, popularity, textrank, tfidf
+from feedloom.operators import behaviour, lists, popularity, skew, textrank, tfidf
 from feedloom.operators.articles import reviewed_between, tokenize
 from feedloom.plans.articles import as_batch, published_articles
 from feedloom.queries import feed, similarity
+from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
-from tests.support import configured
+from tests.support import configured, rows
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -40,6 +41,27 @@ def test_the_kind_of_list_reaches_the_scan(spark, tiny, plan):
     assert "EqualTo(list_kind,als)" in plan(lists.listed_articles(Inputs(spark, tiny).read("list_store"), lists.ALS))
 
 
+@pytest.mark.parametrize(("spec", "key"), [(tables.LIST_STORE, "user_id"), (tables.ARTICLE_SIMILAR, "article_id")])
+def test_a_batchs_keys_reach_every_scan_of_a_store(spark, tiny, warehouse, plan, monkeypatch, spec, key):
+    source = Inputs(spark, tiny).read(spec.name)
+    warehouse[spec].append(source)
+    batch = warehouse[spec].append(source.orderBy(key).limit(30))
+    filtered = warehouse[spec].read().transform(skew.narrowing(batch, key))
+    assert {f"In({key}" in pushed for pushed in re.findall(r"PushedFilters: .*", plan(filtered))} == {True}
+    monkeypatch.setattr(skew, "PUSHED_KEYS", 1)
+    assert rows(warehouse[spec].read().transform(skew.narrowing(batch, key))) == rows(filtered)
+
+
+def test_behaviour_that_a_day_does_not_touch_is_not_shuffled(spark, tiny, warehouse, capsys):
+    log = Inputs(spark, tiny).read("user_action")
+    for days in ("dt < '2024-01-31'", "dt = '2024-01-31'"):
+        warehouse[tables.BEHAVIOUR].append(behaviour.user_article_behaviour(log.where(days)))
+    with configured(spark, NOTHING_IS_SMALL):
+        warehouse[tables.BEHAVIOUR].read().explain()
+    untouched, touched = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert re.search("BroadcastHashJoin.*LeftAnti", untouched) and re.search("BroadcastHashJoin.*LeftSemi", touched)
+
+
 def test_counting_and_ranking_an_articles_words_need_no_shuffle(spark, tiny, plan):
     texts = Inputs(spark, tiny).read("news_article_basic").withColumnRenamed("title", "sentence")
     for operator in (tfidf.term_counts, textrank.textrank_keywords):
