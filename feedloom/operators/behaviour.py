@@ -46,7 +46,7 @@ def audit(log: DataFrame, rejected: DataFrame) -> DataFrame:
     return verdicts.agg(*(F.sum(name).alias(name) for name in counted)).where(F.col("log_rows") > 0)
 
 
-def behaviour_rows(log: DataFrame) -> DataFrame:
+def behaviour_rows(log: DataFrame, read_time_as_text: bool = False) -> DataFrame:
     """One typed row per valid event and article; an exposure gives a row for each article shown."""
     action = F.coalesce("param.action", F.lit(""))
     events = log.select(
@@ -56,7 +56,7 @@ def behaviour_rows(log: DataFrame) -> DataFrame:
         _article_ids().alias("article_ids"),
         "channel_id",
         *(action.isin(*actions).alias(flag) for flag, actions in FLAG_ACTIONS.items()),
-        parse_id(F.col("read_time")).alias("read_time"),
+        "read_time" if read_time_as_text else parse_id(F.col("read_time")).alias("read_time"),
         "param.algorithm_combine",
     )
     # A filter would be pushed below the parsing and repeat it; exploding null drops the row as well.
@@ -78,9 +78,9 @@ def user_article_behaviour(log: DataFrame, read_time_as_text: bool = False) -> D
     """One row per user and article, with the greatest value of each column.
 
     Taking maxima makes the result independent of order and repeats, so stored behaviour can be
-    merged with new behaviour by the same rule, as often as need be. With `read_time_as_text`,
-    9 beats 1000, which helps to reconcile the result with tables that hold read times as text.
+    merged with new behaviour by the same rule, as often as need be. With `read_time_as_text`, read
+    times stay as they were logged, and 80 beats 0900. That reconciles with tables that hold them as text.
     """
-    greatest = [F.max(name).alias(name) for name in ("action_time", "channel_id", *FLAG_ACTIONS, "exposure")]
-    read_time = F.max(F.col("read_time").cast("string" if read_time_as_text else "bigint")).cast("bigint")
-    return behaviour_rows(log).groupBy("user_id", "article_id").agg(*greatest, read_time.alias("read_time"))
+    merged = ("action_time", "channel_id", *FLAG_ACTIONS, "exposure", "read_time")
+    greatest = (F.max(name).alias(name) for name in merged)
+    return behaviour_rows(log, read_time_as_text).groupBy("user_id", "article_id").agg(*greatest)

@@ -1,5 +1,5 @@
--- uses: user_article_behaviour, behaviour_rows
-SELECT * EXCLUDE (read_time, last_as_text), last_as_text::BIGINT AS read_time
+-- uses: user_article_behaviour, event_rows
+SELECT * EXCLUDE (read_time, last_as_text), last_as_text AS read_time
 FROM user_article_behaviour
-JOIN (SELECT user_id, article_id, max(read_time::VARCHAR) AS last_as_text FROM behaviour_rows GROUP BY ALL)
+JOIN (SELECT user_id, article_id, max(read_text) AS last_as_text FROM event_rows WHERE in_log GROUP BY ALL)
 USING (user_id, article_id)

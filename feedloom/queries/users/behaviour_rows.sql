@@ -1,2 +1,2 @@
 -- uses: event_rows
-SELECT * EXCLUDE (in_log) FROM event_rows WHERE in_log
+SELECT * EXCLUDE (in_log, read_text) FROM event_rows WHERE in_log

@@ -7,7 +7,7 @@ WITH texts AS (
 ), numbers AS (
     SELECT *, [try_cast(digits AS BIGINT) FOR digits IN regexp_extract_all(article_id, '[0-9]+')] AS ids FROM texts
 )
-SELECT message_id, message_id IS NULL AS in_log, dt, channel_id, action, algorithm_combine,
+SELECT message_id, message_id IS NULL AS in_log, dt, channel_id, action, algorithm_combine, read_time AS read_text,
        CASE WHEN regexp_full_match(user_id, '[0-9]+') THEN try_cast(user_id AS BIGINT) END AS user_id,
        CASE WHEN regexp_full_match(read_time, '[0-9]+') THEN try_cast(read_time AS BIGINT) END AS read_time,
        CASE WHEN strftime(try_cast(action_time AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = action_time AND action_time >= '0001'
