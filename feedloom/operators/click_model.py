@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.vectors import dot, is_vector, to_matrix, vector_literal
 from feedloom.operators.features import CHANNELS, FEATURE_GROUPS, FEATURES
-from feedloom.operators.totals import sum_over_partitions
-from feedloom.sources.scratch import materialize
+from feedloom.operators.totals import sum_over_rows
 
 ALL_FEATURES = "features"
 
@@ -100,13 +99,20 @@ def split_derivatives(flat: np.ndarray, size: int) -> tuple[float, np.ndarray, n
 
 
 def fit_linear(untrained: LinearModel, samples: DataFrame, l1: float, l2: float) -> LinearModel:
-    """Minimise summed log loss + l1 * sum(|w|) + l2 * sum(w^2) / 2, for l2 > 0. The intercept is free."""
-    blocks = _in_blocks(samples.select(checked_label(), untrained.checked_inputs()))
-    total, clicks = (count or 0 for count in blocks.agg(F.sum("samples"), F.sum("clicks")).first())
-    weights = np.array([base_margin(total, clicks), *untrained.weights])
-    # With only one label there is no optimum, and the model stays at the click rate.
-    if 0 < clicks < total:
-        weights = _newton(blocks, weights, l1, l2)
+    """Minimise summed log loss + l1 * sum(|w|) + l2 * sum(w^2) / 2, for l2 > 0. The intercept is free.
+
+    The samples should be stored, as a lost executor's share is prepared again from them. A fit that
+    doesn't converge raises.
+    """
+    blocks = _in_blocks(samples.select(checked_label(), untrained.checked_inputs())).persist()
+    try:
+        total, clicks = (count or 0 for count in blocks.agg(F.sum("samples"), F.sum("clicks")).first())
+        weights = np.array([base_margin(total, clicks), *untrained.weights])
+        # With only one label there is no optimum, and the model stays at the click rate.
+        if 0 < clicks < total:
+            weights = _newton(blocks, weights, l1, l2)
+    finally:
+        blocks.unpersist()
     return LinearModel(untrained.inputs, float(weights[0]), weights[1:].tolist())
 
 
@@ -121,7 +127,7 @@ def _in_blocks(prepared: DataFrame) -> DataFrame:
                 [{"samples": len(rows), "clicks": int(rows[:, 0].sum()), "matrix": rows.tobytes()} for rows in blocks]
             )
 
-    return materialize(prepared.mapInArrow(pack, "samples bigint, clicks bigint, matrix binary"))
+    return prepared.mapInArrow(pack, "samples bigint, clicks bigint, matrix binary")
 
 
 def _newton(blocks: DataFrame, weights: np.ndarray, l1: float, l2: float) -> np.ndarray:
@@ -135,7 +141,7 @@ def _newton(blocks: DataFrame, weights: np.ndarray, l1: float, l2: float) -> np.
             matrices = (np.frombuffer(raw.as_buffer()).reshape(-1, size) for rows in batches for raw in rows["matrix"])
             return sum((loss_derivatives(m[:, 1:], m[:, 0], at) for m in matrices), np.zeros(1 + size + size**2))
 
-        return split_derivatives(sum_over_partitions(blocks.select("matrix"), add_up), size)
+        return split_derivatives(sum_over_rows(blocks.select("matrix"), add_up), size)
 
     best, trial = math.inf, weights
     for _ in range(MAX_PASSES):
@@ -147,7 +153,7 @@ def _newton(blocks: DataFrame, weights: np.ndarray, l1: float, l2: float) -> np.
         trial = _penalised_minimum(hessian, hessian @ weights - gradient, l1, l2)
         if penalty(weights) - penalty(trial) - gradient @ (trial - weights) < TOLERANCE * best:
             return trial
-    return weights
+    raise ArithmeticError(f"the click model has not converged in {MAX_PASSES} passes")
 
 
 def _penalised_minimum(hessian: np.ndarray, target: np.ndarray, l1: float, l2: float) -> np.ndarray:

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.vectors import dot, norm, to_matrix, vector_literal
+from feedloom.operators.centroids import mean_vectors
 from feedloom.operators.skew import lookup, number_rows, top_k
 from feedloom.operators.tiles import compare_in_tiles
 from feedloom.session import local_rows
@@ -21,9 +22,10 @@ REGULARISATION = 0.1
 SEED = 7
 CANDIDATES_PER_USER = 200
 
-# ALS keeps a buffer per pair of blocks, so there must not be many more than this.
-MAX_BLOCKS = 1024
-RATINGS_PER_BLOCK = 5_000_000
+# ALS works in this many blocks per side. A large log needs one for about every five million ratings.
+BLOCKS = 4
+# A user or article with more ratings than this is fitted in parts.
+RATINGS_PER_PART = 100_000
 SHARD_ARTICLES = 16_384
 USERS_PER_TILE = 512
 
@@ -84,27 +86,29 @@ class Factors:
         return top_k(scored, ["user_id"], [F.desc("score"), "article_id"], count)
 
 
-def fit_factors(behaviour: DataFrame, index: DataFrame | None = None) -> Factors:
+def fit_factors(
+    behaviour: DataFrame, index: DataFrame | None = None, blocks: int = BLOCKS, part_ratings: int = RATINGS_PER_PART
+) -> Factors:
     """Fit explicit-feedback ALS to stored behaviour, with the rating 1 for a click and otherwise 0.
 
-    Pass the behaviour's `index_ids` if they are stored already.
+    ALS solves each user and article in one task. So the ratings of a hot one are dealt at random to
+    parts, all of which are fitted, and it gets their mean vector. The random start depends on `blocks`,
+    not on the cluster. Pass the behaviour's `index_ids` if they are stored already.
     """
-    spark = behaviour.sparkSession
-    size = behaviour.count()
-    if not size:
-        nobody = local_rows(spark, [], "id bigint, vector array<double>")
+    index = materialize(index_ids(behaviour)) if index is None else index
+    most = index.agg(F.max("pairs")).first()[0]
+    if not most:
+        nobody = local_rows(behaviour.sparkSession, [], "id bigint, vector array<double>")
         return Factors(nobody, nobody)
 
-    if index is None:
-        index = materialize(index_ids(behaviour))
+    parted = _in_parts(index, part_ratings) if most > part_ratings else index.withColumn("parts", F.lit(1))
     ratings = behaviour.select("user_id", "article_id", F.col("clicked").cast("float").alias("rating"))
     for kind in ("user", "article"):
-        indices = index.where(F.col("id_kind") == kind).select("original_id", "dense_index")
-        ratings = lookup(ratings, indices.toDF(f"{kind}_id", kind), [f"{kind}_id"])
+        indices = parted.where(F.col("id_kind") == kind).select("original_id", "dense_index", "parts")
+        part = F.col(kind) + F.pmod(F.hash("user_id", "article_id"), "parts")
+        ratings = lookup(ratings, indices.toDF(f"{kind}_id", kind, "parts"), [f"{kind}_id"])
+        ratings = ratings.withColumn(kind, part).drop("parts")
 
-    # Enough blocks to fit each in memory and, unless the log is tiny, to keep all cores busy.
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(size / 100_000))
-    blocks = min(max(busy, math.ceil(size / RATINGS_PER_BLOCK)), MAX_BLOCKS)
     model = ALS(
         rank=FACTORS,
         maxIter=ITERATIONS,
@@ -118,14 +122,23 @@ def fit_factors(behaviour: DataFrame, index: DataFrame | None = None) -> Factors
     learned = model.userFactors.withColumn("id_kind", F.lit("user")).unionByName(
         model.itemFactors.withColumn("id_kind", F.lit("article"))
     )
-    factors = materialize(
-        learned.withColumnRenamed("id", "dense_index")
-        .join(index, ["id_kind", "dense_index"])
-        .select("id_kind", F.col("original_id").alias("id"), F.col("features").cast("array<double>").alias("vector"))
-    )
+    owners = parted.withColumn("id", F.explode(F.expr("sequence(dense_index, dense_index + parts - 1)")))
+    factors = learned.join(owners, ["id_kind", "id"]).selectExpr("id_kind", "original_id", "features::array<double>")
+    factors = factors.toDF("id_kind", "id", "vector")
+    if most > part_ratings:
+        factors = mean_vectors(factors, ["id_kind", "id"], "vector", FACTORS).drop("members").toDF(*factors.columns)
+    factors = materialize(factors)
     return Factors(*(factors.where(F.col("id_kind") == kind).drop("id_kind") for kind in ("user", "article")))
 
 
+def _in_parts(index: DataFrame, part_ratings: int) -> DataFrame:
+    """The index with the number of `parts`. Those of a hot id follow each other from a negative index on."""
+    parted = index.withColumn("parts", F.ceil(F.col("pairs") / part_ratings).cast("int"))
+    # This window sees at most one row per `part_ratings` ratings.
+    so_far = F.sum("parts").over(Window.partitionBy("id_kind").orderBy("dense_index")).cast("int")
+    return parted.where("parts = 1").unionByName(parted.where("parts > 1").withColumn("dense_index", -so_far))
+
+
 def _best_of_shards(users: DataFrame, articles: DataFrame, count: int, shard_rows: int) -> DataFrame:
     """Per user and shard, the ranked `count` best articles among those that beat the user's mark."""
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from feedloom.functions.times import last_full_hour, to_stamp
 from feedloom.operators.articles import tokenize
+from feedloom.operators.collaborative import BLOCKS
 from feedloom.plans import articles, recall, similarity, users
+from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
 from feedloom.sources.scratch import scratch_scope
-from feedloom.sources.warehouse import Warehouse
+from feedloom.sources.warehouse import COMMITS_BEFORE_COMPACTING, Warehouse
 
 
 def run_cycle(
@@ -18,19 +20,22 @@ def run_cycle(
     warehouse: Warehouse,
     run_time: datetime,
     tokenizer: articles.Tokenizer = tokenize,
+    als_blocks: int = BLOCKS,
 ) -> list[str]:
     """Run the article, similarity, user and recall jobs, and return the names of those that ran.
 
     Each job reads what the earlier ones stored. Finished jobs are put on record under the run
     time and skipped on a restart; a job that was cut short is safe to repeat. The user job takes
-    the day of the last full hour, and the end of that hour as its as-of time.
+    the day of the last full hour, and the end of that hour as its as-of time. Last, the stores
+    that the streams read in every batch are compacted if their commits have piled up.
     """
     start, end = last_full_hour(run_time)
+    catalogue = inputs.read("news_article_basic")
     jobs = {
         "articles": lambda: articles.update_last_hour(inputs, warehouse, run_time, tokenizer),
         "similar": lambda: similarity.update_last_hour(word_vectors, warehouse, run_time),
         "users": lambda: users.update_profiles(inputs.read("user_profile"), warehouse, start.date(), end),
-        "recall": lambda: recall.update_recall(inputs.read("news_article_basic"), warehouse, run_time),
+        "recall": lambda: recall.update_recall(catalogue, warehouse, run_time, blocks=als_blocks),
     }
     ran = []
     for name, job in jobs.items():
@@ -40,4 +45,6 @@ def run_cycle(
                 job()
             warehouse.mark_finished(record)
             ran.append(name)
+    for spec in (tables.LIST_STORE, tables.ARTICLE_SIMILAR):
+        warehouse[spec].compact(COMMITS_BEFORE_COMPACTING)
     return ran

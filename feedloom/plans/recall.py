@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.times import time_literal, to_stamp
 from feedloom.operators import lists, recall
-from feedloom.operators.collaborative import CANDIDATES_PER_USER, fit_factors, index_ids
+from feedloom.operators.collaborative import BLOCKS, CANDIDATES_PER_USER, fit_factors, index_ids
 from feedloom.operators.metrics import click_metrics
 from feedloom.session import local_rows
 from feedloom.sources import tables
@@ -31,14 +31,18 @@ def store_candidates(candidates: DataFrame, kind: str, stamp: int, warehouse: Wa
 
 
 def update_als_recall(
-    articles: DataFrame, warehouse: Warehouse, run_time: datetime, count: int = CANDIDATES_PER_USER
+    articles: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    count: int = CANDIDATES_PER_USER,
+    blocks: int = BLOCKS,
 ) -> DataFrame:
     """Recall each user's best articles by collaborative filtering. Returns the scored candidates."""
     stamp = to_stamp(run_time)
     label, scored = f"als-{stamp}", warehouse[tables.ALS_CANDIDATES]
     if not scored.has(label):
         behaviour = warehouse[tables.BEHAVIOUR].read()
-        best = fit_factors(behaviour, save_id_index(behaviour, warehouse)).best_articles(count)
+        best = fit_factors(behaviour, save_id_index(behaviour, warehouse), blocks).best_articles(count)
         filed = recall.in_article_channel(best, articles)
         scored.replace(recall.not_recalled_before(filed, warehouse[tables.LIST_STORE].read()), label)
     store_candidates(scored.read(), lists.ALS, stamp, warehouse, label)
@@ -54,22 +58,26 @@ def update_content_recall(warehouse: Warehouse, run_time: datetime) -> DataFrame
 
 
 def update_recall(
-    articles: DataFrame, warehouse: Warehouse, run_time: datetime, count: int = CANDIDATES_PER_USER
+    articles: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    count: int = CANDIDATES_PER_USER,
+    blocks: int = BLOCKS,
 ) -> DataFrame:
     """Collaborative recall, then content recall against the history that it has extended."""
-    collaborative = update_als_recall(articles, warehouse, run_time, count)
+    collaborative = update_als_recall(articles, warehouse, run_time, count, blocks)
     by_content = lists.listed_articles(update_content_recall(warehouse, run_time), lists.CONTENT)
     return collaborative.select(*recall.CANDIDATE, F.lit(lists.ALS).alias("list_kind"), "score").unionByName(
         by_content.drop("version_ts"), allowMissingColumns=True
     )
 
 
-def evaluate_als(warehouse: Warehouse, held_out_from: datetime) -> DataFrame:
+def evaluate_als(warehouse: Warehouse, held_out_from: datetime, blocks: int = BLOCKS) -> DataFrame:
     """Fit on earlier behaviour and score the later. Stores the AUC and returns the scored rows."""
     behaviour = warehouse[tables.BEHAVIOUR].read()
     is_earlier = F.col("action_time") < time_literal(held_out_from)
     later = behaviour.where(~is_earlier).select("user_id", "article_id", F.col("clicked").cast("int").alias("label"))
-    predicted = materialize(fit_factors(behaviour.where(is_earlier)).predict(later))
+    predicted = materialize(fit_factors(behaviour.where(is_earlier), blocks=blocks).predict(later))
     scored = predicted.where(F.col("score").isNotNull())
 
     quality = click_metrics(scored.withColumnRenamed("score", "margin"), []).first()

@@ -14,24 +14,26 @@ from feedloom.operators.online_model import OnlineModel
 from feedloom.operators.skew import lookup
 from feedloom.session import local_rows
 from feedloom.sources import tables
-from feedloom.sources.models import load_model, model_row
 from feedloom.sources.scratch import materialize
-from feedloom.sources.warehouse import Table, Warehouse
+from feedloom.sources.warehouse import COMMITS_BEFORE_COMPACTING, Table, Warehouse
 from feedloom.streaming.runner import BATCH_SECONDS, start_stream
 
 
 def train_online(samples: DataFrame, warehouse: Warehouse, interval: int | None = BATCH_SECONDS) -> StreamingQuery:
     """Save a model per day of samples, and predict each sample with the model from before its day.
 
-    A day is learned from once, when its first samples arrive, so deliver each day in one piece.
-    Samples that come after their day was learned are still predicted.
+    Every sample is learned from exactly once. A day that arrives in several batches gives the same
+    model as in one, and a late sample is added to the model of its day and to those of all later days.
     """
     models = warehouse[tables.ONLINE_MODELS]
 
     def learn_and_predict(batch: DataFrame, label: str) -> None:
         days = _distinct_days(batch, "sample_day")
-        learned = _learn_new_days(batch, days, models)
-        warehouse[tables.ONLINE_PREDICTIONS].append(_predict(batch, days, learned, models), label)
+        learned = _distinct_days(models.read(), "learned_day")
+        if days and not models.has(label):
+            models.append(_updated_models(batch, days, learned, models), label)
+        warehouse[tables.ONLINE_PREDICTIONS].append(_predict(batch, days, learned | days, models), label)
+        models.compact(COMMITS_BEFORE_COMPACTING)
 
     return start_stream("online_training", samples, learn_and_predict, warehouse, interval, by=["sample_day"])
 
@@ -45,21 +47,24 @@ def _last_before(day: date, days: Iterable[date]) -> date | None:
     return max((earlier for earlier in days if earlier < day), default=None)
 
 
-def _learn_new_days(batch: DataFrame, days: set[date], models: Table) -> set[date]:
-    """Save a model for each new day, reading only that day's folder. Returns all days learned.
+def _updated_models(batch: DataFrame, days: set[date], learned: set[date], models: Table) -> DataFrame:
+    """The models of the batch's first day and all later ones. Each day reads only its own folder of the batch.
 
-    Each model builds on that of the day before it rather than on the one saved last, so a sample
-    from a clock that runs ahead leaks into no earlier day.
+    A day's samples are weighed at the model of the day before it rather than at the one saved last,
+    so a sample from a clock that runs ahead leaks into no earlier day.
     """
-    learned = _distinct_days(models.read(), "learned_day")
-    model, model_day = OnlineModel.untrained(), None
-    for day in sorted(days - learned):
-        if (previous := _last_before(day, learned)) != model_day:
-            model = load_model(models.read().where(F.col("learned_day") == day_literal(previous)), OnlineModel)
-        model, model_day = model.learn(batch.where(F.col("sample_day") == day_literal(day))), day
-        models.append(model_row(models, model, learned_day=day), f"day-{day}")
-        learned.add(day)
-    return learned
+    previous = _last_before(min(days), learned)
+    rows = models.read().where(F.col("learned_day") >= day_literal(previous or min(days))).toArrow().to_pylist()
+    saved = {row.pop("learned_day"): OnlineModel(**row) for row in rows}
+    before_batch = current = saved.pop(previous, OnlineModel.untrained())
+    evidence, updated = 0, []
+    for day in sorted(days | saved.keys()):
+        if day in days:
+            evidence = evidence + current.evidence(batch.where(F.col("sample_day") == day_literal(day)))
+        before_batch = saved.get(day, before_batch)
+        current = before_batch.learn(evidence)
+        updated.append({**vars(current), "learned_day": day})
+    return local_rows(models.spark, updated, models.spec.schema)
 
 
 def _predict(batch: DataFrame, days: set[date], learned: set[date], models: Table) -> DataFrame:

@@ -1,13 +1,15 @@
 """The learners against independent solvers, brute force and held-out samples."""
 
 from datetime import date
+from itertools import product
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from feedloom.operators import wide_deep
+from feedloom.operators import click_model, wide_deep
 from feedloom.operators.click_model import LinearModel, checked_label, fit_linear
 from feedloom.operators.collaborative import Factors, fit_factors
 from feedloom.operators.metrics import click_metrics
@@ -65,6 +67,23 @@ def test_malformed_samples_fail_the_training_and_the_scoring(spark, features, la
         rows(samples, checked_label(), LinearModel.on_all_features().margin())
 
 
+def test_a_fit_that_does_not_converge_says_so(linear_samples, monkeypatch):
+    monkeypatch.setattr(click_model, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="converged"):
+        training.FULL.fit(linear_samples)
+
+
+def test_the_deep_model_has_its_full_size_and_is_the_same_on_any_number_of_cores(spark):
+    random, fitted = np.random.default_rng(5), []
+    channels, means = random.integers(0, 30, 1500), random.normal(size=(1500, 3))
+    samples = compact_frame(spark, channels, means, random.random(1500) < 0.3)
+    for cores in (1, 8):
+        with mock.patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+            fitted.append(wide_deep.fit_wide_deep(samples.repartition(cores), epochs=2))
+    assert fitted[0].hidden_units == [1024, 512, 256]
+    np.testing.assert_allclose(fitted[0].parameters, fitted[1].parameters, atol=1e-7)
+
+
 def test_the_deep_model_learns_an_interaction_that_the_linear_one_cannot(spark, warehouse):
     random = np.random.default_rng(6)
     channels, means = random.integers(0, 30, 8000), random.normal(0, 1, (8000, 3))
@@ -129,6 +148,15 @@ def test_factors_keep_ids_beyond_32_bits_and_allow_an_empty_log(spark):
     assert rows(fit_factors(behaviour.limit(0)).best_articles()) == []
 
 
+def test_hot_users_and_articles_that_are_fitted_in_parts_predict_as_well(spark):
+    pairs = [pair for pair in product(range(90), repeat=2) if min(pair) < 2 or sum(pair) % 7 == 0]
+    clicks = [(user, article, user % 2 == article % 2) for user, article in pairs]
+    behaviour = frame(spark, clicks, "user_id bigint, article_id bigint, clicked boolean")
+    factors = fit_factors(behaviour, part_ratings=30)
+    assert rows(factors.users, "id") == rows(factors.articles, "id") == [(n,) for n in range(90)]
+    assert rows(factors.predict(behaviour).where("(score > 0.5) != clicked")) == []
+
+
 def test_word_vectors_separate_topics_whatever_the_block_size(spark):
     random = np.random.default_rng(9)
     texts = [(1, [f"{'ab'[n % 2]}{word}" for word in random.integers(0, 8, 30)]) for n in range(40)]

@@ -8,11 +8,13 @@ import pytest
 
 from feedloom.operators import lists
 from feedloom.plans.stores import import_tables
+from feedloom.plans.training import load_ranker
 from feedloom.plans.users import rebuild_behaviour
 from feedloom.queries.streams import click_dedupe_stream
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
 from feedloom.sources.log import ActionLog
+from feedloom.sources.warehouse import Warehouse
 from feedloom.streaming import clicks, popularity
 from feedloom.streaming.recall import recall_online
 from feedloom.streaming.training import train_online
@@ -63,12 +65,17 @@ def test_streamed_behaviour_equals_merging_everything_at_once(spark, consume, ti
     rebuild_behaviour(Inputs(spark, tiny).read("user_action"), warehouse)
     merged = consume(clicks.upsert_behaviour, tables.BEHAVIOUR)
     assert_same_rows(merged.toArrow(), stated("behaviour_upsert_stream", tiny))
+    events = stated("typed_events", tiny).sort_by("message_id").to_pylist()
+    invalid = [event for event in events if None in (event["user_id"], event["action_time"], event["article_ids"])]
+    expected = [(event["message_id"],) for event in invalid if not event["in_log"]]
+    assert rows(warehouse[tables.REJECTED_EVENTS].read(), "message_id") == expected != []
 
 
 def test_online_recall_proposes_nothing_twice_and_keeps_its_history(spark, consume, tiny, warehouse):
     inputs = Inputs(spark, tiny)
     import_tables(inputs, warehouse, tables.LIST_STORE, tables.ARTICLE_SIMILAR)
-    added = consume(recall_online, tables.LIST_STORE).exceptAll(inputs.read("list_store"))
+    before = warehouse[tables.LIST_STORE].read()
+    added = consume(recall_online, tables.LIST_STORE).exceptAll(before)
     for kind in (lists.ONLINE, lists.RECALLED):
         recalled = lists.listed_articles(added, kind).select("user_id", "channel_id", "article_id")
         assert_same_rows(recalled.toArrow(), stated("online_recall_stream", tiny))
@@ -106,7 +113,7 @@ def test_a_stream_with_an_interval_picks_up_new_files(spark, warehouse, tmp_path
         running.stop()
 
 
-def test_online_training_predicts_before_it_learns_and_learns_a_day_once(spark, warehouse, tmp_path):
+def test_online_training_predicts_before_it_learns_even_from_a_clock_that_runs_ahead(spark, warehouse, tmp_path):
     def deliver(*days):
         samples = [(user, 1, date(2024, 1, day), label, False, np.ones(121)) for user, day, label in days]
         frame(spark, samples, tables.SAMPLES.schema).write.mode("append").parquet(f"{tmp_path}/samples")
@@ -121,4 +128,22 @@ def test_online_training_predicts_before_it_learns_and_learns_a_day_once(spark,
     predicted = rows(warehouse[tables.ONLINE_PREDICTIONS].read(), "user_id", "probability")
     first, second, also_second, late_first, late_second, third = (chance for _, chance in predicted[:6])
     assert first == late_first == 0.5
-    assert third < 0.5 < second == also_second == late_second
+    assert third < 0.5 < second == also_second
+    # By then the first day had one sample of either label.
+    assert late_second == pytest.approx(0.5)
+
+
+def test_a_day_in_three_batches_with_a_restart_gives_the_model_of_one_batch(spark, tmp_path):
+    features = np.random.default_rng(1).normal(size=(160, 121))
+    samples = [(n, 1, date(2024, 1, 1 + (n >= 60)), int(row[3] > 0.5), False, row) for n, row in enumerate(features)]
+
+    def deliver(name, batch):
+        frame(spark, batch, tables.SAMPLES.schema).write.mode("append").parquet(f"{tmp_path}/{name}-samples")
+        arriving = spark.readStream.schema(tables.SAMPLES.schema).parquet(f"{tmp_path}/{name}-samples")
+        train_online(arriving, Warehouse(spark, f"{tmp_path}/{name}"), None).awaitTermination()
+        return load_ranker(Warehouse(spark, f"{tmp_path}/{name}"), "online")
+
+    early = deliver("split", samples[:90])
+    with stop_at(tables.ONLINE_MODELS, after_writing=True):
+        deliver("split", samples[90:120])
+    assert deliver("split", samples[120:]).weights == pytest.approx(deliver("whole", samples).weights) != early.weights
