@@ -3,15 +3,17 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.times import HOUR, floor_to_hour, hour_start, last_full_hour, time_literal
-from feedloom.operators.articles import PUBLISHED, merge_articles, reviewed_between, tokenize
+from feedloom.functions.times import floor_to_hour, last_full_hour
+from feedloom.operators import segmentation
+from feedloom.operators.articles import PUBLISHED, merge_articles, tokenize, with_passages
 from feedloom.operators.profiles import build_profiles, keyword_weights
 from feedloom.operators.skew import lookup
 from feedloom.operators.textrank import textrank_keywords
 from feedloom.operators.tfidf import fit_vocabulary, tfidf_keywords, with_word_index
+from feedloom.plans.hours import hours_between, unfinished_hours, with_hour
 from feedloom.session import concurrently
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
@@ -33,6 +35,17 @@ def published_articles(inputs: Inputs, among: DataFrame | None = None) -> DataFr
     return merged
 
 
+def segmenter(inputs: Inputs, keep_unknown: bool = True) -> Tokenizer:
+    """A tokenizer for Han text, by the source tables of the dictionary, the user dictionary and the stop words.
+
+    It reads each article's Han passage after its body.
+    """
+    general, own = (segmentation.dictionary_entries(inputs.read(f"{kind}_dictionary")) for kind in ("segment", "user"))
+    dictionary = materialize(segmentation.with_user_terms(general, own))
+    stop_words, passages = segmentation.stop_word_list(inputs.read("stop_words")), inputs.read("news_article_passage")
+    return lambda texts: segmentation.segment(with_passages(texts, passages), dictionary, stop_words, keep_unknown)
+
+
 def refit_vocabulary(tokens: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit and save the vocabulary that later jobs score with, and return the saved copy."""
     return save_vocabulary(with_word_index(fit_vocabulary(tokens)), warehouse)
@@ -64,7 +77,7 @@ def rebuild_profiles(articles: DataFrame, warehouse: Warehouse, tokenizer: Token
 def update_last_hour(inputs: Inputs, warehouse: Warehouse, run_time: datetime, tokenizer: Tokenizer = tokenize) -> None:
     """Profile the articles of the last full hour. Writes nothing if it has none or is finished."""
     start, end = last_full_hour(run_time)
-    hours = _unfinished_hours(warehouse, start, end)
+    hours = unfinished_hours(warehouse[tables.FINISHED_HOURS], start, end)
     if _add_profiles(inputs, _reviewed_in(inputs, hours, start, end), warehouse, tokenizer):
         warehouse[tables.FINISHED_HOURS].append(hours)
 
@@ -77,18 +90,18 @@ def catch_up(
     The hours share one vocabulary, so they are done in one pass however long the outage was.
     """
     start, end = floor_to_hour(since), floor_to_hour(run_time)
-    hours = _unfinished_hours(warehouse, start, end)
+    hours = unfinished_hours(warehouse[tables.FINISHED_HOURS], start, end)
     _add_profiles(inputs, _reviewed_in(inputs, hours, start, end), warehouse, tokenizer)
     warehouse[tables.FINISHED_HOURS].append(hours)
 
     profiled = warehouse[tables.ARTICLE_PROFILE].read().select("article_id", F.lit(True).alias("profiled"))
     counts = (
-        reviewed_between(warehouse[tables.ARTICLE_DATA].read(), start, end)
+        with_hour(warehouse[tables.ARTICLE_DATA].read(), start, end)
         .join(profiled, "article_id", "left")
-        .groupBy(hour_start(F.col("review_time")).alias("hour_start"))
+        .groupBy("hour_start")
         .agg(F.count("*").alias("articles"), F.count("profiled").alias("profiles"))
     )
-    return _hours(warehouse.spark, start, end).join(counts, "hour_start", "left").fillna(0)
+    return hours_between(warehouse.spark, start, end).join(counts, "hour_start", "left").fillna(0)
 
 
 def as_batch(articles: DataFrame) -> DataFrame | None:
@@ -117,7 +130,7 @@ def _add_profiles(inputs: Inputs, due: DataFrame | None, warehouse: Warehouse, t
         warehouse[spec].append_missing(rows, ids)
         return rows
 
-    tokens = tokenizer(articles)
+    tokens = materialize(tokenizer(articles))
     _, tfidf, textrank = concurrently(
         warehouse.spark,
         lambda: warehouse[tables.ARTICLE_DATA].append_missing(articles, ids),
@@ -125,6 +138,7 @@ def _add_profiles(inputs: Inputs, due: DataFrame | None, warehouse: Warehouse, t
         lambda: add(tables.TEXTRANK_KEYWORDS, textrank_keywords(tokens)),
     )
     warehouse[tables.ARTICLE_PROFILE].append_missing(build_profiles(keyword_weights(textrank, vocabulary), tfidf), ids)
+    return True
 
 
 def _saved_vocabulary(warehouse: Warehouse) -> DataFrame:
@@ -133,16 +147,6 @@ def _saved_vocabulary(warehouse: Warehouse) -> DataFrame:
     return warehouse[tables.VOCABULARY].read_for_lookup()
 
 
-def _hours(spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
-    offsets = spark.range(max((end - start) // HOUR, 0), numPartitions=1)
-    return offsets.select((time_literal(start) + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("hour_start"))
-
-
-def _unfinished_hours(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
-    return _hours(warehouse.spark, start, end).join(warehouse[tables.FINISHED_HOURS].read(), "hour_start", "left_anti")
-
-
 def _reviewed_in(inputs: Inputs, hours: DataFrame, start: datetime, end: datetime) -> DataFrame | None:
     published = inputs.read("news_article_basic").where(F.col("status") == PUBLISHED)
-    dated = reviewed_between(published, start, end).withColumn("hour_start", hour_start(F.col("review_time")))
-    return as_batch(lookup(dated, hours, ["hour_start"], "left_semi"))
+    return as_batch(lookup(with_hour(published, start, end), hours, ["hour_start"], "left_semi"))

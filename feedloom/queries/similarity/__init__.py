@@ -1,15 +1,18 @@
 """Queries on vectors: word models, article vectors and their neighbours."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.times import last_full_hour
 from feedloom.functions.vectors import is_vector
-from feedloom.operators import neighbours, similarity
+from feedloom.operators import neighbours, profiles, similarity
 from feedloom.operators.centroids import mean_vectors
 from feedloom.plans import articles as article_jobs
 from feedloom.plans import similarity as jobs
 from feedloom.plans.stores import import_tables
-from feedloom.queries.parameters import RUN_TIME
+from feedloom.queries.parameters import OUTAGE_END, OUTAGE_START, RUN_TIME
 from feedloom.queries.shared import corpus_profiles, store_earlier_articles, stored_tokens
 from feedloom.session import concurrently
 from feedloom.sources import tables
@@ -21,8 +24,22 @@ EMBEDDING_SIZE = 64
 
 
 def _store_vectors(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    profiles = corpus_profiles(stored_tokens(inputs))
-    return jobs.rebuild_vectors(profiles, inputs.read("word_vectors"), warehouse)
+    return jobs.rebuild_vectors(corpus_profiles(stored_tokens(inputs)), inputs.read("word_vectors"), warehouse)
+
+
+def _vectors(inputs: Inputs) -> DataFrame:
+    return materialize(profiles.article_vectors(corpus_profiles(stored_tokens(inputs)), inputs.read("word_vectors")))
+
+
+def _as_it_stood(inputs: Inputs, moment: datetime) -> Warehouse:
+    """A warehouse with the stored neighbours, and the articles and vectors from before a moment."""
+    warehouse = Warehouse.temporary(inputs.spark)
+    concurrently(
+        inputs.spark,
+        lambda: store_earlier_articles(inputs, warehouse, moment),
+        lambda: import_tables(inputs, warehouse, tables.ARTICLE_SIMILAR),
+    )
+    return warehouse
 
 
 def _embeddings(inputs: Inputs) -> DataFrame:
@@ -37,12 +54,12 @@ def article_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_pairs_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of close articles within a channel."""
-    return similarity.similar_pairs(article_vectors(spark, folder))
+    return similarity.similar_pairs(_vectors(Inputs(spark, folder)))
 
 
 def similar_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly all pairs of close articles, found by hashing."""
-    return similarity.likely_similar_pairs(article_vectors(spark, folder))
+    """Nearly all pairs of close articles, found in the few cells nearest to each."""
+    return similarity.likely_similar_pairs(_vectors(Inputs(spark, folder)))
 
 
 def similar_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,14 +75,18 @@ def similar_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_similar_update(spark: SparkSession, folder: str) -> DataFrame:
     """Give the last hour's articles vectors, and store their pairs with similar articles."""
-    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
-    concurrently(
-        spark,
-        lambda: store_earlier_articles(inputs, warehouse),
-        lambda: import_tables(inputs, warehouse, tables.ARTICLE_SIMILAR),
-    )
+    inputs = Inputs(spark, folder)
+    warehouse = _as_it_stood(inputs, last_full_hour(RUN_TIME)[0])
     article_jobs.update_last_hour(inputs, warehouse, RUN_TIME)
-    return jobs.update_last_hour(inputs.read("word_vectors"), warehouse, RUN_TIME)
+    return jobs.update_last_hour(inputs.read("word_vectors"), warehouse, RUN_TIME).drop("hour_start")
+
+
+def similar_hours_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """After a two-day outage, give the articles of every missed hour vectors, and store their similar pairs."""
+    inputs = Inputs(spark, folder)
+    warehouse = _as_it_stood(inputs, OUTAGE_START)
+    article_jobs.catch_up(inputs, warehouse, OUTAGE_START, OUTAGE_END)
+    return jobs.catch_up(inputs.read("word_vectors"), warehouse, OUTAGE_START, OUTAGE_END)
 
 
 def channel_word_vectors_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,12 +100,12 @@ def similar_articles_learned(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's ten nearest, by word vectors learned from the corpus itself."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
     tokens = stored_tokens(inputs)
-    profiles, word_vectors = concurrently(
+    profiled, word_vectors = concurrently(
         spark,
         lambda: materialize(corpus_profiles(tokens)),
         lambda: jobs.train_word_models(tokens, inputs.read("news_channel"), warehouse),
     )
-    jobs.rebuild_vectors(profiles, word_vectors, warehouse)
+    jobs.rebuild_vectors(profiled, word_vectors, warehouse)
     return jobs.rebuild_related_articles(warehouse)
 
 

@@ -1,6 +1,5 @@
 -- All pairs that the hourly similarity job looks for.
--- uses: vectors_after_last_hour
-SELECT one.article_id, other.article_id AS similar_id, channel_id,
-       round(list_distance(one.article_vector, other.article_vector), 4) AS distance
-FROM vectors_after_last_hour AS one JOIN vectors_after_last_hour AS other USING (channel_id)
-WHERE one.is_new AND one.article_id <> other.article_id AND list_distance(one.article_vector, other.article_vector) < 2
+-- uses: pairs_by_saved_vocabulary
+SELECT article_id, similar_id, channel_id, distance
+FROM pairs_by_saved_vocabulary
+WHERE saved_at = TIMESTAMP '2024-01-31 23:00:00' AND hour_start = saved_at

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from feedloom.functions.times import to_stamp
-from feedloom.operators import lists
+from feedloom.operators import lists, neighbours
 from feedloom.operators.articles import tokenize
 from feedloom.operators.behaviour import user_article_behaviour
 from feedloom.operators.recall import not_recalled_before
@@ -75,16 +75,41 @@ def test_catching_up_completes_a_half_written_hour_and_repeats_nothing(inputs, w
     assert files_in(warehouse) == finished
 
 
-def test_the_similarity_job_catches_up_on_several_hours_and_can_be_repeated(inputs, warehouse):
+def test_the_hourly_job_records_its_hour_and_then_skips_it(inputs, warehouse, monkeypatch):
+    vocabulary = articles.refit_vocabulary(tokenize(articles.published_articles(inputs)), warehouse)
+    assert rows(warehouse[tables.IDF_KEYWORDS].read()) == rows(vocabulary, "keyword", "idf", "word_index") != []
+    articles.update_last_hour(inputs, warehouse, RUN_TIME)
+    assert rows(warehouse[tables.FINISHED_HOURS].read()) == [(datetime(2024, 1, 31, 23),)]
+
+    finished = files_in(warehouse)
+    monkeypatch.setattr(articles, "published_articles", lambda *_: pytest.fail("the hour was read again"))
+    articles.update_last_hour(inputs, warehouse, RUN_TIME)
+    assert files_in(warehouse) == finished
+    assert rows(articles.catch_up(inputs, warehouse, datetime(2024, 1, 31, 23), RUN_TIME), "profiles") == [(2,)]
+
+
+def test_the_similarity_job_catches_up_across_stops_and_places_no_old_vector_again(inputs, warehouse, monkeypatch):
     store_earlier_articles(inputs, warehouse)
-    since, now = datetime(2024, 1, 31, 22), RUN_TIME + timedelta(hours=5)
+    since, now, placed, place = datetime(2024, 1, 31, 22), RUN_TIME + timedelta(hours=5), set(), neighbours.place
+    arguments = inputs.read("word_vectors"), warehouse, since, now
+
+    def recorded_place(vectors, *rest):
+        placed.update(rows(vectors, "id"))
+        return place(vectors, *rest)
+
+    monkeypatch.setattr(neighbours, "place", recorded_place)
+    assert rows(similarity.catch_up(*arguments)) == []
     articles.catch_up(inputs, warehouse, since, now)
-    assert rows(similarity.update_last_hour(inputs.read("word_vectors"), warehouse, now)) == []
+    for spec in (tables.ARTICLE_VECTOR, tables.HOURLY_PAIRS):
+        with stop_at(spec, after_writing=True):
+            similarity.catch_up(*arguments)
     for _ in range(2):
-        similarity.update_last_hour(inputs.read("word_vectors"), warehouse, now, since)
-        assert article_ids(warehouse, tables.ARTICLE_VECTOR) == [1, 2, 3, 4, 5]
-        pairs = rows(warehouse[tables.ARTICLE_SIMILAR].read(), "article_id", "similar_id")
-        assert pairs == [(3, 1), (3, 5), (4, 2), (5, 1), (5, 3)]
+        found = similarity.catch_up(*arguments)
+        for pairs in (found, warehouse[tables.ARTICLE_SIMILAR].read()):
+            assert rows(pairs, "article_id", "similar_id") == [(3, 1), (4, 2), (5, 1), (5, 3)]
+    assert article_ids(warehouse, tables.ARTICLE_VECTOR) == [1, 2, 3, 4, 5]
+    assert placed == {(3,), (4,), (5,)}
+    assert warehouse[tables.FINISHED_SIMILAR_HOURS].read().count() == 7
 
 
 def test_the_recall_evaluation_counts_the_rows_it_could_not_score(spark, warehouse):
@@ -118,10 +143,10 @@ def test_the_user_job_can_run_again_on_a_day_that_has_grown(spark, inputs, wareh
     assert verdicts == [("bad_article",), ("bad_user",), ("bad_user",)]
 
 
-def test_read_times_compare_as_numbers_unless_asked_otherwise(inputs):
-    for as_text, longest in ((False, 1001), (True, 9)):
-        merged = user_article_behaviour(inputs.read("user_action"), as_text)
-        assert rows(merged.where("article_id = 1"), "read_time") == [(longest,)]
+def test_read_times_compare_as_numbers_unless_asked_otherwise(spark):
+    log = frame(spark, [action("7", "read", "1", read_time=text) for text in ("0900", "80", "")], "user_action")
+    for as_text, longest in ((False, 900), (True, "80")):
+        assert rows(user_article_behaviour(log, as_text), "read_time") == [(longest,)]
 
 
 def test_content_recall_replaces_no_version_and_a_later_run_finds_nothing(inputs, warehouse):
@@ -132,9 +157,9 @@ def test_content_recall_replaces_no_version_and_a_later_run_finds_nothing(inputs
     assert rows(recall.update_content_recall(warehouse, RUN_TIME), "article_list") == [("[2, 51]",)]
     assert rows(recall.update_content_recall(warehouse, RUN_TIME + timedelta(hours=3))) == []
     assert rows(lists.of_kind(warehouse[tables.LIST_STORE].read(), "content", "history_recall")) == [
-        (7, 1, "content", STAMP, "[2, 51]"),
-        (7, 1, "history_recall", STAMP, "[50]"),
-        (7, 1, "history_recall", STAMP + 1, "[2, 51]"),
+        (7, 1, "content", STAMP, "[2, 51]", [-4, 2, 51]),
+        (7, 1, "history_recall", STAMP, "[50]", None),
+        (7, 1, "history_recall", STAMP + 1, "[2, 51]", [-4, 2, 51]),
     ]
 
 
