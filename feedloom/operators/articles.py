@@ -28,6 +28,12 @@ def merge_articles(basic: DataFrame, content: DataFrame, channels: DataFrame) ->
     )
 
 
+def with_passages(articles: DataFrame, passages: DataFrame) -> DataFrame:
+    """Merged articles whose `sentence` goes on with their Han passage, if they have one."""
+    joined = articles.join(passages, "article_id", "left")
+    return joined.withColumn("sentence", F.concat_ws(",", "sentence", "passage")).drop("passage")
+
+
 def reviewed_before(articles: DataFrame, end: datetime) -> DataFrame:
     """The articles reviewed before `end`. One without a review time is in no period."""
     return articles.where(F.col("review_time") < time_literal(end))

@@ -1,31 +1,63 @@
 """Dictionary segmentation of Han text, which is written without spaces.
 
-A dictionary is a table of (word, frequency, tag) of any size. Each distinct run of Han characters
-is joined with it on its substrings, and then cut along the most probable sequence of the words
+A dictionary is a table of (word, frequency, tag) of any size, with one row per word. Each distinct
+run of Han characters is joined with it, and then cut along the most probable sequence of the words
 that matched. A run is cut once, however many articles hold it.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.text import STOP_WORDS, is_word, strip_tags
+from feedloom.functions.text import STOP_WORDS, strip_tags
+from feedloom.functions.vectors import to_lists
 from feedloom.operators.skew import lookup
+from feedloom.session import shuffle_partitions
 from feedloom.sources.scratch import materialize
 
-# Part-of-speech tags that are kept: all that begin with "n" are nouns, and "x" is a dictionary term.
-NOUN_TAG = "n"
-TERM_TAG = "x"
+# Part-of-speech tags: all that begin with "n" are nouns, "x" is a dictionary term without another tag,
+# and "eng" a run of letters of another script. What no dictionary knows is taken for a name, or left out.
+NOUN_TAG, TERM_TAG, FOREIGN_TAG, NAME_TAG, UNKNOWN_TAG = "n", "x", "eng", "nz", "un"
+# The parts of speech that TextRank links.
+GRAPH_TAGS = ("n", "nr", "ns", "nt", "nw", "nz", "x", "c", "eng")
+# Stop words travel with the plan, so a list may not be longer than this.
+MAX_STOP_WORDS = 100_000
 
 _HAN_RUN = r"\p{IsHan}+"
 _OTHER_RUN = r"[\p{L}&&[^\p{IsHan}]]+"
 
 
-def mine_dictionary(articles: DataFrame, longest: int = 4, min_articles: int = 2) -> DataFrame:
-    """Terms for corpora that have no dictionary: short Han runs that stand alone in several articles."""
+def _trimmed(name: str) -> Column:
+    return F.nullif(F.regexp_replace(name, r"^[\s\p{Z}]++|[\s\p{Z}]++$", ""), F.lit("")).alias(name)
+
+
+def dictionary_entries(lines: DataFrame) -> DataFrame:
+    """One row per word from the lines of a dictionary file, numbered by `entry_id`; a word's last line counts.
+
+    Words and tags are trimmed and tags lower-cased. Blank tags and frequencies below 1 become null.
+    """
+    frequency = F.when(F.col("frequency") > 0, F.col("frequency")).alias("frequency")
+    entry = F.struct(frequency, F.lower(_trimmed("tag")).alias("tag"))
+    last = lines.groupBy(_trimmed("word")).agg(F.max_by(entry, "entry_id").alias("entry"))
+    return last.where(F.col("word").isNotNull()).select("word", "entry.*")
+
+
+def stop_word_list(lines: DataFrame) -> list[str]:
+    """The distinct `word`s of a table, trimmed and in lower case."""
+    words = lines.select(F.lower(_trimmed("word"))).dropna().distinct().limit(MAX_STOP_WORDS + 1).collect()
+    if len(words) > MAX_STOP_WORDS:
+        raise ValueError(f"there may be at most {MAX_STOP_WORDS} stop words")
+    return sorted(word for (word,) in words)
+
+
+def mine_dictionary(articles: DataFrame, longest: int, min_articles: int = 2) -> DataFrame:
+    """Terms for corpora without a dictionary: Han runs of up to `longest` that stand alone in several articles."""
     runs = F.array_distinct(F.regexp_extract_all(strip_tags(F.col("sentence")), F.lit(_HAN_RUN), 0))
     return (
         articles.select(F.explode(runs).alias("word"))
@@ -37,84 +69,139 @@ def mine_dictionary(articles: DataFrame, longest: int = 4, min_articles: int = 2
 
 
 def with_user_terms(dictionary: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add a user dictionary of `word`s. They count as the most frequent words, so they stay whole."""
+    """A dictionary in which the site's own terms take precedence.
+
+    A term without a frequency counts as the most frequent word, so it stays whole. One without a tag
+    keeps that of the general dictionary, if it has one there.
+    """
     most = dictionary.agg(F.max("frequency")).first()[0] or 1
-    added = terms.select("word", F.lit(most).alias("frequency"), F.lit(TERM_TAG).alias("tag")).distinct()
-    return dictionary.join(added, "word", "left_anti").unionByName(added)
+    own = terms.select("word", F.coalesce("frequency", F.lit(most)), "tag").toDF("word", "own_frequency", "own_tag")
+    merged = (F.coalesce(f"own_{name}", name).alias(name) for name in ("frequency", "tag"))
+    return dictionary.join(own, "word", "full").select("word", *merged)
 
 
-def segment(articles: DataFrame, dictionary: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
-    """Per article `tokens`, as from `articles.tokenize` but with Han runs cut into words.
+def tagged_pieces(articles: DataFrame, dictionary: DataFrame, keep_unknown: bool = True) -> DataFrame:
+    """Per article its `pieces` in order, each a word and a tag: cut Han runs, and runs of other letters.
 
-    Nouns, dictionary terms and words of other scripts are kept. So are stretches that the
-    dictionary doesn't know, which are mostly names. The dictionary has one row per word.
+    A stretch that the dictionary doesn't know is one piece, and with `keep_unknown` it is tagged as a name.
     """
     all_runs = F.regexp_extract_all(strip_tags(F.col("sentence")), F.lit(f"{_HAN_RUN}|{_OTHER_RUN}"), 0)
     runs = materialize(articles.select("article_id", "channel_id", F.posexplode_outer(all_runs).alias("place", "run")))
-    cuts = _cut_runs(runs.select("run").where(F.col("run").rlike(_HAN_RUN)).distinct(), dictionary)
+    han = runs.select("run").where(F.col("run").rlike(_HAN_RUN)).distinct()
+    cuts = _cut_runs(han, dictionary, NAME_TAG if keep_unknown else UNKNOWN_TAG)
 
-    pieces = F.transform(F.coalesce("pieces", F.array("run")), lambda piece: F.when(is_word(piece, stop_words), piece))
-    placed = F.when(F.col("run").isNotNull(), F.struct("place", pieces.alias("pieces")))
+    foreign = F.array(F.struct(F.col("run").alias("word"), F.lit(FOREIGN_TAG).alias("tag")))
+    placed = F.when(F.col("run").isNotNull(), F.struct("place", F.coalesce("pieces", foreign).alias("pieces")))
     return (
         lookup(runs, cuts, ["run"], "left")
         .groupBy("article_id", "channel_id")
-        .agg(F.flatten(F.sort_array(F.collect_list(placed))["pieces"]).alias("tokens"))
+        .agg(F.flatten(F.sort_array(F.collect_list(placed))["pieces"]).alias("pieces"))
     )
 
 
-def _cut_runs(runs: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The `pieces` of each run that holds a dictionary word, with null for unwanted parts of speech."""
+def segment(
+    articles: DataFrame, dictionary: DataFrame, stop_words: Sequence[str] = STOP_WORDS, keep_unknown: bool = True
+) -> DataFrame:
+    """Per article `tokens` and `graph_tokens`: one place per piece, which is null unless the piece is kept.
+
+    Tokens are the nouns, dictionary terms and foreign words; graph tokens, for TextRank, are those of
+    `GRAPH_TAGS`. Neither takes stop words, single characters, or foreign words of two.
+    """
+
+    def kept(piece: Column, wanted: Column) -> Column:
+        long_enough = F.char_length(piece["word"]) >= F.when(piece["tag"] == FOREIGN_TAG, 3).otherwise(2)
+        return F.when(wanted & long_enough & ~F.lower(piece["word"]).isin(*stop_words), piece["word"])
+
+    def token(piece: Column) -> Column:
+        return kept(piece, piece["tag"].startswith(NOUN_TAG) | piece["tag"].isin(TERM_TAG, FOREIGN_TAG))
+
+    return tagged_pieces(articles, dictionary, keep_unknown).select(
+        "article_id",
+        "channel_id",
+        F.transform("pieces", token).alias("tokens"),
+        F.transform("pieces", lambda piece: kept(piece, piece["tag"].isin(*GRAPH_TAGS))).alias("graph_tokens"),
+    )
+
+
+def _cut_runs(runs: DataFrame, dictionary: DataFrame, unknown_tag: str) -> DataFrame:
+    """The `pieces` of each distinct run."""
     usable = dictionary.where((F.col("frequency") > 0) & (F.char_length("word") > 0))
-    total, longest = usable.agg(F.sum("frequency"), F.max(F.char_length("word"))).first()
+    total, longest = usable.agg(F.sum(F.col("frequency").cast("double")), F.max(F.char_length("word"))).first()
     total, longest = total or 1, longest or 1
     entries = usable.select(
+        F.left("word", F.lit(2)).alias("head"),
         "word",
+        F.char_length("word").alias("length"),
         F.log(total / F.col("frequency")).alias("cost"),
-        (F.col("tag").startswith(NOUN_TAG) | (F.col("tag") == TERM_TAG)).alias("wanted"),
+        F.coalesce("tag", F.lit(TERM_TAG)).alias("tag"),
     )
 
-    # A digest stands in for the run, which would otherwise travel with each of its substrings.
+    # A digest stands in for the run, which would otherwise travel with each of its characters. Runs are
+    # small to shuffle and multiply afterwards, so their partitions must not be coalesced.
     keyed = runs.withColumn("digest", F.unhex(F.sha2("run", 256)))
-    letters = F.col("letters")
+    keyed, letters = keyed.repartition(shuffle_partitions(runs.sparkSession), "digest"), F.col("letters")
     windows = F.transform(letters, lambda _, start: F.array_join(F.slice(letters, start + 1, longest), ""))
-    substrings = (
+    heads = F.array_distinct(F.array(F.left("window", F.lit(1)), F.left("window", F.lit(2))))
+    places = (
         keyed.select("digest", F.regexp_extract_all("run", F.lit("."), 0).alias("letters"))
         .select("digest", F.posexplode(windows).alias("start", "window"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.char_length("window"))))
-        .select("digest", "start", "length", F.left("window", "length").alias("word"))
+        .withColumn("head", F.explode(heads))
     )
-    matches = lookup(substrings, entries, ["word"]).groupBy("digest").agg(
-        F.sort_array(F.collect_list(F.struct("start", "length", "cost", "wanted"))).alias("matches")
+    matches = (
+        lookup(places, entries, ["head"])
+        .where(F.col("window").startswith(F.col("word")))
+        .groupBy("digest")
+        .agg(F.collect_list(F.struct("start", "length", "cost", "tag")).alias("matches"))
     )
 
-    unknown_cost = math.log(2 * total)
-
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<word string, tag string>>")
     def cut(run: pa.Array, found: pa.Array) -> pa.Array:
-        rows = zip(run.to_pylist(), found.to_pylist(), strict=True)
-        return pa.array([_cheapest_cut(*row, unknown_cost) for row in rows], pa.list_(pa.string()))
-
-    return keyed.join(matches, "digest").select("run", cut("run", "matches").alias("pieces"))
-
-
-def _cheapest_cut(run: str, matches: list[dict], unknown_cost: float) -> list[str | None]:
-    """The shortest path through a run, by dictionary words or by single unknown characters."""
-    cost_from = [0.0] * (len(run) + 1)
-    chosen: dict[int, dict] = {}
-    for start in reversed(range(len(run))):
-        cost_from[start] = unknown_cost + cost_from[start + 1]
-        while matches and matches[-1]["start"] == start:
-            match = matches.pop()
-            cost = match["cost"] + cost_from[start + match["length"]]
-            if cost < cost_from[start]:
-                cost_from[start], chosen[start] = cost, match
-
-    pieces, start = [], 0
-    while start < len(run):
-        if start in chosen:
-            end, wanted = start + chosen[start]["length"], chosen[start]["wanted"]
-        else:
-            end, wanted = next((i for i in range(start, len(run)) if i in chosen), len(run)), True
-        pieces.append(run[start:end] if wanted else None)
-        start = end
-    return pieces
+        return _pieces(run, found, math.log(2 * total), unknown_tag)
+
+    return keyed.join(matches, "digest", "left").select("run", cut("run", "matches").alias("pieces"))
+
+
+def _pieces(runs: pa.Array, matches: pa.ListArray, unknown_cost: float, unknown_tag: str) -> pa.ListArray:
+    """Cut a batch of runs, laid end to end, into dictionary words and stretches of unknown characters."""
+    bounds = np.cumulative_sum(pc.utf8_length(runs).to_numpy(), include_initial=True)
+    size, found = bounds[-1], matches.flatten()
+    origins = np.repeat(bounds[:-1], matches.value_lengths().fill_null(0))
+    starts = np.append(np.arange(size), origins + found.field("start").to_numpy())
+    ends = starts + np.append(np.ones(size, int), found.field("length"))
+    steps = _cheapest_path(starts, ends, np.append(np.full(size, unknown_cost), found.field("cost")))
+
+    known = steps >= size
+    steps = steps[known | np.append(True, known[:-1]) | np.isin(starts[steps], bounds)]
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(runs)], runs), "")[0].as_buffer()
+    character_bytes = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 != 2)
+    offsets = np.append(character_bytes[starts[steps]], len(text)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(steps), pa.py_buffer(offsets), text)
+    tags = pa.concat_arrays([pa.array([unknown_tag]), found.field("tag")]).take(np.maximum(steps - size + 1, 0))
+    pieces = pa.StructArray.from_arrays([words, tags], ["word", "tag"])
+    return to_lists(pieces, np.diff(np.searchsorted(starts[steps], bounds)))
+
+
+def _cheapest_path(starts: np.ndarray, ends: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The steps of the cheapest way through all positions, in order. Of equal ways, the longer step wins.
+
+    Every way passes the positions that no step jumps over, so the stretches between them are solved in step.
+    """
+    size = ends.max()
+    jumping = np.cumsum(np.bincount(starts + 1, minlength=size + 1) - np.bincount(ends, minlength=size + 1))
+    gates = np.flatnonzero(jumping == 0)
+    to_go = gates[np.searchsorted(gates, starts, "right")] - starts
+    order = np.argsort(to_go, kind="stable")
+    cost_from, best = np.zeros(size + 1), np.zeros(size, np.int64)
+    for first, last in pairwise(np.searchsorted(to_go[order], np.arange(1, to_go.max() + 2))):
+        steps = order[first:last]
+        totals = costs[steps] + np.where(jumping[ends[steps]] > 0, cost_from[ends[steps]], 0)
+        ranked = np.lexsort((-ends[steps], totals, starts[steps]))
+        at, winners = np.unique(starts[steps[ranked]], return_index=True)
+        cost_from[at], best[at] = totals[ranked[winners]], steps[ranked[winners]]
+
+    visited, at = np.zeros(size, bool), gates[:-1]
+    while len(at):
+        visited[at] = True
+        at = ends[best[at]]
+        at = at[jumping[at] > 0]
+    return best[visited]

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.tfidf import KEYWORDS_PER_ARTICLE
@@ -38,7 +38,7 @@ def textrank_edges(tokens: DataFrame, span: int = SPAN) -> DataFrame:
         F.struct(F.col("later").alias("from_word"), F.col("earlier").alias("to_word")),
     )
     return (
-        nearby_pairs(tokens.select("article_id", "tokens"), "tokens", span - 1)
+        nearby_pairs(tokens.select("article_id", _linked_tokens(tokens)), "tokens", span - 1)
         .select("article_id", F.inline(both_ways))
         .groupBy("article_id", "from_word", "to_word")
         .agg(F.count("*").alias("weight"))
@@ -69,11 +69,16 @@ def textrank_keywords(
                 }
             )
 
-    return tokens.select("article_id", "channel_id", "tokens").mapInArrow(
+    return tokens.select("article_id", "channel_id", _linked_tokens(tokens)).mapInArrow(
         rank_batches, "article_id bigint, keyword string, channel_id bigint, rank int, textrank double"
     )
 
 
+def _linked_tokens(tokens: DataFrame) -> Column:
+    """The `graph_tokens` of a tokenizer that has its own rule for them, or else the `tokens`."""
+    return F.col("graph_tokens" if "graph_tokens" in tokens.columns else "tokens").alias("tokens")
+
+
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut between articles."""
     for batch in batches:

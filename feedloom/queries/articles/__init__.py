@@ -1,17 +1,15 @@
 """Queries on article texts: words, keywords and profiles."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedloom.functions.times import last_full_hour
-from feedloom.operators import profiles, segmentation, textrank, tfidf
+from feedloom.operators import profiles, textrank, tfidf
 from feedloom.operators.articles import reviewed_before, tokenize, words_of
 from feedloom.plans import articles as jobs
 from feedloom.queries.parameters import OUTAGE_END, OUTAGE_START, RUN_TIME
 from feedloom.queries.shared import stored_tokens
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
-from feedloom.sources.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
 
 
@@ -31,12 +29,9 @@ def article_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def article_words_segmented(spark: SparkSession, folder: str) -> DataFrame:
-    """Each article's words with Han text segmented, by terms mined from the corpus and channel names."""
+    """The nouns, foreign words and dictionary terms of each article and its Han passage."""
     inputs = Inputs(spark, folder)
-    articles = jobs.published_articles(inputs)
-    channel_names = inputs.read("news_channel").select(F.col("channel_name").alias("word"))
-    dictionary = segmentation.with_user_terms(materialize(segmentation.mine_dictionary(articles)), channel_names)
-    return words_of(segmentation.segment(articles, dictionary))
+    return words_of(jobs.segmenter(inputs)(jobs.published_articles(inputs)))
 
 
 def vocabulary_idf(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +82,13 @@ def full_article_profile_build(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profiles_as_lists(stored)
 
 
+def segmented_profile_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all article tables from text that is segmented by the dictionaries, and return the stored profiles."""
+    inputs = Inputs(spark, folder)
+    stored = jobs.rebuild_profiles(jobs.published_articles(inputs), Warehouse.temporary(spark), jobs.segmenter(inputs))
+    return profiles.profiles_as_lists(stored)
+
+
 def hourly_article_update(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the last hour's articles with a vocabulary that was saved before that hour."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)

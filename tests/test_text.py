@@ -8,10 +8,10 @@ import pytest
 
 from feedloom.operators import profiles, segmentation, textrank, tfidf
 from feedloom.operators.articles import merge_articles, tokenize, words_of
-from feedloom.queries.articles import article_words_segmented
+from feedloom.queries.articles import article_words_segmented, segmented_profile_build
 from feedloom.sources import tables
-from tests.compare import stated
-from tests.support import frame, rows
+from tests.compare import connect, stated
+from tests.support import frame, make_inputs, rows
 
 DICTIONARY = "word string, frequency bigint, tag string"
 
@@ -140,7 +140,7 @@ def test_segmentation_takes_the_likeliest_cut_and_keeps_nouns_terms_and_unknown_
 
 def test_a_user_term_stays_whole(spark):
     dictionary = frame(spark, [("机器", 50, "n"), ("学习", 50, "v")], DICTIONARY)
-    extended = segmentation.with_user_terms(dictionary, frame(spark, [("机器学习",)], "word string"))
+    extended = segmentation.with_user_terms(dictionary, frame(spark, [("机器学习", None, None)], DICTIONARY))
     texts = articles(spark, "机器学习机器")
     assert words(segmentation.segment(texts, dictionary)) == [["机器", "机器"]]
     assert words(segmentation.segment(texts, extended)) == [["机器学习", "机器"]]
@@ -153,13 +153,61 @@ def test_a_mined_dictionary_recovers_the_words_of_unspaced_text(spark):
     lexicon = ["".join(choose(letters, k=length)) for length in choose([2, 3], k=80)]
     spaced = articles(spark, *(" ".join(choose(lexicon, k=100)) for _ in range(20)))
     held_out = choose(lexicon, k=5000)
-    (found,) = words(segmentation.segment(articles(spark, "".join(held_out)), segmentation.mine_dictionary(spaced)))
+    (found,) = words(segmentation.segment(articles(spark, "".join(held_out)), segmentation.mine_dictionary(spaced, 3)))
     assert (Counter(found) & Counter(held_out)).total() > 0.99 * len(held_out)
 
 
-def test_segmenting_the_corpus_splits_words_that_were_run_together(spark, small):
+def test_no_cut_is_likelier_than_the_chosen_one(spark):
+    chance, letters = random.Random(3), "甲乙丙𠀀"
+    frequencies = {"".join(chance.choices(letters, k=n % 4 + 2)): chance.randint(1, 99) for n in range(60)}
+    frequencies |= dict.fromkeys(letters, 5)
+    cost = {word: math.log(sum(frequencies.values()) / frequency) for word, frequency in frequencies.items()}
+    texts = ["".join(chance.choices(letters, k=length)) for length in (1, 2, 9, 60, 3000)]
+    dictionary = frame(spark, [(*entry, None) for entry in frequencies.items()], DICTIONARY)
+    for text, (_, _, pieces) in zip(texts, rows(segmentation.tagged_pieces(articles(spark, *texts), dictionary))):
+        least = [0.0]
+        for end in range(1, len(text) + 1):
+            least.append(min(least[at] + cost.get(text[at:end], math.inf) for at in range(max(end - 5, 0), end)))
+        assert "".join(word for word, _ in pieces) == text
+        assert sum(cost[word] for word, _ in pieces) == pytest.approx(least[-1])
+
+
+def test_a_segmented_profile_drops_verbs_and_stop_words_and_has_user_terms_as_topics(spark, tmp_path):
+    general = [("机器", 50, "N"), ("学习", 50, "n"), (" 学习 ", 50, "v"), ("我们", 9, "n"), ("而且", 9, "c"), ("程序", 9, "ng")]
+    inputs = make_inputs(
+        spark,
+        tmp_path,
+        news_article_basic=[(1, 1, None, None, 2)],
+        news_article_content=[(1, "Spark is THE")],
+        news_article_passage=[(1, "我们学习机器<b>学习</b>而且学习机器程序")],
+        segment_dictionary=[(n, *entry) for n, entry in enumerate([*general, ("习机", -1, "n"), (None, 5, "n")])],
+        user_dictionary=[(1, "机器学习", None, None), (2, "", 3, None)],
+        stop_words=[(1, " 我们"), (2, "The"), (3, None)],
+    )
+    assert rows(article_words_segmented(spark, inputs.location), "words") == [(["Spark", "机器学习", "机器", "程序"],)]
+    profile = rows(segmented_profile_build(spark, inputs.location), "keywords", "topics")
+    # Dropped pieces keep their places, which leaves the first word too far from any other to be linked.
+    assert profile == [(["机器", "机器学习"],) * 2]
+
+
+def test_unknown_stretches_can_be_left_out(spark):
+    dictionary = frame(spark, [("起源", 20, "n"), ("而且", 9, "c")], DICTIONARY)
+    found = segmentation.segment(articles(spark, "鑫淼而且起源"), dictionary, stop_words=(), keep_unknown=False)
+    assert rows(found, "tokens", "graph_tokens") == [([None, None, "起源"], [None, "而且", "起源"])]
+
+
+def test_the_segmented_corpus_has_user_terms_and_no_verbs(spark, small):
+    def listed(query):
+        return {word for (word,) in connect(small).sql(query).fetchall()}
+
     segmented = dict(article_words_segmented(spark, small).select("article_id", "words").collect())
-    plain = {row["article_id"]: row["words"] for row in stated("article_words", small).to_pylist()}
-    assert segmented.keys() == plain.keys()
-    assert sum(map(len, segmented.values())) > sum(map(len, plain.values()))
-    assert len(set().union(*segmented.values())) < len(set().union(*plain.values()))
+    assert segmented.keys() == set(stated("article_words", small)["article_id"].to_pylist())
+    found, terms = set().union(*segmented.values()), listed("SELECT trim(word) FROM user_dictionary")
+    verbs = listed(
+        "SELECT trim(word) FROM segment_dictionary GROUP BY 1 HAVING count_if(tag = 'v' AND frequency > 0) = count()"
+    )
+    assert len(found & terms) > 100
+    assert len(verbs) > 100 and not found & verbs - terms
+    topics = rows(segmented_profile_build(spark, small), "article_id", "topics")
+    assert len(topics) > 0.9 * len(segmented)
+    assert all(set(own) <= set(segmented[article]) for article, own in topics)
