@@ -5,14 +5,15 @@ readers of the channel, and those that an arm uses are its shelf. A shelf is dea
 which spreads a large channel over many tasks and lets a feed take only those that can reach its top.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators import lists, popularity, recall
-from feedloom.operators.experiments import ARMS, SOURCES, Arm, arm_of, uses_source
+from feedloom.operators.experiments import ARMS, SOURCES, Arm, arm_of, ranker_of, uses_source
 from feedloom.operators.lists import FEED_KEY
 from feedloom.operators.ranking import MARGIN_DECIMALS, Scores, worse_than
 from feedloom.operators.recall import CANDIDATE
@@ -41,12 +42,9 @@ def merged_candidates(feeds: DataFrame, store: DataFrame, shared: DataFrame, arm
         lambda: materialize(feeds.select(*FEED_KEY, arm_of(F.col("user_id"), arms).alias("algo")).distinct()),
         lambda: materialize(_per_arm(shared, arms)),
     )
-    sizes = shelf.groupBy(*_SHELF_KEY).agg(F.ceil(F.count("*") / BLOCK_ARTICLES).alias("blocks"))
-    block = F.pmod(F.hash("article_id"), "blocks").alias("block")
-    blocked = lookup(shelf, sizes, _SHELF_KEY).select(*shelf.columns, block)
     proposals = [
         _personal(audience, store, arms),
-        _deal(audience.withColumn("last_wanted", F.lit(None).cast("bigint")), blocked),
+        _deal(audience.withColumn("last_wanted", F.lit(None).cast("bigint")), _in_any_order(shelf, BLOCK_ARTICLES)),
     ]
 
     # One bit per source keeps the aggregation on fixed-width rows.
@@ -59,58 +57,91 @@ def merged_candidates(feeds: DataFrame, store: DataFrame, shared: DataFrame, arm
 
 @dataclass(frozen=True)
 class Recommender:
-    """All that it takes, beside a list store, to fill a feed: shared articles, scores and arms."""
+    """All that it takes, beside a list store, to fill a feed: shared articles, arms, and their rankers by name."""
 
     shared: DataFrame
-    scores: Scores
+    rankers: Mapping[str, Scores]
     arms: Sequence[Arm] = ARMS
     block_articles: int = BLOCK_ARTICLES
 
     def rank(self, feeds: DataFrame, store: DataFrame) -> DataFrame:
         """For distinct feeds with a `depth`, their best `depth` unserved candidates as `ranked`.
 
-        A feed whose user has no features is not `scored`; it gets all candidates, in id order.
-        A feed without candidates has no row.
+        A feed whose user has no features is not `scored`. It gets its candidates in id order: all of
+        them, unless the feeds have an `unscored_depth`. A feed without candidates has no row.
         """
-        (audience, served), shelf = concurrently(feeds.sparkSession, lambda: self._audience(feeds, store), self._shelf)
-        columns = [*CANDIDATE, "wanted", (F.col("user_score") + F.col("article_score")).alias("margin")]
-        own = self.scores.with_article_score(_personal(audience, store, self.arms)).select(columns)
-        unserved = recall.not_served(own.unionByName(_deal(audience, shelf).select(columns)), served)
-
+        ranker, names = ranker_of(arm_of(F.col("user_id"), self.arms), self.arms), {arm.ranker for arm in self.arms}
+        parts = (partial(self._rank_by, name, feeds.where(ranker == name), store) for name in sorted(names))
+        return reduce(DataFrame.unionByName, concurrently(feeds.sparkSession, *parts))
+
+    def _rank_by(self, ranker: str, feeds: DataFrame, store: DataFrame) -> DataFrame:
+        scores, arms = self.rankers[ranker], [arm for arm in self.arms if arm.ranker == ranker]
+        offered = scores.with_article_score(_per_arm(self.shared, arms).drop("source").distinct())
+        (audience, served), shelves = concurrently(
+            feeds.sparkSession,
+            lambda: self._audience(feeds, store, scores),
+            lambda: self._shelves(materialize(offered), scores, "unscored_depth" in feeds.columns),
+        )
+        proposals = [
+            scores.with_article_score(_personal(audience, store, arms)),
+            *(_deal(audience.where(readers), shelf) for readers, shelf in shelves.items()),
+        ]
+        columns = [*CANDIDATE, "scored", "wanted", "margin"]
+        candidates = reduce(DataFrame.unionByName, (scores.combine(rows).select(columns) for rows in proposals))
         best = first_items(
-            unserved.withColumn("scored", F.col("wanted").isNotNull()),
+            recall.not_served(candidates, served),
             [*FEED_KEY, "scored"],
             F.struct(worse_than(F.col("margin")).alias("key"), "article_id"),
             "wanted",
         )
         return best.select(*FEED_KEY, "scored", F.col("items.article_id").alias("ranked"))
 
-    def _audience(self, feeds: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _audience(self, feeds: DataFrame, store: DataFrame, scores: Scores) -> tuple[DataFrame, DataFrame]:
         """The feeds with their arm, their user's score and how far to look; and what they were served."""
         served = materialize(recall.served_articles(lists.of_users(store, feeds)))
         seen = served.groupBy("user_id").agg(F.count("*").alias("seen"))
-        wanted = F.when(F.col("user_score").isNotNull(), F.col("depth"))
-        audience = lookup(feeds.join(self.scores.users, list(FEED_KEY), "left"), seen, ["user_id"], "left").select(
+        scored = F.col("user_score").isNotNull()
+        wanted = F.when(scored, F.col("depth"))
+        wanted = wanted.otherwise(F.col("unscored_depth")) if "unscored_depth" in feeds.columns else wanted
+        # Where shared articles come in the same order for everybody, only those already served are passed over.
+        last_wanted = F.floor((wanted + F.zeroifnull("seen")) / self.block_articles)
+        audience = lookup(feeds.join(scores.users, list(FEED_KEY), "left"), seen, ["user_id"], "left").select(
             *FEED_KEY,
             arm_of(F.col("user_id"), self.arms).alias("algo"),
             "user_score",
+            scored.alias("scored"),
             wanted.alias("wanted"),
-            # Shared articles come in the same order for everybody, less those already served.
-            F.floor((wanted + F.zeroifnull("seen")) / self.block_articles).alias("last_wanted"),
+            F.when(~scored | F.lit(scores.one_order), last_wanted).alias("last_wanted"),
         )
         return materialize(audience), served
 
-    def _shelf(self) -> DataFrame:
-        """Each arm's distinct shared articles per channel, scored and in blocks from the best down."""
-        offered = _per_arm(self.shared, self.arms).drop("source").distinct()
-        shelf = materialize(self.scores.with_article_score(offered))
+    def _shelves(self, shelf: DataFrame, scores: Scores, also_by_id: bool) -> dict[str, DataFrame]:
+        """The scored shared articles in blocks, under the condition on the feeds that want them in that order."""
         if shelf.groupBy(*_SHELF_KEY).count().where(F.col("count") > self.block_articles).isEmpty():
-            return shelf.withColumn("block", F.lit(0).cast("bigint"))
-        placed = number_rows(shelf, _SHELF_KEY, [F.desc("article_score"), "article_id"], "place")
-        surely_ahead = F.greatest(F.col("place") - 1 - F.zeroifnull("leeway"), F.lit(0))
-        return lookup(placed, _leeway(shelf), _SHELF_KEY, "left").select(
-            *shelf.columns, F.floor(surely_ahead / self.block_articles).alias("block")
-        )
+            return {"true": shelf.withColumn("block", F.lit(0).cast("bigint"))}
+        blocked = (_best_first if scores.one_order else _in_any_order)(shelf, self.block_articles)
+        if also_by_id:
+            return {"scored": blocked, "NOT scored": _by_id(shelf, self.block_articles)}
+        return {"true": blocked}
+
+
+def _in_any_order(shelf: DataFrame, block_articles: int) -> DataFrame:
+    sizes = shelf.groupBy(*_SHELF_KEY).agg(F.ceil(F.count("*") / block_articles).alias("blocks"))
+    block = F.pmod(F.hash("article_id"), "blocks").alias("block")
+    return lookup(shelf, sizes, _SHELF_KEY).select(*shelf.columns, block)
+
+
+def _by_id(shelf: DataFrame, block_articles: int) -> DataFrame:
+    placed = number_rows(shelf, _SHELF_KEY, ["article_id"], "place")
+    return placed.select(*shelf.columns, F.floor((F.col("place") - 1) / block_articles).alias("block"))
+
+
+def _best_first(shelf: DataFrame, block_articles: int) -> DataFrame:
+    placed = number_rows(shelf, _SHELF_KEY, [F.desc("article_score"), "article_id"], "place")
+    surely_ahead = F.greatest(F.col("place") - 1 - F.zeroifnull("leeway"), F.lit(0))
+    return lookup(placed, _leeway(shelf), _SHELF_KEY, "left").select(
+        *shelf.columns, F.floor(surely_ahead / block_articles).alias("block")
+    )
 
 
 def _personal(audience: DataFrame, store: DataFrame, arms: Sequence[Arm]) -> DataFrame:

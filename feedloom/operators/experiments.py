@@ -1,4 +1,4 @@
-"""A/B experiments: which arm a user is in, what each arm recalls from, and how the arms compare."""
+"""A/B experiments: which arm a user is in, how each arm fills feeds, and how the arms compare."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,11 +15,12 @@ _SKETCH_BITS = 14
 
 @dataclass(frozen=True)
 class Arm:
-    """An experiment arm: the hash buckets whose users it gets, and the sources it recalls from."""
+    """An experiment arm: the hash buckets whose users it gets, the sources it recalls from, and its ranker."""
 
     name: str
     buckets: str
     sources: Sequence[int]
+    ranker: str = "linear"
 
 
 ARMS = (
@@ -41,6 +42,11 @@ def arm_of(user_id: Column, arms: Sequence[Arm] = ARMS) -> Column:
     return F.create_map(*names)[bucket(user_id)]
 
 
+def ranker_of(algo: Column, arms: Sequence[Arm] = ARMS) -> Column:
+    """The ranker of the named arm."""
+    return F.create_map(*(F.lit(text) for arm in arms for text in (arm.name, arm.ranker)))[algo]
+
+
 def uses_source(algo: Column, source: Column, arms: Sequence[Arm] = ARMS) -> Column:
     """Whether the named arm recalls from the numbered source."""
     sources = [item for arm in arms for item in (F.lit(arm.name), F.lit(list(arm.sources)).cast("array<int>"))]

@@ -59,21 +59,30 @@ def with_features(rows: DataFrame, user_store: DataFrame, article_store: DataFra
     )
 
 
-def with_feature_groups(rows: DataFrame, user_store: DataFrame, article_store: DataFrame) -> DataFrame:
-    """Add the compact view of `with_features`: `article_channel`, and each group's sum and mean.
+def user_groups(user_store: DataFrame) -> DataFrame:
+    """The sum and mean of each usable row of the user feature store."""
+    return usable_users(user_store).select(*FEED_KEY, *_sum_and_mean("user", F.col("user_features")))
 
-    Every group comes from one store, so it is reduced there, once, rather than in each row.
-    """
+
+def article_groups(article_store: DataFrame) -> DataFrame:
+    """Each usable article's `article_channel`, and the sums and means of its vector and its keyword weights."""
     channel, weights, vector = _article_parts(F.col("article_features"))
-    users = usable_users(user_store).select(*FEED_KEY, *_sum_and_mean("user", F.col("user_features")))
-    articles = usable_articles(article_store).select(
+    return usable_articles(article_store).select(
         "article_id",
         channel[0].try_cast("bigint").alias("article_channel"),
         *_sum_and_mean("vector", vector),
         *_sum_and_mean("article", weights),
     )
+
+
+def with_feature_groups(rows: DataFrame, user_store: DataFrame, article_store: DataFrame) -> DataFrame:
+    """Add the compact view of `with_features`: `article_channel`, and each group's sum and mean.
+
+    Every group comes from one store, so it is reduced there, once, rather than in each row.
+    """
     added = ["article_channel", *(f"{group}_{how}" for group in FEATURE_GROUPS for how in ("sum", "mean"))]
-    joined = lookup(lookup(rows, users, FEED_KEY), articles, ["article_id"], "left")
+    with_user = lookup(rows, user_groups(user_store), FEED_KEY)
+    joined = lookup(with_user, article_groups(article_store), ["article_id"], "left")
     return joined.select(*rows.columns, *added).fillna(0, added)
 
 

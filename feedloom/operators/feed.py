@@ -13,7 +13,7 @@ from feedloom.functions.parsing import no_ids, parse_id
 from feedloom.functions.tracking import article_params, exposure_param
 from feedloom.operators import lists
 from feedloom.operators.candidates import Recommender
-from feedloom.operators.experiments import ARMS, Arm, arm_of
+from feedloom.operators.experiments import ARMS, Arm, arm_of, ranker_of
 from feedloom.operators.lists import FEED_KEY
 from feedloom.operators.ranking import RANKED_PER_FEED
 from feedloom.operators.skew import lookup
@@ -40,7 +40,7 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
     """The malformed feed requests and the calls of unknown procedures, unchanged."""
-    return requests.where(F.when(F.col("rpc") == "feed", ~_is_valid()).otherwise(F.col("rpc") != "similar"))
+    return requests.where(F.when(F.col("rpc") == "feed", ~_is_valid()).otherwise(~F.col("rpc").eqNullSafe("similar")))
 
 
 def with_last_stamp(rows: DataFrame, store: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def history_pages(requests: DataFrame, store: DataFrame) -> DataFrame:
         *requests.columns,
         F.lit(HISTORY).alias("source"),
         F.col("version_ts").alias("page_stamp"),
-        lists.article_ids(),
+        lists.article_ids(F.col("content")),
         F.zeroifnull("previous_ts").alias("next_stamp"),
     )
 
@@ -76,11 +76,11 @@ def with_queues(rows: DataFrame, store: DataFrame) -> DataFrame:
     kinds = {"cache": lists.CACHE, "waiting": lists.WAITING}
     newest = lists.of_kind(store, *kinds.values()).groupBy(*FEED_KEY).agg(
         *(
-            F.max_by("article_list", F.when(F.col("list_kind") == kind, F.col("version_ts"))).alias(name)
+            F.max_by(lists.content(store), F.when(F.col("list_kind") == kind, F.col("version_ts"))).alias(name)
             for name, kind in kinds.items()
         )
     )
-    queues = newest.select(*FEED_KEY, *(lists.article_ids(name).alias(name) for name in kinds))
+    queues = newest.select(*FEED_KEY, *(lists.article_ids(F.col(name)).alias(name) for name in kinds))
     return lookup(rows, queues, FEED_KEY, "left").withColumns({name: F.coalesce(name, no_ids()) for name in kinds})
 
 
@@ -110,23 +110,29 @@ def serve_page(refreshes: DataFrame, ranked: Column) -> DataFrame:
 
 def with_ranking(rows: DataFrame, feeds: DataFrame, store: DataFrame, recommender: Recommender) -> DataFrame:
     """Add `ranked`, the best candidates, to the rows of the given feeds; for others it is empty."""
-    wanted = feeds.select(*FEED_KEY, F.lit(RANKED_PER_FEED).alias("depth")).distinct()
+    depths = [F.lit(RANKED_PER_FEED).alias("depth"), *({"unscored_depth"} & set(feeds.columns))]
+    wanted = feeds.select(*FEED_KEY, *depths).distinct()
     joined = lookup(rows, recommender.rank(wanted, store).drop("scored"), FEED_KEY, "left")
     return joined.withColumn("ranked", F.coalesce("ranked", no_ids()))
 
 
-def answer_requests(requests: DataFrame, store: DataFrame, recommender: Recommender) -> DataFrame:
-    """The answer to each valid request, and for a refresh the queues that it leaves."""
+def answer_requests(requests: DataFrame, store: DataFrame, recommender: Recommender, queues: bool = True) -> DataFrame:
+    """The answer to each valid request, and for a refresh the `queues` that it leaves.
+
+    Without those, a feed that can't be scored needs no more candidates than its longest page.
+    """
     decided = materialize(with_mode(requests, store))
     refreshes = in_mode(decided, REFRESH)
     # The lists are gathered per feed and attached to its requests last, so no copy of them is shuffled.
-    feeds = materialize(with_queues(refreshes.select(*FEED_KEY).distinct(), store))
+    feeds = refreshes.groupBy(*FEED_KEY).agg(F.max("article_num").alias("unscored_depth"))
+    feeds = materialize(with_queues(feeds.drop("unscored_depth") if queues else feeds, store))
     run_dry = feeds.where((F.size("cache") == 0) & (F.size("waiting") == 0))
     stocked = with_ranking(feeds, run_dry, store, recommender)
     served = serve_page(lookup(refreshes, stocked, FEED_KEY, "left"), F.col("ranked"))
 
     answer = [*requests.columns, "source", "article_ids", "next_stamp"]
-    fresh = served.withColumnRenamed("last_stamp", "next_stamp").select(*answer, "cache_left", "waiting_left")
+    left = ["cache_left", "waiting_left"] if queues else []
+    fresh = served.withColumnRenamed("last_stamp", "next_stamp").select(*answer, *left)
     paged = history_pages(in_mode(decided, HISTORY), store).select(answer)
     return fresh.unionByName(paged, allowMissingColumns=True)
 
@@ -159,7 +165,7 @@ def tracked_articles(answers: DataFrame, arms: Sequence[Arm] = ARMS) -> DataFram
 
 
 def with_tracking(answers: DataFrame, arms: Sequence[Arm] = ARMS) -> DataFrame:
-    """Add `algo`, the page's `exposure` parameter, and per article its parameters in `recommends`.
+    """Add `algo`, its `ranker`, the page's `exposure` parameter, and per article its parameters in `recommends`.
 
     A page from history was reported when it was first shown, so its exposure is empty.
     """
@@ -168,4 +174,5 @@ def with_tracking(answers: DataFrame, arms: Sequence[Arm] = ARMS) -> DataFrame:
     recommends = F.transform(
         "article_ids", lambda article: F.struct(article.alias("article_id"), *article_params(user, article, algo))
     )
-    return answers.withColumn("algo", arm_of(user, arms)).withColumns({"exposure": exposure, "recommends": recommends})
+    added = {"ranker": ranker_of(algo, arms), "exposure": exposure, "recommends": recommends}
+    return answers.withColumn("algo", arm_of(user, arms)).withColumns(added)

@@ -1,6 +1,7 @@
 """Ordering candidates by the probability of a click."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from feedloom.operators.click_model import ALL_FEATURES, LinearModel, probabilit
 from feedloom.operators.lists import FEED_KEY
 from feedloom.operators.recall import CANDIDATE
 from feedloom.operators.skew import lookup, number_rows, top_k
+from feedloom.operators.wide_deep import WideDeepModel
 from feedloom.sources.scratch import materialize
 
 RANKED_PER_FEED = 100
 # Margins that agree to this many decimals tie, and the smaller article id comes first.
 MARGIN_DECIMALS = 8
 
+ClickModel = LinearModel | WideDeepModel
+
 
 @dataclass(frozen=True)
 class Scores:
@@ -28,12 +32,14 @@ class Scores:
 
     users: DataFrame
     articles: DataFrame
+    # Whether all users rank any two articles alike.
+    one_order: ClassVar[bool] = True
 
     @classmethod
     def of(cls, model: LinearModel, user_store: DataFrame, article_store: DataFrame) -> "Scores":
         """Split a model on all features into `user_score`, with the intercept, and `article_score`."""
         if model.inputs != ALL_FEATURES:
-            raise ValueError("candidates are ranked with a model on all features")
+            raise ValueError("only a model on all features splits into two scores; see scores_of")
         weights = {group: model.weights[span] for group, span in features.FEATURE_GROUPS.items()}
         as_stored = vector_literal([model.weights[0], *weights["article"], *weights["vector"]])
         user_score = model.intercept + dot(F.col("user_features"), vector_literal(weights["user"]))
@@ -48,10 +54,44 @@ class Scores:
         joined = lookup(rows, self.articles, ["article_id"], "left")
         return joined.withColumn("article_score", F.zeroifnull("article_score"))
 
-    def with_margin(self, candidates: DataFrame) -> DataFrame:
-        """Add `margin`; it is null where the user has no features for the channel."""
-        joined = lookup(self.with_article_score(candidates), self.users, FEED_KEY, "left")
-        return joined.select(*candidates.columns, (F.col("user_score") + F.col("article_score")).alias("margin"))
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Add `margin` to rows with both scores; it is null where the user's is."""
+        return rows.withColumn("margin", F.col("user_score") + F.col("article_score"))
+
+    def with_margin(self, candidates: DataFrame, keep_unscored: bool = True) -> DataFrame:
+        """Add `margin`. Where the user has no features for the channel, it is null or the row is dropped."""
+        joined = lookup(self.with_article_score(candidates), self.users, FEED_KEY, "left" if keep_unscored else "inner")
+        return self.combine(joined).select(*candidates.columns, "margin")
+
+
+@dataclass(frozen=True)
+class GroupScores(Scores):
+    """A model on the feature groups. Each store's scores are its groups, which the model combines per candidate."""
+
+    model: ClickModel
+    one_order: ClassVar[bool] = False
+
+    @classmethod
+    def of(cls, model: ClickModel, user_store: DataFrame, article_store: DataFrame) -> "GroupScores":
+        users, articles = features.user_groups(user_store), features.article_groups(article_store)
+        user_score = F.struct(*users.drop(*FEED_KEY).columns).alias("user_score")
+        return cls(users.select(*FEED_KEY, user_score), articles, model)
+
+    def with_article_score(self, rows: DataFrame) -> DataFrame:
+        groups = self.articles.drop("article_id").columns
+        joined = lookup(rows, self.articles, ["article_id"], "left").fillna(0, groups)
+        return joined.select(*rows.columns, F.struct(*groups).alias("article_score"))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        groups = rows.select("*", "user_score.*", "article_score.*").fillna(0, ["user_sum", "user_mean"])
+        margin = F.when(F.col("user_score").isNotNull(), self.model.margin())
+        return groups.select(*rows.columns, margin.alias("margin"))
+
+
+def scores_of(model: ClickModel, user_store: DataFrame, article_store: DataFrame) -> Scores:
+    """Any click model, made ready to rank with."""
+    on_all_features = isinstance(model, LinearModel) and model.inputs == ALL_FEATURES
+    return (Scores if on_all_features else GroupScores).of(model, user_store, article_store)
 
 
 def worse_than(margin: Column) -> Column:

@@ -7,6 +7,7 @@ it is truly sequential:
   are found with a running value.
 * Each page takes at least one article, and a feed that has run out stays so. Hence no more records
   matter than the feed has articles, however many requests it has. Only these go through a loop.
+* Most feeds have a single such record and wait for no front page, and need no loop at all.
 * Channels depend on the front page alone, so all front pages go first and then all other feeds.
 * Every other request changes nothing, and later pages bear later stamps. So it gets the same
   answer from the final history as it would have got in its turn.
@@ -21,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.parsing import no_ids
-from feedloom.functions.times import stamp_slice
 from feedloom.operators import feed, lists
 from feedloom.operators.candidates import Recommender
 from feedloom.operators.feed import CACHE_SIZE, FROM_CACHE, FROM_RECALL, FROM_WAITING
@@ -58,7 +58,8 @@ def replay(requests: DataFrame, store: DataFrame, recommender: Recommender) -> D
         .select(*FEED_KEY, "final_stamp", "cache", "waiting", F.inline("pages"))
         .select("*", "turn.*", *(F.when(is_last, F.col(name)).alias(f"{name}_left") for name in ("cache", "waiting")))
     )
-    return _answers(requests, pages, store.unionByName(lists.as_versions(pages, lists.SERVED, F.col("time_stamp"))))
+    served = lists.as_versions(pages, lists.SERVED, F.col("time_stamp"))
+    return _answers(requests, pages, store.unionByName(served, allowMissingColumns=True))
 
 
 def _turn() -> Column:
@@ -73,7 +74,7 @@ def _records(requests: DataFrame, store: DataFrame) -> DataFrame:
         .groupBy(*FEED_KEY, "last_stamp", stamp)
         .agg(F.min(_turn()).alias("turn"), F.min_by("article_num", _turn()).alias("article_num"))
     )
-    raced = running_before(firsts, FEED_KEY, [stamp.desc()], "min", F.col("turn"), "beaten_at", -stamp_slice(stamp))
+    raced = running_before(firsts, FEED_KEY, [stamp.desc()], "min", F.col("turn"), "beaten_at")
     return raced.where(F.col("beaten_at").isNull() | (F.col("turn") < F.col("beaten_at"))).drop("beaten_at")
 
 
@@ -93,7 +94,7 @@ def _feeds_to_play(records: DataFrame, store: DataFrame, recommender: Recommende
     stamp = F.col("time_stamp")
     stock = stocked.select(*FEED_KEY, (F.size("cache") + F.size("waiting") + F.size("ranked")).alias("stock"))
     refreshes = (
-        lookup(number_rows(records, FEED_KEY, [stamp], "number", stamp_slice(stamp)), stock, FEED_KEY)
+        lookup(number_rows(records, FEED_KEY, [stamp], "number"), stock, FEED_KEY)
         .where(F.col("number") <= F.col("stock"))
         .groupBy(*FEED_KEY)
         .agg(F.sort_array(F.collect_list(F.struct(stamp, "turn", "article_num"))).alias("refreshes"))
@@ -108,8 +109,18 @@ def _play(feeds: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([_serve_in_turn(row) for row in batch.to_pylist()], schema)
 
-    spread = feeds.repartition(shuffle_partitions(feeds.sparkSession), *FEED_KEY)
-    return materialize(spread.mapInArrow(play_batches, _PLAYED))
+    alone = (F.size("refreshes") == 1) & F.col("front_pages").isNull()
+    spread = feeds.where(~alone).repartition(shuffle_partitions(feeds.sparkSession), *FEED_KEY)
+    return materialize(spread.mapInArrow(play_batches, _PLAYED).union(_serve_once(feeds.where(alone))))
+
+
+def _serve_once(feeds: DataFrame) -> DataFrame:
+    """What `_serve_in_turn` gives for feeds with one refresh and no front page before it."""
+    best = F.when(F.col("scored"), F.slice("ranked", 1, RANKED_PER_FEED)).otherwise(F.col("ranked"))
+    served = feed.serve_page(feeds.select("*", F.inline("refreshes")), best)
+    page = F.struct("turn", "time_stamp", "source", "article_ids", F.col("last_stamp").alias("next_stamp"))
+    pages = F.array_compact(F.array(F.when(F.size("article_ids") > 0, page)))
+    return served.select(*FEED_KEY, pages, "cache_left", "waiting_left")
 
 
 def _serve_in_turn(state: dict) -> dict:

@@ -4,27 +4,53 @@ A batch is named by a label. Its responses are stored first, and the list store
 from those. So the two agree after a stop and a retry, even if the model has changed in between.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.parsing import no_ids
 from feedloom.operators import feed
 from feedloom.operators.candidates import Recommender, shared_articles
-from feedloom.operators.click_model import LinearModel
-from feedloom.operators.ranking import Scores
+from feedloom.operators.experiments import ARMS, Arm
+from feedloom.operators.ranking import Scores, scores_of
 from feedloom.operators.replay import replay
 from feedloom.operators.similarity import answer_similar_requests
+from feedloom.operators.skew import narrowing
+from feedloom.plans.training import RANKERS, load_ranker
 from feedloom.session import concurrently
 from feedloom.sources import tables
-from feedloom.sources.models import load_model
-from feedloom.sources.warehouse import Warehouse
+from feedloom.sources.warehouse import TableSpec, Warehouse
+
+
+def current_recommender(warehouse: Warehouse, arms: Sequence[Arm] = ARMS) -> Recommender:
+    """A recommender made of the stored hot and new articles, the features, and each arm's saved model."""
+    shared = shared_articles(warehouse[tables.NEW_ARTICLES].read(), warehouse[tables.HOT_SCORES].read())
+    return Recommender(shared, saved_rankers(warehouse, arms), arms)
+
+
+def saved_rankers(warehouse: Warehouse, arms: Sequence[Arm]) -> dict[str, Scores]:
+    """The arms' models on the stored features. Articles are scored once per version of model and features."""
+    users, articles = warehouse[tables.USER_FEATURES], warehouse[tables.ARTICLE_FEATURES]
+
+    def prepared(name: str) -> Scores:
+        version = f"{warehouse[RANKERS[name]].version()}-{articles.version()}"
+        scores = scores_of(load_ranker(warehouse, name), users.read(), articles.read())
+        kept = warehouse[TableSpec(f"article_scores/{name}", scores.articles.schema.toNullable().toDDL())]
+        return replace(scores, articles=kept.replace(scores.articles, version))
 
+    return {name: prepared(name) for name in {arm.ranker for arm in arms}}
 
-def current_recommender(warehouse: Warehouse) -> Recommender:
-    """A recommender made of the stored hot and new articles, features and click model."""
-    model = load_model(warehouse[tables.CLICK_MODEL].read(), LinearModel)
-    return Recommender(
-        shared_articles(warehouse[tables.NEW_ARTICLES].read(), warehouse[tables.HOT_SCORES].read()),
-        Scores.of(model, warehouse[tables.USER_FEATURES].read(), warehouse[tables.ARTICLE_FEATURES].read()),
+
+def serve_requests(
+    requests: DataFrame, recommender: Recommender, warehouse: Warehouse, label: str, in_order: bool = True
+) -> None:
+    """Give every request exactly one stored outcome: a feed, similar articles, or a rejection."""
+    concurrently(
+        warehouse.spark,
+        lambda: serve_feed_requests(requests, recommender, warehouse, label, in_order),
+        lambda: serve_similar(requests, warehouse, label),
     )
 
 
@@ -39,8 +65,11 @@ def serve_feed_requests(
     table = warehouse[tables.LIST_STORE]
     if table.has(label):
         return
-    store = table.read()
-    answers = (replay if in_order else feed.answer_requests)(feed.valid_requests(requests), store, recommender)
+    valid = feed.valid_requests(requests)
+    of_these_users = narrowing(valid, "user_id")
+    store = of_these_users(table.read())
+    rankers = {name: replace(own, users=of_these_users(own.users)) for name, own in recommender.rankers.items()}
+    answers = (replay if in_order else feed.answer_requests)(valid, store, replace(recommender, rankers=rankers))
     responses, _ = concurrently(
         warehouse.spark,
         lambda: warehouse[tables.FEED_RESPONSES].append(feed.with_tracking(answers, recommender.arms), label),
@@ -52,8 +81,16 @@ def serve_feed_requests(
 
 def serve_similar(requests: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Answer the requests for similar articles from the stored neighbours."""
-    answers = answer_similar_requests(requests, warehouse[tables.ARTICLE_SIMILAR].read())
-    warehouse[tables.SIMILAR_RESPONSES].append(answers, label)
+    similar = warehouse[tables.ARTICLE_SIMILAR].read().transform(narrowing(requests, "article_id"))
+    warehouse[tables.SIMILAR_RESPONSES].append(answer_similar_requests(requests, similar), label)
+
+
+def request_outcomes(warehouse: Warehouse) -> DataFrame:
+    """What became of each request: the `source` of its answer, the articles, and for a feed its next stamp."""
+    feeds = warehouse[tables.FEED_RESPONSES].read().select("request_id", "source", "article_ids", "next_stamp")
+    similar = warehouse[tables.SIMILAR_RESPONSES].read().select("request_id", F.lit("similar"), "similar_ids")
+    rejected = warehouse[tables.INVALID_REQUESTS].read().select("request_id", F.lit("rejected"), no_ids())
+    return feeds.union(similar.union(rejected).withColumn("next_stamp", F.lit(None)))
 
 
 def feed_summary(warehouse: Warehouse) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from feedloom.operators import candidates, feed
 from feedloom.plans import serving as jobs
 from feedloom.plans.stores import import_tables
+from feedloom.queries.parameters import FIXED_MODEL, RANKING_EXPERIMENT, fixed_network
 from feedloom.queries.shared import fixed_recommender, shared_articles
+from feedloom.session import concurrently
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
+from feedloom.sources.models import save_model
 from feedloom.sources.scratch import materialize
 from feedloom.sources.warehouse import Warehouse
 
@@ -66,11 +69,28 @@ def feed_recommend(spark: SparkSession, folder: str) -> DataFrame:
     return responses.select("request_id", "algo", "source", "article_ids", "next_stamp", "exposure")
 
 
+def ab_feed_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every feed request, ranking by a saved linear model in one arm and by a saved network in the other."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    concurrently(
+        spark,
+        lambda: import_tables(inputs, warehouse, tables.LIST_STORE, tables.USER_FEATURES, tables.ARTICLE_FEATURES),
+        lambda: save_model(warehouse[tables.CLICK_MODEL], FIXED_MODEL),
+        lambda: save_model(warehouse[tables.WIDE_DEEP_MODEL], fixed_network()),
+    )
+    rankers = jobs.saved_rankers(warehouse, RANKING_EXPERIMENT)
+    recommender = candidates.Recommender(shared_articles(inputs), rankers, RANKING_EXPERIMENT)
+    jobs.serve_feed_requests(inputs.read("serve_requests"), recommender, warehouse, "requests", in_order=False)
+    responses = warehouse[tables.FEED_RESPONSES].read()
+    return responses.select("request_id", "algo", "ranker", "source", "article_ids", "next_stamp")
+
+
 def tracking_params(spark: SparkSession, folder: str) -> DataFrame:
     """The click, collect, share and read parameters of every article in every response."""
     inputs = Inputs(spark, folder)
     requests = feed.valid_requests(inputs.read("serve_requests"))
-    return feed.tracked_articles(feed.answer_requests(requests, inputs.read("list_store"), fixed_recommender(inputs)))
+    pages = feed.answer_requests(requests, inputs.read("list_store"), fixed_recommender(inputs), queues=False)
+    return feed.tracked_articles(pages)
 
 
 def feed_replay(spark: SparkSession, folder: str) -> DataFrame:

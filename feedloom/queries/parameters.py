@@ -1,10 +1,16 @@
-"""The times and the model that the named queries run with. The jobs take them as arguments."""
+"""The times, models and arms that the named queries run with. The jobs take them as arguments."""
 
 import math
+from dataclasses import replace
 from datetime import date, datetime
+from itertools import pairwise
+
+import numpy as np
 
 from feedloom.operators.click_model import ALL_FEATURES, LinearModel
-from feedloom.operators.features import FEATURES
+from feedloom.operators.experiments import ARMS
+from feedloom.operators.features import CHANNELS, FEATURE_GROUPS, FEATURES
+from feedloom.operators.wide_deep import EMBEDDING_SIZE, HIDDEN_UNITS, WideDeepModel
 
 RUN_TIME = datetime(2024, 2, 1, 0, 20)
 AS_OF = datetime(2024, 2, 1)
@@ -17,3 +23,15 @@ VERSION_BOUND = 1_706_400_000_000
 
 # A click model with fixed weights, so that rankings don't depend on a training run.
 FIXED_MODEL = LinearModel(ALL_FEATURES, -4.0, [math.cos(i) / 20 if i <= 100 else 0.05 for i in range(FEATURES)])
+
+# The usual arms, with the network on trial in the smaller one.
+RANKING_EXPERIMENT = (ARMS[0], replace(ARMS[1], ranker="wide_deep"))
+
+
+def fixed_network() -> WideDeepModel:
+    """A full-size network with fixed weights, which are sines and cosines of their places."""
+    channels, dense = np.arange(CHANNELS + 1), []
+    for below, above in pairwise([EMBEDDING_SIZE + len(FEATURE_GROUPS), *HIDDEN_UNITS, 1]):
+        dense += [np.cos(np.outer(np.arange(below) + 1, np.arange(above) + 1)) / math.sqrt(below), np.zeros(above)]
+    embedding = np.sin(np.outer(channels, np.arange(EMBEDDING_SIZE) + 1))
+    return WideDeepModel.from_layers(np.cos(channels) / 10, embedding, dense)

@@ -10,7 +10,14 @@ from feedloom.plans import training as jobs
 from feedloom.plans.stores import import_tables
 from feedloom.queries.lists import recall_minus_history
 from feedloom.queries.parameters import FIXED_MODEL
-from feedloom.queries.shared import all_samples, corpus_profiles, feature_stores, labelled_behaviour, stored_tokens
+from feedloom.queries.shared import (
+    all_samples,
+    corpus_profiles,
+    feature_stores,
+    labelled_behaviour,
+    stored_tokens,
+    trained_online,
+)
 from feedloom.queries.users import label_weights_latest
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
@@ -31,6 +38,11 @@ def _ready_for(recipe: jobs.Recipe, inputs: Inputs) -> Warehouse:
     return warehouse
 
 
+def _scored_candidates(inputs: Inputs, warehouse: Warehouse, ranker: str) -> DataFrame:
+    candidates = recall_minus_history(inputs.spark, inputs.location)
+    return jobs.score_candidates(candidates, *feature_stores(inputs), warehouse, ranker)
+
+
 def ctr_user_features_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute user features from topic weights, and return the updated store."""
     warehouse = Warehouse.temporary(spark)
@@ -80,8 +92,12 @@ def ctr_grouped_model_train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ctr_wide_deep_train(spark: SparkSession, folder: str) -> DataFrame:
-    """Train, save and evaluate the wide-and-deep model; return each sample's probability."""
-    return jobs.train_and_evaluate(jobs.WIDE_DEEP, _ready_for(jobs.WIDE_DEEP, Inputs(spark, folder)))
+    """Train, save and evaluate the wide-and-deep model, and score all candidates; return each sample's probability."""
+    inputs = Inputs(spark, folder)
+    warehouse = _ready_for(jobs.WIDE_DEEP, inputs)
+    samples = jobs.train_and_evaluate(jobs.WIDE_DEEP, warehouse)
+    _scored_candidates(inputs, warehouse, "wide_deep")
+    return samples
 
 
 def rank_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,6 +118,12 @@ def rank_candidates_trained(spark: SparkSession, folder: str) -> DataFrame:
 def rank_candidates_wide_deep(spark: SparkSession, folder: str) -> DataFrame:
     """The best 100 unserved candidates per user and channel, by the wide-and-deep model."""
     inputs = Inputs(spark, folder)
-    model = jobs.train(jobs.WIDE_DEEP, _ready_for(jobs.WIDE_DEEP, inputs))
-    candidates = features.with_feature_groups(recall_minus_history(spark, folder), *feature_stores(inputs))
-    return ranking.most_probable(candidates.withColumn("margin", model.margin()))
+    warehouse = _ready_for(jobs.WIDE_DEEP, inputs)
+    jobs.train(jobs.WIDE_DEEP, warehouse)
+    return ranking.most_probable(_scored_candidates(inputs, warehouse, "wide_deep"))
+
+
+def rank_candidates_online(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 100 unserved candidates per user and channel, by the newest model of the online trainer."""
+    inputs = Inputs(spark, folder)
+    return ranking.most_probable(_scored_candidates(inputs, trained_online(inputs), "online"))

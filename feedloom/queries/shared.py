@@ -1,6 +1,6 @@
 """The groundwork that several named queries need before their own job can run."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ from feedloom.plans.users import rebuild_behaviour
 from feedloom.queries.parameters import FIXED_MODEL, HELD_OUT_FROM, RUN_TIME
 from feedloom.session import concurrently
 from feedloom.sources.inputs import Inputs
-from feedloom.sources.scratch import materialize
+from feedloom.sources.scratch import materialize, new_folder
 from feedloom.sources.warehouse import Warehouse
+from feedloom.streaming.training import train_online
 
 
 def stored_tokens(inputs: Inputs) -> DataFrame:
@@ -37,9 +38,8 @@ def corpus_profiles(tokens: DataFrame) -> DataFrame:
     return build_profiles(keyword_weights(textrank, vocabulary), tfidf_keywords(tokens, vocabulary))
 
 
-def store_earlier_articles(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Fill the article tables, vectors included, as they stood before the last full hour."""
-    start, _ = last_full_hour(RUN_TIME)
+def store_earlier_articles(inputs: Inputs, warehouse: Warehouse, start: datetime = last_full_hour(RUN_TIME)[0]) -> None:
+    """Fill the article tables, vectors included, as they stood before `start`."""
     profiles = rebuild_profiles(reviewed_before(published_articles(inputs), start), warehouse)
     rebuild_vectors(profiles, inputs.read("word_vectors"), warehouse)
 
@@ -68,6 +68,16 @@ def all_samples(inputs: Inputs) -> DataFrame:
     return features.with_features(labelled_behaviour(inputs), *feature_stores(inputs))
 
 
+def trained_online(inputs: Inputs) -> Warehouse:
+    """A warehouse whose online trainer has had all samples, in order of their days and with a restart on the way."""
+    spark, samples = inputs.spark, materialize(all_samples(inputs))
+    arrivals, warehouse = new_folder(spark), Warehouse.temporary(spark)
+    for later in (False, True):
+        samples.where((F.col("sample_day") >= HELD_OUT_FROM.date()) == later).write.mode("append").parquet(arrivals)
+        train_online(spark.readStream.schema(samples.schema).parquet(arrivals), warehouse, None).awaitTermination()
+    return warehouse
+
+
 def shared_articles(inputs: Inputs) -> DataFrame:
     """The new and the hot articles after all messages of both topics."""
     topics = inputs.read("topic_messages")
@@ -78,4 +88,4 @@ def shared_articles(inputs: Inputs) -> DataFrame:
 
 def fixed_recommender(inputs: Inputs) -> candidates.Recommender:
     """A recommender made of the message topics, the source feature stores and the fixed model."""
-    return candidates.Recommender(shared_articles(inputs), Scores.of(FIXED_MODEL, *feature_stores(inputs)))
+    return candidates.Recommender(shared_articles(inputs), {"linear": Scores.of(FIXED_MODEL, *feature_stores(inputs))})

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators import lists
 from feedloom.operators.recall import CANDIDATE
-from feedloom.plans.serving import feed_summary
+from feedloom.plans.serving import feed_summary, request_outcomes
 from feedloom.plans.stores import import_tables
 from feedloom.plans.users import rebuild_behaviour
-from feedloom.queries.shared import all_samples, fixed_recommender
-from feedloom.sources import scratch, tables
+from feedloom.queries.shared import fixed_recommender, trained_online
+from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
 from feedloom.sources.log import ActionLog
-from feedloom.sources.warehouse import Warehouse
-from feedloom.streaming import clicks, popularity, recall, serving, training
+from feedloom.sources.warehouse import TableSpec, Warehouse
+from feedloom.streaming import clicks, popularity, recall, serving
 
 
 def _consume_topics(
@@ -75,19 +75,23 @@ def online_recall_stream(spark: SparkSession, folder: str) -> DataFrame:
     return lists.listed_articles(added, lists.ONLINE).select(*CANDIDATE)
 
 
+def _consume_requests(inputs: Inputs, *imported: TableSpec) -> Warehouse:
+    warehouse, recommender = Warehouse.temporary(inputs.spark), fixed_recommender(inputs)
+    import_tables(inputs, warehouse, *imported)
+    serving.run_service(inputs.stream("serve_requests"), warehouse, None, lambda _: recommender).awaitTermination()
+    return warehouse
+
+
 def feed_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the feed requests as a stream, and return where each feed stands at the end."""
-    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
-    import_tables(inputs, warehouse, tables.LIST_STORE)
-    recommender = fixed_recommender(inputs)
-    serving.serve_feeds(inputs.stream("serve_requests"), warehouse, None, lambda _: recommender).awaitTermination()
-    return feed_summary(warehouse)
+    return feed_summary(_consume_requests(Inputs(spark, folder), tables.LIST_STORE))
+
+
+def request_service_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole service on the request stream, and return each request's feed, similar articles or rejection."""
+    return request_outcomes(_consume_requests(Inputs(spark, folder), tables.LIST_STORE, tables.ARTICLE_SIMILAR))
 
 
 def ctr_online_train_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's click probability under the model that had learned all earlier days."""
-    samples = all_samples(Inputs(spark, folder))
-    arrivals, warehouse = scratch.new_folder(spark), Warehouse.temporary(spark)
-    samples.write.parquet(arrivals)
-    training.train_online(spark.readStream.schema(samples.schema).parquet(arrivals), warehouse, None).awaitTermination()
-    return warehouse[tables.ONLINE_PREDICTIONS].read()
+    return trained_online(Inputs(spark, folder))[tables.ONLINE_PREDICTIONS].read()

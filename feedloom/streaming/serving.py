@@ -1,4 +1,4 @@
-"""The stream that answers feed requests."""
+"""The stream that answers requests for feeds and for similar articles."""
 
 from collections.abc import Callable
 
@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators.candidates import Recommender
-from feedloom.plans.serving import current_recommender, serve_feed_requests
+from feedloom.plans.serving import current_recommender, serve_requests
 from feedloom.sources.warehouse import Warehouse
 from feedloom.streaming.runner import BATCH_SECONDS, start_stream
 
 
-def serve_feeds(
+def run_service(
     requests: DataFrame,
     warehouse: Warehouse,
     interval: int | None = BATCH_SECONDS,
     recommender: Callable[[Warehouse], Recommender] = current_recommender,
 ) -> StreamingQuery:
-    """Answer feed requests in sequence. Batches must arrive in order; rows within one need not.
+    """Answer or reject each request once, feeds in sequence. Batches must arrive in order; rows in one need not.
 
     Histories and queues live in the list store rather than in Spark's state, because the recall
     jobs share them. `recommender` is asked for each batch, which picks up new models and lists.
     """
 
     def serve(batch: DataFrame, label: str) -> None:
-        serve_feed_requests(batch, recommender(warehouse), warehouse, label)
+        serve_requests(batch, recommender(warehouse), warehouse, label)
 
     return start_stream("feeds", requests, serve, warehouse, interval)

@@ -1,6 +1,7 @@
 """The feed rules applied literally, one request at a time, to check the bulk replay against."""
 
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 
@@ -8,8 +9,32 @@ from feedloom.queries.parameters import FIXED_MODEL
 from tests.compare import connect, stated
 
 
+def linear_margin(features: tuple[float, ...]) -> float:
+    return FIXED_MODEL.intercept + np.dot(features, FIXED_MODEL.weights)
+
+
+@cache
+def _layer(inputs: int, units: int) -> np.ndarray:
+    return np.fromfunction(lambda i, j: np.cos((i + 1) * (j + 1)) / np.sqrt(inputs), (inputs, units))
+
+
+@cache
+def network_margin(features: tuple[float, ...]) -> float:
+    """The log-odds under the fixed network."""
+    channel = int(features[0]) if 1 <= int(features[0]) <= 25 else 0
+    means = [round(np.mean(group), 6) for group in (features[1:101], features[101:111], features[111:])]
+    values = np.append(np.sin(channel * np.arange(1, 26)), means)
+    for units in (1024, 512, 256):
+        values = np.maximum(values @ _layer(len(values), units), 0)
+    return (values @ _layer(256, 1)).item() + np.cos(channel) / 10
+
+
 class FeedByHand:
-    def __init__(self, folder: str):
+    """Unless `in_order`, every request is answered against the lists as they were at the start."""
+
+    def __init__(self, folder: str, in_order: bool = True, model_of=lambda user: linear_margin):
+        self.in_order, self.model_of = in_order, model_of
+
         def read(name):
             return stated(name, folder).to_pylist()
 
@@ -61,14 +86,16 @@ class FeedByHand:
         elif waiting:
             source, page, cache, waiting = "wait", waiting[:100][:count], waiting[:100][count:], waiting[100:]
         else:
-            ranked = self._ranked(user, channel)
+            ranked = self.ranked(user, channel)
             source, page, waiting = "recall", ranked[:count], ranked[count:]
+        if not self.in_order:
+            return source, page, last_stamp
         self.lists[user, channel, "cache"], self.lists[user, channel, "wait_recommend"] = {0: cache}, {0: waiting}
         if page:
             history[stamp] = page
         return source, page, last_stamp
 
-    def _ranked(self, user, channel):
+    def ranked(self, user, channel):
         own = (self._all(user, channel, kind) for kind in ("als", "content", "online"))
         served = self._all(user, channel, "history_recommend") | self._all(user, 0, "history_recommend")
         candidates = self.shared[channel].union(*own) - served
@@ -78,7 +105,7 @@ class FeedByHand:
         def margin(article):
             stored = self.articles.get(article, {"before_user": [0.0] * 101, "after_user": [0.0] * 10})
             features = stored["before_user"] + self.users[user, channel] + stored["after_user"]
-            return round(FIXED_MODEL.intercept + np.dot(features, FIXED_MODEL.weights), 8)
+            return round(self.model_of(user)(tuple(features)), 8)
 
         return sorted(candidates, key=lambda article: (-margin(article), article))[:100]
 

@@ -1,5 +1,7 @@
 """Feeds: hand-worked cases, and the bulk replay against serving one request at a time."""
 
+import hashlib
+import json
 import random
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -7,19 +9,23 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.cli import main
 from feedloom.operators import candidates, experiments, feed
+from feedloom.operators.click_model import LinearModel
 from feedloom.operators.experiments import Arm
-from feedloom.operators.ranking import Scores
+from feedloom.operators.ranking import Scores, scores_of
 from feedloom.plans import serving
 from feedloom.plans.stores import import_tables
 from feedloom.queries import feed as queries
+from feedloom.queries.parameters import fixed_network
 from feedloom.queries.shared import fixed_recommender
-from feedloom.queries.streams import feed_state_stream
+from feedloom.queries.streams import feed_state_stream, request_service_stream
 from feedloom.sources import tables
 from feedloom.sources.inputs import Inputs
-from feedloom.streaming.serving import serve_feeds
+from feedloom.sources.models import save_model
+from feedloom.streaming.serving import run_service
 from tests.compare import assert_same_rows, connect, stated
-from tests.feed_by_hand import FeedByHand
+from tests.feed_by_hand import FeedByHand, linear_margin, network_margin
 from tests.support import add_file, frame, make_inputs, rows, stop_at
 
 START = datetime(2024, 2, 2)
@@ -120,7 +126,7 @@ def test_each_arm_recalls_from_its_own_sources(spark):
         experiments.arm_of(F.col("user_id"), arms[:1])
 
 
-@pytest.mark.parametrize("name", ["feed_candidates", "feed_split", "feed_recommend"])
+@pytest.mark.parametrize("name", ["feed_candidates", "feed_split", "feed_recommend", "tracking_params"])
 def test_long_shared_lists_are_dealt_without_losing_a_candidate(busy, name, monkeypatch):
     monkeypatch.setattr(candidates, "FEEDS_PER_COPY", 2)
     assert_same_rows(getattr(queries, name)(busy.spark, busy.location).toArrow(), stated(name, busy.location))
@@ -133,7 +139,8 @@ def test_shared_articles_whose_scores_tie_after_rounding_come_in_id_order(spark)
     )
     shared = scores.articles.selectExpr("1L AS channel_id", "article_id", "103 AS source")
     feeds = frame(spark, [(7, 1, 3)], "user_id bigint, channel_id bigint, depth int")
-    ranked = candidates.Recommender(shared, scores, block_articles=4).rank(feeds, frame(spark, [], "list_store"))
+    recommender = candidates.Recommender(shared, {"linear": scores}, block_articles=4)
+    ranked = recommender.rank(feeds, frame(spark, [], "list_store"))
     assert rows(ranked, "ranked") == [([0, 1, 2],)]
 
 
@@ -149,7 +156,7 @@ def test_independent_answers_store_their_pages_queues_and_rejects_once(busy, war
     assert answers.count() + warehouse[tables.INVALID_REQUESTS].read().count() == 700
     refreshes = answers.where("source != 'history'")
     assert rows(answers.where("waiting_left IS NOT NULL"), "request_id") == rows(refreshes, "request_id")
-    added = warehouse[tables.LIST_STORE].read().exceptAll(busy.read("list_store"))
+    added = warehouse[tables.LIST_STORE].read().drop("signed_ids").exceptAll(busy.read("list_store"))
     pages = refreshes.where("size(article_ids) > 0").orderBy("received_at", "request_id").collect()
     last_per_stamp = {(page.user_id, page.channel_id, page.time_stamp): str(page.article_ids) for page in pages}
     stored = rows(added, "user_id", "channel_id", "version_ts", "article_list")
@@ -172,12 +179,13 @@ def test_batch_borders_and_a_stop_change_no_answer(busy, warehouse, tmp_path):
 
     def run():
         requests = Inputs(busy.spark, str(tmp_path)).stream("serve_requests")
-        serve_feeds(requests, warehouse, None, lambda _: fixed_recommender(busy)).awaitTermination()
+        run_service(requests, warehouse, None, lambda _: fixed_recommender(busy)).awaitTermination()
 
     add_file(tmp_path, "serve_requests", in_order[:150])
     with stop_at(tables.LIST_STORE):
         run()
     add_file(tmp_path, "serve_requests", in_order[150:])
+    warehouse[tables.LIST_STORE].compact(beyond=0)
     run()
     by_hand = FeedByHand(busy.location)
     assert responses(warehouse) == by_hand.answers
@@ -188,3 +196,74 @@ def test_replay_and_stream_of_the_request_table_equal_serving_by_hand(spark, sma
     by_hand = FeedByHand(small)
     assert rows(queries.feed_replay(spark, small)) == by_hand.answers
     assert rows(feed_state_stream(spark, small)) == by_hand.summary()
+
+
+def test_each_arm_ranks_with_its_own_model(spark, small):
+    def on_trial(user):
+        return hashlib.md5(str(user).encode()).hexdigest()[0] in "ef"
+
+    by_hand = FeedByHand(small, False, lambda user: network_margin if on_trial(user) else linear_margin)
+    found = rows(queries.ab_feed_recommend(spark, small))
+    assert [(request, *answer) for request, _, _, *answer in found] == by_hand.answers
+    usual = {row["request_id"]: row["article_ids"] for row in stated("feed_recommend", small).to_pylist()}
+    assert {(algo, ranker, page == usual[request]) for request, algo, ranker, _, page, _ in found} == {
+        ("Algo-1", "linear", True),
+        ("Algo-2", "wide_deep", True),
+        ("Algo-2", "wide_deep", False),
+    }
+
+
+def test_a_network_looks_at_every_block_of_a_long_shared_list(busy):
+    scores = scores_of(fixed_network(), busy.read("ctr_feature_user"), busy.read("ctr_feature_article"))
+    arms = [Arm("all", "0123456789abcdef", experiments.ARMS[0].sources, "wide_deep")]
+    recommender = candidates.Recommender(fixed_recommender(busy).shared, {"wide_deep": scores}, arms, block_articles=16)
+    feeds, by_hand = [(1, 0), (2, 1), (6, 1)], FeedByHand(busy.location, False, lambda _: network_margin)
+    wanted = frame(busy.spark, feeds, "user_id bigint, channel_id bigint").withColumn("depth", F.lit(100))
+    found = rows(recommender.rank(wanted, busy.read("list_store")), "user_id", "channel_id", "ranked")
+    assert found == [(*key, by_hand.ranked(*key)) for key in feeds]
+
+
+def test_arms_come_from_a_file_and_a_newly_saved_model_takes_over(spark, warehouse, tmp_path):
+    features = [(n, [1.0] + [float(n)] * 110) for n in (1, 2, 3)]
+    contents = {"ctr_feature_user": [(7, 1, [0.0] * 10)], "list_store": [(7, 1, "als", 1, "[1, 2, 3]")]}
+    inputs = make_inputs(spark, tmp_path, ctr_feature_article=features, **contents)
+    import_tables(inputs, warehouse, tables.LIST_STORE, tables.USER_FEATURES, tables.ARTICLE_FEATURES)
+    arm = {"name": "all", "buckets": "0123456789abcdef", "sources": [100], "ranker": "compact"}
+    (tmp_path / "arms.json").write_text(json.dumps([arm]))
+    add_file(tmp_path, "serve_requests", [(1, START, "feed", "7", 1, None, 1, 5)])
+
+    def save_compact_model(weight):
+        model = replace(LinearModel.on_feature_groups(), weights=[0.0] * 25 + [weight] * 3)
+        save_model(warehouse[tables.GROUPED_MODEL], model)
+
+    save_compact_model(1.0)
+    main(f"serve --inputs {tmp_path} --warehouse {warehouse.root} --label first --arms {tmp_path}/arms.json".split())
+    found = rows(warehouse[tables.FEED_RESPONSES].read(), "ranker", "article_ids", "waiting_left")
+    assert found == [("compact", [3], [2, 1])]
+    save_compact_model(-1.0)
+    ranked = serving.current_recommender(warehouse, [Arm(**arm)]).rank(
+        frame(spark, [(7, 1, 9)], "user_id bigint, channel_id bigint, depth int"), inputs.read("list_store")
+    )
+    assert rows(ranked, "ranked") == [([1, 2, 3],)]
+
+
+def test_every_request_gets_one_outcome_also_across_a_stop(spark, tiny, warehouse, tmp_path):
+    inputs = Inputs(spark, tiny)
+    in_order = connect(tiny).sql("FROM serve_requests ORDER BY received_at, request_id").to_arrow_table()
+    outcomes = dict.fromkeys(in_order["request_id"].to_pylist(), ("rejected", [], None))
+    for row in stated("similar_articles_serve", tiny).to_pylist():
+        outcomes[row["request_id"]] = "similar", row["similar_ids"], None
+    outcomes |= {request: answer for request, *answer in FeedByHand(tiny).answers}
+    expected = sorted((request, *outcome) for request, outcome in outcomes.items())
+    assert rows(request_service_stream(spark, tiny)) == expected
+
+    def deliver(requests):
+        add_file(tmp_path, "serve_requests", requests)
+        arriving = Inputs(spark, str(tmp_path)).stream("serve_requests")
+        run_service(arriving, warehouse, None, lambda _: fixed_recommender(inputs)).awaitTermination()
+
+    import_tables(inputs, warehouse, tables.LIST_STORE, tables.ARTICLE_SIMILAR)
+    with stop_at(tables.SIMILAR_RESPONSES, after_writing=True):
+        deliver(in_order[:60])
+    deliver(in_order[60:])
+    assert rows(serving.request_outcomes(warehouse)) == expected
