@@ -2,12 +2,16 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from feedloom import commands
-from feedloom.operators.collaborative import CANDIDATES_PER_USER
+from feedloom.operators.collaborative import BLOCKS, CANDIDATES_PER_USER
+from feedloom.operators.experiments import ARMS, Arm
+from feedloom.plans.training import RANKERS
 from feedloom.queries.catalog import named_queries
 from feedloom.session import build_session
 from feedloom.sources.inputs import open_inputs
@@ -22,6 +26,14 @@ def utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def arms_file(path: str) -> list[Arm]:
+    """The experiment arms in a JSON file."""
+    arms = [Arm(**arm) for arm in json.loads(Path(path).read_text(encoding="utf-8"))]
+    if unknown := {arm.ranker for arm in arms} - RANKERS.keys():
+        raise argparse.ArgumentTypeError(f"unknown rankers {sorted(unknown)}; choose from {list(RANKERS)}")
+    return arms
+
+
 _TIME = {"type": utc_time, "required": True}
 OPTIONS = {
     "inputs": {"required": True, "help": "folder of the source tables, or catalog:DATABASE"},
@@ -32,10 +44,14 @@ OPTIONS = {
     "held_out_from": {**_TIME, "help": "behaviour from this time on is not trained on"},
     "day": {"type": date.fromisoformat, "required": True, "help": "a day of the log"},
     "candidates": {"type": int, "default": CANDIDATES_PER_USER, "help": "collaborative candidates per user"},
-    "dictionary": {"help": "Parquet table of (word, frequency, tag) to segment Han text with"},
-    "approximate": {"action": "store_true", "help": "find the pairs by hashing, for very large channels"},
+    "als_blocks": {"type": int, "default": BLOCKS, "help": "about one per five million user-article pairs"},
+    "segmented": {"action": "store_true", "help": "segment Han text by the dictionaries and stop words of the inputs"},
+    "approximate": {"action": "store_true", "help": "search only the nearest cells, for very large channels"},
     "model": {"choices": commands.RECIPES, "required": True},
-    "json_folder": {"required": True, "help": "folder of the day's text files"},
+    "ranker": {"choices": RANKERS, "required": True},
+    "arms": {"type": arms_file, "default": ARMS, "help": "JSON file with each arm's name, buckets, sources and ranker"},
+    "raw_log": {"required": True, "help": "folder with one folder of text files per day"},
+    "days": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "days of the log"},
     "tfidf": {"nargs": 2, "metavar": ("COUNT_VECTORIZER_PATH", "IDF_PATH")},
     "logistic_regression": {"metavar": "PATH"},
     "word2vec": {"nargs": 2, "action": "append", "metavar": ("CHANNEL", "PATH"), "help": "once for every channel"},

@@ -1,10 +1,12 @@
 """The entry points, one per job. A command's parameters are its command-line options."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
 from feedloom.operators.articles import tokenize
-from feedloom.operators.segmentation import segment
+from feedloom.operators.experiments import Arm
+from feedloom.operators.recall import unserved_candidates
 from feedloom.plans import articles, recall, serving, similarity, stores, training, users
 from feedloom.plans.cycle import run_cycle
 from feedloom.queries.catalog import named_queries
@@ -16,7 +18,7 @@ from feedloom.sources.topics import kafka_messages
 from feedloom.sources.warehouse import Table, TableSpec, Warehouse
 from feedloom.streaming import clicks, popularity
 from feedloom.streaming.recall import recall_online
-from feedloom.streaming.serving import serve_feeds
+from feedloom.streaming.serving import run_service
 from feedloom.streaming.training import train_online
 
 TABLES = {spec.name: spec for spec in vars(tables).values() if isinstance(spec, TableSpec)}
@@ -38,9 +40,9 @@ def import_stores(inputs: Inputs, warehouse: Warehouse) -> None:
     stores.import_tables(inputs, warehouse, *stores.IMPORTED)
 
 
-def import_json_log(warehouse: Warehouse, json_folder: str, day: date) -> None:
-    """Add one day of click events from text files of JSON lines to the log."""
-    stores.import_json_day(json_folder, day, warehouse)
+def import_json_log(warehouse: Warehouse, raw_log: str, days: list[date]) -> None:
+    """Add days of click events from folders of JSON lines to the log."""
+    stores.import_json_days(raw_log, days, warehouse)
 
 
 def import_models(
@@ -56,26 +58,26 @@ def import_models(
         warehouse[tables.WORD_VECTORS].replace(models.read_spark_ml_word_vectors(warehouse.spark, paths))
 
 
-def build_articles(inputs: Inputs, warehouse: Warehouse, dictionary: str | None) -> None:
+def build_articles(inputs: Inputs, warehouse: Warehouse, segmented: bool) -> None:
     """Build the vocabulary, keywords and profiles of all published articles."""
-    articles.rebuild_profiles(articles.published_articles(inputs), warehouse, _tokenizer(warehouse, dictionary))
+    articles.rebuild_profiles(articles.published_articles(inputs), warehouse, _tokenizer(inputs, segmented))
 
 
-def update_articles(inputs: Inputs, warehouse: Warehouse, run_time: datetime, dictionary: str | None) -> None:
+def update_articles(inputs: Inputs, warehouse: Warehouse, run_time: datetime, segmented: bool) -> None:
     """Profile the articles of the last full hour."""
-    articles.update_last_hour(inputs, warehouse, run_time, _tokenizer(warehouse, dictionary))
+    articles.update_last_hour(inputs, warehouse, run_time, _tokenizer(inputs, segmented))
 
 
 def catch_up_articles(
-    inputs: Inputs, warehouse: Warehouse, since: datetime, run_time: datetime, dictionary: str | None
+    inputs: Inputs, warehouse: Warehouse, since: datetime, run_time: datetime, segmented: bool
 ) -> None:
     """Profile the articles of every hour that was missed."""
-    articles.catch_up(inputs, warehouse, since, run_time, _tokenizer(warehouse, dictionary))
+    articles.catch_up(inputs, warehouse, since, run_time, _tokenizer(inputs, segmented))
 
 
-def train_word_models(inputs: Inputs, warehouse: Warehouse, dictionary: str | None) -> None:
+def train_word_models(inputs: Inputs, warehouse: Warehouse, segmented: bool) -> None:
     """Learn each channel's word vectors from the stored articles."""
-    tokens = materialize(_tokenizer(warehouse, dictionary)(warehouse[tables.ARTICLE_DATA].read()))
+    tokens = materialize(_tokenizer(inputs, segmented)(warehouse[tables.ARTICLE_DATA].read()))
     similarity.train_word_models(tokens, inputs.read("news_channel"), warehouse)
 
 
@@ -84,7 +86,7 @@ def build_similar(warehouse: Warehouse, approximate: bool) -> None:
     profiles, word_vectors = warehouse[tables.ARTICLE_PROFILE].read(), warehouse[tables.WORD_VECTORS].read()
     similarity.rebuild_vectors(profiles, word_vectors, warehouse)
     similarity.refresh_similar_pairs(warehouse, approximate)
-    similarity.rebuild_related_articles(warehouse)
+    similarity.rebuild_related_articles(warehouse, approximate)
 
 
 def update_similar(warehouse: Warehouse, run_time: datetime) -> None:
@@ -94,7 +96,7 @@ def update_similar(warehouse: Warehouse, run_time: datetime) -> None:
 
 def catch_up_similar(warehouse: Warehouse, since: datetime, run_time: datetime) -> None:
     """Add the vectors and similar pairs of every hour that was missed."""
-    similarity.update_last_hour(warehouse[tables.WORD_VECTORS].read(), warehouse, run_time, since)
+    similarity.catch_up(warehouse[tables.WORD_VECTORS].read(), warehouse, since, run_time)
 
 
 def build_behaviour(warehouse: Warehouse) -> None:
@@ -114,19 +116,20 @@ def update_users(inputs: Inputs, warehouse: Warehouse, day: date, as_of: datetim
     users.update_profiles(inputs.read("user_profile"), warehouse, day, as_of)
 
 
-def update_recall(inputs: Inputs, warehouse: Warehouse, run_time: datetime, candidates: int) -> None:
+def update_recall(inputs: Inputs, warehouse: Warehouse, run_time: datetime, candidates: int, als_blocks: int) -> None:
     """Store new collaborative and content candidates."""
-    recall.update_recall(inputs.read("news_article_basic"), warehouse, run_time, candidates)
+    recall.update_recall(inputs.read("news_article_basic"), warehouse, run_time, candidates, als_blocks)
 
 
-def evaluate_recall(warehouse: Warehouse, held_out_from: datetime) -> None:
+def evaluate_recall(warehouse: Warehouse, held_out_from: datetime, als_blocks: int) -> None:
     """Test the collaborative filter on the latest behaviour."""
-    recall.evaluate_als(warehouse, held_out_from)
+    recall.evaluate_als(warehouse, held_out_from, als_blocks)
 
 
-def cycle(inputs: Inputs, warehouse: Warehouse, run_time: datetime, dictionary: str | None) -> None:
+def cycle(inputs: Inputs, warehouse: Warehouse, run_time: datetime, segmented: bool, als_blocks: int) -> None:
     """Run the article, similarity, user and recall jobs; a restart skips the finished ones."""
-    run_cycle(inputs, warehouse[tables.WORD_VECTORS].read(), warehouse, run_time, _tokenizer(warehouse, dictionary))
+    word_vectors = warehouse[tables.WORD_VECTORS].read()
+    run_cycle(inputs, word_vectors, warehouse, run_time, _tokenizer(inputs, segmented), als_blocks)
 
 
 def refresh_features(warehouse: Warehouse) -> None:
@@ -146,12 +149,17 @@ def train(warehouse: Warehouse, model: str) -> None:
     training.train_and_evaluate(RECIPES[model], warehouse)
 
 
-def serve(inputs: Inputs, warehouse: Warehouse, label: str, independently: bool) -> None:
+def score_candidates(warehouse: Warehouse, ranker: str) -> None:
+    """Score all unserved candidates with a saved click model."""
+    candidates = unserved_candidates(warehouse[tables.LIST_STORE].read())
+    features = warehouse[tables.USER_FEATURES].read(), warehouse[tables.ARTICLE_FEATURES].read()
+    training.score_candidates(candidates, *features, warehouse, ranker)
+
+
+def serve(inputs: Inputs, warehouse: Warehouse, label: str, independently: bool, arms: Sequence[Arm]) -> None:
     """Answer all feed and similar-article requests."""
-    requests = inputs.read("serve_requests")
-    serving.serve_similar(requests, warehouse, label)
-    recommender = serving.current_recommender(warehouse)
-    serving.serve_feed_requests(requests, recommender, warehouse, label, in_order=not independently)
+    recommender = serving.current_recommender(warehouse, arms)
+    serving.serve_requests(inputs.read("serve_requests"), recommender, warehouse, label, in_order=not independently)
 
 
 def record_shown_pages(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -170,9 +178,10 @@ def stream_topics(inputs: Inputs, warehouse: Warehouse, into: str, interval: int
     TOPIC_STREAMS[into](messages, warehouse, interval or None).awaitTermination()
 
 
-def stream_feeds(inputs: Inputs, warehouse: Warehouse, interval: int) -> None:
-    """Answer feed requests as they arrive."""
-    serve_feeds(inputs.stream("serve_requests"), warehouse, interval or None).awaitTermination()
+def stream_requests(inputs: Inputs, warehouse: Warehouse, interval: int, arms: Sequence[Arm]) -> None:
+    """Answer feed and similar-article requests as they arrive."""
+    recommender = partial(serving.current_recommender, arms=arms)
+    run_service(inputs.stream("serve_requests"), warehouse, interval or None, recommender).awaitTermination()
 
 
 def stream_training(warehouse: Warehouse, samples: str, interval: int) -> None:
@@ -206,5 +215,5 @@ def _compact(table: Table) -> None:
         print(folder)
 
 
-def _tokenizer(warehouse: Warehouse, dictionary: str | None) -> articles.Tokenizer:
-    return partial(segment, dictionary=warehouse.spark.read.parquet(dictionary)) if dictionary else tokenize
+def _tokenizer(inputs: Inputs, segmented: bool) -> articles.Tokenizer:
+    return articles.segmenter(inputs) if segmented else tokenize

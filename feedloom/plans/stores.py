@@ -1,14 +1,16 @@
 """Looking after stored tables: imports, and bulk changes to the list store."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.times import day_literal
 from feedloom.operators import feed, lists, messages
 from feedloom.session import concurrently
-from feedloom.sources import tables
+from feedloom.sources import files, tables
 from feedloom.sources.inputs import Inputs
 from feedloom.sources.log import ActionLog
 from feedloom.sources.scratch import materialize
@@ -44,10 +46,23 @@ def land_events(events: DataFrame, warehouse: Warehouse, label: str) -> None:
     )
 
 
-def import_json_day(folder: str, day: date, warehouse: Warehouse) -> None:
-    """Copy one day of click events, collected as text files of JSON lines, into the log, once."""
-    lines = warehouse.spark.read.text(folder).select(F.col("value").alias("payload"), F.lit(day).alias("dt"))
-    land_events(materialize(messages.decode_clicks(lines)), warehouse, f"json-{day}")
+def import_json_days(raw_log: str, days: Iterable[date], warehouse: Warehouse) -> None:
+    """Copy days of click events into the log, each only once. A day without any lines writes nothing.
+
+    The raw log has a folder of text files per day, named `2024-01-31` or `dt=2024-01-31`, with one JSON
+    object per line. Other lines are set aside unless they are blank.
+    """
+    spark = warehouse.spark
+
+    def import_day(day: date) -> None:
+        folders = [path for path in (f"{raw_log}/{day}", f"{raw_log}/dt={day}") if files.exists(spark, path)]
+        if folders:
+            lines = spark.read.text(folders, recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))
+            dated = lines.select(F.col("value").alias("payload"), day_literal(day).alias("dt"))
+            if not (events := materialize(messages.decode_clicks(dated))).isEmpty():
+                land_events(events, warehouse, f"json-{day}")
+
+    concurrently(spark, *(partial(import_day, day) for day in set(days)))
 
 
 def record_shown_pages(topic_messages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -57,7 +72,9 @@ def record_shown_pages(topic_messages: DataFrame, warehouse: Warehouse) -> DataF
 
 def clear_consumed_recall(requests: DataFrame, warehouse: Warehouse) -> None:
     """Rewrite the list store without the recall lists of the feeds that these requests refresh."""
-    table = warehouse[tables.LIST_STORE]
-    store = table.read()
-    refreshes = feed.in_mode(feed.with_mode(feed.valid_requests(requests), store), feed.REFRESH)
-    table.replace(lists.without_lists(store, refreshes, lists.RECALL_KINDS))
+
+    def cleared(store: DataFrame) -> DataFrame:
+        refreshes = feed.in_mode(feed.with_mode(feed.valid_requests(requests), store), feed.REFRESH)
+        return lists.without_lists(store, refreshes, lists.RECALL_KINDS)
+
+    warehouse[tables.LIST_STORE].rewrite(cleared)

@@ -34,6 +34,7 @@ def test_from_source_tables_to_served_feeds(tiny, warehouse):
         "refresh-features",
         "build-samples --held-out-from 2024-01-30",
         "train --model click_model",
+        "score-candidates --ranker linear",
         f"stream-topics {sources} --into hot --interval 0",
         f"stream-topics {sources} --into new --interval 0",
         "compact --table list_store",
@@ -46,4 +47,5 @@ def test_from_source_tables_to_served_feeds(tiny, warehouse):
     assert responses.count() == stated("feed_mode", tiny).num_rows
     assert not responses.where("source = 'recall' AND size(recommends) > 0").isEmpty()
     assert warehouse[tables.SIMILAR_RESPONSES].read().count() == stated("similar_articles_serve", tiny).num_rows
+    assert not warehouse[tables.CANDIDATE_SCORES].read().isEmpty()
     assert warehouse[tables.MODEL_METRICS].read().count() == 2

@@ -33,15 +33,20 @@ def test_jobs_and_streams_read_catalog_tables(spark, warehouse, tmp_path):
     assert rows(warehouse[tables.HOT_SCORES].read()) == [(1, 5, 1)]
 
 
-def test_a_day_of_json_lines_is_imported_once(warehouse, tmp_path):
+def test_days_of_json_lines_are_imported_once_and_days_without_lines_not_at_all(warehouse, tmp_path):
     *_, payload = click(1, "7", "click", "5")
-    # The second line is cut off on purpose.
-    (tmp_path / "clicks.log").write_text(f"{payload}\n{payload[:9]}\n")
-    on = ["--warehouse", warehouse.root, "--day", "2024-02-03"]
-    for command in (["import-json-log", "--json-folder", f"{tmp_path}/clicks.log"], ["compact-log"]) * 2:
-        main([*command, *on])
-    assert rows(ActionLog(warehouse).read(), "dt", "param.user_id") == [(date(2024, 2, 3), "7")]
-    assert rows(warehouse[tables.UNPARSED_MESSAGES].read(), "payload") == [(payload[:9],)]
+    # The broken lines are made up for the test.
+    days = {"2024-02-03": f"{payload}\n{payload[:9]}\n \n[1]\n{payload}", "dt=2024-02-04": payload, "2024-02-05": "\n"}
+    for day, text in days.items():
+        (tmp_path / "raw" / day).mkdir(parents=True)
+        (tmp_path / "raw" / day / "clicks.log").write_text(text)
+    asked = ["import-json-log", "--raw-log", f"{tmp_path}/raw", "--days", *(f"2024-02-0{day}" for day in range(3, 7))]
+    for command in (asked, ["compact-log", "--day", "2024-02-03"]) * 2:
+        main([*command, "--warehouse", warehouse.root])
+    assert rows(ActionLog(warehouse).read(), "dt", "param.user_id") == [(date(2024, 2, day), "7") for day in (3, 3, 4)]
+    set_aside = rows(warehouse[tables.UNPARSED_MESSAGES].read(), "dt", "payload")
+    assert set_aside == [(date(2024, 2, 3), "[1]"), (date(2024, 2, 3), payload[:9])]
+    assert not [path for day in "56" for path in tmp_path.glob(f"warehouse/**/*2024-02-0{day}")]
 
 
 def test_kafka_records_become_messages(spark):
