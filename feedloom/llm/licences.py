@@ -89,7 +89,8 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     paragraphs = F.split("lines", r"\n *+\n")
     by_scope = F.array(F.array("lines"), F.array_remove(paragraphs, F.col("lines")), F.split("lines", "\n"))
     scopes = lines.select("doc_id", F.posexplode(by_scope).alias("scope", "parts"))
-    parts = scopes.select("doc_id", F.get(F.lit(list(SCOPES)), "scope").alias("scope"), F.explode("parts").alias("part"))
+    scope = F.get(F.lit(list(SCOPES)), "scope").alias("scope")
+    parts = scopes.select("doc_id", scope, F.explode("parts").alias("part"))
     hashed = parts.where(_letters().between(1, 2 * longest)).withColumn("digest", canonical_digest(F.col("part")))
     found = lookup(hashed.drop("part"), digests.drop("letters"), ["digest"])
     return found.select("doc_id", "licence", "scope", "digest")

@@ -57,17 +57,22 @@ _SETTINGS = (
     ("Authorization: Basic ~", ("<base64 22 38>==",)),
     ("postgres://<word>:~@<word>.example.com/<word>", ("<alnum 8 20>", "<word><digit 1 4>")),
     ("https://<word>:~@<word>.example.org", ("<alnum 8 20>", "<small 8 20>")),
-    ("-----BEGIN PRIVATE KEY-----\n~\n-----END PRIVATE KEY-----", ("MII<base64 61 61>\n<base64 64 64>\n<base64 20 60>=",)),
+    (
+        "-----BEGIN PRIVATE KEY-----\n~\n-----END PRIVATE KEY-----",
+        ("MII<base64 61 61>\n<base64 64 64>\n<base64 20 60>=",),
+    ),
     ("~", _BRANDED),
     ("~", _BRANDED + _RANDOM),
 )
 _HARMLESS = (
     "<word>.<digit 2 2>@mail<digit 1 1>.example.com", "+1 (<digit 3 3>) 555-<digit 4 4>", "<digit 12 16>",
     "<digit 2 3>.<digit 1 3>.<digit 1 3>.<digit 1 3>", "20<digit 2 2>-0<digit 1 1>-1<digit 1 1>T10:<digit 2 2>:00Z",
-    "https://www.example.org/<word>/<word>-<word>/<digit 3 6>.html?page=<digit 1 2>", "/usr/lib/<word>/<word>_<word>.py",
+    "https://www.example.org/<word>/<word>-<word>/<digit 3 6>.html?page=<digit 1 2>",
+    "/usr/lib/<word>/<word>_<word>.py",
     "<Word><Word><Word><Word>", "<WORD>_<WORD>_<WORD>", "<word><word><word><word>", "<lower 3 5><digit 1 3>",
     "Keep your password secret and never share a token with anyone.", "The key is on the <word>; the secret is <word>.",
-    "A password is required.", "def <word>_<word>(self, token, password=None):", "<hex 8 8>-<hex 4 4>-<hex 4 4>-<hex 4 4>-<hex 12 12>",
+    "A password is required.", "def <word>_<word>(self, token, password=None):",
+    "<hex 8 8>-<hex 4 4>-<hex 4 4>-<hex 4 4>-<hex 12 12>",
 )
 _CODE = (
     "import <word>", "<word> = <word>.get<Word>(<digit 1 2>)", "if (<word>.<word> == null) { return; }",
