@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedloom.llm import arrays
 from feedloom.llm.subwords import WordCache, open_vocabulary, read_vocabulary
 from feedloom.llm.tasks import PerWorker, map_texts, stored, texts_of
-from feedloom.llm.words import Words, code_points
+from feedloom.llm.words import Words, code_points, hash_strings
 from feedloom.operators.skew import lookup
 
 MIN_WORDS = 20
@@ -38,6 +38,7 @@ TOLERANCES = {"chars_per_token": 0.2, "fallback_share": 0.05, "token_entropy": 0
 DEVIATIONS = 3.5
 # A language or script gets bands once it has this many documents.
 MIN_DOCUMENTS = 20
+_SIGNATURE_WORDS = 5
 # Medians are taken over values rounded to three decimals, and at most this large, which bounds each histogram.
 _LARGEST_VALUE = 32
 
@@ -51,6 +52,7 @@ def measure(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -> Data
     - n_dup_lines: lines with a word that equal an earlier line.
     - n_repeat_words: words in windows of eight that occur twice or more in the text.
     - base_failed: too few words, or too many repeated ones.
+    - signature: the smallest hash of any five consecutive words, which copies and most near copies share.
     - script: that of most of its letters; ties go to the first in `SCRIPTS`, and none gives "Other".
     - n_tokens, chars_per_token, fallback_share, token_entropy: means over the vocabularies, which
       tokenise each word as it would stand after a space. Entropy is a share of the greatest possible.
@@ -60,10 +62,10 @@ def measure(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -> Data
     def measure_chunk(chunk: pa.RecordBatch):
         words, fertility = Words(chunk["text"]), shared.get()
         script, counts = fertility.scripts(chunk["text"]), _plain_counts(chunk["text"], words)
-        return chunk["doc_id"], chunk["lang"], script, *counts, *fertility.measures(words)
+        return chunk["doc_id"], chunk["lang"], script, _signatures(words), *counts, *fertility.measures(words)
 
     columns = [*(f"{name} bigint" for name in COUNTS), *(f"{name} double" for name in ("n_tokens", *TOLERANCES))]
-    schema = f"doc_id bigint, lang string, script string, {', '.join(columns)}"
+    schema = f"doc_id bigint, lang string, script string, signature bigint, {', '.join(columns)}"
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     measured = map_texts(texts_of(docs, "lang"), measure_chunk, schema)
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
@@ -72,12 +74,15 @@ def measure(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -> Data
 def fit_bands(measures: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Per `peers`, a script or a language in a script: `bands`, the median and spread of each measure.
 
-    All documents that pass the plain counts take part. The spread is the median absolute deviation,
-    scaled to a standard deviation, so a minority of junk hardly widens it.
+    All documents that pass the plain counts take part, but those with one signature count as one, or a
+    flood of copies would pull the bands tight around itself. The spread is the median absolute
+    deviation, scaled to a standard deviation, so a minority of junk hardly widens it.
     """
     names = ("n_tokens", *TOLERANCES)
     values = F.create_map(*(part for name in names for part in (F.lit(name), _banded_value(name))))
-    peers = measures.where("NOT base_failed").select(F.explode(F.array(*_peer_groups())).alias("peers"), *names)
+    copies = measures.where("NOT base_failed").groupBy("lang", "script", "signature")
+    distinct = copies.agg(*(F.min(name).alias(name) for name in names))
+    peers = distinct.select(F.explode(F.array(*_peer_groups())).alias("peers"), *names)
     cells = peers.where("peers IS NOT NULL").select("peers", F.explode(values).alias("measure", "value"))
     rounded = F.round(F.least("value", F.lit(_LARGEST_VALUE)), 3).alias("value")
     histogram = cells.groupBy("peers", "measure", rounded).count()
@@ -117,7 +122,7 @@ def judge(
 
 
 def apply_quality_rules(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -> DataFrame:
-    """Measure every row and judge it by the bands of the corpus itself. Repeated rows count again, and fare alike."""
+    """Measure every row and judge it by the bands of the corpus itself. Repeated rows get equal results."""
     measures = stored(measure(docs, vocabularies))
     return judge(measures, stored(fit_bands(measures)))
 
@@ -149,6 +154,14 @@ def _plain_counts(texts: pa.Array, words: Words) -> list[np.ndarray]:
     return [words.lengths, word_chars, n_symbols, dup_lines, n_repeated]
 
 
+def _signatures(words: Words) -> np.ndarray:
+    starts, text_of = words.windows(_SIGNATURE_WORDS)
+    hashes = arrays.window_hashes(hash_strings(words.dictionary)[words.ids], _SIGNATURE_WORDS)
+    smallest = np.full(len(words.lengths), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, text_of, hashes.view(np.int64)[starts])
+    return smallest
+
+
 class _Fertility:
     """The vocabularies and the script table of one worker."""
 

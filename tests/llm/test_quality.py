@@ -56,6 +56,11 @@ def test_each_language_or_script_has_its_own_bands(spark):
     assert Counter(row[3] for row in found) == {"Latin": 65, "Han": 25, "Greek": 1}
 
 
+def test_a_flood_of_near_copies_does_not_narrow_the_bands(spark):
+    texts = [prose(n, 25 + 3 * n) for n in range(80)] + [f"{prose(99, 900)} copy{n}" for n in range(300)]
+    assert rows(quality.apply_quality_rules(documents(spark, enumerate(texts))).where("NOT kept")) == []
+
+
 def test_tables_without_any_text(spark):
     assert rows(quality.apply_quality_rules(documents(spark, []))) == []
     assert rows(quality.apply_quality_rules(documents(spark, [(1, None)])), "script", "kept") == [("Other", False)]
