@@ -10,7 +10,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import decontamination, quality, queries, secret_scan, simhash
+from feedloom.llm import decontamination, packing, quality, queries, secret_scan, simhash
 from feedloom.llm.tasks import stored
 from feedloom.session import build_session
 from feedloom.sources.scratch import scratch_scope
@@ -45,8 +45,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in the training sequences."""
-    return queries.placed_digests(docs)
+    """One row per piece of a document, with its token ids, their CRC-32, and its place in the training sequences."""
+    return packing.pack(packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -70,4 +70,4 @@ if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit("usage: corpus_pipeline.py TABLES_FOLDER NEW_OUTPUT_FOLDER")
     with scratch_scope():
-        run(build_session("feedloom-corpus"), sys.argv[1]).write.parquet(sys.argv[2])
+        packing.sequences(run(build_session("feedloom-corpus"), sys.argv[1])).write.parquet(sys.argv[2])

@@ -46,9 +46,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> D
 
     Spark counts the pieces of each length and numbers them by doc_id and piece, in balanced ranges. The
     plan for those counts says where each number goes, so the whole corpus is packed as one, however it
-    is partitioned. Repeated rows each get a place, and pieces without a length get none.
+    is partitioned. Other columns, such as the ids, are shuffled once at most. Repeated rows each get a
+    place, and pieces without a length get none.
     """
-    rows = stored(pieces.where(F.col("length").isNotNull()).select("length", F.struct("*").alias("piece")))
+    keys = "length", "doc_id", "piece"
+    rows = pieces.where(F.col("length").isNotNull()).select(*keys, F.struct("*").alias("whole"))
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
     histogram = dict(rows.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     by_length = defaultdict(list)
     for placement in plan_packing(histogram, capacity, groups):
@@ -60,15 +63,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> D
         f"length bigint, placements array<struct<{fields}>>",
     )
 
-    numbered = number_rows(rows, ["length"], ["piece.doc_id", "piece.piece"], "number")
+    numbered = number_rows(rows.select(*keys, "row"), ["length"], ["doc_id", "piece", "row"], "number")
     # The plan has at most one row for each length up to the capacity.
     begun = F.filter("placements", lambda placement: placement.first_rank < F.col("number"))
     placed = numbered.join(F.broadcast(plan), "length").withColumn("to", F.element_at(begun, -1))
-    return placed.select(
-        *(F.col("piece")[name].alias(name) for name in pieces.columns if name not in ("sequence_id", "offset")),
+    places = placed.select(
+        "row",
         F.expr("to.first_sequence + (number - 1 - to.first_rank) div to.per_sequence").alias("sequence_id"),
         F.expr("to.offset + (number - 1 - to.first_rank) % to.per_sequence * length").alias("offset"),
     )
+    given = (F.col("whole")[name].alias(name) for name in pieces.columns if name not in ("sequence_id", "offset"))
+    return rows.select("row", "whole").join(places, "row").select(*given, "sequence_id", "offset")
 
 
 def sequences(placed: DataFrame) -> DataFrame:

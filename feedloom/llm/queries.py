@@ -52,13 +52,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return placed_digests(read_table(spark, folder, "documents"))
-
-
-def placed_digests(docs: DataFrame) -> DataFrame:
-    """Pack documents, keeping of each piece's ids only their CRC-32."""
-    return packing.pack(packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Where each piece of each document lies in the training sequences, and the CRC-32 of its ids."""
+    pieces = packing.cut_pieces(read_table(spark, folder, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,7 +103,7 @@ def test_sequences_hold_the_tokenizers_own_ids(spark, tokenizer):
 
 
 def test_nothing_packs_into_nothing(spark):
-    assert rows(queries.placed_digests(documents(spark, []))) == []
+    assert rows(packing.pack(packing.cut_pieces(documents(spark, [])))) == []
 
 
 def test_the_corpus_is_packed_as_tightly_as_by_best_fit_over_all_pieces(spark, small):

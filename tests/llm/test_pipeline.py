@@ -29,7 +29,7 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     final = list((clean | {80: secret.replace("0123456789abcdef" * 2, "[SECRET]")}).items())
     assert rows(docs, "doc_id", "text", "n_chars") == [(doc_id, text, len(text)) for doc_id, text in final]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
-    assert [row[:5] for row in rows(packed)] == by_hand.pieces(final)
+    assert rows(packed, "doc_id", "piece", "start", "length", "ids_crc32") == by_hand.pieces(final)
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
