@@ -16,6 +16,8 @@ from feedloom.operators.skew import lookup
 from feedloom.sources.scratch import materialize
 
 SCOPES = ("text", "paragraph", "line")
+# Up to this many known digests are sent to the documents; more meet them in a join that Spark can split.
+BROADCAST_DIGESTS = 200_000
 # Spellings, or stems, that mean the same in a licence, with the one that stands for both.
 SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -83,7 +85,8 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     usable = wording.where(F.col("licence").isNotNull() & (_letters() > 0))
     digests = usable.groupBy("licence", canonical_digest(F.col("part")).alias("digest"))
     digests = materialize(digests.agg(F.max(_letters()).alias("letters")))
-    longest = digests.agg(F.max("letters")).first()[0] or 0
+    count, longest = digests.agg(F.count("*"), F.zeroifnull(F.max("letters"))).first()
+    digests = F.broadcast(digests) if count <= BROADCAST_DIGESTS else digests
 
     lines = texts_of(docs).select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     paragraphs = F.split("lines", r"\n *+\n")
