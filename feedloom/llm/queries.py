@@ -4,6 +4,8 @@ The tables are Parquet files or folders: `documents` (doc_id, text, lang, source
 (page_id, url, html) and `benchmark` (item_id, text). Long outputs are reported by their digests.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ URL_RULES = (
 _BYTES_PER_CORE = 2 << 20
 
 
+def statement(name: str) -> str:
+    """One of the DuckDB statements beside this module, which check the results that SQL can state."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A whole table of the corpus."""
     rows = spark.read.parquet(f"{folder}/{name}.parquet")

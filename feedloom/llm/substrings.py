@@ -51,7 +51,7 @@ def repeated_spans(
     texts, phrase = texts_of(docs), min(MINIMISER_WORDS, window)
     vocabulary, frequent = count_words(texts, common_words), _frequent_phrases(texts, phrase)
     common, buckets = vocabulary.words, group_count(docs.sparkSession, vocabulary.total, bucket_windows)
-    make_runs, make_spans = batch_maker(_RUNS), batch_maker(_SPANS)
+    n_common, make_runs, make_spans = len(common), batch_maker(_RUNS), batch_maker(_SPANS)
 
     def partition(chunk: pa.RecordBatch):
         minimisers, columns = _super_kmers(chunk, window, phrase, common, frequent)
@@ -75,7 +75,7 @@ def repeated_spans(
                 yield make_spans(runs.filter(repeat).columns[:3])
                 held = [runs.filter(~repeat)]
                 limit = max(limit, 2 * len(held[0]))
-        yield make_spans(_repeated_windows(pa.concat_batches(held), window, len(common)))
+        yield make_spans(_repeated_windows(pa.concat_batches(held), window, n_common))
 
     runs = map_texts(texts, partition, f"{_RUNS}, bucket int", size=2 * CHUNK_BYTES)
     return stored(runs.groupBy("bucket").applyInArrow(judge, _SPANS))

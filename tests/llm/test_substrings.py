@@ -9,6 +9,7 @@ import pytest
 
 from feedloom.llm import queries, substrings
 from feedloom.llm.tasks import texts_of
+from tests.compare import connect
 from tests.llm import by_hand
 from tests.llm.support import documents, odd_documents, prose, table
 from tests.support import configured, rows
@@ -49,4 +50,5 @@ def test_an_empty_table_has_no_repeats(spark):
 def test_the_corpus_loses_exactly_its_repeats(spark, small):
     expected = by_hand.without_repeats(table(small, "documents", "doc_id", "text"))
     digests = [(*counts, hashlib.sha256(text.encode()).hexdigest()) for *counts, text in expected]
-    assert rows(queries.repeated_passages(spark, small)) == digests
+    stated = connect(small).sql(queries.statement("repeated_passages")).order("doc_id").fetchall()
+    assert rows(queries.repeated_passages(spark, small)) == digests == stated

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.llm import queries, urls
+from tests.compare import connect
 from tests.llm.support import CLASHING
 from tests.support import frame, rows
 
@@ -54,6 +55,13 @@ def test_an_empty_table(spark):
     assert judged(spark, [], "verdict") == []
 
 
+def test_the_pages_of_the_corpus_follow_the_rules(spark, small):
+    found = queries.url_verdicts(spark, small)
+    stated = connect(small).sql(queries.statement("url_rule_verdicts")).order("page_id").fetchall()
+    assert rows(found, "page_id", "host", "path", "rule", F.when(F.isnotnull("rule"), F.col("verdict"))) == stated
+    assert set(rows(found, "verdict")) == {("allow",), ("block",)}
+
+
 @pytest.mark.parametrize("query", [queries.url_verdicts, queries.licence_findings])
 def test_no_step_of_the_native_operators_runs_python(spark, tiny, query, monkeypatch, capsys):
     write = type(spark.range(0).write).parquet
