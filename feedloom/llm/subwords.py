@@ -2,8 +2,11 @@
 
 import base64
 import os
-from collections.abc import Callable, Sequence
-from itertools import chain, count, repeat
+import re
+from array import array
+from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache
+from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +19,12 @@ from feedloom.llm import arrays
 from feedloom.llm.words import Words
 
 # A worker remembers the tokens of at most about this many words.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 # The split pattern of the byte-level rank files.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_WORDS_PER_CALL = 256
+# Where the Latin, Greek and Cyrillic letters end, and the marks that often close a word.
+_ALPHABETS_END = 0x530
+_CLOSING_MARKS = '.,;:!?)"*%&$#'
 
 # Gives the token ids of some words, one word after the other, and the number of each word's tokens.
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -31,8 +36,12 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     return (path if path.is_absolute() else Path(folder or os.environ["TOKENIZER_DIR"], name)).read_bytes()
 
 
-def _flat(token_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    return np.fromiter(chain.from_iterable(token_lists), np.int32), np.fromiter(map(len, token_lists), np.int64)
+def _flat(token_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    tokens, lengths = array("i"), array("q")
+    for ids in token_lists:
+        tokens.fromlist(ids)
+        lengths.append(len(ids))
+    return np.asarray(tokens), np.asarray(lengths)
 
 
 class WordCache:
@@ -84,27 +93,48 @@ class TextTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         # A vocabulary that marks word ends drops white space, so no token depends on the words around it.
-        by_word = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._cache = WordCache([self._encode_words]) if by_word else None
+        by_word = getattr(self._tokenizer.model, "end_of_word_suffix", None) and self._tokenizer.pre_tokenizer
+        self._cache = WordCache([_WordEncoder(self._tokenizer)]) if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
         if self._cache:
             return self._cache.encode(Words(texts))[0]
         encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids, lengths = _flat([encoding.ids for encoding in encoded])
+        ids, lengths = _flat(encoding.ids for encoding in encoded)
         return ids, arrays.offsets_of(lengths)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Many words in one call cost half as much as one call for each; the tokens' offsets tell them apart."""
-        ids, lengths = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            word_starts = arrays.offsets_of([len(word) + 1 for word in some])
-            lengths.append(np.diff(np.searchsorted([begin for begin, _ in encoding.offsets], word_starts)))
-            ids += encoding.ids
-        return np.array(ids, np.int32), np.concatenate(lengths)
+
+class _WordEncoder:
+    """Tokenises single words. Most are letters and perhaps some punctuation, and go straight to the subword model.
+
+    That skips the normaliser and pre-tokeniser, which cost four times as much. What those make of each
+    letter is found out once, by asking them.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._tokenize, self._spelling = tokenizer, tokenizer.model.tokenize, {}
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+            if inside := re.fullmatch(r"a(\S+)a", " ".join(self._pre_tokens(f"a{letter}a"))):
+                self._spelling[ord(letter)] = inside[1]
+        marks = "".join(mark for mark in _CLOSING_MARKS if self._pre_tokens(f"a{mark}") == ["a", mark])
+        self._plain = re.compile(f"([ {''.join(map(chr, self._spelling))}]+)([ {re.escape(marks)}]{{0,4}})").fullmatch
+        self._closing = lru_cache(4096)(self._in_full)
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _flat(map(self._encode, words))
+
+    def _encode(self, word: str) -> list[int]:
+        if plain := self._plain(word):
+            return [token.id for token in self._tokenize(plain[1].translate(self._spelling))] + self._closing(plain[2])
+        return self._in_full(word)
+
+    def _in_full(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        return [piece for piece, _ in splitter.pre_tokenize_str(normaliser.normalize_str(text) if normaliser else text)]
 
 
 class PieceVocabulary:
@@ -128,7 +158,7 @@ class RankVocabulary:
         self.fallback[list(ranks.values())] = [token.decode(errors="ignore").encode() != token for token in ranks]
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return _flat([self._encoding.encode_ordinary(f" {word}") for word in words])
+        return _flat(self._encoding.encode_ordinary(f" {word}") for word in words)
 
 
 def open_vocabulary(name: str, definition: bytes) -> PieceVocabulary | RankVocabulary:
