@@ -6,14 +6,13 @@ score, a block of documents sends its distinct trigrams to their shards and gets
 
 A trigram's shard follows from its shortest prefix that can't be hot: a rare first word, else its
 first two words, or all three if both of those are among the very commonest. Contexts that this splits
-over shards are limited in number, and their counts and backoffs travel with the tasks.
+over shards are limited in number, and their counts and backoffs lie in files that all tasks map.
 
 Words are lower-cased from A to Z. Rare words are told apart by 62 bits of their hash.
 """
 
-import json
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 import numpy as np
@@ -41,24 +40,36 @@ _PRIME = 0x100000001B3
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """A model whose shards lie in `folder`, with the bounded part of it that every task needs.
+    """A model whose files lie in `folder`. Only these few fields travel with a task, which maps the rest.
 
     `counts` and `backoffs` describe the split contexts: first each common id, then each split pair.
     """
 
     folder: str
-    shards: int
     smoothing: Smoothing
+    shards: int
     tokens: int
     distinct: int
-    words: pa.Array
-    counts: np.ndarray
-    backoffs: np.ndarray | None = None
+    # The number of ids that are not hashes.
+    common: int
 
-    @property
-    def common(self) -> int:
-        """The number of ids that are not hashes."""
-        return FIRST_WORD + len(self.words)
+    @classmethod
+    def load(cls, folder: str) -> "TrigramModel":
+        """The model that `fit` left in a folder."""
+        header = map_arrays(f"{folder}/model.arrow")
+        return cls(folder, Smoothing(*header["smoothing"].tolist()), *header["sizes"].tolist())
+
+    def words(self) -> pa.Array:
+        """The common words, the commonest first."""
+        common = map_arrays(f"{self.folder}/common.arrow")
+        offsets, letters = pa.py_buffer(common["offsets"]), pa.py_buffer(common["letters"])
+        return pa.StringArray.from_buffers(self.common - FIRST_WORD, offsets, letters)
+
+    def counts(self) -> np.ndarray:
+        return map_arrays(f"{self.folder}/common.arrow")["counts"]
+
+    def backoffs(self) -> np.ndarray:
+        return map_arrays(f"{self.folder}/model.arrow")["backoffs"]
 
     def shard_path(self, shard: int) -> str:
         return f"{self.folder}/{shard // 1000}/shard-{shard}.arrow"
@@ -70,20 +81,6 @@ class TrigramModel:
         side = min(self.common, SPLIT_PAIR_WORDS)
         return np.where((first < side) & (second < side), self.common + first * side + second, -1)
 
-    def save(self) -> None:
-        """Write what the shards don't hold. This comes last, and marks the folder as complete."""
-        facts = {"shards": self.shards, "tokens": self.tokens, "distinct": self.distinct}
-        header = json.dumps([facts, asdict(self.smoothing), self.words.to_pylist()]).encode()
-        parts = {"header": np.frombuffer(header, np.uint8), "counts": self.counts, "backoffs": self.backoffs}
-        write_arrays(f"{self.folder}/model.arrow", parts)
-
-    @classmethod
-    def load(cls, folder: str) -> "TrigramModel":
-        """The model that `fit` left in a folder."""
-        parts = map_arrays(f"{folder}/model.arrow")
-        facts, smoothing, words = json.loads(parts.pop("header").tobytes())
-        return cls(folder, smoothing=Smoothing(**smoothing), words=pa.array(words, pa.string()), **facts, **parts)
-
 
 def fit(
     docs: DataFrame,
@@ -105,9 +102,12 @@ def fit(
     tokens = vocabulary.total + n_texts
     counts = np.concatenate([[n_texts, n_texts], vocabulary.counts, _split_pair_counts(texts, vocabulary.words)])
     shards, distinct = group_count(spark, tokens, shard_tokens), vocabulary.distinct + bool(n_texts)
-    model = TrigramModel(folder, shards, smoothing, tokens, distinct, vocabulary.words, counts)
-    model = replace(model, backoffs=smoothing.backoff(counts, _build_shards(texts, model)))
-    model.save()
+    sizes = shards, tokens, distinct, FIRST_WORD + len(vocabulary.words)
+    model, (letters, offsets) = TrigramModel(folder, smoothing, *sizes), arrays.from_binary(vocabulary.words)
+    write_arrays(f"{folder}/common.arrow", {"letters": letters, "offsets": offsets.astype(np.int32), "counts": counts})
+    header = {"backoffs": smoothing.backoff(counts, _build_shards(texts, model)), "sizes": np.array(sizes)}
+    # This file comes last, and marks the folder as complete.
+    write_arrays(f"{folder}/model.arrow", header | {"smoothing": np.array(astuple(smoothing), float)})
     return model
 
 
@@ -199,12 +199,12 @@ def _build_shards(texts: DataFrame, model: TrigramModel) -> np.ndarray:
     make = batch_maker(schema)
 
     def count_trigrams(chunk: pa.RecordBatch):
-        dealt = _Dealt(_encode(chunk["text"], model.words)[0], model)
+        dealt = _Dealt(_encode(chunk["text"], model.words())[0], model)
         return dealt.shards, dealt.trigrams, arrays.pack_varints(np.bincount(dealt.places), dealt.offsets)
 
     def whole_counts(own: np.ndarray, *context: np.ndarray) -> np.ndarray:
         slots = model.split_slots(*context)
-        return np.where(slots >= 0, model.counts[slots], own)
+        return np.where(slots >= 0, model.counts()[slots], own)
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, counts = None, np.zeros(0, np.int64)
@@ -222,9 +222,9 @@ def _build_shards(texts: DataFrame, model: TrigramModel) -> np.ndarray:
     counted = map_texts(texts, count_trigrams, "shard bigint, trigrams binary, counts binary", size=BLOCK_BYTES)
     # A trigram that no text can hold makes sure that every shard gets a file.
     seeds = texts.sparkSession.range(model.shards).select("id", F.lit(bytes([END] * 3)), F.lit(bytes([1])))
-    followers = _summed(counted.union(seeds).groupBy("shard").applyInArrow(build, schema), len(model.counts))
+    followers = _summed(counted.union(seeds).groupBy("shard").applyInArrow(build, schema), len(model.counts()))
     side = min(model.common, SPLIT_PAIR_WORDS)
-    followers[:side] += np.count_nonzero(model.counts[model.common :].reshape(side, side), axis=1)
+    followers[:side] += np.count_nonzero(model.counts()[model.common :].reshape(side, side), axis=1)
     return followers
 
 
@@ -235,7 +235,7 @@ def _score_blocks(texts: DataFrame, model: TrigramModel) -> DataFrame:
     make_questions, make_answers, make_scores = map(batch_maker, (questions_schema, answers_schema, scores_schema))
 
     def encode(chunk: pa.RecordBatch):
-        return chunk["block"], chunk["doc_id"], arrays.pack_varints(*_encode(chunk["text"], model.words))
+        return chunk["block"], chunk["doc_id"], arrays.pack_varints(*_encode(chunk["text"], model.words()))
 
     def ask(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         dealt = _Dealt(arrays.unpack_varints(block["tokens"])[0], model)
@@ -265,10 +265,10 @@ def _text_scores(packed: pa.ChunkedArray, answers: pa.Table, model: TrigramModel
     codes = arrays.from_binary(answers["codes"])[0].reshape(-1, 4).take(places, axis=0)
     word_backoff, bigram_own, pair_backoff, trigram_own = (PROBABILITIES[column] for column in codes.T)
     for backoff, slots in ((word_backoff, model.split_slots(before)), (pair_backoff, model.split_slots(before, token))):
-        np.copyto(backoff, model.backoffs[slots], where=slots >= 0)
+        np.copyto(backoff, model.backoffs()[slots], where=slots >= 0)
 
     rare_counts = np.roll(arrays.unpack_varints(answers["counts"])[0][places], -1)
-    counts = np.where(token < RARE, model.counts[model.split_slots(token)], rare_counts)
+    counts = np.where(token < RARE, model.counts()[model.split_slots(token)], rare_counts)
     unigram = (counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
     bigram = bigram_own + word_backoff * unigram
     trigram = np.where(before == START, bigram, np.roll(trigram_own, 1) + np.roll(pair_backoff, 1) * bigram)
