@@ -1,4 +1,4 @@
-"""Elias-Fano coding of a non-decreasing sequence, searched without decoding it.
+"""Elias-Fano coding of a non-decreasing sequence, with access and successor search.
 
 Each value is split in two. Its low bits are packed side by side, and the i-th value sets bit
 `i + high part` of a bit vector. That takes about 2 + log2(mean gap) bits per value.
@@ -8,10 +8,6 @@ from functools import cached_property
 
 import numpy as np
 
-# For each byte, the places of its set bits from the lowest up.
-_BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-_SELECT_IN_BYTE = np.argsort(1 - _BYTE_BITS, axis=1, kind="stable").ravel()
-
 
 def encode(values: np.ndarray) -> np.ndarray:
     """The bytes of a sequence: its length, low width and number of high parts, then low and high bits."""
@@ -41,8 +37,7 @@ class EliasFano:
         self._low, self._high = data[24:low_end].view(np.uint64), data[low_end:]
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
-        high_parts = self._select(self._ones_before, 0x00, indices) - indices
-        return high_parts << self._width | self._low_parts(indices)
+        return self._high_parts[indices] << self._width | self._low_parts(indices)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is at least each target, and whether it is the target.
@@ -52,8 +47,8 @@ class EliasFano:
         """
         beyond = targets >> self._width >= self._buckets
         buckets = np.minimum(targets >> self._width, self._buckets - 1)
-        ends = self._bucket_ends(buckets)
-        first = np.where(beyond, ends, self._bucket_ends(np.maximum(buckets - 1, 0)) * (buckets > 0))
+        ends = self._bucket_starts[1:][buckets]
+        first = np.where(beyond, ends, self._bucket_starts[buckets])
         wanted, exact = targets & ((1 << self._width) - 1), np.zeros(len(targets), bool)
         open_ = np.flatnonzero(first < ends)
         while len(open_):
@@ -67,22 +62,24 @@ class EliasFano:
         return first, exact
 
     @cached_property
-    def _ones_before(self) -> np.ndarray:
-        return np.cumulative_sum(np.bitwise_count(self._high), dtype=np.int64, include_initial=True)
+    def _high_parts(self) -> np.ndarray:
+        """The select index of the ones, built on first use: the zeros before each of them."""
+        return _others_before(self._high, self.size)
 
     @cached_property
-    def _zeros_before(self) -> np.ndarray:
-        return 8 * np.arange(len(self._high) + 1) - self._ones_before
-
-    def _select(self, before: np.ndarray, flip: int, ranks: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(before, ranks, "right") - 1
-        return 8 * at + _SELECT_IN_BYTE[8 * (self._high[at] ^ flip).astype(np.int64) + (ranks - before[at])]
-
-    def _bucket_ends(self, buckets: np.ndarray) -> np.ndarray:
-        return self._select(self._zeros_before, 0xFF, buckets) - buckets
+    def _bucket_starts(self) -> np.ndarray:
+        """The select index of the zeros: where the values with each high part start."""
+        return np.append(0, _others_before(~self._high, self._buckets))
 
     def _low_parts(self, indices: np.ndarray) -> np.ndarray:
+        if not self._width:
+            return np.zeros_like(indices)
         places = indices * self._width
         at, shifts = places >> 6, (places & 63).view(np.uint64)
         bits = self._low[at] >> shifts | self._low[1:][at] << 1 << (63 - shifts)
         return (bits & ((1 << self._width) - 1)).view(np.int64)
+
+
+def _others_before(bits: np.ndarray, count: int) -> np.ndarray:
+    """The number of unset bits before each of the first set ones."""
+    return np.flatnonzero(np.unpackbits(bits, bitorder="little").view(bool))[:count] - np.arange(count)

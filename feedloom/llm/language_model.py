@@ -162,35 +162,41 @@ def _split_pair_counts(texts: DataFrame, common: pa.Array) -> np.ndarray:
 
 
 class _Dealt:
-    """The distinct trigrams of some texts, ordered by shard. That order doesn't depend on the order of the texts.
+    """The trigrams of some texts, ordered by shard, with neighbouring repeats merged.
 
     One trigram starts at each token but an end, at the positions `starts`; the last one of a text
-    is filled up with a start mark. `places` gives the row in `trigrams` of each.
+    is filled up with a start mark. Ordering by hash makes nearly all repeats neighbours.
     """
 
     def __init__(self, tokens: np.ndarray, model: TrigramModel):
-        self.starts = np.flatnonzero(tokens != END)
-        padded = np.append(tokens, START)
-        tree = Tree(np.stack([padded[step:][self.starts] for step in range(3)]).T, model.common)
-        first, second, third = self._columns = tree.columns()
-        split_pair = model.split_slots(first, second) >= 0
-        prefix = (third * split_pair * _PRIME + second * (first < RARE)) * _PRIME + first
-        shards = (arrays.mix(prefix) >> 32) * model.shards >> 32
-        keys = np.sort(shards.view(np.int64) << 32 | np.arange(len(first)))
-        self._order, self._leaves = keys & 0xFFFFFFFF, tree.leaves
-        self.offsets = arrays.run_offsets(keys >> 32)
-        self.shards = keys[self.offsets[:-1]] >> 32
-
-    @property
-    def places(self) -> np.ndarray:
-        places = np.empty_like(self._order)
-        places[self._order] = np.arange(len(places))
-        return places[self._leaves]
+        self.starts, self._tokens = np.flatnonzero(tokens != END), np.append(tokens, START)
+        first, second, third = self._tokens[:-2], self._tokens[1:-1], self._tokens[2:]
+        split_pair = np.maximum(first, second) < min(model.common, SPLIT_PAIR_WORDS)
+        prefix = arrays.mix((third * split_pair * _PRIME + second * (first < RARE)) * _PRIME + first)
+        # A key is half a hash of the prefix, what fits of a hash of the third word, and the position.
+        hashes, position_bits = prefix ^ (third * _PRIME).view(np.uint64) >> 20 & 0xFFFFFFFF, len(tokens).bit_length()
+        keys = np.sort(hashes[self.starts] >> position_bits << position_bits | self.starts.view(np.uint64))
+        self._order = (keys & ((1 << position_bits) - 1)).view(np.int64)
+        self._new = arrays.run_starts(first[self._order], second[self._order], third[self._order])
+        shards = (keys[self._new] >> 32) * model.shards >> 32
+        self.offsets = arrays.run_offsets(shards)
+        self.shards = shards[self.offsets[:-1]]
 
-    @property
     def trigrams(self) -> pa.Array:
-        rows = np.column_stack([column[self._order] for column in self._columns])
-        return arrays.pack_varints(rows.ravel(), 3 * self.offsets)
+        """For each shard, the ids of its trigrams."""
+        each = arrays.pack_varints(self._tokens, np.arange(len(self._tokens) + 1))
+        data, offsets = arrays.from_binary(each.take((self._order[self._new, None] + np.arange(3)).ravel()))
+        return arrays.to_binary(data, offsets[3 * self.offsets])
+
+    def counts(self) -> pa.Array:
+        """For each shard, how often each of its trigrams occurs."""
+        return arrays.pack_varints(np.diff(np.flatnonzero(self._new), append=len(self._new)), self.offsets)
+
+    def places(self) -> np.ndarray:
+        """For each of the `starts`, the number of its trigram."""
+        places = np.empty(len(self._tokens), np.int64)
+        places[self._order] = np.cumsum(self._new) - 1
+        return places[self.starts]
 
 
 def _build_shards(texts: DataFrame, model: TrigramModel) -> np.ndarray:
@@ -200,7 +206,7 @@ def _build_shards(texts: DataFrame, model: TrigramModel) -> np.ndarray:
 
     def count_trigrams(chunk: pa.RecordBatch):
         dealt = _Dealt(_encode(chunk["text"], model.words())[0], model)
-        return dealt.shards, dealt.trigrams, arrays.pack_varints(np.bincount(dealt.places), dealt.offsets)
+        return dealt.shards, dealt.trigrams(), dealt.counts()
 
     def whole_counts(own: np.ndarray, *context: np.ndarray) -> np.ndarray:
         slots = model.split_slots(*context)
@@ -238,8 +244,8 @@ def _score_blocks(texts: DataFrame, model: TrigramModel) -> DataFrame:
         return chunk["block"], chunk["doc_id"], arrays.pack_varints(*_encode(chunk["text"], model.words()))
 
     def ask(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        dealt = _Dealt(arrays.unpack_varints(block["tokens"])[0], model)
-        return pa.table(make_questions([np.full(len(dealt.shards), key[0].as_py()), dealt.shards, dealt.trigrams]))
+        dealt = _Dealt(arrays.unpack_varints(block.sort_by("tokens")["tokens"])[0], model)
+        return pa.table(make_questions([np.full(len(dealt.shards), key[0].as_py()), dealt.shards, dealt.trigrams()]))
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = map_arrays(model.shard_path(key[0].as_py()))
@@ -250,9 +256,12 @@ def _score_blocks(texts: DataFrame, model: TrigramModel) -> DataFrame:
             yield make_answers([chunk["block"], chunk["shard"], *packed])
 
     def combine(block: pa.Table, answers: pa.Table) -> pa.Table:
+        # In the same order, the texts are dealt just as they were when the questions were asked.
+        block = block.sort_by("tokens")
         return pa.table(make_scores([block["doc_id"].to_numpy(), *_text_scores(block["tokens"], answers, model)]))
 
-    blocks = map_texts(texts, encode, "block bigint, doc_id bigint, tokens binary", size=BLOCK_BYTES).groupBy("block")
+    encoded = map_texts(texts, encode, "block bigint, doc_id bigint, tokens binary", size=2 * BLOCK_BYTES)
+    blocks = encoded.groupBy("block")
     answers = blocks.applyInArrow(ask, questions_schema).groupBy("shard").applyInArrow(answer, answers_schema)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(combine, scores_schema)
 
@@ -261,7 +270,7 @@ def _text_scores(packed: pa.ChunkedArray, answers: pa.Table, model: TrigramModel
     """Interpolate the shards' answers. The trigram at a token tells about the next token, and the one after it."""
     tokens, offsets = arrays.unpack_varints(packed)
     dealt, answers = _Dealt(tokens, model), answers.sort_by("shard")
-    places, before, token = dealt.places, tokens[dealt.starts], tokens[dealt.starts + 1]
+    places, before, token = dealt.places(), tokens[dealt.starts], tokens[dealt.starts + 1]
     codes = arrays.from_binary(answers["codes"])[0].reshape(-1, 4).take(places, axis=0)
     word_backoff, bigram_own, pair_backoff, trigram_own = (PROBABILITIES[column] for column in codes.T)
     for backoff, slots in ((word_backoff, model.split_slots(before)), (pair_backoff, model.split_slots(before, token))):

@@ -39,7 +39,7 @@ class Smoothing:
     strength: float = 1.0
 
     def own(self, counts: np.ndarray, context_counts: np.ndarray) -> np.ndarray:
-        return (counts - self.discount) / (context_counts + self.strength)
+        return np.maximum(counts - self.discount, 0) / (context_counts + self.strength)
 
     def backoff(self, context_counts: np.ndarray, followers: np.ndarray) -> np.ndarray:
         return (self.discount * followers + self.strength) / (context_counts + self.strength)
@@ -145,5 +145,8 @@ def _children(
     """The node of each word below the node `contexts[parent]`; -1 stands for missing, also in the arguments."""
     pointers, values = EliasFano(arrays[f"pointers{level}"]), EliasFano(arrays[f"words{level}"])
     starts, ends = pointers[np.maximum(contexts, 0)], pointers[contexts + 1]
-    places, exact = values.successor(values[starts][parents] + words + 1)
-    return np.where(exact & (words >= 0) & (places <= ends[parents]), places - 1, -1)
+    asked = np.flatnonzero((contexts >= 0)[parents] & (words >= 0))
+    places, exact = values.successor(values[starts][parents[asked]] + words[asked] + 1)
+    nodes = np.full(len(words), -1)
+    nodes[asked] = np.where(exact & (places <= ends[parents[asked]]), places - 1, -1)
+    return nodes
