@@ -273,8 +273,12 @@ def _text_scores(packed: pa.ChunkedArray, answers: pa.Table, model: TrigramModel
     places, before, token = dealt.places(), tokens[dealt.starts], tokens[dealt.starts + 1]
     codes = arrays.from_binary(answers["codes"])[0].reshape(-1, 4).take(places, axis=0)
     word_backoff, bigram_own, pair_backoff, trigram_own = (PROBABILITIES[column] for column in codes.T)
-    for backoff, slots in ((word_backoff, model.split_slots(before)), (pair_backoff, model.split_slots(before, token))):
-        np.copyto(backoff, model.backoffs()[slots], where=slots >= 0)
+    # No single shard knows all about a split context, or need know a split pair at all.
+    word_slots, pair_slots = model.split_slots(before), model.split_slots(before, token)
+    np.copyto(word_backoff, model.backoffs()[word_slots], where=word_slots >= 0)
+    split = np.flatnonzero(pair_slots >= 0)
+    pair_backoff[split] = model.backoffs()[pair_slots[split]]
+    bigram_own[split] = model.smoothing.own(model.counts()[pair_slots[split]], model.counts()[word_slots[split]])
 
     rare_counts = np.roll(arrays.unpack_varints(answers["counts"])[0][places], -1)
     counts = np.where(token < RARE, model.counts()[model.split_slots(token)], rare_counts)
