@@ -11,6 +11,7 @@ from pathlib import Path
 from feedloom import commands
 from feedloom.operators.collaborative import BLOCKS, CANDIDATES_PER_USER
 from feedloom.operators.experiments import ARMS, Arm
+from feedloom.operators.wide_deep import SHARDS
 from feedloom.plans.training import RANKERS
 from feedloom.queries.catalog import named_queries
 from feedloom.session import build_session
@@ -45,7 +46,13 @@ OPTIONS = {
     "day": {"type": date.fromisoformat, "required": True, "help": "a day of the log"},
     "candidates": {"type": int, "default": CANDIDATES_PER_USER, "help": "collaborative candidates per user"},
     "als_blocks": {"type": int, "default": BLOCKS, "help": "about one per five million user-article pairs"},
-    "segmented": {"action": "store_true", "help": "segment Han text by the dictionaries and stop words of the inputs"},
+    "segmented": {
+        "nargs": "?",
+        "const": "with-names",
+        "choices": ("with-names", "known-only"),
+        "help": "segment Han text by the inputs' dictionaries; unknown stretches are kept as names or left out",
+    },
+    "shards": {"type": int, "default": SHARDS, "help": "tasks whose networks are averaged after each epoch"},
     "approximate": {"action": "store_true", "help": "search only the nearest cells, for very large channels"},
     "model": {"choices": commands.RECIPES, "required": True},
     "ranker": {"choices": RANKERS, "required": True},

@@ -1,6 +1,7 @@
 """The entry points, one per job. A command's parameters are its command-line options."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -58,24 +59,24 @@ def import_models(
         warehouse[tables.WORD_VECTORS].replace(models.read_spark_ml_word_vectors(warehouse.spark, paths))
 
 
-def build_articles(inputs: Inputs, warehouse: Warehouse, segmented: bool) -> None:
+def build_articles(inputs: Inputs, warehouse: Warehouse, segmented: str | None) -> None:
     """Build the vocabulary, keywords and profiles of all published articles."""
     articles.rebuild_profiles(articles.published_articles(inputs), warehouse, _tokenizer(inputs, segmented))
 
 
-def update_articles(inputs: Inputs, warehouse: Warehouse, run_time: datetime, segmented: bool) -> None:
+def update_articles(inputs: Inputs, warehouse: Warehouse, run_time: datetime, segmented: str | None) -> None:
     """Profile the articles of the last full hour."""
     articles.update_last_hour(inputs, warehouse, run_time, _tokenizer(inputs, segmented))
 
 
 def catch_up_articles(
-    inputs: Inputs, warehouse: Warehouse, since: datetime, run_time: datetime, segmented: bool
+    inputs: Inputs, warehouse: Warehouse, since: datetime, run_time: datetime, segmented: str | None
 ) -> None:
     """Profile the articles of every hour that was missed."""
     articles.catch_up(inputs, warehouse, since, run_time, _tokenizer(inputs, segmented))
 
 
-def train_word_models(inputs: Inputs, warehouse: Warehouse, segmented: bool) -> None:
+def train_word_models(inputs: Inputs, warehouse: Warehouse, segmented: str | None) -> None:
     """Learn each channel's word vectors from the stored articles."""
     tokens = materialize(_tokenizer(inputs, segmented)(warehouse[tables.ARTICLE_DATA].read()))
     similarity.train_word_models(tokens, inputs.read("news_channel"), warehouse)
@@ -126,7 +127,7 @@ def evaluate_recall(warehouse: Warehouse, held_out_from: datetime, als_blocks: i
     recall.evaluate_als(warehouse, held_out_from, als_blocks)
 
 
-def cycle(inputs: Inputs, warehouse: Warehouse, run_time: datetime, segmented: bool, als_blocks: int) -> None:
+def cycle(inputs: Inputs, warehouse: Warehouse, run_time: datetime, segmented: str | None, als_blocks: int) -> None:
     """Run the article, similarity, user and recall jobs; a restart skips the finished ones."""
     word_vectors = warehouse[tables.WORD_VECTORS].read()
     run_cycle(inputs, word_vectors, warehouse, run_time, _tokenizer(inputs, segmented), als_blocks)
@@ -144,9 +145,12 @@ def build_samples(warehouse: Warehouse, held_out_from: datetime) -> None:
     training.rebuild_samples(warehouse, held_out_from)
 
 
-def train(warehouse: Warehouse, model: str) -> None:
+def train(warehouse: Warehouse, model: str, shards: int) -> None:
     """Train, save and evaluate a click model on the stored samples."""
-    training.train_and_evaluate(RECIPES[model], warehouse)
+    recipe = RECIPES[model]
+    if recipe == training.WIDE_DEEP:
+        recipe = replace(recipe, fit=partial(recipe.fit, shards=shards))
+    training.train_and_evaluate(recipe, warehouse)
 
 
 def score_candidates(warehouse: Warehouse, ranker: str) -> None:
@@ -215,5 +219,5 @@ def _compact(table: Table) -> None:
         print(folder)
 
 
-def _tokenizer(inputs: Inputs, segmented: bool) -> articles.Tokenizer:
-    return articles.segmenter(inputs) if segmented else tokenize
+def _tokenizer(inputs: Inputs, segmented: str | None) -> articles.Tokenizer:
+    return articles.segmenter(inputs, keep_unknown=segmented == "with-names") if segmented else tokenize
