@@ -1,9 +1,10 @@
 """Every stage of the corpus pipeline takes effect on what the one before it kept."""
 
 import corpus_pipeline
+from feedloom.llm.__main__ import main
 from feedloom.llm.tasks import stored
 from tests.llm import by_hand
-from tests.llm.support import CLASHING, prose
+from tests.llm.support import CLASHING, prose, table
 from tests.support import frame, rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -36,3 +37,8 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_single_query_runs_from_the_command_line(spark, tiny, tmp_path):
+    main(["page_texts", tiny, f"{tmp_path}/texts.parquet"])
+    assert table(str(tmp_path), "texts", "page_id", "url") == table(tiny, "pages", "page_id", "url")
