@@ -34,4 +34,5 @@ def fixed_network() -> WideDeepModel:
     for below, above in pairwise([EMBEDDING_SIZE + len(FEATURE_GROUPS), *HIDDEN_UNITS, 1]):
         dense += [np.cos(np.outer(np.arange(below) + 1, np.arange(above) + 1)) / math.sqrt(below), np.zeros(above)]
     embedding = np.sin(np.outer(channels, np.arange(EMBEDDING_SIZE) + 1))
-    return WideDeepModel.from_layers(np.cos(channels) / 10, embedding, dense)
+    parameters = np.concatenate([part.ravel() for part in (np.cos(channels) / 10, embedding, *dense)])
+    return WideDeepModel(HIDDEN_UNITS, [0.0] * len(FEATURE_GROUPS), [1.0] * len(FEATURE_GROUPS), parameters)

@@ -135,8 +135,10 @@ class Table:
         base, changes = self._scan(commits[:1]), self._scan(commits[1:])
         changed = self._broadcast_if_small(changes.select(key), commits[1:])
         if self.spec.on_conflict != "newest":
-            changes = changes.unionByName(base.join(changed, key, "left_semi"))
-        return base.join(changed, key, "left_anti").select(names).unionByName(self._combine(changes))
+            changes = self._combine(changes.unionByName(base.join(changed, key, "left_semi")))
+        elif len(commits) > 2:
+            changes = self._combine(changes)
+        return base.join(changed, key, "left_anti").select(names).union(changes.select(names))
 
     def _is_small(self, commits: list[str]) -> bool:
         return sum(files.size_in_bytes(self.spark, self._path(commit)) for commit in commits) <= BROADCAST_BYTES
