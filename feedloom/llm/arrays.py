@@ -126,13 +126,18 @@ def pack_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def unpack_varints(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The integers and offsets that `pack_varints` was given."""
     data, byte_offsets = from_binary(column)
-    last_bytes = np.flatnonzero(data < 128)
-    values = data[last_bytes].astype(np.int64)
-    # Reading backwards stops at the last byte of the value before; for the first value, at data[-1].
-    longer = np.flatnonzero(data[last_bytes - 1] > 127)
-    at = last_bytes[longer] - 1
-    while len(at):
-        values[longer] = values[longer] << 7 | data[at] & 127
-        more = np.flatnonzero(data[at - 1] > 127)
-        longer, at = longer[more], at[more] - 1
-    return values, np.searchsorted(last_bytes, byte_offsets)
+    starts = np.flatnonzero(np.append(True, data < 128))
+    quads = np.ndarray(len(data), "<u4", np.append(data, np.zeros(3, np.uint8)), strides=1)
+    return _varints_at(quads, starts[:-1]), np.searchsorted(starts, byte_offsets)
+
+
+def _varints_at(quads: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Read four bytes of each value at once, masking those after its last, and go on with the longer ones."""
+    quad = quads[starts]
+    stops = ~quad & 0x80808080
+    quad &= stops ^ (stops - 1)
+    halves = quad & 0x007F007F | quad >> 1 & 0x3F803F80
+    values = (halves & 0x3FFF | halves >> 2 & 0x0FFFC000).astype(np.int64)
+    if len(longer := np.flatnonzero(stops == 0)):
+        values[longer] |= _varints_at(quads, starts[longer] + 4) << 28
+    return values

@@ -8,11 +8,16 @@ from functools import cached_property
 
 import numpy as np
 
+# Low parts up to this wide can be read with one load, from whichever byte they start in.
+_MAX_WIDTH = 56
+# So many searches advance together, which keeps their arrays in the processor's cache.
+_SEARCHES_AT_ONCE = 1 << 14
+
 
 def encode(values: np.ndarray) -> np.ndarray:
     """The bytes of a sequence: its length, low width and number of high parts, then low and high bits."""
     size, largest = len(values), int(values.max(initial=0))
-    width = max((largest // max(size, 1)).bit_length() - 1, 0)
+    width = min(max((largest // max(size, 1)).bit_length() - 1, 0), _MAX_WIDTH)
     buckets = (largest >> width) + 1
 
     low_parts = values.astype(np.uint64) & ((1 << width) - 1)
@@ -34,7 +39,7 @@ class EliasFano:
     def __init__(self, data: np.ndarray):
         self.size, self._width, self._buckets = map(int, data[:24].view(np.uint64))
         low_end = 24 + 8 * (self.size * self._width // 64 + 2)
-        self._low, self._high = data[24:low_end].view(np.uint64), data[low_end:]
+        self._low, self._high = np.ndarray(low_end - 31, "<i8", data, offset=24, strides=1), data[low_end:]
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
         return self._high_parts[indices] << self._width | self._low_parts(indices)
@@ -45,21 +50,23 @@ class EliasFano:
         The values with the target's high part lie between two zeros of the bit vector; their low
         parts are bisected.
         """
-        beyond = targets >> self._width >= self._buckets
-        buckets = np.minimum(targets >> self._width, self._buckets - 1)
-        ends = self._bucket_starts[1:][buckets]
-        first = np.where(beyond, ends, self._bucket_starts[buckets])
-        wanted, exact = targets & ((1 << self._width) - 1), np.zeros(len(targets), bool)
+        parts = np.array_split(targets, len(targets) // _SEARCHES_AT_ONCE + 1)
+        places, exact = zip(*map(self._search, parts))
+        return np.concatenate(places), np.concatenate(exact)
+
+    def _search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        buckets, low_parts = np.minimum(targets >> self._width, self._buckets), targets & ((1 << self._width) - 1)
+        first, ends = self._bucket_starts[buckets], self._bucket_starts.take(buckets + 1, mode="clip")
         open_ = np.flatnonzero(first < ends)
+        left, count, wanted = first[open_], (ends - first)[open_], low_parts[open_]
         while len(open_):
-            left, right = first[open_], ends[open_]
-            middle = (left + right) >> 1
-            excess = self._low_parts(middle) - wanted[open_]
-            exact[open_[excess == 0]] = True
-            first[open_] = left = np.where(excess < 0, middle + 1, left)
-            ends[open_] = right = np.where(excess < 0, right, middle)
-            open_ = open_[left < right]
-        return first, exact
+            half = count >> 1
+            below = self._low_parts(left + half) < wanted
+            first[open_] = left = left + below * (half + 1)
+            count = (count - below) >> 1
+            going = np.flatnonzero(count > 0)
+            open_, left, count, wanted = open_[going], left[going], count[going], wanted[going]
+        return first, (first < ends) & (self._low_parts(first) == low_parts)
 
     @cached_property
     def _high_parts(self) -> np.ndarray:
@@ -72,12 +79,8 @@ class EliasFano:
         return np.append(0, _others_before(~self._high, self._buckets))
 
     def _low_parts(self, indices: np.ndarray) -> np.ndarray:
-        if not self._width:
-            return np.zeros_like(indices)
         places = indices * self._width
-        at, shifts = places >> 6, (places & 63).view(np.uint64)
-        bits = self._low[at] >> shifts | self._low[1:][at] << 1 << (63 - shifts)
-        return (bits & ((1 << self._width) - 1)).view(np.int64)
+        return self._low[places >> 3] >> (places & 7) & ((1 << self._width) - 1)
 
 
 def _others_before(bits: np.ndarray, count: int) -> np.ndarray:

@@ -12,8 +12,8 @@ Words are lower-cased from A to Z. Rare words are told apart by 62 bits of their
 """
 
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
-from functools import reduce
+from dataclasses import astuple, dataclass, fields
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,15 +59,21 @@ class TrigramModel:
         header = map_arrays(f"{folder}/model.arrow")
         return cls(folder, Smoothing(*header["smoothing"].tolist()), *header["sizes"].tolist())
 
+    def __reduce__(self):
+        return type(self), tuple(getattr(self, field.name) for field in fields(self))
+
+    @cached_property
     def words(self) -> pa.Array:
         """The common words, the commonest first."""
         common = map_arrays(f"{self.folder}/common.arrow")
         offsets, letters = pa.py_buffer(common["offsets"]), pa.py_buffer(common["letters"])
         return pa.StringArray.from_buffers(self.common - FIRST_WORD, offsets, letters)
 
+    @cached_property
     def counts(self) -> np.ndarray:
         return map_arrays(f"{self.folder}/common.arrow")["counts"]
 
+    @cached_property
     def backoffs(self) -> np.ndarray:
         return map_arrays(f"{self.folder}/model.arrow")["backoffs"]
 
@@ -174,7 +180,8 @@ class _Dealt:
         split_pair = np.maximum(first, second) < min(model.common, SPLIT_PAIR_WORDS)
         prefix = arrays.mix((third * split_pair * _PRIME + second * (first < RARE)) * _PRIME + first)
         # A key is half a hash of the prefix, what fits of a hash of the third word, and the position.
-        hashes, position_bits = prefix ^ (third * _PRIME).view(np.uint64) >> 20 & 0xFFFFFFFF, len(tokens).bit_length()
+        hashes = prefix ^ (((third * _PRIME).view(np.uint64) >> 20) & 0xFFFFFFFF)
+        position_bits = len(tokens).bit_length()
         keys = np.sort(hashes[self.starts] >> position_bits << position_bits | self.starts.view(np.uint64))
         self._order = (keys & ((1 << position_bits) - 1)).view(np.int64)
         self._new = arrays.run_starts(first[self._order], second[self._order], third[self._order])
@@ -184,9 +191,13 @@ class _Dealt:
 
     def trigrams(self) -> pa.Array:
         """For each shard, the ids of its trigrams."""
-        each = arrays.pack_varints(self._tokens, np.arange(len(self._tokens) + 1))
-        data, offsets = arrays.from_binary(each.take((self._order[self._new, None] + np.arange(3)).ravel()))
-        return arrays.to_binary(data, offsets[3 * self.offsets])
+        n_tokens, starts = len(self._tokens), self._order[self._new]
+        data, bounds = arrays.from_binary(arrays.pack_varints(self._tokens, np.arange(n_tokens + 1)))
+        # The packed texts, cut at every third token from the first, the second and the third, are all trigrams.
+        cuts = [arrays.to_binary(data, bounds[phase::3]) for phase in range(3)]
+        rows = arrays.offsets_of(list(map(len, cuts)))[starts % 3] + starts // 3
+        data, bounds = arrays.from_binary(pa.concat_arrays(cuts).take(rows))
+        return arrays.to_binary(data, bounds[self.offsets])
 
     def counts(self) -> pa.Array:
         """For each shard, how often each of its trigrams occurs."""
@@ -205,12 +216,12 @@ def _build_shards(texts: DataFrame, model: TrigramModel) -> np.ndarray:
     make = batch_maker(schema)
 
     def count_trigrams(chunk: pa.RecordBatch):
-        dealt = _Dealt(_encode(chunk["text"], model.words())[0], model)
+        dealt = _Dealt(_encode(chunk["text"], model.words)[0], model)
         return dealt.shards, dealt.trigrams(), dealt.counts()
 
     def whole_counts(own: np.ndarray, *context: np.ndarray) -> np.ndarray:
         slots = model.split_slots(*context)
-        return np.where(slots >= 0, model.counts()[slots], own)
+        return np.where(slots >= 0, model.counts[slots], own)
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, counts = None, np.zeros(0, np.int64)
@@ -228,9 +239,9 @@ def _build_shards(texts: DataFrame, model: TrigramModel) -> np.ndarray:
     counted = map_texts(texts, count_trigrams, "shard bigint, trigrams binary, counts binary", size=BLOCK_BYTES)
     # A trigram that no text can hold makes sure that every shard gets a file.
     seeds = texts.sparkSession.range(model.shards).select("id", F.lit(bytes([END] * 3)), F.lit(bytes([1])))
-    followers = _summed(counted.union(seeds).groupBy("shard").applyInArrow(build, schema), len(model.counts()))
+    followers = _summed(counted.union(seeds).groupBy("shard").applyInArrow(build, schema), len(model.counts))
     side = min(model.common, SPLIT_PAIR_WORDS)
-    followers[:side] += np.count_nonzero(model.counts()[model.common :].reshape(side, side), axis=1)
+    followers[:side] += np.count_nonzero(model.counts[model.common :].reshape(side, side), axis=1)
     return followers
 
 
@@ -241,7 +252,7 @@ def _score_blocks(texts: DataFrame, model: TrigramModel) -> DataFrame:
     make_questions, make_answers, make_scores = map(batch_maker, (questions_schema, answers_schema, scores_schema))
 
     def encode(chunk: pa.RecordBatch):
-        return chunk["block"], chunk["doc_id"], arrays.pack_varints(*_encode(chunk["text"], model.words()))
+        return chunk["block"], chunk["doc_id"], arrays.pack_varints(*_encode(chunk["text"], model.words))
 
     def ask(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         dealt = _Dealt(arrays.unpack_varints(block.sort_by("tokens")["tokens"])[0], model)
@@ -273,15 +284,15 @@ def _text_scores(packed: pa.ChunkedArray, answers: pa.Table, model: TrigramModel
     places, before, token = dealt.places(), tokens[dealt.starts], tokens[dealt.starts + 1]
     codes = arrays.from_binary(answers["codes"])[0].reshape(-1, 4).take(places, axis=0)
     word_backoff, bigram_own, pair_backoff, trigram_own = (PROBABILITIES[column] for column in codes.T)
-    # No single shard knows all about a split context, or need know a split pair at all.
+    # A shard sees only a part of a split context, or none of it, so its answers on those don't count.
     word_slots, pair_slots = model.split_slots(before), model.split_slots(before, token)
-    np.copyto(word_backoff, model.backoffs()[word_slots], where=word_slots >= 0)
+    np.copyto(word_backoff, model.backoffs[word_slots], where=word_slots >= 0)
     split = np.flatnonzero(pair_slots >= 0)
-    pair_backoff[split] = model.backoffs()[pair_slots[split]]
-    bigram_own[split] = model.smoothing.own(model.counts()[pair_slots[split]], model.counts()[word_slots[split]])
+    pair_backoff[split] = model.backoffs[pair_slots[split]]
+    bigram_own[split] = model.smoothing.own(model.counts[pair_slots[split]], model.counts[word_slots[split]])
 
     rare_counts = np.roll(arrays.unpack_varints(answers["counts"])[0][places], -1)
-    counts = np.where(token < RARE, model.counts()[model.split_slots(token)], rare_counts)
+    counts = np.where(token < RARE, model.counts[model.split_slots(token)], rare_counts)
     unigram = (counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
     bigram = bigram_own + word_backoff * unigram
     trigram = np.where(before == START, bigram, np.roll(trigram_own, 1) + np.roll(pair_backoff, 1) * bigram)
