@@ -8,6 +8,7 @@ verdict also reaches its URLs that nobody labelled.
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,6 @@ WILDCARDS = (
     (r"[0-9]+", "{n}"),
 )
 MERGED = "*"
-# Branches are merged down to this level. Deeper segments still tell templates apart.
-MERGE_DEPTH = 6
 # A branch stays apart if its share of bad labels lies this many standard errors from its siblings'.
 MERGE_Z = 2.58
 BLOCK_PURITY = 0.8
@@ -75,13 +74,23 @@ def has_word(url: Column, words: Sequence[str] = SPAM_WORDS) -> Column:
     return F.arrays_overlap(F.split(F.lower(url), "[^a-z]+"), F.array(*map(F.lit, words)))
 
 
-def fit_templates(shapes: DataFrame, merge_z: float = MERGE_Z, merge_depth: int = MERGE_DEPTH) -> DataFrame:
-    """For each distinct (host, shape) of URLs with a nullable label `bad`: its template and that one's purity."""
+def fit_templates(shapes: DataFrame, merge_z: float = MERGE_Z) -> DataFrame:
+    """For each distinct (host, shape) of URLs with a nullable label `bad`: its template and that one's purity.
+
+    Branches merge at every depth. The passes grow with the forks that the labels prove, not with a path's length.
+    """
     tree = shapes.groupBy("host", "shape").agg(F.count("bad").alias("n"), F.count_if("bad").alias("n_bad"))
-    tree = materialize(tree.withColumn("segments", F.split("shape", "/")))
-    for depth in range(1, min(tree.agg(F.max(F.size("segments"))).first()[0] or 0, merge_depth) + 1):
-        tree = materialize(_merge_level(tree, depth, merge_z))
-    named = tree.withColumn("template", F.concat(F.lit("/"), F.array_join("segments", "/")))
+    tree = materialize(tree.withColumns({"leaf": _node_id("host", "shape"), "family": _node_id("host")}))
+    segments = F.posexplode(F.split("shape", "/")).alias("depth", "branch")
+    steps = tree.where("shape != ''").select("leaf", "family", "n", "n_bad", segments)
+    passes = [materialize(_merge_levels(steps, merge_z))]
+    while not passes[-1].where("depth > fork").isEmpty():
+        passes.append(materialize(_merge_levels(materialize(_below_forks(passes[-1])), merge_z)))
+
+    settled = reduce(DataFrame.unionByName, passes).where("fork IS NULL OR depth <= fork")
+    merged = settled.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("depth", "segment"))).alias("steps"))
+    template = F.concat(F.lit("/"), F.concat_ws("/", "steps.segment"))
+    named = materialize(tree.join(merged, "leaf", "left").withColumn("template", template).drop("leaf", "steps"))
     purity = (F.sum("n_bad") + PRIOR_BAD) / (F.sum("n") + PRIOR_BAD + PRIOR_GOOD)
     purities = named.groupBy("host", "template").agg(purity.alias("purity"))
     return lookup(named.select("host", "shape", "template"), purities, ["host", "template"])
@@ -130,19 +139,33 @@ def _shape(path: Column) -> Column:
     return F.array_join(F.transform(F.array_remove(F.split(path, "/"), ""), generalised), "/")
 
 
-def _merge_level(tree: DataFrame, depth: int, merge_z: float) -> DataFrame:
-    """Put one wildcard in place of the segments at a depth that a two-proportion test can't tell from the rest."""
-    above, below = F.slice("segments", 1, depth - 1), F.slice("segments", depth + 1, F.size("segments"))
-    rows = tree.withColumns({"parent": F.array_join(above, "/"), "branch": F.get("segments", depth - 1)})
-    family, branch = ["host", "parent"], ["host", "parent", "branch"]
-    branches = rows.where("branch IS NOT NULL").groupBy(*branch).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("bad"))
-    families = branches.groupBy(*family).agg(
+def _node_id(*parts: str) -> Column:
+    """A short name for a place in a tree, so that a long path isn't copied to each of its segments."""
+    return F.unhex(F.md5(F.concat_ws("/", *parts)))
+
+
+def _merge_levels(steps: DataFrame, merge_z: float) -> DataFrame:
+    """Add `segment`: a wildcard for the branches that a two-proportion test can't tell from the rest of their level.
+
+    A family is the paths that are merged so far, and all of its levels are tested at once. That holds down
+    to its `fork`, the first depth at which a branch stays apart; the fork is null if there is none.
+    """
+    level, branch = ["family", "depth"], ["family", "depth", "branch"]
+    branches = steps.groupBy(*branch).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("bad"))
+    levels = branches.groupBy(*level).agg(
         F.count("*").alias("branches"), F.sum("n").alias("all"), F.sum("bad").alias("all_bad")
     )
     rate = F.col("all_bad") / F.greatest("all", F.lit(1))
     variance = rate * (1 - rate) * F.col("n") * (1 - F.col("n") / F.greatest("all", F.lit(1)))
     alike = F.pow(F.col("bad") - rate * F.col("n"), 2) <= merge_z**2 * variance + 1e-9
-    merged = lookup(branches, families, family).where((F.col("branches") > 1) & alike)
-    marked = lookup(rows, merged.select(*branch, F.lit(True).alias("merged")), branch, "left")
-    segments = F.when(F.col("merged"), F.concat(above, F.array(F.lit(MERGED)), below)).otherwise(F.col("segments"))
-    return marked.withColumn("segments", segments).select(*tree.columns)
+    tested = materialize(lookup(branches, levels.where("branches > 1"), level).select(*branch, alike.alias("alike")))
+    forks = tested.where("NOT alike").groupBy("family").agg(F.min("depth").alias("fork"))
+    marked = lookup(lookup(steps, tested, branch, "left"), forks, ["family"], "left")
+    return marked.withColumn("segment", F.when(F.col("alike"), MERGED).otherwise(F.col("branch"))).drop("alike")
+
+
+def _below_forks(steps: DataFrame) -> DataFrame:
+    """The steps that are not settled yet, in one new family for each way that leaves a fork."""
+    ways = steps.where("depth = fork").select("leaf", F.hex("family").alias("above"), "segment")
+    families = ways.select("leaf", _node_id("above", "segment").alias("family"))
+    return steps.where("depth > fork").drop("family", "fork", "segment").join(families, "leaf")

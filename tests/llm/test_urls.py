@@ -1,6 +1,8 @@
 """URL rules and path templates. All addresses are made up."""
 
+import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,41 @@ def test_similar_branches_merge_and_pure_templates_block_their_unlabelled_urls(s
     assert [row[2] for row in found[:4]] == pytest.approx([21 / 22, 1 / 22, 22 / 43, 1 / 2])
 
 
+def merged_level_by_level(paths: list[list[str]], labels: list[bool]) -> list[str]:
+    paths = [path.copy() for path in paths]
+    for depth in range(max(map(len, paths))):
+        families = defaultdict(lambda: defaultdict(list))
+        for n, path in enumerate(paths):
+            if depth < len(path):
+                families[tuple(path[:depth])][path[depth]].append(n)
+        for branches in (family for family in families.values() if len(family) > 1):
+            everyone = [labels[n] for members in branches.values() for n in members]
+            rate = sum(everyone) / len(everyone)
+            for members in branches.values():
+                variance = rate * (1 - rate) * len(members) * (1 - len(members) / len(everyone))
+                if (sum(labels[n] for n in members) - rate * len(members)) ** 2 <= urls.MERGE_Z**2 * variance + 1e-9:
+                    for n in members:
+                        paths[n][depth] = urls.MERGED
+    return ["/" + "/".join(path) for path in paths]
+
+
+def test_templates_are_those_of_merging_one_level_after_the_other(spark):
+    chance = random.Random(5)
+    paths = [["top", *chance.choices("abc", k=14)][: chance.randrange(16)] for _ in range(1500)]
+    labels = [(path[2:3] == ["a"] or path[8:10] == ["b", "c"]) != (chance.random() < 0.03) for path in paths]
+    records = [(f"http://a.org/{'/'.join(path)}", label) for path, label in zip(paths, labels)]
+    expected = merged_level_by_level(paths, labels)
+    assert [template for (template,) in judged(spark, records, "template")] == expected
+    assert any(template.split("/")[9:11] == ["b", "c"] for template in expected)
+
+
+def test_a_verdict_reaches_new_urls_however_deep_their_variable_segment_lies(spark):
+    stem = "http://a.org" + "/again" * 400
+    labelled = [(f"{stem}/{a}{b}", True) for a in "bcdfg" for b in "aeio"]
+    found = judged(spark, [(f"{stem}/unseen", None), *labelled], "template", "verdict")
+    assert found[0] == ("/again" * 400 + "/*", "block")
+
+
 def test_an_empty_table(spark):
     assert judged(spark, [], "verdict") == []
 
