@@ -1,6 +1,7 @@
 """Collaborative filtering: alternating least squares on who clicked what."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.vectors import dot, norm, to_matrix, vector_literal
+from feedloom.functions.vectors import dot, norm, to_lists, to_matrix, vector_literal
 from feedloom.operators.centroids import mean_vectors
 from feedloom.operators.skew import lookup, number_rows, top_k
 from feedloom.operators.tiles import compare_in_tiles
@@ -92,8 +93,9 @@ def fit_factors(
     """Fit explicit-feedback ALS to stored behaviour, with the rating 1 for a click and otherwise 0.
 
     ALS solves each user and article in one task. So the ratings of a hot one are dealt at random to
-    parts, all of which are fitted, and it gets their mean vector. The random start depends on `blocks`,
-    not on the cluster. Pass the behaviour's `index_ids` if they are stored already.
+    parts, all of which are fitted. Its one vector is then solved from all of its ratings, whose equations
+    are summed where they are read. The random start depends on `blocks`, not on the cluster. Pass the
+    behaviour's `index_ids` if they are stored already.
     """
     index = materialize(index_ids(behaviour)) if index is None else index
     most = index.agg(F.max("pairs")).first()[0]
@@ -102,7 +104,7 @@ def fit_factors(
         return Factors(nobody, nobody)
 
     parted = _in_parts(index, part_ratings) if most > part_ratings else index.withColumn("parts", F.lit(1))
-    ratings = behaviour.select("user_id", "article_id", F.col("clicked").cast("float").alias("rating"))
+    rated = ratings = behaviour.select("user_id", "article_id", F.col("clicked").cast("float").alias("rating"))
     for kind in ("user", "article"):
         indices = parted.where(F.col("id_kind") == kind).select("original_id", "dense_index", "parts")
         part = F.col(kind) + F.pmod(F.hash("user_id", "article_id"), "parts")
@@ -128,7 +130,30 @@ def fit_factors(
     if most > part_ratings:
         factors = mean_vectors(factors, ["id_kind", "id"], "vector", FACTORS).drop("members").toDF(*factors.columns)
     factors = materialize(factors)
-    return Factors(*(factors.where(F.col("id_kind") == kind).drop("id_kind") for kind in ("user", "article")))
+    users, articles = (factors.where(F.col("id_kind") == kind).drop("id_kind") for kind in ("user", "article"))
+    if most > part_ratings:
+        hot = materialize(index.where(F.col("pairs") > part_ratings).selectExpr("id_kind", "original_id AS id"))
+        by_article, by_user = rated.toDF("other", "id", "rating"), rated.toDF("id", "other", "rating")
+        articles = _solve_again(articles, hot.where("id_kind = 'article'"), by_article, users)
+        users = _solve_again(users, hot.where("id_kind = 'user'"), by_user, articles)
+    return Factors(users, articles)
+
+
+def _solve_again(factors: DataFrame, chosen: DataFrame, ratings: DataFrame, others: DataFrame) -> DataFrame:
+    """The factors, with one ALS step taken for the chosen ids over all of their ratings (id, other, rating)."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sides = to_matrix(batch["centroid"]).reshape(-1, FACTORS, FACTORS + 1)
+            vectors = np.linalg.solve(sides[..., :-1] + REGULARISATION * np.eye(FACTORS), sides[..., -1:])
+            yield pa.record_batch({"id": batch["id"], "vector": to_lists(vectors.ravel(), [FACTORS] * len(batch))})
+
+    own = lookup(lookup(ratings, chosen, ["id"], "left_semi"), others.toDF("other", "vector"), ["other"])
+    terms = F.expr("flatten(transform(vector, x -> transform(array_append(vector, double(rating)), y -> x * y)))")
+    # ALS weighs its penalty by the number of ratings, so the equations can be means instead of sums.
+    equations = mean_vectors(own.withColumn("terms", terms), ["id"], "terms", FACTORS * (FACTORS + 1))
+    solved = equations.mapInArrow(solve, "id bigint, vector array<double>")
+    return materialize(factors.join(chosen, "id", "left_anti").unionByName(solved))
 
 
 def _in_parts(index: DataFrame, part_ratings: int) -> DataFrame:

@@ -156,6 +156,12 @@ def test_hot_users_and_articles_that_are_fitted_in_parts_predict_as_well(spark):
     assert rows(factors.users, "id") == rows(factors.articles, "id") == [(n,) for n in range(90)]
     assert rows(factors.predict(behaviour).where("(score > 0.5) != clicked")) == []
 
+    articles = np.array([vector for _, vector in rows(factors.articles)])
+    for hot_user, vector in rows(factors.users.where("id < 2")):
+        ratings = np.arange(90) % 2 == hot_user
+        best = np.linalg.solve(articles.T @ articles + 0.1 * 90 * np.eye(10), articles.T @ ratings)
+        np.testing.assert_allclose(vector, best, atol=1e-9)
+
 
 def test_word_vectors_separate_topics_whatever_the_block_size(spark):
     random = np.random.default_rng(9)
