@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.sources.scratch import materialize
+
 # The numbers of the recall sources.
 SOURCES = {"als": 100, "content": 101, "online": 102, "new": 103, "hot": 104}
 
@@ -72,6 +74,32 @@ def click_report(behaviour_rows: DataFrame) -> DataFrame:
     return report.withColumn("click_rate", F.col("clicked") / F.col("shown"))
 
 
+def click_significance(behaviour_rows: DataFrame, control: str = ARMS[0].name) -> DataFrame:
+    """Per logged arm: its click rate with a standard error, and its difference from the control with a z-score.
+
+    Users are assigned to arms, not single articles, so the error is that of a ratio of sums over users
+    (the delta method). It is null for an arm with one user. The control has no difference or score, and
+    nor has any arm if the control is missing.
+    """
+    pairs = behaviour_rows.groupBy(_logged_arm(), "user_id", "article_id").agg(F.max("clicked").alias("clicked"))
+    users = pairs.groupBy("algo", "user_id").agg(F.count("*").alias("seen"), F.count_if("clicked").alias("opened"))
+    rate = F.sum("opened") / F.sum("seen")
+    variance = F.var_samp("opened") - 2 * rate * F.covar_samp("opened", "seen") + rate * rate * F.var_samp("seen")
+    arms = users.groupBy("algo").agg(
+        F.count("*").alias("users"),
+        F.sum("seen").alias("shown"),
+        F.sum("opened").alias("clicked"),
+        rate.alias("click_rate"),
+        (F.sqrt(F.abs(variance) * F.count("*")) / F.sum("seen")).alias("standard_error"),
+    )
+    arms = materialize(arms)
+    base = arms.where(F.col("algo") == control).select("click_rate", "standard_error").first() or (None, None)
+    base_rate, base_error = (F.lit(value).cast("double") for value in base)
+    difference = F.when(F.col("algo") != control, F.col("click_rate") - base_rate)
+    z_score = F.try_divide(difference, F.hypot("standard_error", base_error))
+    return arms.withColumns({"difference": difference, "z_score": z_score})
+
+
 def reach(behaviour_rows: DataFrame) -> DataFrame:
     """Per logged arm and channel: rows, and estimated distinct users and articles.
 

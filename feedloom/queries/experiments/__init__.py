@@ -19,6 +19,11 @@ def ab_click_report(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.click_report(behaviour_rows(spark, folder))
 
 
+def ab_click_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each arm's click rate differs from the first arm's by more than chance."""
+    return experiments.click_significance(behaviour_rows(spark, folder))
+
+
 def ab_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users and articles per arm and channel."""
     return experiments.reach(behaviour_rows(spark, folder))

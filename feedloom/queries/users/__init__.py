@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.operators import behaviour, interests
+from feedloom.operators import behaviour, interests, sessions
 from feedloom.plans import users as jobs
 from feedloom.queries.parameters import AS_OF, MERGE_DAY, PROFILE_DAY
 from feedloom.queries.shared import corpus_profiles, store_log_and_earlier_days, stored_tokens
@@ -45,6 +45,11 @@ def behaviour_by_text_read_time(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.user_article_behaviour(Inputs(spark, folder).read("user_action"), read_time_as_text=True)
 
 
+def reading_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits, which half an hour without an action ends, with their actions and clicks."""
+    return sessions.sessions(behaviour_rows(spark, folder))
+
+
 def daily_behaviour_update(spark: SparkSession, folder: str) -> DataFrame:
     """Merge one day's log into the stored behaviour of the days before it."""
     warehouse = Warehouse.temporary(spark)
