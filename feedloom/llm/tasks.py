@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import offsets_of, run_offsets
@@ -20,13 +20,22 @@ _ROW_BYTES = 128
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def whole_text(text: Column) -> Column:
+    """A text as the operators read it: valid UTF-8, and empty where null."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def optional_text(docs: DataFrame, name: str) -> Column:
+    """A column as text, which is empty where the column is null or missing."""
+    return F.coalesce(F.col(name).cast("string"), F.lit("")) if name in docs.columns else F.lit("")
+
+
 def texts_of(docs: DataFrame, *optional: str) -> DataFrame:
     """`doc_id` and `text`, neither null, and further text columns, which are empty where null or missing."""
-    columns = [F.col(name).cast("string") if name in docs.columns else F.lit("") for name in optional]
     return docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint"),
-        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
-        *(F.coalesce(column, F.lit("")).alias(name) for column, name in zip(columns, optional)),
+        whole_text(F.col("text")).alias("text"),
+        *(optional_text(docs, name).alias(name) for name in optional),
     )
 
 
