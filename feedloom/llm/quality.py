@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import arrays
 from feedloom.llm.subwords import WordCache, open_vocabulary, read_vocabulary
-from feedloom.llm.tasks import PerWorker, map_texts, stored, texts_of
+from feedloom.llm.tasks import PerWorker, map_texts, stored, texts_of, whole_text
 from feedloom.llm.words import Words, code_points, hash_strings
 from feedloom.operators.skew import lookup
 
@@ -52,6 +52,7 @@ def measure(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -> Data
     - n_dup_lines: lines with a word that equal an earlier line.
     - n_repeat_words: words in windows of eight that occur twice or more in the text.
     - base_failed: too few words, or too many repeated ones.
+    - text_hash: tells rows with one id and different texts apart.
     - signature: the smallest hash of any five consecutive words, which copies and most near copies share.
     - script: that of most of its letters; ties go to the first in `SCRIPTS`, and none gives "Other".
     - n_tokens, chars_per_token, fallback_share, token_entropy: means over the vocabularies, which
@@ -62,12 +63,13 @@ def measure(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -> Data
     def measure_chunk(chunk: pa.RecordBatch):
         words, fertility = Words(chunk["text"]), shared.get()
         script, counts = fertility.scripts(chunk["text"]), _plain_counts(chunk["text"], words)
-        return chunk["doc_id"], chunk["lang"], script, _signatures(words), *counts, *fertility.measures(words)
+        given = chunk["doc_id"], chunk["text_hash"], chunk["lang"]
+        return *given, script, _signatures(words), *counts, *fertility.measures(words)
 
     columns = [*(f"{name} bigint" for name in COUNTS), *(f"{name} double" for name in ("n_tokens", *TOLERANCES))]
-    schema = f"doc_id bigint, lang string, script string, signature bigint, {', '.join(columns)}"
+    schema = f"doc_id bigint, text_hash bigint, lang string, script string, signature bigint, {', '.join(columns)}"
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    measured = map_texts(texts_of(docs, "lang"), measure_chunk, schema)
+    measured = map_texts(texts_of(docs, "lang").withColumn("text_hash", F.xxhash64("text")), measure_chunk, schema)
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
@@ -127,6 +129,17 @@ def apply_quality_rules(docs: DataFrame, vocabularies: Sequence[str] = VOCABULAR
     return judge(measures, stored(fit_bands(measures)))
 
 
+def drop_rejected(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -> DataFrame:
+    """The rows that have an id and pass `apply_quality_rules`, with all their columns.
+
+    Rows that share an id stay or go each by its own text.
+    """
+    rejected = apply_quality_rules(docs, vocabularies).where("NOT kept").select("doc_id", "text_hash")
+    rejected, rows = stored(rejected.distinct()), docs.where(F.col("doc_id").isNotNull())
+    same_text = F.xxhash64(whole_text(rows["text"])) == rejected["text_hash"]
+    return rows.join(rejected, (rows["doc_id"] == rejected["doc_id"]) & same_text, "left_anti")
+
+
 def _peer_groups() -> tuple[Column, Column]:
     language = F.when(F.col("lang") != "", F.concat_ws("/", "script", "lang"))
     return language, F.col("script")
