@@ -18,7 +18,7 @@ from feedloom.sources.scratch import scratch_scope
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and blank texts among them."""
-    return docs.join(quality.apply_quality_rules(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return quality.drop_rejected(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and correct `n_chars`. Documents without secrets stay as they are."""
-    found = stored(secret_scan.find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"]))
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("doc")).join(found, "doc_id", "left")
-    rows = rows.withColumn("text", secret_scan.redact(F.col("doc.text"), F.col("spans")))
-    columns = {name: F.col("doc")[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.col("spans").isNull(), columns["n_chars"]).otherwise(F.length("text"))
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
+    return secret_scan.redact_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
