@@ -1,10 +1,12 @@
 """Every stage of the corpus pipeline takes effect on what the one before it kept."""
 
+import pytest
+
 import corpus_pipeline
 from feedloom.llm.__main__ import main
 from feedloom.llm.tasks import stored
 from tests.llm import by_hand
-from tests.llm.support import CLASHING, prose, table
+from tests.llm.support import CLASHING, documents, odd_documents, prose, table
 from tests.support import frame, rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -33,6 +35,28 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     assert rows(packed, "doc_id", "piece", "start", "length", "ids_crc32") == by_hand.pieces(final)
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    docs = documents(spark, [(1, prose(1, 200)), (1, "again and " * 100), (1, None)])
+    assert rows(corpus_pipeline.keep_good_quality(spark, docs, ""), "doc_id", "text") == [(1, prose(1, 200))]
+
+
+def test_rows_that_share_an_id_lose_their_own_secrets_in_one_scan_without_a_shuffle(spark, capsys):
+    # The credential is made up.
+    key = "0123456789abcdef" * 2
+    texts = [f'token = "{key}" {prose(1, 50)}', f'{prose(2, 50)} token = "{key}"', prose(3, 60)]
+    masked = corpus_pipeline.redact_secrets(spark, stored(documents(spark, [(1, text) for text in texts])), "")
+    masked.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("masked_or_null(") == 1
+    assert rows(masked, "text") == sorted((text.replace(key, "[SECRET]"),) for text in texts)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_contaminated, corpus_pipeline.redact_secrets])
+def test_odd_rows_pass_the_stages_that_have_nothing_against_them(spark, tiny, stage):
+    docs = documents(spark, odd_documents())
+    assert rows(stage(spark, docs, tiny)) == rows(docs.where("doc_id IS NOT NULL"))
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
