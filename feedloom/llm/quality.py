@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import arrays
 from feedloom.llm.subwords import WordCache, open_vocabulary, read_vocabulary
-from feedloom.llm.tasks import PerWorker, map_texts, stored, texts_of, whole_text
+from feedloom.llm.tasks import PerWorker, batch_maker, chunks, optional_text, stored, whole_text
 from feedloom.llm.words import Words, code_points, hash_strings
 from feedloom.operators.skew import lookup
 
@@ -45,31 +45,41 @@ _LARGEST_VALUE = 32
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def measure(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -> DataFrame:
+def measure(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES, with_rows: bool = False) -> DataFrame:
     """One row of measures per input row (doc_id, text, optionally lang). A null or blank text has zeros.
 
     - n_words, word_chars, n_symbols: words, their code points, and the characters of `SYMBOLS`.
     - n_dup_lines: lines with a word that equal an earlier line.
     - n_repeat_words: words in windows of eight that occur twice or more in the text.
     - base_failed: too few words, or too many repeated ones.
-    - text_hash: tells rows with one id and different texts apart.
     - signature: the smallest hash of any five consecutive words, which copies and most near copies share.
     - script: that of most of its letters; ties go to the first in `SCRIPTS`, and none gives "Other".
     - n_tokens, chars_per_token, fallback_share, token_entropy: means over the vocabularies, which
       tokenise each word as it would stand after a space. Entropy is a share of the greatest possible.
+    - row: with `with_rows`, the input row itself, which doesn't pass through Python.
     """
     shared = PerWorker(docs.sparkSession, _Fertility, [(name, read_vocabulary(name)) for name in vocabularies])
+    columns = [*(f"{name} bigint" for name in COUNTS), *(f"{name} double" for name in ("n_tokens", *TOLERANCES))]
+    schema = f"script string, signature bigint, {', '.join(columns)}"
+    make = batch_maker(schema)
 
-    def measure_chunk(chunk: pa.RecordBatch):
+    def measure_chunk(chunk: pa.RecordBatch) -> pa.StructArray:
         words, fertility = Words(chunk["text"]), shared.get()
         script, counts = fertility.scripts(chunk["text"]), _plain_counts(chunk["text"], words)
-        given = chunk["doc_id"], chunk["text_hash"], chunk["lang"]
-        return *given, script, _signatures(words), *counts, *fertility.measures(words)
+        return make([script, _signatures(words), *counts, *fertility.measures(words)]).to_struct_array()
 
-    columns = [*(f"{name} bigint" for name in COUNTS), *(f"{name} double" for name in ("n_tokens", *TOLERANCES))]
-    schema = f"doc_id bigint, text_hash bigint, lang string, script string, signature bigint, {', '.join(columns)}"
+    @F.arrow_udf(schema)
+    def measures_of(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([measure_chunk(chunk) for chunk in chunks([pa.record_batch({"text": texts})], "text")])
+
+    measured = docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("bigint"),
+        optional_text(docs, "lang").alias("lang"),
+        measures_of(whole_text(F.col("text"))).alias("measures"),
+        F.struct("*").alias("row"),
+    )
+    measured = measured.select("doc_id", "lang", "measures.*", *(["row"] if with_rows else []))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    measured = map_texts(texts_of(docs, "lang").withColumn("text_hash", F.xxhash64("text")), measure_chunk, schema)
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
@@ -132,12 +142,11 @@ def apply_quality_rules(docs: DataFrame, vocabularies: Sequence[str] = VOCABULAR
 def drop_rejected(docs: DataFrame, vocabularies: Sequence[str] = VOCABULARIES) -> DataFrame:
     """The rows that have an id and pass `apply_quality_rules`, with all their columns.
 
-    Rows that share an id stay or go each by its own text.
+    Each row waits for the bands beside its own measures. So no text is shuffled to meet its verdict, however
+    many are rejected, and rows that share an id stay or go each by itself.
     """
-    rejected = apply_quality_rules(docs, vocabularies).where("NOT kept").select("doc_id", "text_hash")
-    rejected, rows = stored(rejected.distinct()), docs.where(F.col("doc_id").isNotNull())
-    same_text = F.xxhash64(whole_text(rows["text"])) == rejected["text_hash"]
-    return rows.join(rejected, (rows["doc_id"] == rejected["doc_id"]) & same_text, "left_anti")
+    measures = stored(measure(docs, vocabularies, with_rows=True))
+    return judge(measures, stored(fit_bands(measures))).where("kept").select("row.*")
 
 
 def _peer_groups() -> tuple[Column, Column]:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from tests.support import frame
 
 # Names that the operators use for columns of their own.
-CLASHING = tuple("block bucket doc fingerprint host kept length n piece rule spans text_hash _route".split())
+CLASHING = tuple("block bucket doc fingerprint host kept length measures n peers piece row rule spans _route".split())
 _SYLLABLES = "al an ar be con de el en er in is le ma ne on or ra re se ta te ti un ver".split()
 
 

@@ -40,6 +40,16 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     assert rows(corpus_pipeline.keep_good_quality(spark, docs, ""), "doc_id", "text") == [(1, prose(1, 200))]
 
 
+def test_the_quality_stage_reads_its_input_once_and_joins_only_the_bands(spark, capsys):
+    docs = stored(documents(spark, [(n, prose(n, 200)) for n in range(30)] + [(30, "again and " * 100)]))
+    kept = corpus_pipeline.keep_good_quality(spark, docs, "")
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and plan.count("Join") == plan.count("Join [peers") == 2
+    assert not set(kept.inputFiles()) & set(docs.inputFiles())
+    assert rows(kept) == rows(docs.where("doc_id < 30"))
+
+
 def test_rows_that_share_an_id_lose_their_own_secrets_in_one_scan_without_a_shuffle(spark, capsys):
     # The credential is made up.
     key = "0123456789abcdef" * 2
