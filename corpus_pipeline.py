@@ -40,7 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids, their CRC-32, and its place in the training sequences."""
-    return packing.pack(packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedloom.llm import arrays
 from feedloom.llm.packing_plan import GROUPS, Placement, plan_packing
 from feedloom.llm.subwords import TextTokenizer, read_vocabulary
-from feedloom.llm.tasks import PerWorker, map_texts, stored, texts_of
+from feedloom.llm.tasks import PerWorker, chunks, map_texts, stored, texts_of
 from feedloom.operators.skew import number_rows
 from feedloom.session import local_rows
 
@@ -20,22 +20,23 @@ END_ID = 0
 
 
 def cut_pieces(
-    docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = TOKENIZER, end_id: int = END_ID
+    docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = TOKENIZER, end_id: int = END_ID, varints: bool = False
 ) -> DataFrame:
     """Tokenise documents into pieces: doc_id, piece, start, length, and ids as little-endian 32-bit integers.
 
     A document is its tokens and `end_id`, so a null or blank text is a piece of length 1. Only a document
     over the capacity is cut; its last piece may be shorter. A repeated row gives its pieces again.
+    With `varints`, each id takes only the bytes that it needs.
     """
     shared = PerWorker(docs.sparkSession, TextTokenizer, read_vocabulary(tokenizer))
 
     def cut(chunk: pa.RecordBatch):
         ids, offsets = shared.get().encode(chunk["text"])
-        ids, lengths = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
+        ids, lengths = np.insert(ids.astype("<u4"), offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-lengths // capacity)
         text_of, piece = arrays.owners(counts), arrays.ranges(np.zeros_like(counts), counts)
         sizes = np.minimum(lengths[text_of] - piece * capacity, capacity)
-        content = arrays.to_binary(ids, arrays.offsets_of(sizes))
+        content = (arrays.pack_varints if varints else arrays.to_binary)(ids, arrays.offsets_of(sizes))
         return chunk["doc_id"].take(text_of), piece, piece * capacity, sizes, content
 
     return map_texts(texts_of(docs), cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
@@ -76,6 +77,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> D
     return rows.select("row", "whole").join(places, "row").select(*given, "sequence_id", "offset")
 
 
+def pack_documents(
+    docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = TOKENIZER, end_id: int = END_ID, groups: int = GROUPS
+) -> DataFrame:
+    """What `pack` makes of `cut_pieces`, with the ids stored and shuffled as varints until they have their place."""
+
+    def widen_chunk(chunk: pa.RecordBatch) -> pa.Array:
+        ids, offsets = arrays.unpack_varints(chunk["ids"])
+        return arrays.to_binary(ids.astype("<u4"), offsets)
+
+    @F.arrow_udf("binary")
+    def widened(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([widen_chunk(chunk) for chunk in chunks([pa.record_batch({"ids": ids})], "ids")])
+
+    placed = pack(cut_pieces(docs, capacity, tokenizer, end_id, varints=True), capacity, groups)
+    return placed.withColumn("ids", widened("ids"))
+
+
 def sequences(placed: DataFrame) -> DataFrame:
     """The training rows of packed pieces: sequence_id, its `ids`, and the doc_ids and offsets of its pieces."""
     gathered = placed.groupBy("sequence_id").agg(

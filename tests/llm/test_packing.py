@@ -111,3 +111,10 @@ def test_the_corpus_is_packed_as_tightly_as_by_best_fit_over_all_pieces(spark, s
     assert [row[:5] for row in found] == by_hand.pieces(table(small, "documents", "doc_id", "text"))
     used = count_sequences([(row[5], row[6], row[3]) for row in found], 2048)
     assert used <= by_hand.best_fit_decreasing([row[3] for row in found], 2048) + 1
+
+
+@pytest.mark.parametrize("end_id", [0, 2**32 - 1])
+def test_ids_that_travel_as_varints_arrive_unchanged(spark, end_id):
+    docs = documents(spark, odd_documents())
+    plain = packing.pack(packing.cut_pieces(docs, end_id=end_id))
+    assert rows(packing.pack_documents(docs, end_id=end_id)) == rows(plain)
