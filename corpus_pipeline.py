@@ -22,9 +22,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and only one row of it."""
+    """Keep the document with the smallest id of each group of near duplicates, and only one row of it.
+
+    Of rows that share an id, the text with the smallest hash stays, however the rows are partitioned.
+    """
     firsts = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(stored(firsts), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(stored(firsts), "doc_id", "left_semi")
+    return rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,6 +61,13 @@ def test_rows_that_share_an_id_lose_their_own_secrets_in_one_scan_without_a_shuf
     assert rows(masked, "text") == sorted((text.replace(key, "[SECRET]"),) for text in texts)
 
 
+def test_the_same_row_of_an_id_stays_in_any_order(spark):
+    records = [(1, prose(n, 100)) for n in range(6)]
+    tables = (frame(spark, order, "doc_id bigint, text string").coalesce(1) for order in (records, records[::-1]))
+    forwards, backwards = (rows(corpus_pipeline.drop_near_duplicates(spark, docs, "")) for docs in tables)
+    assert forwards == backwards and len(forwards) == 1 and forwards[0] in records
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_contaminated, corpus_pipeline.redact_secrets])
 def test_odd_rows_pass_the_stages_that_have_nothing_against_them(spark, tiny, stage):
     docs = documents(spark, odd_documents())
