@@ -1,8 +1,9 @@
 """Finding benchmark passages in documents, also where they were edited, by the q-gram lemma.
 
 An edit spoils at most q of a passage's q-grams. So a stretch of text within k edits of a passage of
-m characters shares at least m - q + 1 - k q of them, all on k + 1 neighbouring diagonals. Only bands
-with that many hits are aligned, and no true match can be missed.
+m characters shares at least m - q + 1 - k q of them, all on k + 1 neighbouring diagonals. Hits are
+counted in the bands of whole items. Around those of a band with enough, the passage at every offset is
+held to the same bound for grams of half the size, and aligned if it passes. No true match can be missed.
 
 Texts are compared in lower case, with every run of characters other than letters, marks and digits
 as one space.
@@ -10,11 +11,13 @@ as one space.
 
 import math
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,10 @@ from feedloom.operators.skew import running_before
 BLOCK_CHARS = 2_000_000
 _CHUNK_BYTES = 512 << 10
 _HITS_AT_ONCE = 1 << 21
+_TILES_AT_ONCE = 1 << 10
 _REGIONS_AT_ONCE = 1 << 14
+# The hits of one diagonal within this many characters of the items are followed up together.
+_TILE = 16
 _MATCHES = "doc_id bigint, item_id bigint, passage int, n_passages int, edits int, start bigint, end bigint"
 _SPACE = ord(" ")
 
@@ -36,24 +42,32 @@ _SPACE = ord(" ")
 class Matching:
     """What counts as a leak: a passage of an item, within `error_rate` edits per character.
 
-    Items are cut into passages of `passage_chars` that overlap by at least half; a shorter item is one
+    A passage starts at any offset of an item and has `passage_chars` or more; a shorter item is one
     passage. Items under `min_chars` are not looked for, since clean texts hold them by chance.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 50
     min_chars: int = 32
     error_rate: float = 0.1
     q: int = 8
 
     def __post_init__(self):
-        if self.min_hits(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
+        if self.min_hits(np.arange(self.min_chars, 2 * self.passage_chars), self.q).min() < 1:
             raise ValueError("q is too large for this error rate: a match could share no q-gram")
 
     def budget(self, lengths: np.ndarray) -> np.ndarray:
         return np.floor(lengths * self.error_rate + 1e-9).astype(np.int64)
 
-    def min_hits(self, lengths: np.ndarray) -> np.ndarray:
-        return lengths - self.q + 1 - self.q * self.budget(lengths)
+    def min_hits(self, lengths: np.ndarray, q: int) -> np.ndarray:
+        return lengths - q + 1 - q * self.budget(lengths)
+
+    def deciding_lengths(self) -> np.ndarray:
+        """The lengths to look for: the shortest with each budget, below twice `passage_chars`.
+
+        A longer match can be cut into two passages, of which one is within its own budget.
+        """
+        lengths = np.arange(self.passage_chars, 2 * self.passage_chars)
+        return lengths[arrays.run_starts(self.budget(lengths))]
 
 
 def find_passages(
@@ -61,7 +75,8 @@ def find_passages(
 ) -> DataFrame:
     """The verified matches: doc_id, item_id, which `passage` of its `n_passages`, edits, start and end.
 
-    A document has one row for each passage that it holds: the match with the fewest edits, and of those
+    Passages are numbered by their offset in the item as it is compared. A document has one row for each
+    offset from which it holds one of the `deciding_lengths`: the match with the fewest edits, and of those
     the first. Start and end are code points of the document, right to within the edits. Null or blank
     texts match nothing, items without an id are reported with a null, and a repeated row matches again.
     """
@@ -120,98 +135,171 @@ class _Folded:
         self.lengths -= (self.lengths > 0) & (self.points[self.offsets[1:] - gap - 1] == _SPACE)
 
 
+class _Windows:
+    """The `width` values from any position of an array on, with zeros beyond its ends."""
+
+    def __init__(self, values: np.ndarray, width: int):
+        self.width, self.view = width, sliding_window_view(np.pad(values, width), width)
+
+    def at(self, starts: np.ndarray) -> np.ndarray:
+        return self.view[np.clip(starts + self.width, 0, len(self.view) - 1)]
+
+
 class _Index:
-    """The passages of a block of items, with their q-grams in a hash table."""
+    """A block of items, with their q-grams in a hash table. A passage is known by its start in their points."""
 
     def __init__(self, item_ids: list[int | None], texts: list[str], settings: dict):
         self.matching = matching = Matching(**settings)
-        self.reach = int(matching.budget(np.array(matching.passage_chars)))
+        self.lengths, self.half_q = matching.deciding_lengths(), (matching.q + 1) // 2
+        self.longest, self.reach = int(self.lengths[-1]), int(matching.budget(self.lengths[-1]))
         self.table, self.item_ids = _folding_table(), pa.array(item_ids, pa.int64())
         items = _Folded(texts, self.table, self.reach + 1)
 
-        spare = np.maximum(items.lengths - matching.passage_chars, 0)
-        counts = np.where(items.lengths >= matching.min_chars, -(-2 * spare // matching.passage_chars) + 1, 0)
-        self.item_of, self.number = arrays.owners(counts), arrays.ranges(np.zeros_like(counts), counts)
-        self.n_passages = counts[self.item_of]
-        shift = self.number * spare[self.item_of] // np.maximum(self.n_passages - 1, 1)
-        self.points, self.starts = items.points, items.offsets[self.item_of] + shift
-        self.lengths = np.minimum(items.lengths, matching.passage_chars)[self.item_of]
-        self.budgets, self.min_hits = matching.budget(self.lengths), matching.min_hits(self.lengths)
-
-        grams = self.lengths - matching.q + 1
+        sought, self.starts = items.lengths >= matching.min_chars, items.offsets[:-1]
+        self.n_passages = np.where(sought, np.maximum(items.lengths - matching.passage_chars, 0) + 1, 0)
+        passages = arrays.ranges(self.starts, self.n_passages)
+        # The longest passage to look for from each point, or 0 where none starts.
+        self.room = np.zeros(len(items.points), np.int32)
+        item_ends = np.repeat(self.starts + items.lengths, self.n_passages)
+        self.room[passages] = np.minimum(item_ends - passages, self.longest)
+        # A band of an item is held to the loosest bounds of its passages.
+        lengths = np.minimum(np.maximum(items.lengths, matching.min_chars), self.lengths[:, None])
+        self.budgets, self.min_hits = matching.budget(lengths[-1]), matching.min_hits(lengths, matching.q).min(axis=0)
+        self.min_half_hits = matching.min_hits(lengths, self.half_q).min(axis=0)
+        self.fewest_hits = self.min_hits[sought].min(initial=self.longest)
+
+        # Passages with a hit in a tile start up to `lead` before it, and lie in the `span` from there with their bands.
+        self.lead = self.longest - matching.q
+        self.span = self.lead + _TILE + self.longest + 2 * self.reach
+        self.letters = _Windows(items.points, self.longest)
+        self.half_grams = self._half_grams(items.points)
+
+        grams = np.where(sought, items.lengths - matching.q + 1, 0)
         self.bits = min(max(math.ceil(math.log2(16 * grams.sum() + 1)), 8), 24)
-        hashes = self._hashes(self.points)[arrays.ranges(self.starts, grams)]
+        places = arrays.ranges(self.starts, grams)
+        hashes = _hashes(items.points, matching.q)[places]
         order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        # Adding a text position to an entry gives the hit's key: its passage, then its diagonal.
-        entries = (arrays.owners(grams) << 32) + matching.passage_chars - arrays.ranges(np.zeros_like(grams), grams)
-        self.entries = entries[order]
+        self.hashes, self.places = hashes[order], places[order]
+        # Adding a text position to an entry gives the hit's key: its item, then its diagonal.
+        self.entries = (arrays.owners(grams)[order] << 32) + len(self.room) - self.places
         sizes = np.bincount(self.hashes >> (32 - self.bits), minlength=1 << self.bits).astype(np.int32)
         self.taken, self.slot_starts = sizes > 0, np.cumulative_sum(sizes, dtype=np.int32, include_initial=True)
 
     def search(self, chunk: pa.RecordBatch) -> tuple:
         """The columns of the matches in a chunk of documents."""
         docs = _Folded(chunk["text"].to_pylist(), self.table, self.reach + 1)
-        regions = self._filter(docs.points)
-        parts = np.array_split(regions, len(regions) // _REGIONS_AT_ONCE + 1)
-        passages, edits, ends = np.hstack([self._align(docs.points, part) for part in parts])
-
-        text_of = np.searchsorted(docs.offsets, ends - self.lengths[passages] // 2, "right") - 1
-        best = np.lexsort((ends, edits, passages, text_of))
-        best = best[arrays.run_starts(text_of[best], passages[best])]
-        text_of, passages, edits, ends = text_of[best], passages[best], edits[best], ends[best]
+        letters, found = _Windows(docs.points, self.longest + 2 * self.reach), [np.zeros((5, 0), np.int64)]
+        for regions in self._regions(docs.points):
+            passages, edits, ends, lengths = self._align(letters, regions)
+            text_of = np.searchsorted(docs.offsets, ends - lengths // 2, "right") - 1
+            found.append(_best(np.stack([text_of, passages, edits, ends, lengths])))
+
+        text_of, passages, edits, ends, lengths = _best(np.hstack(found))
         first, origin = docs.offsets[text_of], docs.raw_offsets[text_of]
-        start = docs.origins[np.maximum(ends - self.lengths[passages], first)] - origin
+        start = docs.origins[np.maximum(ends - lengths, first)] - origin
         end = docs.origins[np.minimum(ends, first + docs.lengths[text_of]) - 1] + 1 - origin
-        ids = chunk["doc_id"].take(text_of), self.item_ids.take(self.item_of[passages])
-        return *ids, self.number[passages], self.n_passages[passages], edits, start, end
+        items = self._item_of(passages)
+        ids = chunk["doc_id"].take(text_of), self.item_ids.take(items)
+        return *ids, passages - self.starts[items], self.n_passages[items], edits, start, end
+
+    def _item_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, places, "right") - 1
 
-    def _hashes(self, points: np.ndarray) -> np.ndarray:
-        return arrays.window_hashes(points, self.matching.q) * np.uint32(0x9E3779B1)
+    def _half_grams(self, points: np.ndarray) -> _Windows:
+        return _Windows((_hashes(points, self.half_q) >> 16).astype(np.uint16), self.span)
+
+    def _positions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For keys of a diagonal, then a point of the items: that point, and where its band starts in the texts."""
+        places = keys & 0xFFFFFFFF
+        return places, places + (keys >> 32) - len(self.room) - self.reach
+
+    def _regions(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """In parts of bounded size, the keys of the diagonals and passages that are worth aligning."""
+        half_grams, tiles = self._half_grams(points), self._filter(points)
+        for some in np.array_split(tiles, len(tiles) // _TILES_AT_ONCE + 1):
+            regions = self._passages_around(half_grams, some)
+            yield from np.array_split(regions, len(regions) // _REGIONS_AT_ONCE + 1)
 
     def _filter(self, points: np.ndarray) -> np.ndarray:
-        """The key of the lowest diagonal of every band that has enough hits. A band starts at each diagonal."""
-        hashes = self._hashes(points)
+        """The keys of the diagonals and tiles where a band with enough hits starts. A band starts at each hit."""
+        hashes = _hashes(points, self.matching.q)
         slots = hashes >> (32 - self.bits)
         places = np.flatnonzero(self.taken.take(slots))
         slots = slots[places].astype(np.int64)
         firsts = self.slot_starts[slots]
         counts = self.slot_starts[1:][slots] - firsts
 
-        regions = [np.zeros(0, np.int64)]
+        tiles = [np.zeros(0, np.int64)]
         cuts = arrays.run_offsets(np.cumsum(counts) // _HITS_AT_ONCE)
         for begin, end in zip(cuts[:-1], cuts[1:]):
             # Stretches overlap by the longest match, so that each match lies whole in one of them.
-            part = slice(begin, np.searchsorted(places, places[end - 1] + self.matching.passage_chars + self.reach))
+            part = slice(begin, np.searchsorted(places, places[end - 1] + self.longest + self.reach))
             at, hit_places = arrays.ranges(firsts[part], counts[part]), np.repeat(places[part], counts[part])
-            keys = np.sort((self.entries[at] + hit_places)[self.hashes[at] == hashes[hit_places]])
-            fewest = self.min_hits.min() - 1
+            equal = np.flatnonzero(self.hashes[at] == hashes[hit_places])
+            at = at[equal]
+            keys = self.entries[at] + hit_places[equal]
+            order = np.argsort(keys)
+            keys, fewest = keys[order], self.fewest_hits - 1
             dense = np.flatnonzero(keys[fewest:] - keys[: max(len(keys) - fewest, 0)] <= self.reach)
-            dense = dense[arrays.run_starts(keys[dense])]
-            lowest, passages = keys[dense], keys[dense] >> 32
-            hits = np.searchsorted(keys, lowest + self.budgets[passages], "right") - dense
-            regions.append(lowest[hits >= self.min_hits[passages]])
-        return np.unique(np.concatenate(regions))
-
-    def _align(self, points: np.ndarray, regions: np.ndarray) -> np.ndarray:
-        """Passage, edit distance and end in the text, for the regions that are within their budget.
+            items = keys[dense] >> 32
+            lasts = dense + self.min_hits[items] - 1
+            dense = dense[(lasts < len(keys)) & (keys.take(lasts, mode="clip") - keys[dense] <= self.budgets[items])]
+            lowest, hits = keys[dense], self.places[at[order[dense]]]
+            tiles.append(_distinct(((lowest & 0xFFFFFFFF) << 32) + hits - (hits - self.starts[lowest >> 32]) % _TILE))
+        return _distinct(np.concatenate(tiles))
+
+    def _passages_around(self, half_grams: _Windows, tiles: np.ndarray) -> np.ndarray:
+        """The keys of the passages that reach into the tiles and have enough grams of half the size in their band."""
+        places, bands = self._positions(tiles)
+        wanted, given = self.half_grams.at(places - self.lead).ravel(), half_grams.at(bands - self.lead).ravel()
+        shared, size = np.zeros(len(wanted), bool), max(len(wanted) - 2 * self.reach, 0)
+        for shift in range(2 * self.reach + 1):
+            shared[:size] |= wanted[:size] == given[shift : shift + size]
+        shared = shared.reshape(-1, self.span)[:, : self.span - 2 * self.reach]
+        likely = shared.sum(axis=1, dtype=np.int32) >= self.min_half_hits[self._item_of(places)]
+        before = np.cumulative_sum(shared[likely], axis=1, include_initial=True)
+
+        starts = places[likely, None] + np.arange(-self.lead, _TILE)
+        rows, columns = np.nonzero((starts >= 0) & (self.room.take(starts, mode="clip") > 0))
+        passages = starts[rows, columns]
+        lengths = np.minimum(self.room[passages], self.lengths[:, None])
+        hits = before[rows, columns + lengths - self.half_q + 1] - before[rows, columns]
+        enough = (hits >= self.matching.min_hits(lengths, self.half_q)).any(axis=0)
+        return _distinct(((tiles - places)[likely][rows] + passages)[enough])
+
+    def _align(self, letters: _Windows, regions: np.ndarray) -> np.ndarray:
+        """Passage, edit distance, end in the text and length, at the first length that is within its budget.
 
         All regions advance through their passages together, keeping one cost per diagonal of the band.
         """
-        passages, diagonals = regions >> 32, (regions & 0xFFFFFFFF) - self.matching.passage_chars
-        band = np.arange(-self.reach, self.reach + 1, dtype=np.int16)[:, None]
-        costs, found, row = np.zeros((len(band), len(regions)), np.int16), [np.zeros((3, 0), np.int64)], 0
-        while len(passages):
-            # Positions outside the array wrap into the gap after the last text, or cost more than any budget.
-            text = points.take(diagonals + row + band, mode="wrap")
-            step = costs + (text != self.points[self.starts[passages] + row])
+        passages, bands = self._positions(regions)
+        wanted, text, room = self.letters.at(passages).T.copy(), letters.at(bands).T.copy(), self.room[passages]
+        shortest, budgets = np.minimum(room, self.matching.passage_chars), self.matching.budget(room)
+        band, live = np.arange(2 * self.reach + 1, dtype=np.int16)[:, None], np.arange(len(regions))
+        costs, found, row = np.zeros((len(band), len(regions)), np.int16), [np.zeros((4, 0), np.int64)], 0
+        while len(live):
+            step = costs + (text[row : row + len(band)] != wanted[row]).take(live, axis=1)
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
             costs, row = np.minimum.accumulate(step - band) + band, row + 1
             least = costs.min(axis=0)
-            within, done = least <= self.budgets[passages], self.lengths[passages] == row
-            if (matched := within & done).any():
-                ends = diagonals[matched] + row + costs[:, matched].argmin(axis=0) - self.reach
-                found.append(np.stack([passages[matched], least[matched], ends]))
-            if not (going := within & ~done).all():
-                passages, diagonals, costs = passages[going], diagonals[going], costs[:, going]
+            if (matched := (least <= self.matching.budget(row)) & (shortest[live] <= row)).any():
+                ends = bands[live[matched]] + row + costs[:, matched].argmin(axis=0)
+                found.append(np.stack([passages[live[matched]], least[matched], ends, np.full_like(ends, row)]))
+            if not (going := ~matched & (least <= budgets[live]) & (row < room[live])).all():
+                live, costs = live[going], costs.compress(going, axis=1)
         return np.hstack(found)
+
+
+def _hashes(points: np.ndarray, q: int) -> np.ndarray:
+    return arrays.window_hashes(points, q) * np.uint32(0x9E3779B1)
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[arrays.run_starts(keys)]
+
+
+def _best(matches: np.ndarray) -> np.ndarray:
+    """Of columns (text, passage, edits, end, length), the smallest for each text and passage."""
+    matches = matches[:, np.lexsort(matches[::-1])]
+    return matches[:, arrays.run_starts(*matches[:2])]

@@ -138,6 +138,22 @@ def fewest_edits(passage: str, text: str) -> int:
     return int(costs.min())
 
 
+def leaked_passages(item: str, text: str) -> list[tuple[int, int]]:
+    """(offset, fewest edits) wherever 50 to 99 characters of an item, or all of a shorter one, are up to 10% off."""
+    shortest, found = min(len(item), 50), {}
+    wanted, letters = (np.array(list(map(ord, characters))) for characters in (item, text))
+    offsets, steps = np.arange(len(item) - shortest + 1), np.arange(len(text) + 1)
+    costs = np.zeros((len(offsets), len(steps)), int)
+    for length in range(1, min(len(item), 99) + 1):
+        offsets, costs = offsets[: len(item) - length + 1], costs[: len(item) - length + 1]
+        differs = letters != wanted[offsets + length - 1, None]
+        costs = np.hstack([costs[:, :1] + 1, np.minimum(costs[:, :-1] + differs, costs[:, 1:] + 1)])
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+        for offset in offsets[costs.min(axis=1) <= length // 10] if length >= shortest else ():
+            found.setdefault(int(offset), int(costs[offset].min()))
+    return sorted(found.items())
+
+
 def article_text(page: str | None) -> str:
     """The text of a page that has one article element, with only headlines and paragraphs in it."""
     inside = (page or "").partition("<article>")[2].partition("</article>")[0]

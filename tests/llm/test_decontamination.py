@@ -23,9 +23,14 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     return text
 
 
+def true_matches(items: list[str], texts: list[str]) -> list[tuple[int, int, int, int]]:
+    pairs = ((d, i) for d in range(len(texts)) for i in range(len(items)))
+    return [(d, i, *match) for d, i in pairs for match in by_hand.leaked_passages(items[i], texts[d])]
+
+
 @pytest.fixture(scope="module")
 def planted():
-    """Items of one passage each, texts with copies at up to twice the edit budget, and the true matches."""
+    """Items, texts with copies at up to twice the edit budget, and the true matches."""
     chance = random.Random(3)
 
     def letters(count: int) -> str:
@@ -37,9 +42,7 @@ def planted():
         for item in items
         for edits in [*range(len(item) // 5)] * 2
     ]
-    pairs = ((d, i) for d in range(len(texts)) for i in range(len(items)))
-    distances = ((d, i, by_hand.fewest_edits(items[i], texts[d])) for d, i in pairs)
-    return items, texts, [(d, i, edits) for d, i, edits in distances if edits <= len(items[i]) // 10]
+    return items, texts, true_matches(items, texts)
 
 
 @pytest.mark.parametrize("block_chars", [decontamination.BLOCK_CHARS, 150])
@@ -47,15 +50,45 @@ def test_exactly_the_matches_within_the_budget_are_found(spark, planted, block_c
     items, texts, true = planted
     docs, benchmark = documents(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS)
     found = find_passages(docs, benchmark, block_chars=block_chars)
-    assert rows(found, "doc_id", "item_id", "edits") == true
+    assert rows(found, "doc_id", "item_id", "passage", "edits") == true
+
+
+def test_every_whole_item_within_its_budget_leaks(spark, planted):
+    items, texts, _ = planted
+    pairs = ((d, i) for d in range(len(texts)) for i in range(len(items)))
+    whole = {(d, i) for d, i in pairs if by_hand.fewest_edits(items[i], texts[d]) <= len(items[i]) // 10}
+    found = contamination(documents(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS))
+    assert whole and whole <= set(rows(found, "doc_id", "item_id"))
+
+
+@pytest.mark.parametrize("length", [50, 64, 100])
+def test_a_verbatim_excerpt_leaks_from_every_offset(spark, length):
+    item, before, after = " ".join(re.findall(r"\w+", prose(7, 45))), prose(1, 20), prose(2, 20)
+    texts = [f"{before} {item[at : at + length]} {after}" for at in range(len(item) - length + 1)]
+    found = contamination(documents(spark, enumerate([*texts, f"{before} {after}"])), frame(spark, [(1, item)], ITEMS))
+    assert rows(found, "doc_id", "min_edits") == [(n, 0) for n in range(len(texts))]
+
+
+def test_excerpts_with_insertions_in_the_middle_or_edits_anywhere(spark):
+    # The item and its corrupted excerpts are made up.
+    chance = random.Random(5)
+    item = "".join(chance.choices("abdefghiklmnoprstu", k=220))
+    excerpts = [item[at : at + length] for length in (50, 60, 75, 80, 99, 130) for at in range(0, 221 - length, 9)]
+    texts = [text[: len(text) // 2] + "x" * (len(text) // 10) + text[len(text) // 2 :] for text in excerpts]
+    texts += [edited(text, len(text) // 10 + chance.randrange(4), chance) for text in excerpts]
+    found = find_passages(documents(spark, enumerate(texts)), frame(spark, [(0, item)], ITEMS))
+    found = rows(found, "doc_id", "item_id", "passage", "edits")
+    assert {row[0] for row in found} >= set(range(len(excerpts)))
+    assert found == true_matches([item], texts)
 
 
 def test_no_match_is_lost_where_a_flood_of_hits_is_cut_into_stretches(planted, monkeypatch):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 50)
     items, texts, true = planted
     index = decontamination._Index(list(range(len(items))), items, vars(Matching()))
-    doc_ids, item_ids, _, _, edits, _, _ = index.search(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))
-    assert list(zip(doc_ids.to_pylist(), item_ids.to_pylist(), edits)) == true
+    chunk = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    doc_ids, item_ids, passages, _, edits, _, _ = index.search(chunk)
+    assert list(zip(doc_ids.to_pylist(), item_ids.to_pylist(), passages, edits)) == true
 
 
 def test_reformatted_and_partial_copies_leak_but_short_items_and_split_ones_do_not(spark):
