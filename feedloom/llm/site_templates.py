@@ -1,10 +1,13 @@
 """The main text of web pages, found by removing what a site repeats from page to page.
 
-Every block element is hashed with all that is below it. Spark counts on how many pages of a host each
-hash occurs, and the subtrees that recur are deleted. What a site doesn't repeat, such as a comment or
-the menu of its only page, is left to the hints in the markup.
+Every block element is hashed with all that is below it. Spark counts on how many pages of a site each
+hash occurs, and the subtrees that recur are deleted. A page is in two sites: its host, and the section
+of it with the same first path segment. What neither repeats, such as a comment or the menu of a host's
+only page, is left to the hints in the markup.
 """
 
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,32 +15,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.html_tree import Block, Page, signed_hash
-from feedloom.llm.tasks import map_texts, stored
-from feedloom.llm.urls import host_of
+from feedloom.llm.tasks import PerWorker, map_texts, stored
+from feedloom.llm.urls import host_of, path_of
 from feedloom.operators.skew import lookup
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if at least `pages` of a host's pages have it, and at least this `share` of them."""
+    """A subtree is template if at least `pages` of a site's pages have it, and at least this `share` of them.
+
+    On `enough` pages it is template however large the site is.
+    """
 
     pages: int
     share: float
+    enough: float = math.inf
 
 
-LAYOUT = Recurrence(3, 0.01)
+LAYOUT = Recurrence(3, 0.01, enough=100)
 # Articles share stock phrases, so paragraphs and marked content go only if nearly every page has them.
 CONTENT = Recurrence(8, 0.8)
 # Templates up to this size are sent to the pages. Larger ones meet them in a join that Spark can split.
 BROADCAST_BYTES = 8 << 20
+# About what one template takes in a worker's memory.
+_TEMPLATE_BYTES = 128
+_TEMPLATE = ["site", "digest", "like_content"]
 
 
 def find_templates(pages: DataFrame, layout: Recurrence = LAYOUT, content: Recurrence = CONTENT) -> DataFrame:
-    """Per host, the hashes of the subtrees that are template: as `layout`, and even as `content`.
+    """A row (site, digest, like_content) for each subtree that is template as `layout`, and one if even as `content`.
 
-    Pages with the same longest block count as one, so copies of an article don't make it template.
-    Pages without a host belong to no site. A host's lists are no longer than its mean number of subtrees
-    per page over the share, however many pages it has, and all counts are aggregated before they shuffle.
+    A site is the hash of a host or of a section. Pages with the same longest block count as one, so copies
+    of an article don't make it template. Pages without a host belong to no site. All counts are aggregated
+    before they shuffle.
     """
 
     def subtrees(chunk: pa.RecordBatch):
@@ -45,24 +55,23 @@ def find_templates(pages: DataFrame, layout: Recurrence = LAYOUT, content: Recur
         for page in map(Page, chunk["html"].to_pylist()):
             articles.append(signed_hash(max((block.text for block in _article(page.blocks)), key=len, default="")))
             digests.append([None, *{subtree.digest for subtree in page.subtrees}])
-        return chunk["host"], articles, digests
+        return chunk["sites"].to_pylist(), articles, digests
 
-    hosted = _pages(pages).where("host != ''").select("host", "html")
-    parsed = map_texts(hosted, subtrees, "host string, article bigint, digests array<bigint>", "html")
-    # The null digest is on every page, and so counts the pages of the host.
-    seen = parsed.select("host", "article", F.explode("digests").alias("digest"))
-    counted = seen.groupBy("host", "digest").agg(F.count_distinct("article").alias("n"))
+    hosted = _pages(pages).where(host_of(F.col("url")) != "").select("sites", "html")
+    parsed = map_texts(hosted, subtrees, "sites array<bigint>, article bigint, digests array<bigint>", "html")
+    # The null digest is on every page, and so counts the pages of the site.
+    seen = parsed.withColumn("site", F.explode("sites")).select("site", "article", F.explode("digests").alias("digest"))
+    counted = seen.groupBy("site", "digest").agg(F.count_distinct("article").alias("n"))
     counted = stored(counted.where(F.col("n") >= min(layout.pages, content.pages)))
-    totals = counted.where("digest IS NULL").select("host", F.col("n").alias("total"))
+    totals = counted.where("digest IS NULL").select("site", F.col("n").alias("total"))
 
     as_layout, as_content = (
-        (F.col("n") >= rule.pages) & (F.col("n") >= rule.share * F.col("total")) for rule in (layout, content)
-    )
-    recurring = lookup(counted.where("digest IS NOT NULL"), totals, ["host"]).where(as_layout | as_content)
-    return recurring.groupBy("host").agg(
-        F.collect_list(F.when(as_layout, F.col("digest"))).alias("layout"),
-        F.collect_list(F.when(as_content, F.col("digest"))).alias("content"),
+        (F.col("n") >= rule.pages) & (F.col("n") >= F.least(rule.share * F.col("total"), F.lit(rule.enough)))
+        for rule in (layout, content)
     )
+    recurring = lookup(counted.where("digest IS NOT NULL"), totals, ["site"])
+    recurring = recurring.withColumn("like_content", F.explode(F.lit([False, True])))
+    return recurring.where(F.when(F.col("like_content"), as_content).otherwise(as_layout)).select(_TEMPLATE)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -72,41 +81,72 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     white space collapsed. It is empty if the html is null or has no article. The templates are found on
     these pages unless they are given. Repeated rows get equal results.
     """
+    templates = stored(find_templates(pages)) if templates is None else templates.select(_TEMPLATE)
+    if templates.count() * _TEMPLATE_BYTES <= BROADCAST_BYTES:
+        rows, sent = _pages(pages), PerWorker(pages.sparkSession, _by_site, *templates.toArrow().to_pydict().values())
+    else:
+        rows, sent = _with_own_templates(_pages(pages), templates), None
+
+    def templates_of(chunk: pa.RecordBatch) -> Iterator[list[set]]:
+        if sent is None:
+            return ([{tuple(found.values()) for found in own or ()}] for own in chunk["templates"].to_pylist())
+        return ([sent.get().get(site, set()) for site in sites] for sites in chunk["sites"].to_pylist())
 
     def extract(chunk: pa.RecordBatch):
-        texts, deleted, of_host = [], [], {}
-        for row, (host, html) in enumerate(zip(chunk["host"].to_pylist(), chunk["html"].to_pylist())):
-            if host not in of_host:
-                of_host[host] = [set(chunk[name][row].as_py() or ()) for name in ("layout", "content")]
-            page = Page(html)
-            left = _without_templates(page, *of_host[host])
+        texts, deleted = [], []
+        for page, known in zip(map(Page, chunk["html"].to_pylist()), templates_of(chunk)):
+            left = _without_templates(page, known)
             texts.append("\n".join(block.text for block in _article(left)))
             deleted.append(len(page.blocks) - len(left))
         return chunk["page_id"], chunk["url"], texts, deleted
 
-    templates = stored(find_templates(pages)) if templates is None else templates
-    size = templates.agg(F.sum(F.octet_length("host") + 8 * (F.size("layout") + F.size("content") + 8))).first()[0]
-    templates = F.broadcast(templates) if (size or 0) <= BROADCAST_BYTES else templates
-    schema = "page_id bigint, url string, text string, n_template_blocks bigint"
-    return map_texts(lookup(_pages(pages), templates, ["host"], "left"), extract, schema, "html")
+    return map_texts(rows, extract, "page_id bigint, url string, text string, n_template_blocks bigint", "html")
 
 
 def _pages(pages: DataFrame) -> DataFrame:
+    url = F.col("url").cast("string")
+    host, section = host_of(url), F.regexp_extract(path_of(url), "^/([^/]*)", 1)
+    sites = F.when(host != "", F.array(F.xxhash64(host), F.xxhash64(F.concat(host, F.lit("/"), section))))
     return pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("bigint"),
-        F.col("url").cast("string"),
-        host_of(F.col("url")).alias("host"),
+        url,
+        sites.otherwise(F.array()).alias("sites"),
         F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
     )
 
 
-def _without_templates(page: Page, layout: set[int], content: set[int]) -> list[Block]:
+def _by_site(sites: list[int], digests: list[int], like_content: list[bool]) -> dict[int, set[tuple[int, bool]]]:
+    templates = {}
+    for site, template in zip(sites, zip(digests, like_content)):
+        templates.setdefault(site, set()).add(template)
+    return templates
+
+
+def _with_own_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """The pages with those of their own subtrees that are `templates`, so that no row grows with its site."""
+
+    def subtrees(chunk: pa.RecordBatch):
+        parsed = map(Page, chunk["html"].to_pylist())
+        own = [list({(subtree.digest, subtree.like_content) for subtree in page.subtrees}) for page in parsed]
+        return chunk["page_id"], chunk["version"], chunk["sites"].to_pylist(), own
+
+    # Rows that share an id may differ in their address or markup.
+    pages, key = pages.withColumn("version", F.xxhash64("sites", "html")), ["page_id", "version"]
+    schema = "page_id bigint, version bigint, sites array<bigint>, own array<struct<digest long, like_content boolean>>"
+    parsed = map_texts(pages.drop("url"), subtrees, schema, "html")
+    seen = parsed.withColumn("site", F.explode("sites")).select(*key, "site", F.inline("own"))
+    found = lookup(seen, templates, _TEMPLATE, "left_semi").groupBy(key)
+    found = found.agg(F.collect_set(F.struct("digest", "like_content")).alias("templates"))
+    return lookup(pages, stored(found), key, "left")
+
+
+def _without_templates(page: Page, templates: Sequence[set[tuple[int, bool]]]) -> list[Block]:
     deleted, from_block = set(), len(page.blocks)
     # Read backwards, a subtree comes before those inside it, which can then be skipped.
-    for subtree in reversed(page.subtrees):
-        if subtree.blocks.start < from_block and subtree.digest in (content if subtree.like_content else layout):
-            deleted.update(subtree.blocks)
-            from_block = subtree.blocks.start
+    for digest, blocks, like_content in reversed(page.subtrees):
+        if blocks.start < from_block and any((digest, like_content) in known for known in templates):
+            deleted.update(blocks)
+            from_block = blocks.start
     return [block for number, block in enumerate(page.blocks) if number not in deleted]
 
 

@@ -54,6 +54,19 @@ def test_what_a_host_repeats_goes_though_no_markup_gives_it_away(spark, monkeypa
     assert extract(spark, pages + elsewhere) == [*map("\n".join, articles), motto, *(f"{motto}\n{n}" for n in range(4))]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [site_templates.BROADCAST_BYTES, 0])
+def test_what_only_a_part_of_a_large_host_repeats_goes_too(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(site_templates, "BROADCAST_BYTES", broadcast_bytes)
+    notice, stories = "Translated by a machine.", [f"This is all there is to story number {n}." for n in range(12_000)]
+    places = [("en/", f"<p>{notice}")] * 7200 + [("chess/", "<div>Puzzles</div>")] * 5
+    places += [("", "<div>Latest scores</div>")] * 108 + [("", "")] * 4686 + [("de/", f"<p>{notice}")]
+    pages = [
+        (f"https://big.example/{section}{n}", f"<p>{story}</p>{extra}")
+        for n, (story, (section, extra)) in enumerate(zip(stories, places, strict=True))
+    ]
+    assert extract(spark, pages) == [*stories[:-1], f"{stories[-1]}\n{notice}"]
+
+
 def test_copies_of_an_article_are_not_a_template(spark):
     pages = [(f"http://a.example/{n}", f"<div><div>{prose(1, 50)}</div></div><p>{n}") for n in range(30)]
     assert extract(spark, pages) == [f"{prose(1, 50)}\n{n}" for n in range(30)]
