@@ -1,9 +1,10 @@
-"""The standard wording of common short licences and notices, under their SPDX identifiers.
+"""The standard wording of common licences and notices, under their SPDX identifiers.
 
-Long licences are added from their files, with `licences.read_licence_files`.
+Long licences lie in `licence_files`, one file for each. `licences.read_licence_files` reads other such folders.
 """
 
 from collections.abc import Iterator
+from importlib import resources
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 PUBLIC_DOMAIN = "LicenseRef-Public-Domain"
@@ -108,6 +109,9 @@ _TEXTS = (
     (RESERVED, "All rights reserved."),
 )
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_UNLICENSE_LINK = "For more information, please refer to <https://unlicense.org>"
+
 
 def licence_texts() -> Iterator[tuple[str, str]]:
     """(identifier, text): each text whole, under its title, and as its first paragraph, which makes the grant."""
@@ -120,6 +124,16 @@ def licence_texts() -> Iterator[tuple[str, str]]:
             yield licence, _GNU_HEADER.format(work=work, name=_GNU_NAMES[short], version=version)
 
 
+def full_texts() -> Iterator[tuple[str, str]]:
+    """(identifier, text) of the long licences, with and without the advice that may follow their terms."""
+    for file in resources.files("feedloom.llm").joinpath("licence_files").iterdir():
+        licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        yield from ((licence, wording) for wording in dict.fromkeys((text, terms + end, terms)))
+        if licence == "Unlicense":
+            yield licence, f"{text}\n{_UNLICENSE_LINK}"
+
+
 def licence_names() -> Iterator[tuple[str, str]]:
     """(identifier, name) for the names by which a notice may call a licence."""
     for licence in (licence for family in FAMILIES.values() for licence in family):

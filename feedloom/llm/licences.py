@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.known_licences import FAMILIES, NOTICES, licence_names, licence_texts
+from feedloom.llm.known_licences import FAMILIES, NOTICES, full_texts, licence_names, licence_texts
 from feedloom.llm.tasks import texts_of
 from feedloom.operators.skew import lookup
 from feedloom.sources.scratch import materialize
@@ -40,6 +40,8 @@ SPELLINGS = {
     "utilis": "utiliz",
     "whilst": "while",
 }
+# A letter that both forms of every spelling have equally often, and so do texts with the same digest.
+STEADY_LETTER = "i"
 # After any comment marks: a statement of copyright with the reservation that may follow it, or a list number.
 _LINE_NOISE = (
     r"(?m)^[^\p{L}\p{N}©(\n]*+(?:(?:copyright[ :]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|\(c\) *+[0-9]{4}|©).*+"
@@ -62,10 +64,10 @@ def canonical_digest(lines: Column) -> Column:
 
 
 def builtin_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text) of common short licences, file headers and one-line notices."""
+    """(licence, text) of common licences, file headers and one-line notices."""
     notices = _literal_pairs(spark, licence_names()).select("*", F.explode(F.lit(list(NOTICES))).alias("notice"))
     named = notices.select("licence", F.replace("notice", F.lit("{}"), "text").alias("text"))
-    return _literal_pairs(spark, licence_texts()).unionByName(named)
+    return _literal_pairs(spark, [*licence_texts(), *full_texts()]).unionByName(named)
 
 
 def read_licence_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,14 +80,15 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """A row (doc_id, licence, scope, digest) wherever a whole text, paragraph or line is a known text.
 
     `known` has (licence, text), and defaults to the built-in table; rows with a null or no words are
-    ignored. Parts of a document that are far longer than every known text can't equal one, and aren't hashed.
+    ignored. Parts of a document that are far longer than every known text can't equal one, and aren't hashed;
+    nor are those that differ from every one in how often they have the `STEADY_LETTER`.
     """
     known = builtin_licences(docs.sparkSession) if known is None else known
     wording = known.select("licence", canonical_lines(F.col("text")).alias("part"))
     usable = wording.where(F.col("licence").isNotNull() & (_letters() > 0))
     digests = usable.groupBy("licence", canonical_digest(F.col("part")).alias("digest"))
-    digests = materialize(digests.agg(F.max(_letters()).alias("letters")))
-    count, longest = digests.agg(F.count("*"), F.zeroifnull(F.max("letters"))).first()
+    digests = materialize(digests.agg(F.max(_letters()).alias("letters"), F.max(_tally()).alias("tally")))
+    count, longest, tallies = digests.agg(F.count("*"), F.zeroifnull(F.max("letters")), F.collect_set("tally")).first()
     digests = F.broadcast(digests) if count <= BROADCAST_DIGESTS else digests
 
     lines = texts_of(docs).select("doc_id", canonical_lines(F.col("text")).alias("lines"))
@@ -94,8 +97,9 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     scopes = lines.select("doc_id", F.posexplode(by_scope).alias("scope", "parts"))
     scope = F.get(F.lit(list(SCOPES)), "scope").alias("scope")
     parts = scopes.select("doc_id", scope, F.explode("parts").alias("part"))
-    hashed = parts.where(_letters().between(1, 2 * longest)).withColumn("digest", canonical_digest(F.col("part")))
-    found = lookup(hashed.drop("part"), digests.drop("letters"), ["digest"])
+    possible = parts.where(_tally().isin(tallies) & _letters().between(1, 2 * longest))
+    hashed = possible.withColumn("digest", canonical_digest(F.col("part")))
+    found = lookup(hashed.drop("part"), digests.drop("letters", "tally"), ["digest"])
     return found.select("doc_id", "licence", "scope", "digest")
 
 
@@ -123,6 +127,11 @@ def _letters() -> Column:
     return F.octet_length(F.replace(F.replace("part", F.lit(" ")), F.lit("\n")))
 
 
+def _tally() -> Column:
+    """How often a `part` has the `STEADY_LETTER`."""
+    return F.octet_length("part") - F.octet_length(F.replace("part", F.lit(STEADY_LETTER)))
+
+
 def _literal_pairs(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     licences, texts = map(list, zip(*pairs))
     return spark.range(1).select(F.inline(F.arrays_zip(F.lit(licences), F.lit(texts)))).toDF("licence", "text")

@@ -1,11 +1,12 @@
 """Licences are recognised in any layout and spelling, and only if their wording is whole."""
 
 import textwrap
+from importlib import resources
 
 from feedloom.llm import licences, queries
 from feedloom.llm.known_licences import licence_texts
 from tests.llm.support import documents, odd_documents, prose, table
-from tests.support import rows
+from tests.support import frame, rows
 
 TEXTS = dict(reversed(list(licence_texts())))
 
@@ -44,6 +45,27 @@ def test_notices_inside_a_text_give_the_strictest_family(spark):
     assert scan(spark, [text]) == [(["CC-BY-NC-4.0", "GPL-3.0"], "restricted", False)]
 
 
+def test_the_query_knows_long_licences_by_their_whole_text(spark, tmp_path):
+    families = dict.fromkeys(("CC0-1.0", "Unlicense"), "public-domain")
+    families |= dict.fromkeys(("Apache-2.0", "CC-BY-3.0"), "permissive")
+    families |= dict.fromkeys("CC-BY-SA-3.0 CC-BY-SA-4.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0".split(), "copyleft")
+    folder = resources.files("feedloom.llm") / "licence_files"
+    whole = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in families}
+    cases = [(name, textwrap.indent(text.upper().replace("LICENSE", "LICENCE"), "# ")) for name, text in whole.items()]
+    cases.append(("Apache-2.0", whole["Apache-2.0"].partition("APPENDIX")[0]))
+    # The added clause is made up.
+    texts = [*(text for _, text in cases), f"{whole['LGPL-3.0']} Not to be used on Sundays."]
+    frame(spark, enumerate(texts), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    *found, changed = rows(queries.licence_findings(spark, str(tmp_path)))
+    assert found == [(n, name, families[name], True) for n, (name, _) in enumerate(cases)]
+    assert not changed[-1]
+
+
+def test_no_spelling_changes_how_often_the_steady_letter_occurs():
+    for variant, spelling in licences.SPELLINGS.items():
+        assert variant.count(licences.STEADY_LETTER) == spelling.count(licences.STEADY_LETTER)
+
+
 def test_further_licences_come_from_files(spark, tmp_path):
     (tmp_path / "Made-Up-1.0.txt").write_text(textwrap.fill(prose(2, 6000), 70))
     (tmp_path / "Blank").write_text("---")
