@@ -97,6 +97,12 @@ def test_the_spans_of_the_patterns_always_stay(spark, tagger):
     assert patterns == sorted((doc_id, by_hand.pattern_spans(text)) for doc_id, text in docs)
 
 
+def test_an_assignment_is_reported_whole_and_masked_from_its_value(spark, tagger):
+    docs = documents(spark, [(1, '😀 Token = "0123456789abcdef" ends')])
+    assert rows(secret_scan.find_secrets(docs, tagger)) == [(1, [("assign", 2, 27), ("hex", 11, 27)])]
+    assert rows(secret_scan.redact_documents(docs, tagger), "text") == [('😀 Token = "[SECRET]" ends',)]
+
+
 def test_tables_without_any_text(spark, tagger):
     assert rows(secret_scan.find_secrets(documents(spark, []))) == []
     assert rows(secret_scan.find_secrets(documents(spark, [(1, None)]), tagger)) == [(1, [])]
