@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.vectors import dot, is_vector, to_matrix, vector_literal
 from feedloom.operators.features import CHANNELS, FEATURE_GROUPS, FEATURES
 from feedloom.operators.totals import sum_over_rows
+from feedloom.sources.scratch import materialize, scratch_scope
 
 ALL_FEATURES = "features"
 
@@ -25,6 +26,7 @@ MAX_PASSES = 40
 # Training ends when a step promises to lower the objective by less than this share.
 TOLERANCE = 1e-6
 _SAMPLES_PER_BLOCK = 256
+_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -101,35 +103,41 @@ def split_derivatives(flat: np.ndarray, size: int) -> tuple[float, np.ndarray, n
 def fit_linear(untrained: LinearModel, samples: DataFrame, l1: float, l2: float) -> LinearModel:
     """Minimise summed log loss + l1 * sum(|w|) + l2 * sum(w^2) / 2, for l2 > 0. The intercept is free.
 
-    The samples should be stored, as a lost executor's share is prepared again from them. A fit that
-    doesn't converge raises.
+    The samples are read once. Every pass streams a packed copy of them from the shared folder, so an
+    executor's memory doesn't grow with their number. A fit that doesn't converge raises.
     """
-    blocks = _in_blocks(samples.select(checked_label(), untrained.checked_inputs())).persist()
-    try:
+    with scratch_scope():
+        blocks = materialize(_in_blocks(samples.select(checked_label(), untrained.checked_inputs())))
         total, clicks = (count or 0 for count in blocks.agg(F.sum("samples"), F.sum("clicks")).first())
         weights = np.array([base_margin(total, clicks), *untrained.weights])
         # With only one label there is no optimum, and the model stays at the click rate.
         if 0 < clicks < total:
             weights = _newton(blocks, weights, l1, l2)
-    finally:
-        blocks.unpersist()
     return LinearModel(untrained.inputs, float(weights[0]), weights[1:].tolist())
 
 
 def _in_blocks(prepared: DataFrame) -> DataFrame:
-    """Samples as raw matrices of label and inputs, which each pass can read without decoding."""
+    """Samples as compressed matrices of label and inputs, which each pass can read without decoding rows."""
+
+    def packed(rows: np.ndarray) -> dict:
+        matrix = pa.compress(rows.tobytes(), _CODEC, asbytes=True)
+        return {"samples": len(rows), "clicks": int(rows[:, 0].sum()), "matrix": matrix}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = np.insert(to_matrix(batch["inputs"]), 0, batch["label"].to_numpy(), axis=1)
             blocks = np.array_split(matrix, math.ceil(len(matrix) / _SAMPLES_PER_BLOCK))
-            yield pa.RecordBatch.from_pylist(
-                [{"samples": len(rows), "clicks": int(rows[:, 0].sum()), "matrix": rows.tobytes()} for rows in blocks]
-            )
+            yield pa.RecordBatch.from_pylist(list(map(packed, blocks)))
 
     return prepared.mapInArrow(pack, "samples bigint, clicks bigint, matrix binary")
 
 
+def _matrices(blocks: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    for batch in blocks:
+        for samples, matrix in zip(batch["samples"].to_pylist(), batch["matrix"], strict=True):
+            yield np.frombuffer(pa.decompress(matrix.as_buffer(), 8 * samples * width, _CODEC)).reshape(-1, width)
+
+
 def _newton(blocks: DataFrame, weights: np.ndarray, l1: float, l2: float) -> np.ndarray:
     size = len(weights)
 
@@ -138,10 +146,10 @@ def _newton(blocks: DataFrame, weights: np.ndarray, l1: float, l2: float) -> np.
 
     def one_pass(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            matrices = (np.frombuffer(raw.as_buffer()).reshape(-1, size) for rows in batches for raw in rows["matrix"])
+            matrices = _matrices(batches, size)
             return sum((loss_derivatives(m[:, 1:], m[:, 0], at) for m in matrices), np.zeros(1 + size + size**2))
 
-        return split_derivatives(sum_over_rows(blocks.select("matrix"), add_up), size)
+        return split_derivatives(sum_over_rows(blocks, add_up), size)
 
     best, trial = math.inf, weights
     for _ in range(MAX_PASSES):
