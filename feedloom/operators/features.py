@@ -49,8 +49,9 @@ def usable_articles(store: DataFrame) -> DataFrame:
 def with_features(rows: DataFrame, user_store: DataFrame, article_store: DataFrame) -> DataFrame:
     """Add `article_known` and `features`. Unknown articles take zeros; unknown users drop out."""
     with_user = lookup(rows, usable_users(user_store), FEED_KEY)
-    # The wide article values are attached last, so they are never shuffled once per row.
-    with_both = lookup(with_user, usable_articles(article_store), ["article_id"], "left")
+    # The wide article values are attached last, so they are never shuffled once per row. A merge join
+    # also leaves the rows of an article side by side, where its repeated values compress when they are stored.
+    with_both = lookup(with_user, usable_articles(article_store).hint("merge"), ["article_id"], "left")
     channel, weights, vector = _article_parts(F.coalesce("article_features", zeros(ARTICLE_FEATURES)))
     return with_both.select(
         *rows.columns,

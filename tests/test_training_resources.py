@@ -1,12 +1,14 @@
 """What the click models keep in memory and on disk while they learn."""
 
+from itertools import groupby
 from unittest import mock
 
 import numpy as np
 
-from feedloom.operators import click_model
+from feedloom.operators import click_model, features
 from feedloom.plans import training
 from feedloom.sources import files
+from tests.support import frame
 from tests.test_models import sample_frame
 
 
@@ -24,3 +26,13 @@ def test_a_fit_streams_its_samples_from_files_and_removes_them(spark):
         training.FULL.fit(samples)
     assert 0 < sum(stored.values()) < 1000 * 121 * 8 / 4
     assert not any(files.exists(spark, path) for path in stored)
+
+
+def test_the_samples_of_an_article_lie_side_by_side(spark):
+    shown = [(user, 1, article) for user in range(40) for article in range(5)]
+    users = frame(spark, [(user, 1, [0.5] * 10) for user in range(40)], "ctr_feature_user")
+    articles = frame(spark, [(article, [1.0] * 111) for article in range(4)], "ctr_feature_article")
+    behaviour = frame(spark, shown, "user_id bigint, channel_id bigint, article_id bigint")
+    samples = features.with_features(behaviour, users, articles)
+    runs = groupby(row.article_id for row in samples.collect())
+    assert sorted((article, len(list(run))) for article, run in runs) == [(article, 40) for article in range(5)]
