@@ -26,7 +26,8 @@ def merge_day(warehouse: Warehouse, day: date, compact_beyond: int = 1) -> bool:
     """Merge one day's log into the behaviour table. Returns False, writing nothing, if it has none.
 
     Only that day's folder is read. The job may run again while the day's log is still growing.
-    It writes only the day's pairs, and rewrites the table once that has more than `compact_beyond` commits.
+    It writes only the day's pairs, and rewrites the table once that has more than `compact_beyond` commits,
+    or more pending changes than its readers can apply without a shuffle.
     """
     log = ActionLog(warehouse).day(day).read()
     if log.isEmpty():
@@ -40,7 +41,8 @@ def merge_day(warehouse: Warehouse, day: date, compact_beyond: int = 1) -> bool:
         lambda: quarantine.append(newly_rejected),
         lambda: warehouse[tables.BEHAVIOUR].append(behaviour.user_article_behaviour(log)),
     )
-    warehouse[tables.BEHAVIOUR].compact(compact_beyond)
+    stored = warehouse[tables.BEHAVIOUR]
+    stored.compact(1 if stored.has_many_changes() else compact_beyond)
     return True
 
 

@@ -31,6 +31,10 @@ _COMMIT_FOLDER = re.compile(r"commit=(?P<number>\d{10})-[0-9a-f]+-(?P<extent>ful
 
 # Stored bytes up to which a table may be copied to every executor.
 BROADCAST_BYTES = 64 << 20
+# Changed keys up to which they may be: a key that is stored in a byte or two takes about a hundred in memory.
+BROADCAST_ROWS = 250_000
+# Commits below this size aren't worth a job that counts their rows.
+_UNCOUNTED_BYTES = 256 << 10
 # Jobs that look after their own table compact it once it has more commits than this.
 COMMITS_BEFORE_COMPACTING = 60
 
@@ -102,6 +106,10 @@ class Table:
             base = _COMMIT_FOLDER.fullmatch(live[0])
             self._write(self._read(live), "", [*covered, *live], int(base["number"]) if base["extent"] == "full" else 0)
 
+    def has_many_changes(self) -> bool:
+        """Whether so many rows were upserted that every read shuffles the table, until it is compacted."""
+        return bool(self.spec.key) and not self._is_small(self._live_commits()[1:])
+
     def version(self) -> str:
         """A name for the table's present contents, which changes with every write."""
         return uuid.uuid5(uuid.NAMESPACE_URL, " ".join(self._live_commits())).hex
@@ -117,7 +125,7 @@ class Table:
     def read_for_lookup(self) -> DataFrame:
         """The rows, marked for broadcast if their stored size allows; otherwise joins shuffle them."""
         live = self._live_commits()
-        return self._broadcast_if_small(self._read(live), live)
+        return F.broadcast(self._read(live)) if self._stored_bytes(live) <= BROADCAST_BYTES else self._read(live)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest full write covers, which a retention policy may remove."""
@@ -129,22 +137,25 @@ class Table:
         names, key = self._schema.names, list(self.spec.key)
         if len(commits) == 1 or not key:
             return self._scan(commits).select(names)
-        if self.spec.on_conflict != "newest" and not self._is_small(commits[1:]):
+        small = self._is_small(commits[1:])
+        if self.spec.on_conflict != "newest" and not small:
             return self._combine(self._scan(commits)).select(names)
         # The keys of small changes are broadcast, so the rows that they don't touch are not shuffled.
         base, changes = self._scan(commits[:1]), self._scan(commits[1:])
-        changed = self._broadcast_if_small(changes.select(key), commits[1:])
+        # Left to itself, Spark would judge many keys by their compressed size, and might broadcast them too.
+        changed = changes.select(key).hint("broadcast" if small else "merge")
         if self.spec.on_conflict != "newest":
             changes = self._combine(changes.unionByName(base.join(changed, key, "left_semi")))
         elif len(commits) > 2:
             changes = self._combine(changes)
         return base.join(changed, key, "left_anti").select(names).union(changes.select(names))
 
-    def _is_small(self, commits: list[str]) -> bool:
-        return sum(files.size_in_bytes(self.spark, self._path(commit)) for commit in commits) <= BROADCAST_BYTES
+    def _stored_bytes(self, commits: list[str]) -> int:
+        return sum(files.size_in_bytes(self.spark, self._path(commit)) for commit in commits)
 
-    def _broadcast_if_small(self, rows: DataFrame, commits: list[str]) -> DataFrame:
-        return F.broadcast(rows) if self._is_small(commits) else rows
+    def _is_small(self, commits: list[str]) -> bool:
+        size = self._stored_bytes(commits)
+        return size <= BROADCAST_BYTES and (size <= _UNCOUNTED_BYTES or self._scan(commits).count() <= BROADCAST_ROWS)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         rules = {"newest": lambda column: F.max_by(column, "commit"), "max": F.max, "sum": F.sum}

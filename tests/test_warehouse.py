@@ -124,3 +124,16 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+@pytest.mark.parametrize("on_conflict", ["newest", "max"])
+def test_many_changes_are_not_broadcast_however_well_they_compress(spark, warehouse, capsys, on_conflict):
+    table = warehouse[TableSpec("pairs", "one bigint, other bigint, value bigint", ("one", "other"), on_conflict)]
+    for value, count in ((1, 10), (2, 600_000)):
+        table.append(spark.range(count).selectExpr("id AS one", "id % 7 AS other", f"{value}L AS value"))
+    table.read().explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows(table.read().groupBy("value").count()) == [(2, 600_000)]
+    assert table.has_many_changes()
+    table.compact()
+    assert not table.has_many_changes()
