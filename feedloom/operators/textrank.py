@@ -32,17 +32,31 @@ def nearby_pairs(rows: DataFrame, tokens: str, reach: int) -> DataFrame:
 
 
 def textrank_edges(tokens: DataFrame, span: int = SPAN) -> DataFrame:
-    """The graphs that `textrank_keywords` ranks: every co-occurrence adds 1 in both directions."""
-    both_ways = F.array(
-        F.struct(F.col("earlier").alias("from_word"), F.col("later").alias("to_word")),
-        F.struct(F.col("later").alias("from_word"), F.col("earlier").alias("to_word")),
-    )
-    return (
-        nearby_pairs(tokens.select("article_id", _linked_tokens(tokens)), "tokens", span - 1)
-        .select("article_id", F.inline(both_ways))
-        .groupBy("article_id", "from_word", "to_word")
-        .agg(F.count("*").alias("weight"))
-    )
+    """The graphs that `textrank_keywords` ranks: every co-occurrence adds 1 in both directions.
+
+    Only the texts are shuffled, so that rows which share an id add up. Their edges are counted in the task.
+    """
+
+    def count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _portions(batches):
+            article, word, source, target = _word_graph(batch["tokens"], span)
+            if not len(source):
+                continue
+            edges, weight = np.unique(source * len(word) + target, return_counts=True)
+            source, target = np.divmod(edges, len(word))
+            yield pa.record_batch(
+                {
+                    "article_id": batch["article_id"].take(article[source]),
+                    "from_word": word.take(source),
+                    "to_word": word.take(target),
+                    "weight": weight,
+                }
+            )
+
+    # The nulls keep the end of one text out of reach of the next.
+    padded = F.concat(_linked_tokens(tokens), F.array_repeat(F.lit(None).cast("string"), span - 1))
+    texts = tokens.groupBy("article_id").agg(F.flatten(F.collect_list(padded)).alias("tokens"))
+    return texts.mapInArrow(count_edges, "article_id bigint, from_word string, to_word string, weight bigint")
 
 
 def textrank_keywords(

@@ -79,6 +79,14 @@ def test_edges_count_both_ways_and_dropped_runs_keep_their_places(spark):
     assert rows(edges) == [(0, "ppp", "ppp", 2), (0, "ppp", "qqq", 2), (0, "qqq", "ppp", 2)]
 
 
+def test_edges_are_counted_after_the_only_shuffle_and_add_up_over_an_id(spark, capsys):
+    texts = [(1, ["ppp", "qqq"]), (1, ["qqq", "ppp"]), (1, None), (None, ["rrr", "rrr"]), (2, None), (3, [])]
+    edges = textrank.textrank_edges(frame(spark, texts, "article_id bigint, tokens array<string>"))
+    edges.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "from_word" in line]
+    assert rows(edges) == [(None, "rrr", "rrr", 2), (1, "ppp", "qqq", 2), (1, "qqq", "ppp", 2)]
+
+
 def textrank_by_hand(runs):
     edges = Counter()
     for place, word in enumerate(runs):
