@@ -36,23 +36,38 @@ def shared_articles(new: DataFrame, hot_scores: DataFrame) -> DataFrame:
 
 
 def merged_candidates(feeds: DataFrame, store: DataFrame, shared: DataFrame, arms: Sequence[Arm] = ARMS) -> DataFrame:
-    """Every unserved candidate of the given feeds, with the `sources` of their arm that proposed it."""
-    audience, shelf = concurrently(
-        feeds.sparkSession,
-        lambda: materialize(feeds.select(*FEED_KEY, arm_of(F.col("user_id"), arms).alias("algo")).distinct()),
-        lambda: materialize(_per_arm(shared, arms)),
-    )
-    proposals = [
-        _personal(audience, store, arms),
-        _deal(audience.withColumn("last_wanted", F.lit(None).cast("bigint")), _in_any_order(shelf, BLOCK_ARTICLES)),
-    ]
+    """Every unserved candidate of the given feeds, with the `sources` of their arm that proposed it.
 
+    Feeds times shared articles are by far the most rows, so they are made last and never shuffled. A feed takes
+    its shelf less the articles that it was served or has in its own lists; the latter are merged apart.
+    """
     # One bit per source keeps the aggregation on fixed-width rows.
     lowest = min(SOURCES.values())
-    own, dealt = (rows.select(*CANDIDATE, F.expr(f"shiftleft(1, source - {lowest}) AS bit")) for rows in proposals)
-    merged = own.unionByName(dealt).groupBy(*CANDIDATE).agg(F.bit_or("bit").alias("bits"))
+    bits = F.bit_or(F.expr(f"shiftleft(1, source - {lowest})")).alias("bits")
     sources = F.filter(F.lit(sorted(SOURCES.values())), lambda source: F.bit_get("bits", source - lowest) == 1)
-    return recall.not_served(merged, recall.served_articles(store)).select(*CANDIDATE, sources.alias("sources"))
+    offer = [*_SHELF_KEY, "article_id"]
+    audience, offered, served = concurrently(
+        feeds.sparkSession,
+        lambda: materialize(feeds.select(*FEED_KEY, arm_of(F.col("user_id"), arms).alias("algo")).distinct()),
+        lambda: materialize(_per_arm(shared, arms).groupBy(offer).agg(bits)),
+        lambda: materialize(recall.served_articles(store)),
+    )
+    shelf = materialize(_in_any_order(offered, BLOCK_ARTICLES).withColumn("sources", sources))
+
+    own = _personal(audience, store, arms).groupBy(*CANDIDATE, "algo").agg(bits)
+    own = lookup(own, shelf.select(*offer, "block", F.col("bits").alias("shared_bits")), offer, "left")
+    own = materialize(own.withColumn("bits", F.col("bits").bitwiseOR(F.zeroifnull("shared_bits"))))
+
+    seen = served.withColumnRenamed("channel_id", "served_in").withColumn("algo", arm_of(F.col("user_id"), arms))
+    seen = lookup(seen, shelf, ["algo", "article_id"])
+    seen = seen.where(F.col("served_in").isin(F.col("channel_id"), lists.FRONT_PAGE))
+    skipped = own.where("block IS NOT NULL").select(*CANDIDATE, "block").union(seen.select(*CANDIDATE, "block"))
+    skipped = skipped.groupBy(*FEED_KEY, "block").agg(F.collect_set("article_id").alias("skipped"))
+
+    dealt = _deal(audience.withColumn("last_wanted", F.lit(None).cast("bigint")), shelf, skipped)
+    rest = dealt.where(~F.array_contains("skipped", F.col("article_id")).eqNullSafe(True))
+    personal = recall.not_served(own, served).select(*CANDIDATE, sources.alias("sources"))
+    return personal.union(rest.select(*CANDIDATE, "sources"))
 
 
 @dataclass(frozen=True)
@@ -159,11 +174,12 @@ def _per_arm(shared: DataFrame, arms: Sequence[Arm]) -> DataFrame:
     return offered.where(uses_source(F.col("algo"), F.col("source"), arms))
 
 
-def _deal(audience: DataFrame, shelf: DataFrame) -> DataFrame:
+def _deal(audience: DataFrame, shelf: DataFrame, per_block: DataFrame | None = None) -> DataFrame:
     """Each feed joined with its arm's and channel's blocks up to `last_wanted`; null means all.
 
     The join multiplies its input, which Spark can't see from its size. So a channel with many
     feeds gets several copies of its shelf, and both sides are spread over a fixed number of tasks.
+    The columns of `per_block`, which has at most one row per feed and block, come along.
     """
     demand = audience.groupBy(*_SHELF_KEY).agg(F.ceil(F.count("*") / FEEDS_PER_COPY).alias("copies"))
     ends = shelf.groupBy(*_SHELF_KEY).agg(F.max("block").alias("last_block"))
@@ -173,6 +189,8 @@ def _deal(audience: DataFrame, shelf: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("user_id"), "copies").alias("copy"),
         F.explode(F.sequence(F.lit(0), F.least("last_wanted", "last_block"))).alias("block"),
     )
+    if per_block is not None:
+        takes = lookup(takes, per_block, [*FEED_KEY, "block"], "left")
     copies = lookup(shelf, plan, _SHELF_KEY).select(
         *shelf.columns, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
     )

@@ -84,3 +84,15 @@ def test_hot_lists_read_few_columns_and_are_trimmed_before_a_channel_meets(spark
 def test_pairings_need_neither_a_cross_join_nor_a_broadcast(spark, tiny, plan, query):
     with configured(spark, NOTHING_IS_SMALL):
         assert not re.search("Cartesian|Broadcast", plan(query(spark, tiny)))
+
+
+def test_feeds_times_shared_articles_are_never_shuffled(spark, tiny, capsys):
+    with configured(spark, NOTHING_IS_SMALL):
+        feed.feed_candidates(spark, tiny).explain()
+    lines = capsys.readouterr().out.splitlines()
+    dealing = next(n for n, line in enumerate(lines) if re.search("SortMergeJoin.*copy", line))
+    above, depth = [], len(lines[dealing])
+    for line in reversed(lines[: dealing + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            above, depth = [*above, line], indent
+    assert "Exchange" not in "".join(above)
