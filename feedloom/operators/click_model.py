@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.vectors import dot, is_vector, to_matrix, vector_literal
 from feedloom.operators.features import CHANNELS, FEATURE_GROUPS, FEATURES
-from feedloom.operators.totals import sum_over_rows
+from feedloom.operators.totals import sum_over_partitions
 from feedloom.sources.scratch import materialize, scratch_scope
 
 ALL_FEATURES = "features"
@@ -149,7 +149,7 @@ def _newton(blocks: DataFrame, weights: np.ndarray, l1: float, l2: float) -> np.
             matrices = _matrices(batches, size)
             return sum((loss_derivatives(m[:, 1:], m[:, 0], at) for m in matrices), np.zeros(1 + size + size**2))
 
-        return split_derivatives(sum_over_rows(blocks, add_up), size)
+        return split_derivatives(sum_over_partitions(blocks, add_up), size)
 
     best, trial = math.inf, weights
     for _ in range(MAX_PASSES):

@@ -36,3 +36,11 @@ def test_the_samples_of_an_article_lie_side_by_side(spark):
     samples = features.with_features(behaviour, users, articles)
     runs = groupby(row.article_id for row in samples.collect())
     assert sorted((article, len(list(run))) for article, run in runs) == [(article, 40) for article in range(5)]
+
+
+def test_a_pass_keeps_the_partitions_of_its_samples_however_few_the_cores(spark):
+    random = np.random.default_rng(2)
+    samples = sample_frame(spark, random.normal(size=(300, 121)), random.random(300) < 0.3)
+    with mock.patch.object(type(samples), "coalesce", side_effect=AssertionError("a task's share would grow")):
+        model = click_model.fit_linear(click_model.LinearModel.on_all_features(), samples, 10, 10)
+    assert np.isfinite(model.weights).all()
