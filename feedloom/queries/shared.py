@@ -70,10 +70,13 @@ def all_samples(inputs: Inputs) -> DataFrame:
 
 def trained_online(inputs: Inputs) -> Warehouse:
     """A warehouse whose online trainer has had all samples, in order of their days and with a restart on the way."""
-    spark, samples = inputs.spark, materialize(all_samples(inputs))
+    spark, labelled = inputs.spark, materialize(labelled_behaviour(inputs))
     arrivals, warehouse = new_folder(spark), Warehouse.temporary(spark)
     for later in (False, True):
-        samples.where((F.col("sample_day") >= HELD_OUT_FROM.date()) == later).write.mode("append").parquet(arrivals)
+        # The days are split while the rows are narrow, so the 121 features are written only as they arrive.
+        arriving = labelled.where((F.col("sample_day") >= HELD_OUT_FROM.date()) == later)
+        samples = features.with_features(arriving, *feature_stores(inputs))
+        samples.write.mode("append").parquet(arrivals)
         train_online(spark.readStream.schema(samples.schema).parquet(arrivals), warehouse, None).awaitTermination()
     return warehouse
 

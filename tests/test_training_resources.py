@@ -7,8 +7,10 @@ import numpy as np
 
 from feedloom.operators import click_model, features
 from feedloom.plans import training
-from feedloom.sources import files
-from tests.support import frame
+from feedloom.queries import shared
+from feedloom.sources import files, scratch
+from feedloom.sources.inputs import Inputs
+from tests.support import frame, rows
 from tests.test_models import sample_frame
 
 
@@ -44,3 +46,15 @@ def test_a_pass_keeps_the_partitions_of_its_samples_however_few_the_cores(spark)
     with mock.patch.object(type(samples), "coalesce", side_effect=AssertionError("a task's share would grow")):
         model = click_model.fit_linear(click_model.LinearModel.on_all_features(), samples, 10, 10)
     assert np.isfinite(model.weights).all()
+
+
+def test_samples_get_their_features_only_as_they_arrive_at_the_online_trainer(spark, tiny):
+    inputs = Inputs(spark, tiny)
+    with (
+        mock.patch.object(shared, "train_online"),
+        mock.patch.object(shared, "new_folder", return_value=scratch.new_folder(spark)) as arrivals,
+        mock.patch.object(shared, "materialize", wraps=shared.materialize) as stored,
+    ):
+        shared.trained_online(inputs)
+    assert not any("features" in call.args[0].columns for call in stored.call_args_list)
+    assert rows(spark.read.parquet(arrivals.return_value)) == rows(shared.all_samples(inputs))
