@@ -39,7 +39,7 @@ def learn_word_vectors(
     """A unit vector per channel and word used `min_count` times there, from (channel_id, words)."""
     texts = words.select("channel_id", "words")
     vocabulary = _vocabulary(texts, context, min_count)
-    matrix = materialize(_in_blocks(_associations(texts, vocabulary, context), block_entries))
+    matrix = _in_blocks(materialize(_associations(texts, vocabulary, context)), block_entries)
 
     noise = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda position: F.xxhash64("word", position) / 2.0**63)
     # Unstored, these vectors would look as small as the words alone, and Spark might broadcast them.
@@ -73,18 +73,24 @@ def _associations(texts: DataFrame, vocabulary: DataFrame, context: int) -> Data
     positive = (
         lookup(lookup(seen, vocabulary, _WORD), contexts, ["channel_id", "context"])
         .where((F.col("together") > by_chance) & (F.col("word") != F.col("context")))
-        .select("channel_id", "all_pairs", both_ways, F.log(F.col("together") / by_chance).alias("strength"))
+        .select("channel_id", both_ways, F.log(F.col("together") / by_chance).alias("strength"))
     )
     # Each word is also its own context, so one without associations still gets a vector.
-    itself = vocabulary.selectExpr(*_WORD, "all_pairs", "pairs", "word AS context", "1D AS strength")
+    itself = vocabulary.selectExpr(*_WORD, "pairs", "word AS context", "1D AS strength")
     return positive.unionByName(itself)
 
 
 def _in_blocks(associations: DataFrame, block_entries: int) -> DataFrame:
-    """Give each entry a `block`. A word's entries share one, unless it is so frequent that it is `split`."""
-    parts, blocks = F.ceil(F.col("pairs") / block_entries), F.ceil(F.col("all_pairs") / block_entries)
-    block = F.pmod(F.hash("word") + F.pmod(F.hash("context"), parts), blocks)
-    return associations.select(*_WORD, "context", "strength", block.alias("block"), (parts > 1).alias("split"))
+    """Give each entry a `block`. A word's entries share one, unless it is so frequent that it is `split`.
+
+    Every block is sent much of its channel's vectors, so there are only as many as the stored entries fill.
+    """
+    sizes = materialize(associations.groupBy("channel_id").agg(F.ceil(F.count("*") / block_entries).alias("blocks")))
+    parts = F.ceil(F.col("pairs") / block_entries)
+    block = F.pmod(F.hash("word") + F.pmod(F.hash("context"), parts), "blocks")
+    return lookup(associations, sizes, ["channel_id"]).select(
+        *_WORD, "context", "strength", block.alias("block"), (parts > 1).alias("split")
+    )
 
 
 def _project(matrix: DataFrame, vectors: DataFrame, size: int) -> DataFrame:

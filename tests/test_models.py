@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from feedloom.operators import click_model, wide_deep
+from feedloom.operators import click_model, wide_deep, word_vectors
 from feedloom.operators.click_model import LinearModel, checked_label, fit_linear
 from feedloom.operators.collaborative import Factors, fit_factors
 from feedloom.operators.metrics import click_metrics
@@ -176,3 +176,11 @@ def test_word_vectors_separate_topics_whatever_the_block_size(spark):
     cosines = matrix @ matrix.T
     assert cosines.diagonal() == pytest.approx(1)
     assert cosines[:8, :8].min() > cosines[:8, 8:16].max() + 0.5
+
+
+def test_a_long_text_of_few_words_is_multiplied_in_one_block(spark):
+    texts = [(1, [f"w{n % 10}", f"v{n % 10}"] * 20) for n in range(50)]
+    words = frame(spark, texts, "channel_id bigint, words array<string>")
+    with mock.patch.object(word_vectors, "_project", wraps=word_vectors._project) as projected:
+        assert learn_word_vectors(words, block_entries=400).count() == 20
+    assert rows(projected.call_args.args[0].select("block").distinct()) == [(0,)]
