@@ -7,17 +7,21 @@ only page, is left to the hints in the markup.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.html_tree import Block, Page, signed_hash
-from feedloom.llm.tasks import PerWorker, map_texts, stored
+from feedloom.llm.mapped_files import map_arrays, write_arrays
+from feedloom.llm.tasks import PerWorker, map_texts, releasing_shuffles, stored
 from feedloom.llm.urls import host_of, path_of
 from feedloom.operators.skew import lookup
+from feedloom.sources.scratch import new_folder
 
 
 @dataclass(frozen=True)
@@ -35,12 +39,16 @@ class Recurrence:
 LAYOUT = Recurrence(3, 0.01, enough=100)
 # Articles share stock phrases, so paragraphs and marked content go only if nearly every page has them.
 CONTENT = Recurrence(8, 0.8)
-# Templates up to this size are sent to the pages. Larger ones meet them in a join that Spark can split.
+# Templates up to this size are broadcast. Larger ones go into shared files, which the tasks map into memory.
 BROADCAST_BYTES = 8 << 20
-# About what one template takes in a worker's memory.
+# What one template may take in memory while it is collected and broadcast.
 _TEMPLATE_BYTES = 128
+TEMPLATES_PER_FILE = 2_000_000
 _TEMPLATE = ["site", "digest", "like_content"]
 
+# The sorted keys of the templates in a shard.
+_Shards = Callable[[int], np.ndarray]
+
 
 def find_templates(pages: DataFrame, layout: Recurrence = LAYOUT, content: Recurrence = CONTENT) -> DataFrame:
     """A row (site, digest, like_content) for each subtree that is template as `layout`, and one if even as `content`.
@@ -79,28 +87,27 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     The text has the article's blocks in page order, one per line, with character references decoded and
     white space collapsed. It is empty if the html is null or has no article. The templates are found on
-    these pages unless they are given. Repeated rows get equal results.
+    these pages unless they are given. Repeated rows get equal results. The templates come to the pages,
+    which are never shuffled.
     """
     templates = stored(find_templates(pages)) if templates is None else templates.select(_TEMPLATE)
-    if templates.count() * _TEMPLATE_BYTES <= BROADCAST_BYTES:
-        rows, sent = _pages(pages), PerWorker(pages.sparkSession, _by_site, *templates.toArrow().to_pydict().values())
+    count = templates.count()
+    if count * _TEMPLATE_BYTES <= BROADCAST_BYTES:
+        shards, sent = 1, PerWorker(pages.sparkSession, _in_memory, _sorted_keys(templates.toArrow()))
     else:
-        rows, sent = _with_own_templates(_pages(pages), templates), None
-
-    def templates_of(chunk: pa.RecordBatch) -> Iterator[list[set]]:
-        if sent is None:
-            return ([{tuple(found.values()) for found in own or ()}] for own in chunk["templates"].to_pylist())
-        return ([sent.get().get(site, set()) for site in sites] for sites in chunk["sites"].to_pylist())
+        shards = math.ceil(count / TEMPLATES_PER_FILE)
+        sent = PerWorker(pages.sparkSession, _in_files, _write_shards(templates, shards))
 
     def extract(chunk: pa.RecordBatch):
         texts, deleted = [], []
-        for page, known in zip(map(Page, chunk["html"].to_pylist()), templates_of(chunk)):
-            left = _without_templates(page, known)
+        for page, sites in zip(map(Page, chunk["html"].to_pylist()), chunk["sites"].to_pylist()):
+            left = _without_templates(page, _are_templates(page, sites, sent.get(), shards))
             texts.append("\n".join(block.text for block in _article(left)))
             deleted.append(len(page.blocks) - len(left))
         return chunk["page_id"], chunk["url"], texts, deleted
 
-    return map_texts(rows, extract, "page_id bigint, url string, text string, n_template_blocks bigint", "html")
+    schema = "page_id bigint, url string, text string, n_template_blocks bigint"
+    return map_texts(_pages(pages), extract, schema, "html")
 
 
 def _pages(pages: DataFrame) -> DataFrame:
@@ -115,36 +122,55 @@ def _pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _by_site(sites: list[int], digests: list[int], like_content: list[bool]) -> dict[int, set[tuple[int, bool]]]:
-    templates = {}
-    for site, template in zip(sites, zip(digests, like_content)):
-        templates.setdefault(site, set()).add(template)
-    return templates
+def _keys(sites: np.ndarray, digests: np.ndarray, like_content: np.ndarray) -> np.ndarray:
+    """One 64-bit hash per template."""
+    return sites ^ digests ^ like_content
 
 
-def _with_own_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """The pages with those of their own subtrees that are `templates`, so that no row grows with its site."""
+def _sorted_keys(templates: pa.Table) -> np.ndarray:
+    return np.sort(_keys(*(templates[name].to_numpy() for name in _TEMPLATE)))
+
+
+def _write_shards(templates: DataFrame, shards: int) -> dict[int, str]:
+    """Have tasks write the keys, one file for each remainder by `shards` that occurs, and return the paths."""
+    folder = new_folder(templates.sparkSession)
+
+    def write(rows: pa.Table) -> pa.Table:
+        path = f"{folder}/{rows['shard'][0].as_py()}.arrow"
+        write_arrays(path, {"keys": _sorted_keys(rows)})
+        return pa.table({"shard": rows["shard"][:1], "path": [path]})
+
+    sharded = templates.withColumn("shard", F.expr(f"pmod(site ^ digest ^ bigint(like_content), {shards})"))
+    with releasing_shuffles(templates.sparkSession):
+        return dict(sharded.groupBy("shard").applyInArrow(write, "shard bigint, path string").collect())
+
+
+def _in_memory(keys: np.ndarray) -> _Shards:
+    return lambda shard: keys
+
+
+def _in_files(paths: dict[int, str]) -> _Shards:
+    return cache(lambda shard: map_arrays(paths[shard])["keys"] if shard in paths else np.empty(0, np.int64))
 
-    def subtrees(chunk: pa.RecordBatch):
-        parsed = map(Page, chunk["html"].to_pylist())
-        own = [list({(subtree.digest, subtree.like_content) for subtree in page.subtrees}) for page in parsed]
-        return chunk["page_id"], chunk["version"], chunk["sites"].to_pylist(), own
 
-    # Rows that share an id may differ in their address or markup.
-    pages, key = pages.withColumn("version", F.xxhash64("sites", "html")), ["page_id", "version"]
-    schema = "page_id bigint, version bigint, sites array<bigint>, own array<struct<digest long, like_content boolean>>"
-    parsed = map_texts(pages.drop("url"), subtrees, schema, "html")
-    seen = parsed.withColumn("site", F.explode("sites")).select(*key, "site", F.inline("own"))
-    found = lookup(seen, templates, _TEMPLATE, "left_semi").groupBy(key)
-    found = found.agg(F.collect_set(F.struct("digest", "like_content")).alias("templates"))
-    return lookup(pages, stored(found), key, "left")
+def _are_templates(page: Page, sites: Sequence[int], known: _Shards, shards: int) -> list[bool]:
+    """For each subtree, whether it is template on any of the page's sites."""
+    digests = np.array([subtree.digest for subtree in page.subtrees], np.int64)
+    like_content = np.array([subtree.like_content for subtree in page.subtrees], bool)
+    keys = _keys(np.array(sites, np.int64)[:, None], digests, like_content)
+    found, homes = np.zeros(keys.shape, bool), keys % shards
+    for shard in set(homes.ravel().tolist()):
+        if len(listed := known(shard)):
+            own = homes == shard
+            found[own] = listed[np.searchsorted(listed, keys[own], "right") - 1] == keys[own]
+    return found.any(axis=0).tolist()
 
 
-def _without_templates(page: Page, templates: Sequence[set[tuple[int, bool]]]) -> list[Block]:
+def _without_templates(page: Page, are_templates: Sequence[bool]) -> list[Block]:
     deleted, from_block = set(), len(page.blocks)
     # Read backwards, a subtree comes before those inside it, which can then be skipped.
-    for digest, blocks, like_content in reversed(page.subtrees):
-        if blocks.start < from_block and any((digest, like_content) in known for known in templates):
+    for (_, blocks, _), is_template in zip(reversed(page.subtrees), reversed(are_templates)):
+        if blocks.start < from_block and is_template:
             deleted.update(blocks)
             from_block = blocks.start
     return [block for number, block in enumerate(page.blocks) if number not in deleted]

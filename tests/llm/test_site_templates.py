@@ -82,3 +82,13 @@ def test_nulls_blanks_a_long_page_and_an_empty_table(spark):
 def test_the_articles_of_the_corpus(spark, small):
     pages = [(*page[:2], by_hand.article_text(page[2])) for page in table(small, "pages", "page_id", "url", "html")]
     assert [row[:4] for row in rows(queries.page_texts(spark, small))] == [(*page, len(page[2])) for page in pages]
+
+
+def test_pages_are_not_shuffled_however_many_templates_there_are(spark, monkeypatch, capsys):
+    monkeypatch.setattr(site_templates, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(site_templates, "TEMPLATES_PER_FILE", 2, raising=False)
+    records = [(n, f"http://{n % 6}.example/a/{n}", f"<div>Motto {n % 6}</div><p>{prose(n, 30)}") for n in range(24)]
+    found = site_templates.extract_main_text(frame(spark, records, "page_id long, url string, html string"))
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows(found, "page_id", "text", "n_template_blocks") == [(n, prose(n, 30), 1) for n in range(24)]
