@@ -6,24 +6,28 @@ vectors by iterated random projection (Chen et al., 2019). It is multiplied in b
 no machine has to hold a whole channel or its vocabulary, and the result is repeatable.
 """
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.vectors import to_lists, to_matrix, unit_length
-from feedloom.operators.centroids import mean_vectors
+from feedloom.functions.vectors import to_lists, to_matrix, weighted_sums
 from feedloom.operators.profiles import WORD_VECTOR_SIZE
 from feedloom.operators.skew import lookup
-from feedloom.operators.textrank import nearby_pairs
+from feedloom.session import shuffle_partitions
 from feedloom.sources.scratch import materialize
 
 CONTEXT_WORDS = 5
 MIN_COUNT = 5
 # One projection relates words that share contexts; a second, words whose contexts are related.
 PROJECTIONS = 2
-ENTRIES_PER_BLOCK = 500_000
+# Pairs are counted in parts of a channel's texts, and each part sends every block its share of the counts, packed.
+WORDS_PER_PART = 400_000
+ENTRIES_PER_BLOCK = 12_000_000
+_CODEC = "zstd"
 
 _WORD = ("channel_id", "word")
 _BLOCK = ("channel_id", "block")
@@ -38,15 +42,11 @@ def learn_word_vectors(
 ) -> DataFrame:
     """A unit vector per channel and word used `min_count` times there, from (channel_id, words)."""
     texts = words.select("channel_id", "words")
-    vocabulary = _vocabulary(texts, context, min_count)
-    matrix = _in_blocks(materialize(_associations(texts, vocabulary, context)), block_entries)
-
-    noise = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda position: F.xxhash64("word", position) / 2.0**63)
-    # Unstored, these vectors would look as small as the words alone, and Spark might broadcast them.
-    vectors = materialize(vocabulary.select(*_WORD, noise.alias("word_vector")))
+    vectors = vocabulary = _vocabulary(texts, context, min_count)
+    matrix = _pair_counts(texts, vocabulary, context, block_entries)
     for _ in range(PROJECTIONS):
         vectors = _project(matrix, vectors, size)
-    return vectors.join(vocabulary, list(_WORD)).select(*_WORD, "occurrences", "word_vector")
+    return vectors.select(*_WORD, "occurrences", "word_vector")
 
 
 def _vocabulary(texts: DataFrame, context: int, min_count: int) -> DataFrame:
@@ -61,59 +61,121 @@ def _vocabulary(texts: DataFrame, context: int, min_count: int) -> DataFrame:
     return materialize(lookup(counted, totals, ["channel_id"]))
 
 
-def _associations(texts: DataFrame, vocabulary: DataFrame, context: int) -> DataFrame:
-    """The positive pointwise mutual information, `strength`, of each word with each one seen near it."""
-    unordered = F.least("earlier", "later").alias("word"), F.greatest("earlier", "later").alias("context")
-    seen = nearby_pairs(texts, "words", context).groupBy("channel_id", *unordered).agg(F.count("*").alias("together"))
-    contexts = vocabulary.selectExpr("channel_id", "word AS context", "pairs AS context_pairs")
+def _pair_counts(texts: DataFrame, vocabulary: DataFrame, context: int, block_entries: int) -> DataFrame:
+    """How often words are near each other, as one row per part of the texts and `block` of the words.
+
+    Every block is sent much of its channel's vectors, so there are only as many as the counts can fill.
+    """
+
+    def count_part(part: pa.Table) -> pa.Table:
+        return _count(part, context)
 
-    by_chance = F.col("pairs") / F.col("all_pairs") * F.col("context_pairs")
-    mirrored = "struct(context AS word, word AS context, context_pairs AS pairs)"
-    both_ways = F.expr(f"inline(array(struct(word, context, pairs), {mirrored}))")
-    positive = (
-        lookup(lookup(seen, vocabulary, _WORD), contexts, ["channel_id", "context"])
-        .where((F.col("together") > by_chance) & (F.col("word") != F.col("context")))
-        .select("channel_id", both_ways, F.log(F.col("together") / by_chance).alias("strength"))
+    parts = texts.groupBy("channel_id").agg(F.ceil(F.sum(F.array_size("words")) / WORDS_PER_PART).alias("parts"))
+    channels = materialize(parts.join(vocabulary.groupBy("channel_id").count(), "channel_id"))
+    # However frequent a word is, a part has at most one count of it with each other word.
+    entries = F.sum(F.least("pairs", F.col("count") * F.col("parts")))
+    sizes = lookup(vocabulary, channels, ["channel_id"]).groupBy("channel_id", "parts").agg(
+        F.ceil(entries / block_entries).alias("blocks")
     )
+    dealt = lookup(texts.where(F.array_size("words") > 0), materialize(sizes), ["channel_id"])
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("words"), "parts"))
+    spread = dealt.repartition(shuffle_partitions(texts.sparkSession), "channel_id", "part")
+    schema = "channel_id bigint, block bigint, words array<string>, entries bigint, packed binary"
+    return materialize(spread.groupBy("channel_id", "part").applyInArrow(count_part, schema))
+
+
+def _count(texts: pa.Table, context: int) -> pa.Table:
+    flat = pc.list_flatten(texts["words"])
+    words = pc.unique(flat).drop_null()
+    code = pc.index_in(flat, words).fill_null(-1).to_numpy().astype(np.int64)
+    text = pc.list_parent_indices(texts["words"]).to_numpy()
     # Each word is also its own context, so one without associations still gets a vector.
-    itself = vocabulary.selectExpr(*_WORD, "pairs", "word AS context", "1D AS strength")
-    return positive.unionByName(itself)
+    seen = [np.arange(len(words)) * (len(words) + 1)]
+    for gap in range(1, context + 1):
+        near = (text[:-gap] == text[gap:]) & (code[:-gap] >= 0) & (code[gap:] >= 0)
+        earlier, later = code[:-gap][near], code[gap:][near]
+        seen += [earlier * len(words) + later, later * len(words) + earlier]
+    entries, together = np.unique(np.concatenate(seen), return_counts=True)
+    row, column = np.divmod(entries, len(words))
+
+    digests = np.array([zlib.crc32(word) for word in words.cast(pa.binary()).to_pylist()], dtype=np.int64)
+    block_of = (digests % texts["blocks"][0].as_py())[row]
+    blocks, sizes = np.unique(block_of, return_counts=True)
+    named, packed = [], []
+    for share in np.split(np.argsort(block_of, kind="stable"), np.cumsum(sizes))[:-1]:
+        used = np.bincount(column[share], minlength=len(words)) > 0
+        place = np.cumsum(used) - 1
+        named.append(words.filter(used))
+        packed.append(_pack(place[row[share]] * used.sum() + place[column[share]], together[share]))
+    return pa.table(
+        {
+            "channel_id": pa.repeat(texts["channel_id"][0], len(blocks)),
+            "block": blocks,
+            "words": to_lists(pa.concat_arrays([words[:0], *named]), list(map(len, named))),
+            "entries": sizes,
+            "packed": pa.array(packed, pa.binary()),
+        }
+    )
 
 
-def _in_blocks(associations: DataFrame, block_entries: int) -> DataFrame:
-    """Give each entry a `block`. A word's entries share one, unless it is so frequent that it is `split`.
+def _pack(entries: np.ndarray, together: np.ndarray) -> bytes:
+    """Rising places in a matrix and their counts. Gaps and counts are small, so their high bytes compress away."""
+    values = np.concatenate([np.diff(entries, prepend=0), together]).astype(np.int64)
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), _CODEC, asbytes=True)
 
-    Every block is sent much of its channel's vectors, so there are only as many as the stored entries fill.
-    """
-    sizes = materialize(associations.groupBy("channel_id").agg(F.ceil(F.count("*") / block_entries).alias("blocks")))
-    parts = F.ceil(F.col("pairs") / block_entries)
-    block = F.pmod(F.hash("word") + F.pmod(F.hash("context"), parts), "blocks")
-    return lookup(associations, sizes, ["channel_id"]).select(
-        *_WORD, "context", "strength", block.alias("block"), (parts > 1).alias("split")
-    )
+
+def _unpack(packed: pa.Buffer, entries: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(packed, 16 * entries, _CODEC), np.uint8).reshape(8, -1)
+    gaps, together = planes.T.copy().view(np.int64).reshape(2, -1)
+    return np.cumsum(gaps), together
 
 
 def _project(matrix: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
-    """Each word's new vector: the weighted sum of its contexts' vectors, at unit length."""
+    """Each word's new vector: the weighted sum of its contexts' vectors, which start as noise, at unit length."""
     # A block gets each vector that it needs once, rather than with every entry. The aliases give
     # the two sides of the cogroup columns of their own.
-    needed = matrix.selectExpr("channel_id AS channel_id", "block AS block", "context AS word").distinct()
-    blocks = matrix.groupBy(*_BLOCK).cogroup(lookup(needed, vectors, _WORD).groupBy(*_BLOCK))
-    schema = "channel_id bigint, word string, split boolean, length double, word_vector array<double>"
-    sums = materialize(blocks.applyInArrow(_multiply, schema))
-
-    rejoined = mean_vectors(sums.where("split"), _WORD, "word_vector", size, weight="length")
-    whole = sums.where(~F.col("split")).select(*_WORD, "word_vector")
-    return whole.union(rejoined.select(*_WORD, unit_length(F.col("centroid"))))
-
-
-def _multiply(entries: pa.Table, contexts: pa.Table) -> pa.Table:
-    """The block's part of each word's sum, as a length and a direction."""
-    words = entries.group_by([*_WORD, "split"], use_threads=False).aggregate([])
-    row = pc.index_in(entries["word"], words["word"]).to_numpy().astype(np.intp)
-    column = pc.index_in(entries["context"], contexts["word"]).to_numpy().astype(np.intp)
-    strength = entries["strength"].to_numpy()
-    sums = np.stack([np.bincount(row, strength * axis[column]) for axis in to_matrix(contexts["word_vector"]).T], 1)
-    length = np.linalg.norm(sums, axis=1)
-    direction = to_lists((sums / length[:, None]).ravel(), np.full(len(sums), sums.shape[1]))
-    return words.append_column("length", [length]).append_column("word_vector", direction)
+    needed = matrix.selectExpr("channel_id AS channel_id", "block AS block", "explode(words) AS word").distinct()
+    width = shuffle_partitions(matrix.sparkSession)
+    contexts = lookup(needed, vectors, _WORD).repartition(width, *_BLOCK).sortWithinPartitions(*_BLOCK)
+    if "word_vector" not in vectors.columns:
+        # Noise depends on the word alone, so it is made after the shuffle.
+        noise = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda position: F.xxhash64("word", position) / 2.0**63)
+        contexts = contexts.withColumn("word_vector", noise)
+    blocks = matrix.repartition(width, *_BLOCK).groupBy(*_BLOCK).cogroup(contexts.groupBy(*_BLOCK))
+    counts = "occurrences bigint, pairs bigint, all_pairs bigint"
+    return blocks.applyInArrow(_multiply, f"channel_id bigint, word string, {counts}, word_vector array<double>")
+
+
+def _associations(counts: pa.Table, contexts: pa.Table) -> tuple[np.ndarray, ...]:
+    """The positive pointwise mutual information of a block, after the places of its two words in `contexts`."""
+    places = pc.index_in(pc.list_flatten(counts["words"]), contexts["word"]).fill_null(-1).to_numpy().astype(np.int64)
+    per_part = np.split(places, np.cumsum(pc.list_value_length(counts["words"]).to_numpy())[:-1])
+    found, times = [], []
+    for place, packed, size in zip(per_part, counts["packed"], counts["entries"].to_pylist(), strict=True):
+        entries, together = _unpack(packed.as_buffer(), size)
+        row, column = (place[side] for side in np.divmod(entries, len(place)))
+        frequent = (row >= 0) & (column >= 0)
+        found.append((row * len(contexts) + column)[frequent])
+        times.append(together[frequent])
+    found, times = np.concatenate(found), np.concatenate(times)
+    order = np.argsort(found, kind="stable")
+    starts = np.flatnonzero(np.diff(found[order], prepend=-1))
+    (row, column), together = np.divmod(found[order[starts]], len(contexts)), np.add.reduceat(times[order], starts)
+    del found, times, order
+
+    pairs = contexts["pairs"].to_numpy()
+    by_chance = (pairs / contexts["all_pairs"].to_numpy())[row] * pairs[column]
+    strength = np.where(row == column, 1.0, np.log(together / by_chance))
+    return tuple(values[strength > 0] for values in (row, column, strength))
+
+
+def _multiply(counts: pa.Table, contexts: pa.Table) -> pa.Table:
+    """The new vectors of the block's words."""
+    contexts = contexts.sort_by("word")
+    row, column, strength = _associations(counts, contexts)
+    own, entries = np.unique(row, return_counts=True)
+    vectors = to_matrix(contexts["word_vector"]) if contexts.num_rows else np.zeros((0, 1))
+    sums = weighted_sums(np.repeat(np.arange(len(own)), entries), column, strength, vectors)
+    direction = to_lists((sums / np.linalg.norm(sums, axis=1)[:, None]).ravel(), np.full(len(sums), sums.shape[1]))
+    words = contexts.select([*_WORD, "occurrences", "pairs", "all_pairs"]).take(own)
+    return words.append_column("word_vector", [direction])
