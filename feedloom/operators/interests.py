@@ -1,8 +1,12 @@
 """User profiles: time-decayed interest in topics, gender and age."""
 
+from collections.abc import Iterator
 from datetime import date, datetime
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,28 +32,65 @@ def interest(as_of: datetime) -> Column:
 
 
 def latest_label_weights(behaviour: DataFrame, profiles: DataFrame, as_of: datetime) -> DataFrame:
-    """Each user's interest in a topic, by the article on it that they acted on last."""
-    latest = F.max(F.struct("action_time", "article_id", "weight")).alias("latest")
-    return _per_label(behaviour, profiles, as_of, latest).select(*LABEL_KEY, "latest.article_id", "latest.weight")
+    """Each user's interest in a topic, by the article on it that they acted on last.
+
+    An ordinary user's articles are sorted newest first, and each topic is taken where it first occurs.
+    So the many rows of topics are never sorted.
+    """
+    ordinary, *heavy = _with_topics(behaviour, profiles, as_of)
+    recency = ("action_time", "article_id", "weight")
+    newest_first = ordinary.sortWithinPartitions("channel_id", "user_id", *map(F.desc, recency))
+    schema = "user_id bigint, channel_id bigint, topic string, article_id bigint, weight double"
+    latest = (_per_label(part, F.max(F.struct(*recency)).alias("latest")) for part in heavy)
+    of_heavy = (part.select(*LABEL_KEY, "latest.article_id", "latest.weight") for part in latest)
+    return reduce(DataFrame.union, of_heavy, newest_first.mapInArrow(_first_per_label, schema))
 
 
 def total_label_weights(behaviour: DataFrame, profiles: DataFrame, as_of: datetime) -> DataFrame:
     """Each user's interest in a topic, summed over all articles on it that they met."""
-    return _per_label(behaviour, profiles, as_of, F.count("*").alias("articles"), F.sum("weight").alias("weight"))
+    totals = F.count("*").alias("articles"), F.sum("weight").alias("weight")
+    return reduce(DataFrame.union, (_per_label(part, *totals) for part in _with_topics(behaviour, profiles, as_of)))
 
 
-def _per_label(behaviour: DataFrame, profiles: DataFrame, as_of: datetime, *aggregates: Column) -> DataFrame:
-    """Aggregate what each article adds to its topics, in the article's channel, not the one viewed.
+def _with_topics(behaviour: DataFrame, profiles: DataFrame, as_of: datetime) -> list[DataFrame]:
+    """What each article adds to its `topics`, in the article's channel, not the one viewed.
 
     An article has up to 20 topics, so ordinary users are shuffled before their rows multiply.
-    Users too heavy for one task are aggregated where they lie and then shuffled by topic.
+    Users too heavy for one task follow in a part of their own, to be aggregated where they lie.
     """
     weighted = behaviour.select("user_id", "article_id", "action_time", interest(as_of).alias("weight"))
     topics = profiles.where(F.col("channel_id").isNotNull()).select("article_id", "channel_id", "topics")
     ordinary, *heavy = (lookup(part, topics, ["article_id"]) for part in split_hot(weighted, ["user_id"]))
-    together = ordinary.repartition(shuffle_partitions(behaviour.sparkSession), "user_id", "channel_id")
-    by_topic = (part.withColumn("topic", F.explode("topics")) for part in (together, *heavy))
-    return reduce(DataFrame.union, (part.groupBy(*LABEL_KEY).agg(*aggregates) for part in by_topic))
+    # Ranges keep a channel in few partitions, where its repeated topics compress, both shuffled and stored.
+    return [ordinary.repartitionByRange(shuffle_partitions(behaviour.sparkSession), "channel_id", "user_id"), *heavy]
+
+
+def _per_label(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    return rows.withColumn("topic", F.explode("topics")).groupBy(*LABEL_KEY).agg(*aggregates)
+
+
+def _first_per_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_users(batches):
+        source = pc.list_parent_indices(rows["topics"])
+        labels = rows.select(["user_id", "channel_id"]).take(source)
+        labels = labels.append_column("topic", pc.list_flatten(rows["topics"])).append_column("source", source)
+        first = labels.group_by(list(LABEL_KEY), use_threads=False).aggregate([("source", "min")])
+        for name in ("article_id", "weight"):
+            first = first.append_column(name, rows[name].take(first["source_min"]))
+        yield from first.sort_by("source_min").drop_columns("source_min").to_batches()
+
+
+def _whole_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where the user changes."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        changes = np.flatnonzero(np.diff(batch["user_id"].fill_null(0).to_numpy())) + 1
+        if len(changes):
+            yield pa.Table.from_batches([*held, batch.slice(0, changes[-1])]).combine_chunks()
+            held, batch = [], batch.slice(changes[-1])
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def basic_info(users: DataFrame, today: date) -> DataFrame:

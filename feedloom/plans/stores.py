@@ -24,6 +24,8 @@ IMPORTED = (
     tables.USER_FEATURES,
     tables.ARTICLE_FEATURES,
 )
+# A log of up to this many days is scanned once per day. A longer one is first shuffled into a copy by day.
+DAYS_SCANNED_APART = 31
 
 
 def import_tables(inputs: Inputs, warehouse: Warehouse, *specs: TableSpec) -> None:
@@ -34,7 +36,9 @@ def import_tables(inputs: Inputs, warehouse: Warehouse, *specs: TableSpec) -> No
 
 def import_log(inputs: Inputs, warehouse: Warehouse) -> None:
     """Copy the source log into the warehouse's day folders, each day only once."""
-    ActionLog(warehouse).append(materialize(inputs.read("user_action"), by=["dt"]), "import")
+    log = inputs.read("user_action")
+    is_long = log.select("dt").distinct().count() > DAYS_SCANNED_APART
+    ActionLog(warehouse).append(materialize(log, by=["dt"]) if is_long else log, "import")
 
 
 def land_events(events: DataFrame, warehouse: Warehouse, label: str) -> None:
