@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.times import day_literal
-from feedloom.functions.vectors import dot
 from feedloom.operators.click_model import probability
-from feedloom.operators.online_model import OnlineModel
-from feedloom.operators.skew import lookup
+from feedloom.operators.online_model import OnlineModel, daily_blocks, daily_margins
 from feedloom.session import local_rows
 from feedloom.sources import tables
-from feedloom.sources.scratch import materialize
 from feedloom.sources.warehouse import COMMITS_BEFORE_COMPACTING, Table, Warehouse
 from feedloom.streaming.runner import BATCH_SECONDS, start_stream
 
@@ -35,7 +32,8 @@ def train_online(samples: DataFrame, warehouse: Warehouse, interval: int | None
         warehouse[tables.ONLINE_PREDICTIONS].append(_predict(batch, days, learned | days, models), label)
         models.compact(COMMITS_BEFORE_COMPACTING)
 
-    return start_stream("online_training", samples, learn_and_predict, warehouse, interval, by=["sample_day"])
+    blocks = daily_blocks(samples)
+    return start_stream("online_training", blocks, learn_and_predict, warehouse, interval, by=["sample_day"])
 
 
 def _distinct_days(rows: DataFrame, column: str) -> set[date]:
@@ -54,8 +52,7 @@ def _updated_models(batch: DataFrame, days: set[date], learned: set[date], model
     so a sample from a clock that runs ahead leaks into no earlier day.
     """
     previous = _last_before(min(days), learned)
-    rows = models.read().where(F.col("learned_day") >= day_literal(previous or min(days))).toArrow().to_pylist()
-    saved = {row.pop("learned_day"): OnlineModel(**row) for row in rows}
+    saved = _saved_since(models, previous or min(days))
     before_batch = current = saved.pop(previous, OnlineModel.untrained())
     evidence, updated = 0, []
     for day in sorted(days | saved.keys()):
@@ -67,12 +64,13 @@ def _updated_models(batch: DataFrame, days: set[date], learned: set[date], model
     return local_rows(models.spark, updated, models.spec.schema)
 
 
+def _saved_since(models: Table, day: date) -> dict[date, OnlineModel]:
+    rows = models.read().where(F.col("learned_day") >= day_literal(day)).toArrow().to_pylist()
+    return {row.pop("learned_day"): OnlineModel(**row) for row in rows}
+
+
 def _predict(batch: DataFrame, days: set[date], learned: set[date], models: Table) -> DataFrame:
-    calendar = local_rows(
-        models.spark,
-        [{"sample_day": day, "learned_day": _last_before(day, learned)} for day in days],
-        "sample_day date, learned_day date",
-    )
-    in_force = materialize(calendar.join(models.read(), "learned_day").select("sample_day", "intercept", "weights"))
-    margin = F.zeroifnull(F.col("intercept") + dot(F.col("features"), F.col("weights")))
-    return lookup(batch, in_force, ["sample_day"], "left").withColumn("probability", probability(margin))
+    before = {day: _last_before(day, learned) for day in days}
+    saved = _saved_since(models, min(filter(None, before.values()), default=date.max))
+    in_force = {day: saved.get(earlier, OnlineModel.untrained()) for day, earlier in before.items()}
+    return daily_margins(batch, in_force).withColumn("probability", probability(F.col("margin")))
