@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.vectors import dot, norm, to_lists, to_matrix, vector_literal
 from feedloom.operators.centroids import mean_vectors
-from feedloom.operators.skew import lookup, number_rows, top_k
+from feedloom.operators.skew import lookup, number_rows
 from feedloom.operators.tiles import compare_in_tiles
 from feedloom.session import local_rows
 from feedloom.sources.scratch import materialize
@@ -28,7 +28,10 @@ BLOCKS = 4
 # A user or article with more ratings than this is fitted in parts.
 RATINGS_PER_PART = 100_000
 SHARD_ARTICLES = 16_384
-USERS_PER_TILE = 512
+USERS_PER_TILE = 2048
+# A task scores this many users against this many articles at a time.
+_STRIP_USERS = 64
+_STRIP_ARTICLES = 2048
 
 
 def index_ids(behaviour: DataFrame) -> DataFrame:
@@ -60,12 +63,13 @@ class Factors:
 
         A score is at most the product of the two vectors' lengths. Articles are sharded from the
         longest vector down; the first shard sets the score that a user's other candidates must
-        beat, and the user then visits only the shards whose longest vector could beat it.
+        beat, and the user then visits only the shards whose longest vector could beat it. A user's
+        candidates travel as one list, and become rows only at the end.
         """
         shard_rows = max(shard_rows, count)
         users = self.users.withColumns({"shard": F.lit(0), "to_beat": F.lit(-math.inf)})
         if self.articles.count() <= shard_rows:
-            return _best_of_shards(users, self.articles.withColumn("shard", F.lit(0)), count, shard_rows)
+            return _ranked(_best_of_shards(users, self.articles.withColumn("shard", F.lit(0)), count, shard_rows))
 
         measured = self.articles.withColumn("length", norm(F.col("vector")))
         by_length = number_rows(measured, [], [F.desc("length"), "id"], "place")
@@ -78,13 +82,18 @@ class Factors:
             vector_literal([length for _, length in longest[1:]]),
             lambda length: length * F.col("length") > F.col("to_beat"),
         )
-        hopeful = (
+        marks = first.select(F.col("user_id").alias("id"), (-F.get(F.col("best.loss"), count - 1)).alias("to_beat"))
+        hopeful = materialize(
             self.users.withColumn("length", norm(F.col("vector")))
-            .join(first.where(F.col("rank") == count).selectExpr("user_id AS id", "score AS to_beat"), "id")
-            .select("id", "vector", "to_beat", F.explode(F.transform(bounds, lambda _, i: i + 1)).alias("shard"))
+            .join(marks, "id")
+            .select("id", "vector", "to_beat", F.size(bounds).alias("shards"))
+            .where("shards > 0")
         )
-        scored = first.unionByName(_best_of_shards(hopeful, sharded, count, shard_rows)).drop("rank")
-        return top_k(scored, ["user_id"], [F.desc("score"), "article_id"], count)
+        visits = hopeful.withColumn("shard", F.explode(F.sequence(F.lit(1), "shards"))).drop("shards")
+        found = _best_of_shards(visits, sharded, count, shard_rows).groupBy("user_id")
+        later = materialize(found.agg(F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, count).alias("more")))
+        merged = F.coalesce(F.slice(F.sort_array(F.concat("best", "more")), 1, count), "best")
+        return _ranked(first.join(later, "user_id", "left").withColumn("best", merged))
 
 
 def fit_factors(
@@ -165,26 +174,52 @@ def _in_parts(index: DataFrame, part_ratings: int) -> DataFrame:
 
 
 def _best_of_shards(users: DataFrame, articles: DataFrame, count: int, shard_rows: int) -> DataFrame:
-    """Per user and shard, the ranked `count` best articles among those that beat the user's mark."""
+    """Per user and shard, the list `best` of up to `count` articles that beat the user's mark.
+
+    Its entries hold the negated score as `loss`, so they sort from the best down, ties by the smaller id.
+    """
 
     def best(readers: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
-        scores = to_matrix(readers["vector"]) @ to_matrix(shard["vector"]).T
-        keep = min(count, shard.num_rows)
-        chosen = np.sort(np.argpartition(scores, -keep, axis=1)[:, -keep:], axis=1)
-        by_score = np.argsort(-np.take_along_axis(scores, chosen, axis=1), axis=1, kind="stable")
-        chosen = np.take_along_axis(chosen, by_score, axis=1)
-        scores = np.take_along_axis(scores, chosen, axis=1)
-        reader, place = np.nonzero(scores > readers["to_beat"].to_numpy()[:, None])
-        return pa.table(
-            {
-                "user_id": readers["id"].take(reader),
-                "article_id": shard["id"].take(chosen[reader, place]),
-                "score": scores[reader, place],
-                "rank": (place + 1).astype(np.int32),
-            }
-        )
-
-    schema = "user_id bigint, article_id bigint, score double, rank int"
+        tastes, traits, marks = to_matrix(readers["vector"]), to_matrix(shard["vector"]), readers["to_beat"].to_numpy()
+        scores, chosen = _top_scores(tastes, traits, marks, min(count, shard.num_rows))
+        by_score = np.lexsort((chosen, -scores))
+        scores, chosen = (np.take_along_axis(values, by_score, axis=1) for values in (scores, chosen))
+        wanted = scores > marks[:, None]
+        fields = [-scores[wanted], shard["id"].combine_chunks().take(chosen[wanted])]
+        lists = to_lists(pa.StructArray.from_arrays(fields, ["loss", "article_id"]), wanted.sum(axis=1))
+        return pa.table({"user_id": readers["id"], "best": lists}).filter(wanted.any(axis=1))
+
+    schema = "user_id bigint, best array<struct<loss double, article_id bigint>>"
     members = articles.select("id", "vector", "shard")
     return compare_in_tiles(users, members, ["shard"], best, schema, USERS_PER_TILE, shard_rows)
+
+
+def _top_scores(tastes: np.ndarray, traits: np.ndarray, marks: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per user `keep` scores and their articles' places, which include the best of those above the user's mark.
+
+    Articles are scored from the longest vector down, and a user drops out once none that is left could enter.
+    """
+    reach, lengths = np.linalg.norm(tastes, axis=1), np.linalg.norm(traits, axis=1)
+    by_length, width = np.argsort(-lengths, kind="stable"), max(keep, _STRIP_ARTICLES)
+    best, chosen = np.full((len(tastes), keep), -np.inf), np.zeros((len(tastes), keep), dtype=np.intp)
+    for start in range(0, len(traits), width):
+        places = np.sort(by_length[start : start + width])
+        block, marks = traits[places].T.copy(), np.maximum(marks, best.min(axis=1))
+        hopeful = np.flatnonzero(reach * lengths[by_length[start]] > marks)
+        for at in range(0, len(hopeful), _STRIP_USERS):
+            users = hopeful[at : at + _STRIP_USERS]
+            scores = tastes[users] @ block
+            gaining = scores.max(axis=1) > marks[users]
+            users, scores = users[gaining], scores[gaining]
+            articles = np.broadcast_to(places, scores.shape)
+            if start:
+                scores, articles = np.hstack([best[users], scores]), np.hstack([chosen[users], articles])
+            top = np.argpartition(scores, -keep, axis=1)[:, -keep:]
+            best[users], chosen[users] = (np.take_along_axis(values, top, axis=1) for values in (scores, articles))
+    return best, chosen
+
+
+def _ranked(lists: DataFrame) -> DataFrame:
+    entries = lists.select("user_id", F.posexplode("best").alias("place", "entry"))
+    return entries.selectExpr("user_id", "entry.article_id", "-entry.loss AS score", "place + 1 AS rank")
