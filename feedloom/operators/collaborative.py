@@ -69,7 +69,8 @@ class Factors:
         shard_rows = max(shard_rows, count)
         users = self.users.withColumns({"shard": F.lit(0), "to_beat": F.lit(-math.inf)})
         if self.articles.count() <= shard_rows:
-            return _ranked(_best_of_shards(users, self.articles.withColumn("shard", F.lit(0)), count, shard_rows))
+            only_shard = self.articles.withColumn("shard", F.lit(0))
+            return _ranked(materialize(_best_of_shards(users, only_shard, count, shard_rows)))
 
         measured = self.articles.withColumn("length", norm(F.col("vector")))
         by_length = number_rows(measured, [], [F.desc("length"), "id"], "place")

@@ -43,7 +43,9 @@ def update_als_recall(
     if not scored.has(label):
         behaviour = warehouse[tables.BEHAVIOUR].read()
         best = fit_factors(behaviour, save_id_index(behaviour, warehouse), blocks).best_articles(count)
-        filed = recall.in_article_channel(best, articles)
+        # Users share most of their best articles. Few enough of those can be broadcast where all articles can't.
+        proposed = articles.join(best.select("article_id").distinct(), "article_id", "left_semi")
+        filed = recall.in_article_channel(best, materialize(proposed.select("article_id", "channel_id")))
         scored.replace(recall.not_recalled_before(filed, warehouse[tables.LIST_STORE].read()), label)
     store_candidates(scored.read(), lists.ALS, stamp, warehouse, label)
     return scored.read()
